@@ -28,7 +28,15 @@ def _load(options: argparse.Namespace) -> None:
         paths[source] = own_path or f"{options.exports}/{source.export_folder}"
     lenient = [source for source in ALL_SOURCES if source.export_folder in options.lenient_times]
     spark = create_session(settings=dict(options.conf))
-    load_exports(spark, paths, options.output, options.snapshot_date, lenient, options.rows)
+    load_exports(
+        spark,
+        paths,
+        options.output,
+        options.snapshot_date,
+        lenient_times=lenient,
+        store_facts=options.store_facts,
+        preview_rows=options.rows,
+    )
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -64,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument(
         "--lenient-times", nargs="+", default=[], choices=folders, help="sources that may have ISO times"
     )
+    load.add_argument("--store-facts", action="store_true", help="also save both fact tables by date")
     load.set_defaults(run=_load)
 
     query = commands.add_parser("query", parents=[shared], help="run a ready-made query")

@@ -12,21 +12,24 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import utc_today
 from shoptrail.jobs.warehouse import Warehouse
+from shoptrail.plans.facts import fact_events, fact_orders
 from shoptrail.plans.quality import time_losses
 from shoptrail.plans.user_stats import preview
+from shoptrail.session import concurrently
 from shoptrail.sources.catalog import ALL_SOURCES, FACT_SOURCES, Source
 from shoptrail.sources.csv_exports import CsvExport
 from shoptrail.sources.messages import typed, unify_events
-from shoptrail.storage.writers import read_table, replace_table
+from shoptrail.storage.writers import stored, stored_together
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class ExportLoad:
-    """What a run stored: the warehouse, the new snapshot, and reports on what it could not read."""
+    """What a run built, and its reports on what it could not read."""
 
-    warehouse: Warehouse
+    fact_events: DataFrame
+    fact_orders: DataFrame
     user_stats: DataFrame
     refused_files: DataFrame
     time_losses: DataFrame
@@ -37,7 +40,9 @@ def load_exports(
     paths: Mapping[Source, str],
     output: str,
     snapshot_date: date | None = None,
+    *,
     lenient_times: Collection[Source] = (),
+    store_facts: bool = False,
     preview_rows: int = 10,
 ) -> ExportLoad:
     """Land the four CSV sources, build the facts, save the user snapshot and show its first rows.
@@ -46,40 +51,50 @@ def load_exports(
     anything is written to ``output``. The CSV text is parsed once, into ``output/landing``, and
     all else is built from that copy. Reports go to ``output/reports``. The snapshot is that of
     ``snapshot_date``, by default today in UTC, and those of other dates stay as they are.
+
+    The facts are projections of the landed copy. ``store_facts`` also saves them by date, which
+    costs a shuffle and a second copy of all rows.
     """
     snapshot_date = snapshot_date or utc_today()
-    exports = {source: CsvExport(spark, paths[source], source) for source in ALL_SOURCES}
-    landed = {
-        source: land_export(export, f"{output}/landing/{source.export_folder}")
-        for source, export in exports.items()
-    }
+    exports = concurrently(spark, lambda source: CsvExport(spark, paths[source], source), ALL_SOURCES)
 
-    refusals = (
-        export.refused.select(F.lit(source.table).alias("source"), "*")
-        for source, export in exports.items()
-    )
-    refused_files = _stored(reduce(DataFrame.unionByName, refusals), f"{output}/reports/refused_files")
-    counts = (time_losses(raw, source, source in lenient_times) for source, raw in landed.items())
-    losses = _stored(reduce(DataFrame.unionByName, counts), f"{output}/reports/time_losses")
-    for row in losses.where("unreadable_times > 0").collect():
+    def land(source: Source) -> DataFrame:
+        return land_export(exports[source], f"{output}/landing/{source.export_folder}")
+
+    landed = concurrently(spark, land, ALL_SOURCES)
+    reports = stored_together(_reports(exports, landed, lenient_times), f"{output}/reports")
+    for row in reports["time_losses"].where("unreadable_times > 0").collect():
         logger.warning("%s: %d of %d times are unreadable", row.source, row.unreadable_times, row.total_rows)
 
     pages, tracks, orders = (
         typed(landed[source], source, source in lenient_times) for source in FACT_SOURCES
     )
+    events = unify_events(pages, tracks)
     warehouse = Warehouse(spark, output)
-    warehouse.load(unify_events(pages, tracks), orders, snapshot_date, load_id=uuid.uuid4().hex)
+    if store_facts:
+        warehouse.load(events, orders, snapshot_date, load_id=uuid.uuid4().hex)
+    else:
+        warehouse.write_snapshot(events, orders, snapshot_date)
+
     snapshot = warehouse.read_snapshot(snapshot_date)
     if preview_rows:
         preview(snapshot, preview_rows).show(preview_rows, truncate=False)
-    return ExportLoad(warehouse, snapshot, refused_files, losses)
+    return ExportLoad(fact_events(events), fact_orders(orders), snapshot, **reports)
 
 
 def land_export(export: CsvExport, folder: str) -> DataFrame:
     """Replace ``folder`` with every column of every accepted file, as text; return it as stored."""
-    return _stored(export.rows(export.column_names()), folder)
+    return stored(export.rows(export.column_names()), folder)
 
 
-def _stored(frame: DataFrame, folder: str) -> DataFrame:
-    replace_table(frame, folder)
-    return read_table(frame.sparkSession, folder, frame.schema)
+def _reports(
+    exports: Mapping[Source, CsvExport], landed: Mapping[Source, DataFrame], lenient_times: Collection[Source]
+) -> dict[str, DataFrame]:
+    refusals = (
+        export.refused.select(F.lit(source.table).alias("source"), "*") for source, export in exports.items()
+    )
+    losses = (time_losses(raw, source, source in lenient_times) for source, raw in landed.items())
+    return {
+        "refused_files": reduce(DataFrame.unionByName, refusals),
+        "time_losses": reduce(DataFrame.unionByName, losses),
+    }

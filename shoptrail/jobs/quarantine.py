@@ -6,7 +6,7 @@ from shoptrail.plans.facts import fact_orders
 from shoptrail.plans.quality import check_orders
 from shoptrail.sources.catalog import DELIVERY_COLUMNS, ORDERS
 from shoptrail.sources.messages import typed
-from shoptrail.storage.writers import read_table, replace_table
+from shoptrail.storage.writers import replace_table, stored
 
 
 def quarantine_orders(raw: DataFrame, accepted_folder: str, quarantine_folder: str) -> DataFrame:
@@ -19,5 +19,4 @@ def quarantine_orders(raw: DataFrame, accepted_folder: str, quarantine_folder: s
     accepted = typed(checked.where("failed_checks IS NULL"), ORDERS)
     delivery = (name for name in DELIVERY_COLUMNS if name in raw.columns)
     replace_table(fact_orders(accepted, *delivery), accepted_folder)
-    replace_table(checked.where("failed_checks IS NOT NULL"), quarantine_folder)
-    return read_table(raw.sparkSession, quarantine_folder, checked.schema)
+    return stored(checked.where("failed_checks IS NOT NULL"), quarantine_folder)

@@ -13,7 +13,7 @@ from shoptrail.plans.dimensions import dimension_tables
 from shoptrail.plans.facts import FACT_EVENTS_SCHEMA, FACT_ORDERS_SCHEMA, fact_events, fact_orders
 from shoptrail.plans.user_stats import USER_STATS_SCHEMA, past_snapshots, user_stats
 from shoptrail.storage.files import Location
-from shoptrail.storage.writers import read_table, replace_dates, replace_table
+from shoptrail.storage.writers import read_table, replace_dates, replace_table, stored_together
 
 
 @dataclass(frozen=True)
@@ -49,10 +49,6 @@ class Warehouse:
         """The stored user snapshot of one date."""
         return self.read(USER_STATS).where(F.col(USER_STATS.date_column) == snapshot_date)
 
-    def write_facts(self, table: Table, facts: DataFrame) -> None:
-        """Replace a fact table."""
-        replace_table(facts, self.path(table), table.date_column)
-
     def write_snapshot(self, events: DataFrame, orders: DataFrame, snapshot_date: date) -> None:
         """Build the snapshot of one date and replace that date only."""
         self._replace_snapshots(user_stats(events, orders, snapshot_date), [snapshot_date])
@@ -65,11 +61,7 @@ class Warehouse:
         self, events: DataFrame, orders: DataFrame, identifies: DataFrame
     ) -> dict[str, DataFrame]:
         """Replace the dimension tables and return them, by name, as stored."""
-        stored = {}
-        for name, dimension in dimension_tables(events, orders, identifies).items():
-            replace_table(dimension, f"{self.folder}/{name}")
-            stored[name] = read_table(self.spark, f"{self.folder}/{name}", dimension.schema)
-        return stored
+        return stored_together(dimension_tables(events, orders, identifies), self.folder)
 
     def load(self, events: DataFrame, orders: DataFrame, snapshot_date: date, load_id: str) -> list[Table]:
         """Run all :meth:`load_steps` that are still open and return the tables they wrote."""
@@ -87,7 +79,7 @@ class Warehouse:
         for table, facts in (FACT_EVENTS, fact_events(events)), (FACT_ORDERS, fact_orders(orders)):
             marker = self._marker(self.path(table), load_id)
             if not marker.exists():
-                self.write_facts(table, facts)
+                replace_table(facts, self.path(table), table.date_column)
                 marker.make_marker()
                 yield table
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.numbers import finite, sum_or_zero
 from shoptrail.functions.times import utc_date
 from shoptrail.models.evaluation import Backtest, forecast_quality
+from shoptrail.sources.messages import timed
 
 _LEVEL_DAYS = 28
 _RHYTHM_DAYS = 24 * 7
@@ -21,7 +22,8 @@ def forecast_daily_revenue(orders: DataFrame, cutoff: date, days: int = 14) -> B
     Spark reduces the orders to daily totals. The fit needs only the last 24 weeks of those.
     """
     totals = (
-        orders.groupBy(F.date_diff(utc_date("timestamp"), F.lit(cutoff)).alias("offset"))
+        timed(orders)
+        .groupBy(F.date_diff(utc_date("timestamp"), F.lit(cutoff)).alias("offset"))
         .agg(sum_or_zero(finite("order_value")).alias("revenue"))
         .where(F.col("offset").between(-_RHYTHM_DAYS, days - 1))
     )

@@ -14,11 +14,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.identity import is_identified
 from shoptrail.functions.numbers import finite
 from shoptrail.functions.times import utc_date
 from shoptrail.models.evaluation import Backtest, forecast_quality, probability_quality
-from shoptrail.sources.messages import CHECKOUT_STARTED
+from shoptrail.sources.messages import CHECKOUT_STARTED, identified, timed
 from shoptrail.storage.scratch import materialize
 
 _TRAINING_MONTHS = 3
@@ -111,7 +110,7 @@ def _examples(
         orders.withColumn("is_order", F.lit(True)), allowMissingColumns=True
     )
     user_days = (
-        messages.where(is_identified())
+        timed(identified(messages))
         .groupBy("user_key", utc_date("timestamp").alias("day"))
         .agg(
             F.expr("count_if(NOT is_order) AS events"),

@@ -12,11 +12,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.identity import is_identified
 from shoptrail.functions.times import SECONDS_PER_HOUR, time_slot, utc_date
 from shoptrail.models.evaluation import Backtest
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ordered import row_number, scan
+from shoptrail.sources.messages import identified, timed
 from shoptrail.storage.scratch import materialize
 
 _VOTING_PASSES = 2
@@ -31,7 +31,7 @@ def recommend_products(tracks: DataFrame, cutoff: date, per_user: int = 5) -> Ba
 
     The quality counts the suggestions that their users did act on in the following month.
     """
-    interactions = tracks.where(is_identified() & F.isnotnull("product_id")).select(
+    interactions = timed(identified(tracks), "product_id").select(
         "user_key",
         "product_id",
         F.xxhash64("user_key", time_slot("timestamp", SECONDS_PER_HOUR)).alias("sitting"),

@@ -6,9 +6,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.identity import is_identified
 from shoptrail.functions.numbers import finite
 from shoptrail.plans.user_stats import user_stats
+from shoptrail.sources.messages import identified
 from shoptrail.storage.scratch import materialize
 
 _TOTALS = ("total_events", "total_sessions", "total_orders", "total_revenue")
@@ -19,12 +19,9 @@ def segment_users(events: DataFrame, orders: DataFrame, segments: int = 5, seed:
 
     Users are clustered on the standardised logarithms of their totals.
     """
-    users = materialize(
-        user_stats(events, orders.withColumn("order_value", finite("order_value")))
-        .where(is_identified())
-        .selectExpr("user_key", *(f"ifnull({name}, 0) AS {name}" for name in _TOTALS)),
-        "users",
-    )
+    stats = user_stats(identified(events), orders.withColumn("order_value", finite("order_value")))
+    totals = (f"ifnull({name}, 0) AS {name}" for name in _TOTALS)
+    users = materialize(stats.selectExpr("user_key", *totals), "users")
     if users.isEmpty():
         return users.withColumn("segment", F.lit(0))
 

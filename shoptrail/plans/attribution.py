@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.identity import is_identified
 from shoptrail.functions.numbers import sum_or_zero
 from shoptrail.functions.times import SECONDS_PER_DAY, seconds_between
 from shoptrail.operators.as_of import join_as_of
@@ -12,7 +11,7 @@ from shoptrail.operators.markov import removal_probabilities
 from shoptrail.operators.ordered import previous, scan
 from shoptrail.operators.timelines import leading_sums, trailing_sums
 from shoptrail.plans.revenue import first_orders
-from shoptrail.sources.messages import timed
+from shoptrail.sources.messages import identified, timed
 from shoptrail.storage.scratch import materialize
 
 DIRECT = "(direct)"
@@ -132,4 +131,4 @@ def markov(pages: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _touches(pages: DataFrame) -> DataFrame:
-    return timed(pages.where("campaign_source IS NOT NULL")).where(is_identified())
+    return timed(identified(pages), "campaign_source")

@@ -7,16 +7,16 @@ in one than the calendar has days.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.identity import is_identified
 from shoptrail.functions.times import utc_date, utc_week
-from shoptrail.sources.messages import timed
+from shoptrail.sources.messages import identified, timed
 
 
 def daily_kpis(events: DataFrame, orders: DataFrame) -> DataFrame:
     """The snapshot's measures for each calendar day with an event or an order."""
     day = utc_date("timestamp").alias("activity_date")
     traffic = (
-        events.groupBy(day, "user_key", "session_id")
+        timed(events)
+        .groupBy(day, "user_key", "session_id")
         .count()
         .groupBy("activity_date")
         .agg(
@@ -25,13 +25,14 @@ def daily_kpis(events: DataFrame, orders: DataFrame) -> DataFrame:
             F.sum("count").alias("events"),
         )
     )
-    sales = orders.groupBy(day).agg(
-        F.count_distinct("order_id").alias("orders"), F.sum("order_value").alias("revenue")
+    sales = (
+        timed(orders)
+        .groupBy(day)
+        .agg(F.count_distinct("order_id").alias("orders"), F.sum("order_value").alias("revenue"))
     )
     counts = ("users", "sessions", "events", "orders", "revenue")
     return (
         traffic.join(sales, "activity_date", "full")
-        .where("activity_date IS NOT NULL")
         .selectExpr("activity_date", *(f"ifnull({name}, 0) AS {name}" for name in counts))
         .selectExpr(
             "*",
@@ -109,4 +110,4 @@ def growth_accounting(events: DataFrame) -> DataFrame:
 
 def _active(events: DataFrame, period: Column) -> DataFrame:
     """Each identified user once for every ``period`` in which they have an event."""
-    return timed(events).where(is_identified()).select("user_key", period.alias("period")).distinct()
+    return timed(identified(events)).select("user_key", period.alias("period")).distinct()

@@ -8,13 +8,13 @@ from shoptrail.functions.times import seconds_between, utc_date
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ordered import previous, scan
 from shoptrail.operators.pagerank import pagerank
-from shoptrail.sources.messages import MESSAGE_ORDER
+from shoptrail.sources.messages import MESSAGE_ORDER, timed
 from shoptrail.storage.scratch import materialize
 
 
 def session_views(pages: DataFrame) -> DataFrame:
     """The page views that have a session, a time and a URL, with the URL's ``path``."""
-    complete = pages.dropna(subset=["session_id", "page_url", "timestamp"])
+    complete = timed(pages, "session_id", "page_url")
     return complete.select("session_id", *MESSAGE_ORDER, url_path("page_url").alias("path"))
 
 
@@ -25,7 +25,7 @@ def top_pages_daily(pages: DataFrame, top: int = 10) -> DataFrame:
     rows of each day before it shuffles, so no task ever sees all paths of a day.
     """
     per_path = (
-        pages.dropna(subset=["page_url", "timestamp"])
+        timed(pages, "page_url")
         .groupBy(utc_date("timestamp").alias("view_date"), url_path("page_url").alias("path"))
         .agg(F.count("*").alias("views"), F.count_distinct("user_key").alias("users"))
     )

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.pairs import recurring_pairs
 from shoptrail.operators.subsequences import frequent_subsequences
-from shoptrail.sources.messages import PRODUCT_VIEWED
+from shoptrail.sources.messages import PRODUCT_VIEWED, having, timed
 from shoptrail.storage.scratch import materialize
 
 
 def viewed_together(tracks: DataFrame) -> DataFrame:
     """Product pairs viewed in two or more of the same sessions, with their lift over chance."""
-    views = tracks.where(F.col("event_name") == PRODUCT_VIEWED)
+    views = having(tracks, "session_id", "product_id").where(F.col("event_name") == PRODUCT_VIEWED)
     memberships = materialize(
-        views.selectExpr("session_id AS group", "product_id AS item").dropna().distinct(), "views"
+        views.selectExpr("session_id AS group", "product_id AS item").distinct(), "views"
     )
     sessions = memberships.select("group").distinct().count()
     return recurring_pairs(memberships).selectExpr(
@@ -31,7 +31,7 @@ def frequent_action_sequences(
 ) -> DataFrame:
     """Sequences of two or more actions, gaps allowed, that a ``min_support`` of sessions contain."""
     actions = (
-        tracks.dropna(subset=["session_id", "event_name", "timestamp"])
+        timed(tracks, "session_id", "event_name")
         .groupBy("message_id")
         .agg(F.expr("min_by(struct(session_id, timestamp, event_name), received_at) AS first"))
         .selectExpr(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.as_of import join_as_of
 from shoptrail.operators.ordered import previous, row_number, scan
-from shoptrail.sources.messages import MESSAGE_ORDER
+from shoptrail.sources.messages import MESSAGE_ORDER, timed
 
 TRAITS = ("email", "full_name", "country", "loyalty_tier")
 
@@ -42,7 +42,7 @@ def plain_profiles(stamped: DataFrame) -> DataFrame:
 def tier_history(identifies: DataFrame) -> DataFrame:
     """Each account's loyalty tiers as numbered periods, ``valid_from`` up to ``valid_to``."""
     per_instant = (
-        identifies.dropna(subset=["user_id", "timestamp", "loyalty_tier"])
+        timed(identifies, "user_id", "loyalty_tier")
         .groupBy("user_id", "timestamp")
         .agg(F.expr("max_by(loyalty_tier, struct(message_id, received_at)) AS loyalty_tier"))
     )
@@ -67,7 +67,7 @@ def orders_with_tier(orders: DataFrame, identifies: DataFrame) -> DataFrame:
     """Each order row with the loyalty tier that its account last reported up to that moment."""
     matched = join_as_of(
         orders.select("message_id", "order_id", "user_id", "timestamp", "order_value"),
-        identifies.where("loyalty_tier IS NOT NULL"),
+        timed(identifies, "user_id", "loyalty_tier"),
         key="user_id",
         time="timestamp",
         values=["loyalty_tier"],

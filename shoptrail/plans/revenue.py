@@ -10,7 +10,7 @@ from shoptrail.functions.numbers import finite, sum_or_zero
 from shoptrail.functions.times import seconds_between, utc_date, utc_month
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ordered import RunningSum, previous, row_number, scan
-from shoptrail.sources.messages import timed
+from shoptrail.sources.messages import identified, timed
 from shoptrail.storage.scratch import materialize
 
 # What each score ranks, turned so that more is better.
@@ -19,7 +19,7 @@ _RFM_MEASURES = {"r_score": "-recency_days", "f_score": "frequency", "m_score":
 
 def first_orders(orders: DataFrame) -> DataFrame:
     """Each identified buyer's ``first_order_time``."""
-    buyers = timed(orders).where(is_identified()).groupBy("user_key")
+    buyers = timed(identified(orders)).groupBy("user_key")
     return buyers.agg(F.min("timestamp").alias("first_order_time"))
 
 
@@ -30,8 +30,7 @@ def rfm_scores(orders: DataFrame, as_of: date, levels: int = 5) -> DataFrame:
     score, ``3 * levels`` numbers at most, and buyers are then scored without a shuffle.
     """
     buyers = materialize(
-        timed(orders)
-        .where(is_identified())
+        timed(identified(orders))
         .groupBy("user_key")
         .agg(
             F.date_diff(F.lit(as_of), utc_date(F.max("timestamp"))).alias("recency_days"),
@@ -61,7 +60,7 @@ def rfm_scores(orders: DataFrame, as_of: date, levels: int = 5) -> DataFrame:
 def revenue_concentration(orders: DataFrame) -> DataFrame:
     """All buyers with positive revenue, best first, with the cumulative shares up to each."""
     buyers = materialize(
-        orders.where(is_identified())
+        identified(orders)
         .groupBy("user_key")
         .agg(F.round(F.sum("order_value"), 2).alias("revenue"))
         .where(finite("revenue") > 0),
@@ -83,8 +82,7 @@ def cohort_lifetime_value(orders: DataFrame) -> DataFrame:
     """Cumulative revenue per buyer for each month's first-time buyers, month by month."""
     cohort = Window.partitionBy("cohort_month").orderBy("month_offset")
     return (
-        timed(orders)
-        .where(is_identified())
+        timed(identified(orders))
         .groupBy("user_key", utc_month("timestamp").alias("month"))
         .agg(F.sum("order_value").alias("revenue"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_key")))
@@ -107,8 +105,7 @@ def cohort_lifetime_value(orders: DataFrame) -> DataFrame:
 def repeat_purchase_gaps(orders: DataFrame) -> DataFrame:
     """Each identified buyer's orders, numbered, with the seconds since the one before."""
     distinct_orders = (
-        timed(orders)
-        .where(is_identified() & F.isnotnull("order_id"))
+        timed(identified(orders), "order_id")
         .groupBy("user_key", "order_id")
         .agg(F.min("timestamp").alias("order_time"))
     )
@@ -126,8 +123,9 @@ def repeat_purchase_gaps(orders: DataFrame) -> DataFrame:
 def time_to_first_order(events: DataFrame, orders: DataFrame) -> DataFrame:
     """How long, and over how many sessions and events, each buyer browsed before first ordering."""
     buyers = first_orders(orders)
+    visits = timed(identified(events)).select("user_key", "session_id", "timestamp")
     browsing = (
-        lookup(events.select("user_key", "session_id", "timestamp"), buyers, ["user_key"], "inner")
+        lookup(visits, buyers, ["user_key"], "inner")
         .where("timestamp <= first_order_time")
         .groupBy("user_key")
         .agg(

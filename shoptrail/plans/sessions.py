@@ -14,6 +14,7 @@ from shoptrail.sources.messages import (
     MESSAGE_ORDER,
     PRODUCT_VIEWED,
     SEARCH,
+    timed,
 )
 
 # The funnel's actions in order, under the names of their counts. An order is the last step.
@@ -60,8 +61,7 @@ def purchase_funnel(tracks: DataFrame, orders: DataFrame) -> DataFrame:
     )
     purchases = orders.selectExpr("session_id", "timestamp", f"{step_count - 1}L AS step")
     hours = (
-        actions.unionByName(purchases)
-        .dropna()
+        timed(actions.unionByName(purchases), "session_id")
         .groupBy("session_id", time_slot("timestamp", SECONDS_PER_HOUR).alias("hour"))
         .agg(
             F.expr(f"sort_array(collect_set(unix_seconds(timestamp) * {step_count} + step)) AS marks"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.numbers import finite
 from shoptrail.functions.times import utc_date
 from shoptrail.operators.pairs import tiled_pairs
-from shoptrail.sources.messages import timed
+from shoptrail.sources.messages import having, timed
 from shoptrail.storage.scratch import materialize
 
 # Sketches hold up to 2^14 entries, for a standard error of about 0.8%.
@@ -107,7 +107,7 @@ def audience_overlap(pages: DataFrame) -> DataFrame:
     The page views are reduced to one sketch per source; only those sketches are paired.
     """
     audiences = materialize(
-        pages.dropna(subset=["campaign_source", "anonymous_id"])
+        having(pages, "campaign_source", "anonymous_id")
         .groupBy(F.col("campaign_source").alias("item"))
         .agg(F.theta_sketch_agg(_sketchable("anonymous_id"), _LOG_SKETCH_SIZE).alias("devices")),
         "audiences",

@@ -4,14 +4,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import SECONDS_PER_HOUR, time_slot
+from shoptrail.operators.joins import lookup
 from shoptrail.operators.timelines import leading_sums
 from shoptrail.sources.messages import timed
+from shoptrail.storage.scratch import materialize
 
 
 def burst_visitors(pages: DataFrame, min_views: int = 30, seconds: int = 60) -> DataFrame:
-    """Devices with at least ``min_views`` distinct page views in some span of ``seconds``."""
+    """Devices with at least ``min_views`` distinct page views in some span of ``seconds``.
+
+    Such a span lies across at most two clock slots of its length, and one of them holds half of
+    its views. A plain count per slot thus clears nearly all devices before the exact search.
+    """
+    suspects = materialize(
+        timed(pages, "anonymous_id")
+        .groupBy("anonymous_id", time_slot("timestamp", seconds))
+        .count()
+        .where(2 * F.col("count") >= min_views)
+        .select("anonymous_id")
+        .distinct(),
+        "suspects",
+    )
     per_second = (
-        pages.dropna(subset=["anonymous_id", "timestamp"])
+        timed(lookup(pages, suspects, ["anonymous_id"], "left_semi"))
         .groupBy("anonymous_id", F.unix_seconds("timestamp").alias("second"))
         .agg(F.count_distinct("message_id").alias("views"))
     )

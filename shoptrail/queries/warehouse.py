@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.jobs.warehouse import FACT_EVENTS, FACT_ORDERS, USER_STATS, Warehouse
+from shoptrail.jobs.warehouse import USER_STATS, Warehouse
 from shoptrail.plans import facts
 from shoptrail.plans import user_stats as stats
 from shoptrail.plans.dimensions import dimension_members
@@ -13,21 +13,19 @@ from shoptrail.sources.arrivals import arrived_before
 from shoptrail.sources.catalog import FACT_SOURCES
 from shoptrail.sources.messages import MessageTables
 from shoptrail.storage.scratch import scratch_folder
-from shoptrail.storage.writers import export_csv, read_exported_csv
+from shoptrail.storage.writers import export_csv, read_exported_csv, stored
 
 
 def fact_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views and actions as one typed Parquet table."""
-    warehouse = _new_warehouse(spark)
-    warehouse.write_facts(FACT_EVENTS, facts.fact_events(MessageTables(spark, data_dir).events))
-    return warehouse.read(FACT_EVENTS)
+    events = MessageTables(spark, data_dir).events
+    return stored(facts.fact_events(events), scratch_folder(spark, "events"))
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order messages as a typed Parquet table with buyer, session and date."""
-    warehouse = _new_warehouse(spark)
-    warehouse.write_facts(FACT_ORDERS, facts.fact_orders(MessageTables(spark, data_dir).orders))
-    return warehouse.read(FACT_ORDERS)
+    orders = MessageTables(spark, data_dir).orders
+    return stored(facts.fact_orders(orders), scratch_folder(spark, "orders"))
 
 
 def user_stats(spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE) -> DataFrame:

@@ -1,18 +1,50 @@
-"""A Spark session for callers that do not bring their own."""
+"""Creating a Spark session, and making good use of one that the caller brings."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
-def create_session(
-    app_name: str = "shoptrail", settings: Mapping[str, str] | None = None
-) -> SparkSession:
+
+def create_session(app_name: str = "shoptrail", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session that displays times in UTC and has ``settings`` applied.
 
     No result of the library depends on the session's time zone, ANSI mode or overwrite mode,
     so any other session works just as well.
     """
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Recording the Python call site of every column expression costs milliseconds each.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of ``settings`` that the caller has left open."""
+    left_open = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in left_open:
+            spark.conf.unset(name)
+
+
+def concurrently(
+    spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]
+) -> dict[Item, Result]:
+    """Do independent ``work`` on a few items at once, so that one's Spark jobs fill another's gaps."""
+    with ThreadPoolExecutor() as threads:
+        started = {item: threads.submit(inheritable_thread_target(spark)(work), item) for item in items}
+        return {item: outcome.result() for item, outcome in started.items()}

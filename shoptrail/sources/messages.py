@@ -63,9 +63,24 @@ def unify_events(pages: DataFrame, tracks: DataFrame) -> DataFrame:
     return views.unionByName(actions, allowMissingColumns=True)
 
 
-def timed(messages: DataFrame) -> DataFrame:
-    """The typed messages whose time could be read."""
-    return messages.where("timestamp IS NOT NULL")
+def having(messages: DataFrame, *columns: str) -> DataFrame:
+    """The rows with a value in all ``columns``. Unlike ``dropna``, this reaches the file scan."""
+    return messages.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
+
+
+def timed(messages: DataFrame, *columns: str) -> DataFrame:
+    """The typed messages with a readable time and a value in all ``columns``.
+
+    Spark would push a filter on the time below the typing, and so parse each time twice. It
+    cannot push one through a generator, while filters on other columns still pass.
+    """
+    parsed_once = messages.withColumn("timestamp", F.expr("explode(array(timestamp))"))
+    return having(parsed_once, "timestamp", *columns)
+
+
+def identified(messages: DataFrame) -> DataFrame:
+    """The typed messages with an account id or an email, which is all but the anonymous key's."""
+    return messages.where("user_id != '' OR email != ''")
 
 
 class MessageTables:

@@ -1,12 +1,13 @@
 """Parquet and CSV output that can be written again without doubling rows."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptrail.session import concurrently, default_settings
 from shoptrail.storage.files import Location
 
 # Spark's CSV defaults trim values, escape with backslashes and drop microseconds.
@@ -21,6 +22,9 @@ _LOSSLESS_CSV = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# Every date costs a file however few rows it has, so even a small write is worth many tasks.
+_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 def replace_table(frame: DataFrame, path: str, date_column: str | None = None) -> None:
     """Replace a whole Parquet table, partitioned by ``date_column`` if one is named."""
@@ -30,6 +34,18 @@ def replace_table(frame: DataFrame, path: str, date_column: str | None = None) -
         _overwrite(_clustered(frame, date_column), path, [date_column], "static")
 
 
+def stored(frame: DataFrame, path: str) -> DataFrame:
+    """Replace an unpartitioned Parquet table, which needs no shuffle, and return it as stored."""
+    replace_table(frame, path)
+    return read_table(frame.sparkSession, path, frame.schema)
+
+
+def stored_together(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Like :func:`stored` for several tables at once, each under its name in ``folder``."""
+    spark = next(iter(tables.values())).sparkSession
+    return concurrently(spark, lambda name: stored(tables[name], f"{folder}/{name}"), tables)
+
+
 def replace_dates(frame: DataFrame, path: str, date_column: str, dates: Iterable[date]) -> None:
     """Replace the partitions of ``dates`` with the frame's rows and leave all others alone."""
     spark = frame.sparkSession
@@ -77,4 +93,5 @@ def _clustered(frame: DataFrame, date_column: str) -> DataFrame:
 
 def _overwrite(frame: DataFrame, path: str, partition_columns: list[str], mode: str) -> None:
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", mode)
-    writer.parquet(path, partitionBy=partition_columns or None)
+    with default_settings(frame.sparkSession, _SPREAD_SMALL_WRITES if partition_columns else {}):
+        writer.parquet(path, partitionBy=partition_columns or None)

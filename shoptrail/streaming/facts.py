@@ -18,9 +18,15 @@ ORDER_MESSAGES_SCHEMA = (
 )
 
 
-def append_fact_events(events: DataFrame, path: str, schedule: Schedule) -> StreamingQuery:
-    """Append a stream of typed events to the event facts, partitioned by date."""
-    return schedule.append(fact_events(events), path, "event_date")
+def append_fact_events(
+    events: DataFrame, path: str, schedule: Schedule, by_date: bool = False
+) -> StreamingQuery:
+    """Append a stream of typed events to the event facts.
+
+    Partitioning ``by_date`` suits large, rare batches. Late rows give every batch weeks of
+    dates, so frequent batches would leave a mass of tiny files.
+    """
+    return schedule.append(fact_events(events), path, ["event_date"] if by_date else [])
 
 
 def append_orders_once(raw_orders: DataFrame, path: str, schedule: Schedule) -> StreamingQuery:

@@ -12,7 +12,7 @@ from shoptrail.functions.times import seconds_between, time_slot
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.timelines import number_runs
 from shoptrail.sources.catalog import PAGES
-from shoptrail.sources.messages import ADD_TO_CART, CHECKOUT_STARTED
+from shoptrail.sources.messages import ADD_TO_CART, CHECKOUT_STARTED, timed
 from shoptrail.storage.scratch import cached
 from shoptrail.storage.tables import DELETED, BatchTable, KeyedTable
 from shoptrail.streaming.runtime import Schedule, first_sightings
@@ -27,7 +27,7 @@ class GapSessions:
 
     def start(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Start or resume the job on a typed stream."""
-        moments = events.dropna(subset=["anonymous_id", "timestamp"]).selectExpr(
+        moments = timed(events, "anonymous_id").selectExpr(
             "anonymous_id",
             "timestamp AS start_time",
             "timestamp AS end_time",
@@ -64,13 +64,12 @@ class CheckoutOutcomes:
         order meets only the checkouts of its own slot and the one before.
         """
         checkouts = first_sightings(
-            tracks.where(F.col("event_name") == CHECKOUT_STARTED)
+            timed(tracks, "session_id")
+            .where(F.col("event_name") == CHECKOUT_STARTED)
             .selectExpr("session_id", "timestamp AS checkout_time")
-            .dropna()
-        )
-        purchases = first_sightings(
-            orders.selectExpr("session_id", "order_id", "timestamp AS order_time").dropna()
         )
+        complete = timed(orders, "session_id", "order_id")
+        purchases = first_sightings(complete.selectExpr("session_id", "order_id", "timestamp AS order_time"))
         order_slot = time_slot("order_time", self.max_wait)
         matches = (
             checkouts.withColumn("slot", time_slot("checkout_time", self.max_wait))
@@ -109,7 +108,7 @@ class AbandonedCarts:
         )
         purchases = orders.selectExpr("session_id", "timestamp", "true AS is_order")
         steps = additions.unionByName(purchases, allowMissingColumns=True)
-        return schedule.each_batch(steps.dropna(subset=["session_id", "timestamp"]), self._merge)
+        return schedule.each_batch(timed(steps, "session_id"), self._merge)
 
     def read(self) -> DataFrame:
         """The carts without an order so far."""

@@ -1,13 +1,13 @@
 """Reading message streams and starting queries that store their results exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shoptrail.session import default_settings
 from shoptrail.sources.catalog import Source
 from shoptrail.sources.messages import MessageTables
 from shoptrail.storage.tables import KeyedTable
@@ -34,7 +34,7 @@ class Schedule:
     checkpoint: str
     interval: str | None = None
 
-    def append(self, rows: DataFrame, path: str, *partition_columns: str) -> StreamingQuery:
+    def append(self, rows: DataFrame, path: str, partition_columns: Sequence[str] = ()) -> StreamingQuery:
         """Append a stream to a Parquet table."""
         writer = rows.writeStream.format("parquet").option("path", path)
         return self._start(rows.sparkSession, writer.partitionBy(*partition_columns))
@@ -65,7 +65,7 @@ class Schedule:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _state_defaults(spark):
+        with default_settings(spark, _STATE_SETTINGS):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
@@ -95,16 +95,3 @@ def first_sightings(rows: DataFrame) -> DataFrame:
             yield from groups.aggregate([]).cast(batch.schema).to_batches()
 
     return rows.mapInArrow(drop_local_copies, rows.schema).dropDuplicates()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the caller left open. A query copies them as it starts."""
-    left_open = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in left_open:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in left_open:
-            spark.conf.unset(name)

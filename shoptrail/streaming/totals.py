@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.plans import user_stats
+from shoptrail.sources.messages import timed
 from shoptrail.storage.tables import KeyedTable
 from shoptrail.streaming.runtime import Schedule, first_sightings
 
@@ -41,9 +42,8 @@ class HourlyEvents:
 
     def start(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Start or resume the job on a typed stream."""
-        rows = events.withColumn("hour", F.window("timestamp", "1 hour")).selectExpr(
-            "hour.start AS hour_start", "event_name", "user_key"
-        )
+        hours = timed(events).withColumn("hour", F.window("timestamp", "1 hour"))
+        rows = hours.selectExpr("hour.start AS hour_start", "event_name", "user_key")
         totals = (
             _with_sightings(rows, self.table.keys, "user_key")
             .groupBy(*self.table.keys)
@@ -66,7 +66,8 @@ class SlidingRevenue:
 
     def start(self, orders: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Start or resume the job on a typed stream."""
-        rows = orders.withColumn("span", F.window("timestamp", self.length, self.step)).selectExpr(
+        spans = timed(orders).withColumn("span", F.window("timestamp", self.length, self.step))
+        rows = spans.selectExpr(
             "span.start AS window_start", "span.end AS window_end", "order_id", "order_value"
         )
         totals = (
