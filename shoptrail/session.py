@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -41,10 +42,19 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def grouped_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, readers list folders with one task per core rather than one per folder."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
+
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Collection[Item]
 ) -> dict[Item, Result]:
     """Do independent ``work`` on a few items at once, so that one's Spark jobs fill another's gaps."""
     with ThreadPoolExecutor() as threads:
-        started = {item: threads.submit(inheritable_thread_target(spark)(work), item) for item in items}
+        started = {
+            item: threads.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        }
         return {item: outcome.result() for item, outcome in started.items()}

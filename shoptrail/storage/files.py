@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
 import re
+import uuid
+from collections.abc import Sequence
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -10,19 +12,21 @@ class Location:
     """A file or folder on any file system that the session's Hadoop settings can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._file_system.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        entries = self._file_system.listStatus(self._path)
-        return sorted(entry.getPath().getName() for entry in entries)
+    def count(self, pattern: str = "*") -> int:
+        """How many names in this folder match a glob ``pattern``; 0 if it does not exist."""
+        return len(self._entries(pattern))
+
+    def any_name(self, pattern: str = "*") -> str | None:
+        """One of the names in this folder that match a glob ``pattern``, if there is any."""
+        return next((entry.getPath().getName() for entry in self._entries(pattern)), None)
 
     def make_folder(self) -> None:
         """Create this folder and its parents."""
@@ -38,3 +42,20 @@ class Location:
         scheme = re.sub(r"^s3[an]$", "s3", uri.getScheme())
         store, top = arrow_fs.FileSystem.from_uri(f"{scheme}://{uri.getAuthority() or ''}/")
         return arrow_fs.SubTreeFileSystem(top, store), uri.getPath().strip("/")
+
+    def _entries(self, pattern: str) -> Sequence:
+        if not self.exists():
+            return []
+        return self._file_system.listStatus(self._path, self._hadoop.GlobFilter(pattern))
+
+
+class OwnFolder(Location):
+    """A folder with a newly drawn name. Nothing else is ever removed by the library."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+
+    def remove(self) -> None:
+        """Remove this folder with all that was written to it."""
+        self._file_system.delete(self._path, True)

@@ -4,27 +4,42 @@ import atexit
 import functools
 import shutil
 import tempfile
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.storage.files import OwnFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path below ``spark.checkpoint.dir``.
 
-    Like Spark's own checkpoints, what is written there stays until the folder's owner expires
-    it. Only a local session may leave the setting out; it then gets a temporary folder.
+    Outside a :func:`scratch_scope`, what is written there stays, like Spark's own checkpoints.
+    Only a local session may leave the setting out; it then gets a temporary folder.
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if spark.sparkContext.master.split("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = _local_root()
-    return f"{root.rstrip('/')}/shoptrail/{purpose}-{uuid.uuid4().hex}"
+    folder = OwnFolder(spark, f"{root.rstrip('/')}/shoptrail", purpose)
+    if scope := _open_scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within a block when it ends. Use their frames before that."""
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:

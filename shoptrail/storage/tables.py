@@ -1,14 +1,17 @@
 """Parquet tables that take one batch at a time, exactly once.
 
-A batch writes only its own rows, into a new folder, and an empty marker file then makes that
-folder visible. A job that stops midway thus leaves the earlier state readable, and a batch that
-already has a marker is skipped. Each table expects one writer at a time.
+A batch is written to a new, numbered folder, and an empty marker file then makes that folder
+visible. A job that stops midway thus leaves the earlier state readable, and a batch that already
+has a marker is skipped. Each table expects one writer at a time.
+
+Every 8th folder also takes in the rows of the 7 before it, every 64th those of the 63 before it,
+and so on. After ``n`` batches a row has been written at most ``1 + log8(n)`` times, and readers
+open at most 7 folders of each size.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup
@@ -17,97 +20,93 @@ from shoptrail.storage.files import Location
 DELETED = "_deleted"
 _VERSION = "_version"
 
-
-@dataclass(frozen=True)
-class _Commit:
-    """One folder of a table. A complete one holds all rows, the others only a batch's changes."""
-
-    version: int
-    batch: int
-    complete: bool
-
-    @property
-    def name(self) -> str:
-        return f"{self.version:010d}_{'complete' if self.complete else 'changes'}_{self.batch}"
-
-    @classmethod
-    def named(cls, name: str) -> "_Commit":
-        version, kind, batch = name.split("_")
-        return cls(int(version), int(batch), kind == "complete")
+# Part of the stored layout: tables written with one value cannot be read with another.
+_FOLDERS_PER_MERGE = 8
 
 
 class BatchTable:
     """A table to which numbered batches are appended.
 
-    After ``max_folders`` batches the next one is written together with all earlier rows, so
-    that readers never open more folders than that.
+    With ``sort_by``, files are sorted by that column, so that filters on it skip most of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_folders: int = 32):
+    def __init__(self, spark: SparkSession, path: str, sort_by: str | None = None):
         self.spark = spark
         self.path = path
-        self.max_folders = max_folders
+        self.sort_by = sort_by
 
     def has(self, batch: int) -> bool:
         """Whether a batch has been stored."""
-        return any(commit.batch == batch for commit in self._commits())
+        return self._marker(batch).exists()
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store a batch, unless that has happened before."""
-        commits = self._commits()
-        if any(commit.batch == batch for commit in commits):
+        if self.has(batch):
             return
-        live = _live(commits)
-        commit = _Commit(len(commits), batch, complete=len(live) >= self.max_folders)
-        stamped = rows.withColumn(_VERSION, F.lit(commit.version))
-        if commit.complete:
-            stamped = self._resolve(self._scan(live).unionByName(stamped))
-        stamped.write.mode("overwrite").parquet(self._folder(commit))
-        Location(self.spark, f"{self.path}/commits/{commit.name}").make_marker()
+        version = self._version() + 1
+        rows = rows.withColumn(_VERSION, F.lit(version))
+        if taken_in := _live_folders(version - 1) - _live_folders(version):
+            rows = self._newest(self._scan(taken_in).unionByName(rows))
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(self.sort_by)
+        rows.write.mode("overwrite").parquet(self._folder(version))
+        self._marker(batch).make_marker()
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        live = _live(self._commits())
-        if not live:
+        folders = _live_folders(self._version())
+        if not folders:
             raise FileNotFoundError(f"No batch has been stored in {self.path}")
-        return self._resolve(self._scan(live)).drop(_VERSION, DELETED)
+        return self._current(self._scan(folders), folders)
 
-    def read_matching(self, probe: DataFrame, on: Sequence[str]) -> DataFrame | None:
-        """The current rows that share the columns ``on`` with a row of ``probe``.
+    def read_matching(
+        self, probe: DataFrame, on: Sequence[str], where: Column | str = "true"
+    ) -> DataFrame | None:
+        """The current rows that pass ``where`` and share the columns ``on`` with a row of ``probe``.
 
-        Other rows are dropped before any further work. A table without batches gives ``None``.
+        Other rows are dropped before any further work, so a row's later versions must match
+        whenever it does. A table without batches gives ``None``.
         """
-        live = _live(self._commits())
-        if not live:
+        folders = _live_folders(self._version())
+        if not folders:
             return None
-        matching = lookup(self._scan(live), probe.select(*on).distinct(), on, "left_semi")
-        return self._resolve(matching).drop(_VERSION, DELETED)
+        matching = lookup(self._scan(folders).where(where), probe.select(*on).distinct(), on, "left_semi")
+        return self._current(matching, folders)
 
     def superseded_folders(self) -> list[str]:
         """The folders that new reads no longer open, and that the table's owner may expire."""
-        commits = self._commits()
-        return [self._folder(commit) for commit in commits[: len(commits) - len(_live(commits))]]
+        version = self._version()
+        live = _live_folders(version)
+        return [self._folder(number) for number in range(1, version) if number not in live]
 
-    def _resolve(self, versions: DataFrame) -> DataFrame:
-        """The current rows among all that were written."""
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        """The written rows that no later batch has replaced."""
         return versions
 
-    def _commits(self) -> list[_Commit]:
-        markers = Location(self.spark, f"{self.path}/commits")
-        return [_Commit.named(name) for name in markers.names()]
+    def _current(self, versions: DataFrame, folders: set[int]) -> DataFrame:
+        rows = self._newest(versions) if len(folders) > 1 else versions
+        if DELETED in rows.columns:
+            rows = rows.where(f"NOT {DELETED}")
+        return rows.drop(_VERSION, DELETED)
 
-    def _folder(self, commit: _Commit) -> str:
-        return f"{self.path}/data/{commit.name}"
+    def _version(self) -> int:
+        return Location(self.spark, f"{self.path}/commits").count("batch-*")
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        return self.spark.read.parquet(*map(self._folder, commits))
+    def _marker(self, batch: int) -> Location:
+        return Location(self.spark, f"{self.path}/commits/batch-{batch}")
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/data/{number:010d}"
+
+    def _scan(self, folders: set[int]) -> DataFrame:
+        return self.spark.read.parquet(*map(self._folder, sorted(folders)))
 
 
 class KeyedTable(BatchTable):
     """A table with one row per key, in which a later batch's row replaces an earlier one's."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_folders: int = 32):
-        super().__init__(spark, path, max_folders)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], sort_by: str | None = None):
+        super().__init__(spark, path, sort_by)
         self.keys = list(keys)
 
     def write(self, rows: DataFrame, batch: int) -> None:
@@ -121,9 +120,10 @@ class KeyedTable(BatchTable):
 
         ``fold`` reduces any number of rows to one per key, keeping their columns.
         """
-        incoming = fold(rows)
         stored = self.read_matching(rows, self.keys)
-        self.write(incoming if stored is None else fold(incoming.unionByName(stored)), batch)
+        if stored is not None:
+            rows = stored.unionByName(rows, allowMissingColumns=True)
+        self.write(fold(rows), batch)
 
     def rewrite(self, old: DataFrame | None, new: DataFrame, batch: int) -> None:
         """Replace the stored rows ``old`` with ``new``, writing only what differs."""
@@ -142,13 +142,19 @@ class KeyedTable(BatchTable):
         )
         self.write(changes.select("row.*", DELETED), batch)
 
-    def _resolve(self, versions: DataFrame) -> DataFrame:
+    def _newest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in versions.columns if name not in self.keys]
         latest = versions.groupBy(*self.keys).agg(F.max_by(F.struct(*values), _VERSION).alias("row"))
-        return latest.select(*self.keys, "row.*").where(f"NOT {DELETED}").select(*versions.columns)
-
-
-def _live(commits: list[_Commit]) -> list[_Commit]:
-    """The last complete commit and everything after it."""
-    start = max((commit.version for commit in commits if commit.complete), default=0)
-    return commits[start:]
+        return latest.select(*self.keys, "row.*").select(*versions.columns)
+
+
+def _live_folders(version: int) -> set[int]:
+    """The numbers of the folders that together hold the first ``version`` batches."""
+    folders = set()
+    size = 1
+    while version:
+        while version % (size * _FOLDERS_PER_MERGE) == 0:
+            size *= _FOLDERS_PER_MERGE
+        folders.add(version)
+        version -= size
+    return folders

@@ -1,4 +1,8 @@
-"""Parquet and CSV output that can be written again without doubling rows."""
+"""Parquet and CSV output that can be written again without doubling rows.
+
+Only Spark's own earlier output is ever replaced. A folder that holds anything else is refused, so
+that a mistyped path cannot wipe out the exports or a whole warehouse.
+"""
 
 from collections.abc import Iterable, Mapping
 from datetime import date
@@ -7,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.session import concurrently, default_settings
+from shoptrail.session import concurrently, default_settings, grouped_listing
 from shoptrail.storage.files import Location
 
 # Spark's CSV defaults trim values, escape with backslashes and drop microseconds.
@@ -25,6 +29,9 @@ _LOSSLESS_CSV = {
 # Every date costs a file however few rows it has, so even a small write is worth many tasks.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
+# What Spark's writers leave in a folder: data files, partition folders, markers and staging space.
+_SPARK_OUTPUT = "{part-*,*=*,_*,.spark-staging-*}"
+
 
 def replace_table(frame: DataFrame, path: str, date_column: str | None = None) -> None:
     """Replace a whole Parquet table, partitioned by ``date_column`` if one is named."""
@@ -50,12 +57,12 @@ def replace_dates(frame: DataFrame, path: str, date_column: str, dates: Iterable
     """Replace the partitions of ``dates`` with the frame's rows and leave all others alone."""
     spark = frame.sparkSession
     folders = [f"{path}/{date_column}={day.isoformat()}" for day in dates]
-    files_before = {folder: Location(spark, folder).names() for folder in folders}
+    old_files = {folder: Location(spark, folder).any_name("part-*") for folder in folders}
     _overwrite(frame, path, [date_column], "dynamic")
 
     # A dynamic overwrite passes over dates without new rows, which would keep their old ones.
-    for folder, files in files_before.items():
-        if files and files == Location(spark, folder).names():
+    for folder, old_file in old_files.items():
+        if old_file and Location(spark, f"{folder}/{old_file}").exists():
             replace_table(frame.drop(date_column).limit(0), folder)
 
 
@@ -71,12 +78,14 @@ def add_batch(frame: DataFrame, path: str, date_column: str, batch: int) -> None
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a Parquet table with its columns in declared order, even if it has no files."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    table = spark.read.schema(declared).parquet(path)
+    with grouped_listing(spark):
+        table = spark.read.schema(declared).parquet(path)
     return table if table.columns == declared.names else table.select(*declared.names)
 
 
 def export_csv(frame: DataFrame, path: str) -> None:
     """Replace a folder with UTF-8 CSV files, each with a header, that keep every value intact."""
+    _check_replaceable(frame.sparkSession, path)
     frame.write.mode("overwrite").options(**_LOSSLESS_CSV).csv(path)
 
 
@@ -92,6 +101,14 @@ def _clustered(frame: DataFrame, date_column: str) -> DataFrame:
 
 
 def _overwrite(frame: DataFrame, path: str, partition_columns: list[str], mode: str) -> None:
+    if mode == "static":
+        _check_replaceable(frame.sparkSession, path)
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", mode)
     with default_settings(frame.sparkSession, _SPREAD_SMALL_WRITES if partition_columns else {}):
         writer.parquet(path, partitionBy=partition_columns or None)
+
+
+def _check_replaceable(spark: SparkSession, path: str) -> None:
+    folder = Location(spark, path)
+    if folder.count() != folder.count(_SPARK_OUTPUT):
+        raise FileExistsError(f"{path} holds files that Spark did not write, so it is not replaced")
