@@ -1,96 +1,108 @@
-"""The command line: ``python -m shoptrail load | query | list``."""
+"""The command line. ``python -m shoptrail --help`` lists its commands."""
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from shoptrail.jobs.exports import load_exports
+from shoptrail import commands
 from shoptrail.queries import all_queries
 from shoptrail.session import create_session
-from shoptrail.sources.catalog import ALL_SOURCES
+from shoptrail.sources.catalog import ALL_SOURCES, Source
+from shoptrail.storage.scratch import scratch_scope
+
+_SOURCES = {source.export_folder: source for source in ALL_SOURCES}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command."""
-    options = _parser().parse_args(arguments)
+    """Run one command, passing it its options by name, and remove its scratch folders."""
+    options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("shoptrail").setLevel(logging.INFO)
-    options.run(options)
-
-
-def _load(options: argparse.Namespace) -> None:
-    paths = {}
-    for source in ALL_SOURCES:
-        own_path = getattr(options, source.export_folder)
-        if not (own_path or options.exports):
-            raise SystemExit(f"Give --exports or {_flag(source.export_folder)}")
-        paths[source] = own_path or f"{options.exports}/{source.export_folder}"
-    lenient = [source for source in ALL_SOURCES if source.export_folder in options.lenient_times]
-    spark = create_session(settings=dict(options.conf))
-    load_exports(
-        spark,
-        paths,
-        options.output,
-        options.snapshot_date,
-        lenient_times=lenient,
-        store_facts=options.store_facts,
-        preview_rows=options.rows,
-    )
-
-
-def _query(options: argparse.Namespace) -> None:
-    result = all_queries()[options.name](create_session(settings=dict(options.conf)), options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.printSchema()
-        result.show(options.rows, truncate=False)
-
-
-def _list(options: argparse.Namespace) -> None:
-    for name, query in all_queries().items():
-        print(f"{name:30}{query.__doc__}")
+    command = options.pop("command")
+    if "conf" in options:
+        options["spark"] = create_session(settings=dict(options.pop("conf")))
+    with scratch_scope():
+        command(**options)
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--rows", type=int, default=10, help="rows to show (default: 10)")
-    shared.add_argument(
-        "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    conf = _option("--conf", type=_pair, action="append", default=[], help="a Spark setting, as KEY=VALUE")
+    rows = _option("--rows", type=int, default=10, help="rows to show (default: 10)")
+    data = _option("--data", required=True, help="the folder with the input")
+    output = _option("--output", required=True, help="the folder for the tables")
+    exports = _option("--exports", required=True, help="the folder with one folder of CSV files per source")
+    day = _option("--snapshot-date", type=date.fromisoformat, help="default: today in UTC")
+    lenient = _option(
+        "--lenient-times", type=_source, nargs="+", default=[], help="sources that may have ISO times"
     )
+
     parser = argparse.ArgumentParser(prog="shoptrail")
-    commands = parser.add_subparsers(required=True)
-
-    load = commands.add_parser("load", parents=[shared], help="load CSV exports into the warehouse")
-    load.add_argument("--exports", help="the folder that holds one folder per source")
-    folders = [source.export_folder for source in ALL_SOURCES]
-    for folder in folders:
-        load.add_argument(_flag(folder), metavar="PATH", help=f"file, folder or pattern for {folder}")
-    load.add_argument("--output", required=True, help="the warehouse folder")
-    load.add_argument("--snapshot-date", type=date.fromisoformat, help="default: today in UTC")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, command: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        summary = command.__doc__.splitlines()[0]
+        subparser = subparsers.add_parser(name, parents=options, help=summary, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        return subparser
+
+    load = add("load", commands.load, conf, exports, output, day, lenient, rows)
+    load.add_argument("--store-facts", action="store_true", help="also save both fact tables by date")
     load.add_argument(
-        "--lenient-times", nargs="+", default=[], choices=folders, help="sources that may have ISO times"
+        "--path",
+        dest="paths",
+        type=_source_path,
+        action="append",
+        default=[],
+        help="SOURCE=PATH: a file, folder or pattern below --exports to read instead of the source's folder",
     )
-    load.add_argument("--store-facts", action="store_true", help="also save both fact tables by date")
-    load.set_defaults(run=_load)
+    add("check", commands.check, conf, exports, rows)
+    add("files", commands.files, conf, data, rows).add_argument("--prefix", default="")
+    add("show", commands.show, conf, data, rows)
+    add("build", commands.build, conf, data, output, day, lenient).add_argument(
+        "--load-id", help="repeat it to resume a stopped run (default: a new run)"
+    )
+    add("backfill", commands.backfill, conf, data, output, lenient).add_argument(
+        "dates", type=date.fromisoformat, nargs="+"
+    )
+    add("export", commands.export, conf, data, output, day)
+
+    merge = add("merge", commands.merge, conf, data, output, lenient, rows)
+    merge.add_argument("table", choices=commands.INCREMENTAL_TABLES)
+    merge.add_argument("--batch", type=int, required=True, help="the number of this delivery")
+
+    stream = add("stream", commands.stream, conf, data, output, rows)
+    stream.add_argument("job", choices=commands.STREAMING_JOBS)
+    stream.add_argument("--checkpoint", required=True, help="the folder for the job's progress")
+    stream.add_argument("--interval", help='such as "1 minute" (default: take what is there and stop)')
 
-    query = commands.add_parser("query", parents=[shared], help="run a ready-made query")
+    query = add("query", commands.query, conf, data, rows)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("--data", required=True, help="the folder with the message tables")
     query.add_argument("--output", help="a new folder for the result as Parquet")
-    query.set_defaults(run=_query)
-
-    commands.add_parser("list", help="list the ready-made queries").set_defaults(run=_list)
+    add("list", commands.list_queries)
     return parser
 
 
-def _flag(name: str) -> str:
-    return f"--{name.replace('_', '-')}"
+def _option(flag: str, **settings) -> argparse.ArgumentParser:
+    """An option that several commands share."""
+    holder = argparse.ArgumentParser(add_help=False)
+    holder.add_argument(flag, **settings)
+    return holder
 
 
-def _setting(text: str) -> tuple[str, str]:
+def _pair(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:
         raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
     return key, value
+
+
+def _source(name: str) -> Source:
+    if name not in _SOURCES:
+        raise argparse.ArgumentTypeError(f"expected one of {', '.join(_SOURCES)}, not {name!r}")
+    return _SOURCES[name]
+
+
+def _source_path(text: str) -> tuple[Source, str]:
+    name, path = _pair(text)
+    return _source(name), path

@@ -1,6 +1,6 @@
 """Who sent a message."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Stands between account id and email in a user key. Alone, it is the key of all unknown visitors.
@@ -15,6 +15,11 @@ def user_key() -> Column:
     return F.expr(f"ifnull(user_id, '') || '{KEY_SEPARATOR}' || ifnull(lower(email), '')")
 
 
+def with_user_key(rows: DataFrame) -> DataFrame:
+    """The rows with a ``user_key``, which the event facts leave to be derived."""
+    return rows if "user_key" in rows.columns else rows.withColumn("user_key", user_key())
+
+
 def is_identified() -> Column:
     """Whether a row's ``user_key`` holds an account id or an email."""
     return F.col("user_key") != ANONYMOUS_KEY

@@ -15,10 +15,11 @@ from shoptrail.jobs.warehouse import Warehouse
 from shoptrail.plans.facts import fact_events, fact_orders
 from shoptrail.plans.quality import time_losses
 from shoptrail.plans.user_stats import preview
-from shoptrail.session import concurrently
-from shoptrail.sources.catalog import ALL_SOURCES, FACT_SOURCES, Source
+from shoptrail.session import concurrently, grouped_listing
+from shoptrail.sources.catalog import ALL_SOURCES, Source
 from shoptrail.sources.csv_exports import CsvExport
-from shoptrail.sources.messages import typed, unify_events
+from shoptrail.sources.messages import Messages
+from shoptrail.storage.scratch import scratch_scope
 from shoptrail.storage.writers import stored, stored_together
 
 logger = logging.getLogger(__name__)
@@ -56,20 +57,19 @@ def load_exports(
     costs a shuffle and a second copy of all rows.
     """
     snapshot_date = snapshot_date or utc_today()
-    exports = concurrently(spark, lambda source: CsvExport(spark, paths[source], source), ALL_SOURCES)
-
-    def land(source: Source) -> DataFrame:
-        return land_export(exports[source], f"{output}/landing/{source.export_folder}")
-
-    landed = concurrently(spark, land, ALL_SOURCES)
-    reports = stored_together(_reports(exports, landed, lenient_times), f"{output}/reports")
+    with scratch_scope(), grouped_listing(spark):
+        exports = concurrently(spark, lambda source: CsvExport(spark, paths[source], source), ALL_SOURCES)
+        landed = concurrently(
+            spark,
+            lambda source: land_export(exports[source], source.table_path(f"{output}/landing")),
+            ALL_SOURCES,
+        )
+        reports = stored_together(_reports(exports, landed, lenient_times), f"{output}/reports")
     for row in reports["time_losses"].where("unreadable_times > 0").collect():
         logger.warning("%s: %d of %d times are unreadable", row.source, row.unreadable_times, row.total_rows)
 
-    pages, tracks, orders = (
-        typed(landed[source], source, source in lenient_times) for source in FACT_SOURCES
-    )
-    events = unify_events(pages, tracks)
+    messages = Messages(landed.get, lenient_times)
+    events, orders = messages.events, messages.orders
     warehouse = Warehouse(spark, output)
     if store_facts:
         warehouse.load(events, orders, snapshot_date, load_id=uuid.uuid4().hex)

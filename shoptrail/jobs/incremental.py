@@ -5,18 +5,29 @@ Batches may come in any order, and a batch delivered again under its number chan
 """
 
 from datetime import date
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.plans import profiles, sketches, user_stats
-from shoptrail.plans.facts import FACT_EVENTS_SCHEMA, fact_events, fact_orders
-from shoptrail.sources.messages import PAGE_VIEW
+from shoptrail.plans.facts import FACT_EVENTS_SCHEMA, fact_events, fact_orders, latest_per_order
+from shoptrail.sources.messages import PAGE_VIEW, Messages
 from shoptrail.storage.scratch import cached
 from shoptrail.storage.tables import BatchTable, KeyedTable
 from shoptrail.storage.writers import add_batch, read_table
 
 
+class IncrementalTable(Protocol):
+    """What all tables of this module offer. Each is made from a session and its folder."""
+
+    def merge(self, messages: Messages, batch: int) -> None:
+        """Take in a batch of messages."""
+
+    def read(self) -> DataFrame:
+        """The result of all batches so far."""
+
+
 class EventFacts:
     """The event facts by date. A late row is added to its own day without rewriting that day."""
 
@@ -24,9 +35,9 @@ class EventFacts:
         self.spark = spark
         self.path = path
 
-    def merge(self, events: DataFrame, batch: int) -> None:
-        """Add a batch of typed events."""
-        add_batch(fact_events(events), self.path, "event_date", batch)
+    def merge(self, messages: Messages, batch: int) -> None:
+        """Add a batch's events."""
+        add_batch(fact_events(messages.events), self.path, "event_date", batch)
 
     def read(self) -> DataFrame:
         """The stored facts, each with the ``batch`` that brought it."""
@@ -54,11 +65,11 @@ class CurrentOrders:
         self.orders = KeyedTable(spark, f"{path}/orders", ["order_id"])
         self.without_id = BatchTable(spark, f"{path}/without_id")
 
-    def merge(self, orders: DataFrame, batch: int) -> None:
-        """Insert or update a batch of typed orders; rows without an id go to :attr:`without_id`."""
-        facts = fact_orders(orders, "received_at", "message_id")
+    def merge(self, messages: Messages, batch: int) -> None:
+        """Insert or update a batch's orders; rows without an id go to :attr:`without_id`."""
+        facts = fact_orders(messages.orders, "received_at", "message_id")
         self.without_id.write(facts.where("order_id IS NULL"), batch)
-        self.orders.merge(facts.where("order_id IS NOT NULL"), batch, _latest_per_order)
+        self.orders.merge(facts.where("order_id IS NOT NULL"), batch, latest_per_order)
 
     def read(self) -> DataFrame:
         """The current orders."""
@@ -71,9 +82,9 @@ class CurrentProfiles:
     def __init__(self, spark: SparkSession, path: str):
         self.profiles = KeyedTable(spark, path, ["user_id"])
 
-    def merge(self, identifies: DataFrame, batch: int) -> None:
-        """Insert or update the profiles in a batch of typed sign-ins."""
-        self.profiles.merge(profiles.stamped_traits(identifies), batch, profiles.merge_profiles)
+    def merge(self, messages: Messages, batch: int) -> None:
+        """Insert or update the profiles in a batch's sign-ins."""
+        self.profiles.merge(profiles.stamped_traits(messages.identifies), batch, profiles.merge_profiles)
 
     def read(self) -> DataFrame:
         """The current profiles."""
@@ -91,20 +102,20 @@ class CurrentUserStats:
         self.totals = KeyedTable(spark, f"{path}/totals", ["user_key"])
         self.counted = BatchTable(spark, f"{path}/counted_ids")
 
-    def merge(self, events: DataFrame, orders: DataFrame, batch: int) -> None:
-        """Merge a batch of typed messages.
+    def merge(self, messages: Messages, batch: int) -> None:
+        """Merge a batch's events and orders.
 
         New ids are stored first, under the batch's number. After a stop between the two writes,
         the repeated batch therefore finds, and counts, the same new ids.
         """
-        messages = user_stats.message_totals(events, orders)
-        with cached(user_stats.merge_totals(messages, "user_key", *user_stats.COUNTED_IDS)) as per_id:
+        totals = user_stats.message_totals(messages.events, messages.orders)
+        with cached(user_stats.merge_totals(totals, "user_key", *user_stats.COUNTED_IDS)) as per_id:
             self.counted.write(self._unseen(per_id).withColumn("batch", F.lit(batch)), batch)
             new_ids = self.counted.read().where(F.col("batch") == batch).select("id.*")
             changes = user_stats.with_new_ids(per_id, new_ids)
             self.totals.merge(changes, batch, lambda rows: user_stats.merge_totals(rows, "user_key"))
 
-    def snapshot(self, snapshot_date: date | None = None) -> DataFrame:
+    def read(self, snapshot_date: date | None = None) -> DataFrame:
         """The snapshot of all merged batches; it equals a full rebuild."""
         return user_stats.snapshot(self.totals.read(), snapshot_date)
 
@@ -120,16 +131,11 @@ class ActivitySketches:
     def __init__(self, spark: SparkSession, path: str):
         self.days = KeyedTable(spark, path, ["activity_date"])
 
-    def merge(self, events: DataFrame, batch: int) -> None:
-        """Fold a batch of typed events into the summaries of their days."""
-        with cached(sketches.daily_activity_sketches(events)) as days:
+    def merge(self, messages: Messages, batch: int) -> None:
+        """Fold a batch's events into the summaries of their days."""
+        with cached(sketches.daily_activity_sketches(messages.events)) as days:
             self.days.merge(days, batch, lambda rows: sketches.merge_sketches(rows, "activity_date"))
 
-    def active_users(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """Events, users and sessions per day, week and month."""
         return sketches.active_users_from_sketches(self.days.read())
-
-
-def _latest_per_order(facts: DataFrame) -> DataFrame:
-    winner = F.max_by(F.struct(*facts.columns), F.struct("received_at", "message_id"))
-    return facts.groupBy("order_id").agg(winner.alias("winner")).select("winner.*")

@@ -8,7 +8,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.identity import user_key
+from shoptrail.functions.identity import with_user_key
 from shoptrail.plans.dimensions import dimension_tables
 from shoptrail.plans.facts import FACT_EVENTS_SCHEMA, FACT_ORDERS_SCHEMA, fact_events, fact_orders
 from shoptrail.plans.user_stats import USER_STATS_SCHEMA, past_snapshots, user_stats
@@ -94,9 +94,7 @@ class Warehouse:
         """The rows, users and revenue that each partition of the three tables holds."""
 
         def audited(table: Table, revenue: str) -> DataFrame:
-            rows = self.read(table)
-            keyed = rows if "user_key" in rows.columns else rows.withColumn("user_key", user_key())
-            return keyed.selectExpr(
+            return with_user_key(self.read(table)).selectExpr(
                 f"'{table.name}' AS table_name",
                 f"{table.date_column} AS partition_date",
                 "user_key",

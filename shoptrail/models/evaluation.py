@@ -5,15 +5,17 @@ from typing import NamedTuple
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 
+Quality = dict[str, float | None]
+
 
 class Backtest(NamedTuple):
     """A model's predictions and its quality on the held-out period; undefined figures are None."""
 
     predictions: DataFrame
-    quality: dict[str, float | None]
+    quality: Quality
 
 
-def probability_quality(scored: DataFrame, probability: str, outcome: str) -> dict[str, float | None]:
+def probability_quality(scored: DataFrame, probability: str, outcome: str) -> Quality:
     """How well a probability ranks (``auc``) and matches (``brier_score``) a boolean outcome."""
     pairs = scored.selectExpr(f"{probability} AS score", f"double({outcome}) AS label")
     quality = pairs.selectExpr(
@@ -26,7 +28,7 @@ def probability_quality(scored: DataFrame, probability: str, outcome: str) -> di
     return {"auc": evaluator.evaluate(pairs) if has_both_outcomes else None, **quality.asDict()}
 
 
-def forecast_quality(scored: DataFrame, predicted: str, baseline: str, actual: str) -> dict[str, float | None]:
+def forecast_quality(scored: DataFrame, predicted: str, baseline: str, actual: str) -> Quality:
     """A forecast's mean absolute error beside a baseline's, and its total over the actual one."""
     quality = scored.selectExpr(
         f"avg(abs({predicted} - {actual})) AS mean_absolute_error",

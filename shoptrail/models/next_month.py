@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.numbers import finite
 from shoptrail.functions.times import utc_date
 from shoptrail.models.evaluation import Backtest, forecast_quality, probability_quality
-from shoptrail.sources.messages import CHECKOUT_STARTED, identified, timed
+from shoptrail.sources.messages import CHECKOUT_STARTED, identified, timed, with_orders
 from shoptrail.storage.scratch import materialize
 
 _TRAINING_MONTHS = 3
@@ -106,11 +106,8 @@ def _examples(
     events: DataFrame, orders: DataFrame, cutoff: date, population: str
 ) -> tuple[DataFrame, DataFrame]:
     """The ``population``'s history and outcomes as of the earlier cutoffs, and as of ``cutoff``."""
-    messages = events.withColumn("is_order", F.lit(False)).unionByName(
-        orders.withColumn("is_order", F.lit(True)), allowMissingColumns=True
-    )
     user_days = (
-        timed(identified(messages))
+        timed(identified(with_orders(events, orders)))
         .groupBy("user_key", utc_date("timestamp").alias("day"))
         .agg(
             F.expr("count_if(NOT is_order) AS events"),

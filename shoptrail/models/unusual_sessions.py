@@ -63,7 +63,8 @@ def _session_features(events: DataFrame, orders: DataFrame) -> DataFrame:
     )
     minutes = F.coalesce(seconds_between(F.min("start_time"), F.max("end_time")), F.lit(0)) / 60
     sessions = per_sender.groupBy("session_id").agg(
-        F.expr("min(user_id) AS user_id"),
+        # A number rather than the id itself, because text in an aggregate's buffer forces a sort.
+        F.expr("min(xxhash64(user_id)) FILTER (WHERE user_id IS NOT NULL) AS account"),
         utc_date(F.min("start_time")).alias("day"),
         F.expr("sum(page_views) AS page_views"),
         (F.sum("page_views") / (minutes + 1)).alias("views_per_minute"),
@@ -75,9 +76,9 @@ def _session_features(events: DataFrame, orders: DataFrame) -> DataFrame:
         F.expr("ifnull(max(amount), 0) AS largest_amount"),
     )
     sessions = materialize(sessions, "sessions")
-    account_days = sessions.groupBy("user_id", "day").agg(F.count("*").alias("account_sessions_that_day"))
+    account_days = sessions.groupBy("account", "day").agg(F.count("*").alias("account_sessions_that_day"))
     return (
-        lookup(sessions, account_days, ["user_id", "day"])
+        lookup(sessions, account_days, ["account", "day"])
         .fillna(0, "account_sessions_that_day")
         .select("session_id", *_FEATURES)
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.numbers import sum_or_zero
+from shoptrail.functions.numbers import finite, sum_or_zero
 from shoptrail.functions.times import SECONDS_PER_DAY, seconds_between
 from shoptrail.operators.as_of import join_as_of
 from shoptrail.operators.joins import lookup
@@ -11,12 +11,38 @@ from shoptrail.operators.markov import removal_probabilities
 from shoptrail.operators.ordered import previous, scan
 from shoptrail.operators.timelines import leading_sums, trailing_sums
 from shoptrail.plans.revenue import first_orders
-from shoptrail.sources.messages import identified, timed
+from shoptrail.sources.messages import MESSAGE_ORDER, identified, timed
 from shoptrail.storage.scratch import materialize
 
 DIRECT = "(direct)"
 
 
+def first_touch(pages: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per source, the users whom it brought first and all that they have ordered since."""
+    acquired = _touches(pages).groupBy("user_key").agg(
+        F.min("timestamp").alias("touch_time"),
+        F.min_by("campaign_source", F.struct(*MESSAGE_ORDER)).alias("campaign_source"),
+    )
+    acquired = materialize(acquired, "acquired")
+    spending = (
+        lookup(timed(identified(orders)), acquired, ["user_key"], "inner")
+        .where("timestamp >= touch_time")
+        .groupBy("user_key")
+        .agg(F.count_distinct("order_id").alias("orders"), F.sum(finite("order_value")).alias("revenue"))
+    )
+    return (
+        acquired.join(spending, "user_key", "left")
+        .groupBy("campaign_source")
+        .agg(
+            F.count("*").alias("users"),
+            F.count("orders").alias("buyers"),
+            sum_or_zero("orders").alias("orders"),
+            sum_or_zero("revenue").alias("revenue"),
+        )
+        .withColumn("revenue_per_user", F.col("revenue") / F.col("users"))
+    )
+
+
 def last_touch(pages: DataFrame, orders: DataFrame, lookback_days: int = 7) -> DataFrame:
     """Each order row with its buyer's latest touch, if that lies within ``lookback_days``."""
     matched = join_as_of(

@@ -5,32 +5,46 @@ email, ``path`` from the URL). Facts therefore need no lookup while they load, a
 same from one load to the next. Every non-null key in the facts has exactly one row here.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.identity import is_identified
+from shoptrail.functions.identity import is_identified, with_user_key
 from shoptrail.functions.text import url_path
 from shoptrail.functions.times import utc_date
 from shoptrail.operators.joins import lookup
 from shoptrail.plans.profiles import merge_profiles, plain_profiles, stamped_traits
+from shoptrail.sources.messages import having, with_orders
+from shoptrail.storage.scratch import materialize
 
-_USAGE_COLUMNS = ("first_seen", "last_seen", "event_rows", "order_rows")
+# How much each member is used, with the aggregate by which each figure merges.
+_USAGE_COLUMNS = {"first_seen": F.min, "last_seen": F.max, "event_rows": F.sum, "order_rows": F.sum}
 
 
 def dimension_tables(events: DataFrame, orders: DataFrame, identifies: DataFrame) -> dict[str, DataFrame]:
-    """The dimensions by table name. Each has its key first, then attributes, then usage figures."""
-    facts = events.withColumn("is_order", F.lit(False)).unionByName(
-        orders.withColumn("is_order", F.lit(True)), allowMissingColumns=True
+    """The dimensions by table name. Each has its key first, then attributes, then usage figures.
+
+    The facts are reduced to their senders and to their days' event names first. Two dimensions
+    are built from each of these, so five tables cost three scans.
+    """
+    facts = with_orders(events, orders).withColumns(
+        {
+            "first_seen": F.col("timestamp"),
+            "last_seen": F.col("timestamp"),
+            "event_rows": F.expr("bigint(NOT is_order)"),
+            "order_rows": F.expr("bigint(is_order)"),
+        }
     )
+    senders = materialize(_usage(facts, ["user_id", "email", "anonymous_id", "device_type"]), "senders")
+    days = materialize(_usage(facts, [utc_date("timestamp").alias("calendar_date"), "event_name"]), "days")
     return {
-        "dim_user": _users(facts, identifies),
-        "dim_device": _devices(facts),
-        "dim_date": _dates(facts),
+        "dim_user": _users(with_user_key(senders), identifies),
+        "dim_device": _devices(senders),
+        "dim_date": _dates(days),
         "dim_page": _pages(facts),
-        "dim_event_type": _event_types(facts),
+        "dim_event_type": _event_types(days),
     }
 
 
@@ -49,24 +63,17 @@ def dimension_members(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, (members(name, table) for name, table in tables.items()))
 
 
-def _members(facts: DataFrame, name: str, key: Column, *attributes: Column) -> DataFrame:
-    return (
-        facts.where(key.isNotNull())
-        .groupBy(key.alias(name))
-        .agg(
-            *attributes,
-            F.expr("min(timestamp) AS first_seen"),
-            F.expr("max(timestamp) AS last_seen"),
-            F.expr("count_if(NOT is_order) AS event_rows"),
-            F.expr("count_if(is_order) AS order_rows"),
-        )
+def _usage(rows: DataFrame, keys: Sequence[Column | str], *attributes: Column) -> DataFrame:
+    """Merge the usage figures of ``rows`` per ``keys``."""
+    return rows.groupBy(*keys).agg(
+        *attributes, *(merge(name).alias(name) for name, merge in _USAGE_COLUMNS.items())
     )
 
 
-def _users(facts: DataFrame, identifies: DataFrame) -> DataFrame:
+def _users(senders: DataFrame, identifies: DataFrame) -> DataFrame:
     """Each user key with the current profile of its account."""
     sender = F.expr("max(struct(user_id, lower(email) AS email)) AS sender")
-    users = _members(facts, "user_key", F.col("user_key"), sender).select("*", "sender.*")
+    users = _usage(senders, ["user_key"], sender).select("*", "sender.*")
     profiles = plain_profiles(merge_profiles(stamped_traits(identifies)))
     traits = ("full_name", "country", "loyalty_tier")
     return lookup(users, profiles.select("user_id", *traits), ["user_id"]).select(
@@ -74,22 +81,22 @@ def _users(facts: DataFrame, identifies: DataFrame) -> DataFrame:
     )
 
 
-def _devices(facts: DataFrame) -> DataFrame:
+def _devices(senders: DataFrame) -> DataFrame:
     """Each device with its latest reported type, and whether several accounts have used it."""
-    return _members(
-        facts,
-        "anonymous_id",
-        F.col("anonymous_id"),
+    return _usage(
+        having(senders, "anonymous_id"),
+        ["anonymous_id"],
         F.expr(
-            "max_by(device_type, struct(timestamp, device_type))"
+            "max_by(device_type, struct(last_seen, device_type))"
             " FILTER (WHERE device_type IS NOT NULL) AS device_type"
         ),
         F.expr("min(user_id) IS DISTINCT FROM max(user_id) AS is_shared"),
     )
 
 
-def _dates(facts: DataFrame) -> DataFrame:
-    return _members(facts, "calendar_date", utc_date("timestamp")).selectExpr(
+def _dates(days: DataFrame) -> DataFrame:
+    """Each date with its place in the calendar."""
+    return _usage(having(days, "calendar_date"), ["calendar_date"]).selectExpr(
         "calendar_date",
         "year(calendar_date) AS year",
         "quarter(calendar_date) AS quarter",
@@ -103,7 +110,7 @@ def _dates(facts: DataFrame) -> DataFrame:
 
 def _pages(facts: DataFrame) -> DataFrame:
     """Each path with its first segment as ``section`` and its number of segments as ``depth``."""
-    return _members(facts, "path", url_path("page_url")).selectExpr(
+    return _usage(having(facts, "page_url"), [url_path("page_url").alias("path")]).selectExpr(
         "path",
         "regexp_substr(path, '[^/]+') AS section",
         "regexp_count(path, '[^/]+') AS depth",
@@ -111,9 +118,9 @@ def _pages(facts: DataFrame) -> DataFrame:
     )
 
 
-def _event_types(facts: DataFrame) -> DataFrame:
+def _event_types(days: DataFrame) -> DataFrame:
     """Each event name with a ``canonical_name`` under which its respellings can be grouped."""
-    return _members(facts, "event_name", F.col("event_name")).selectExpr(
+    return _usage(having(days, "event_name"), ["event_name"]).selectExpr(
         "event_name",
         "regexp_replace(lower(trim(event_name)), '[ _-]+', '_') AS canonical_name",
         *_USAGE_COLUMNS,

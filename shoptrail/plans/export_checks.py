@@ -1,16 +1,18 @@
-"""Looking at CSV objects before they are loaded: their shape and the types of their columns."""
+"""Looking at CSV objects before they are loaded: their shape, their copies and their types."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.csv import csv_value
+from shoptrail.functions.csv import csv_records, csv_value
 from shoptrail.functions.numbers import NUMBER_PATTERN
-from shoptrail.functions.times import STRICT_TIME_PATTERN
+from shoptrail.functions.times import STRICT_TIME_PATTERN, lenient_time
+from shoptrail.operators.joins import lookup
 from shoptrail.sources.catalog import Source
 from shoptrail.sources.csv_exports import document_records, missing_columns
 from shoptrail.sources.object_store import in_folders
+from shoptrail.storage.scratch import materialize
 
 # Column types from narrowest to widest. Each of the first three also holds the ones before it.
 _TYPES = ("int", "bigint", "double", "timestamp", "string")
@@ -58,19 +60,64 @@ def infer_column_types(objects: DataFrame, sources: Sequence[Source]) -> DataFra
         .withColumn("value", csv_value(F.col("field")))
         .withColumn("kind", _narrowest_type(F.col("value")))
     )
-    columns = values.groupBy("source", "column_name").agg(
+    return values.groupBy("source", "column_name").agg(
         F.expr("count_if(opens_file) AS files"),
         F.expr("count(kind) AS filled_values"),
-        F.expr(f"if(max(kind) <= {_DOUBLE} OR min(kind) = max(kind), max(kind), {_STRING}) AS kind"),
+        _common_type(F.col("kind")).alias("inferred_type"),
     )
-    return columns.withColumn("inferred_type", F.get(F.lit(list(_TYPES)), "kind")).drop("kind")
 
 
-def _records(objects: DataFrame, sources: Sequence[Source]) -> DataFrame:
-    exports = in_folders(objects, [source.export_folder for source in sources], ".csv")
-    return document_records(
-        exports.selectExpr("object_name", "substring_index(object_name, '/', 1) AS source", "content")
+def with_inferred_types(text: DataFrame) -> DataFrame:
+    """Give each text column the narrowest type that fits all its values. This scans the rows.
+
+    It suits a first look at a file. Jobs keep ids as text, because here ``007`` becomes ``7``.
+    """
+    numbered = text.toDF(*(f"_c{position}" for position in range(len(text.columns))))
+    kinds = numbered.select(*(_narrowest_type(F.col(name)).alias(name) for name in numbered.columns))
+    types = kinds.agg(*(_common_type(F.col(name)) for name in numbered.columns)).first()
+    values = (
+        lenient_time(F.col(name)) if data_type == "timestamp" else F.col(name).cast(data_type)
+        for name, data_type in zip(numbered.columns, types, strict=True)
+    )
+    return numbered.select(*values).toDF(*text.columns)
+
+
+def copied_exports(objects: DataFrame, sources: Sequence[Source]) -> DataFrame:
+    """The export files that repeat an earlier one of their source, and so double its ``data_rows``.
+
+    Only a digest of each file is shuffled.
+    """
+    files = _exports(objects, sources).select(
+        "object_name",
+        "updated_at",
+        "source",
+        F.sha2("content", 256).alias("digest"),
+        (F.size(csv_records(F.col("content"))) - 1).cast("bigint").alias("data_rows"),
+    )
+    files = materialize(files, "digests").where("data_rows > 0")
+    originals = files.groupBy("source", "digest").agg(
+        F.min_by("object_name", F.struct("updated_at", "object_name")).alias("original_name")
     )
+    return (
+        lookup(files, originals, ["source", "digest"], "inner")
+        .where("object_name != original_name")
+        .select("object_name", "original_name", "data_rows")
+    )
+
+
+def _exports(objects: DataFrame, sources: Sequence[Source]) -> DataFrame:
+    exports = in_folders(objects, [source.export_folder for source in sources], ".csv")
+    return exports.withColumn("source", F.substring_index("object_name", "/", 1))
+
+
+def _records(objects: DataFrame, sources: Sequence[Source]) -> DataFrame:
+    return document_records(_exports(objects, sources).select("object_name", "source", "content"))
+
+
+def _common_type(kind: Column) -> Column:
+    """An aggregate for the name of the type that holds values of all the given kinds."""
+    fits = (F.max(kind) <= _DOUBLE) | (F.min(kind) == F.max(kind))
+    return F.get(F.lit(list(_TYPES)), F.when(fits, F.max(kind)).otherwise(_STRING))
 
 
 def _narrowest_type(value: Column) -> Column:

@@ -36,3 +36,9 @@ def first_deliveries(events: DataFrame) -> DataFrame:
         .agg(F.min_by(delivery, "received_at").alias("first"), F.count("*").alias("deliveries"))
         .select("source", "message_id", "first.*", "deliveries")
     )
+
+
+def latest_per_order(orders: DataFrame) -> DataFrame:
+    """Each order id's most recently received row, which replaces all earlier ones."""
+    winner = F.max_by(F.struct(*orders.columns), F.struct("received_at", "message_id"))
+    return orders.groupBy("order_id").agg(winner.alias("winner")).select("winner.*")

@@ -3,12 +3,39 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.joins import lookup
 from shoptrail.operators.pairs import recurring_pairs
 from shoptrail.operators.subsequences import frequent_subsequences
-from shoptrail.sources.messages import PRODUCT_VIEWED, having, timed
+from shoptrail.sources.messages import ADD_TO_CART, PRODUCT_VIEWED, having, timed
 from shoptrail.storage.scratch import materialize
 
 
+def product_funnel(tracks: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per product, the sessions that view it, that cart it, and that order after carting it.
+
+    Orders do not list their products, so the last count is as near to sales as the messages get.
+    """
+    is_view, is_addition = (F.col("event_name") == name for name in (PRODUCT_VIEWED, ADD_TO_CART))
+    visits = (
+        timed(tracks.where(is_view | is_addition), "session_id", "product_id")
+        .groupBy("session_id", "product_id")
+        .agg(F.bool_or(is_view).alias("viewed"), F.min(F.when(is_addition, F.col("timestamp"))).alias("added"))
+    )
+    last_orders = orders.groupBy("session_id").agg(F.max("timestamp").alias("last_order"))
+    return (
+        lookup(visits, last_orders, ["session_id"])
+        .groupBy("product_id")
+        .agg(
+            F.count_if("viewed").alias("viewed"),
+            F.count("added").alias("carted"),
+            F.count_if(F.col("added") <= F.col("last_order")).alias("ordered"),
+        )
+        .withColumns(
+            {"cart_rate": F.try_divide("carted", "viewed"), "order_rate": F.try_divide("ordered", "carted")}
+        )
+    )
+
+
 def viewed_together(tracks: DataFrame) -> DataFrame:
     """Product pairs viewed in two or more of the same sessions, with their lift over chance."""
     views = having(tracks, "session_id", "product_id").where(F.col("event_name") == PRODUCT_VIEWED)

@@ -104,13 +104,8 @@ def cohort_lifetime_value(orders: DataFrame) -> DataFrame:
 
 def repeat_purchase_gaps(orders: DataFrame) -> DataFrame:
     """Each identified buyer's orders, numbered, with the seconds since the one before."""
-    distinct_orders = (
-        timed(identified(orders), "order_id")
-        .groupBy("user_key", "order_id")
-        .agg(F.min("timestamp").alias("order_time"))
-    )
     numbered = scan(
-        distinct_orders,
+        _distinct_orders(orders),
         "user_key",
         ["order_time", "order_id"],
         order_number=row_number(),
@@ -120,6 +115,36 @@ def repeat_purchase_gaps(orders: DataFrame) -> DataFrame:
     return numbered.withColumn("seconds_since_previous", gap).drop("before")
 
 
+def repurchase_curves(orders: DataFrame, as_of: date) -> DataFrame:
+    """Per monthly cohort, the share of buyers who have ordered again within so many ``days``.
+
+    Recent buyers have had less time to return, so a plain share would understate it. This is the
+    Kaplan-Meier estimate, in which each buyer counts only for the days observed up to ``as_of``.
+    Its windows hold one row per day, of a buyer or of a cohort.
+    """
+    by_day = Window.partitionBy("user_key").orderBy("day")
+    buyers = (
+        _distinct_orders(orders)
+        .select("user_key", utc_date("order_time").alias("day"))
+        .where(F.col("day") < as_of)
+        .distinct()
+        .withColumns({"number": F.row_number().over(by_day), "next_day": F.lead("day").over(by_day)})
+        .where("number = 1")
+    )
+    waits = buyers.groupBy(
+        F.trunc("day", "month").alias("cohort_month"),
+        F.date_diff(F.coalesce("next_day", F.lit(as_of)), "day").alias("days"),
+    ).agg(F.count("*").alias("buyers"), F.count("next_day").alias("returned"))
+
+    cohort = Window.partitionBy("cohort_month")
+    still_away = F.product(1 - F.col("returned") / F.col("waiting")).over(cohort.orderBy("days"))
+    return (
+        waits.withColumn("waiting", F.sum("buyers").over(cohort.orderBy(F.desc("days"))))
+        .where("returned > 0")
+        .select("cohort_month", "days", "waiting", "returned", (1 - still_away).alias("returned_share"))
+    )
+
+
 def time_to_first_order(events: DataFrame, orders: DataFrame) -> DataFrame:
     """How long, and over how many sessions and events, each buyer browsed before first ordering."""
     buyers = first_orders(orders)
@@ -157,3 +182,9 @@ def revenue_cube(orders: DataFrame) -> DataFrame:
         )
         .selectExpr("rolled_up", "* EXCEPT (rolled_up)", "try_divide(revenue, orders) AS aov")
     )
+
+
+def _distinct_orders(orders: DataFrame) -> DataFrame:
+    """Each identified buyer's order ids, with the earliest ``order_time`` of their rows."""
+    per_order = timed(identified(orders), "order_id").groupBy("user_key", "order_id")
+    return per_order.agg(F.min("timestamp").alias("order_time"))

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.identity import user_key
+from shoptrail.functions.identity import with_user_key
 from shoptrail.functions.times import utc_date, utc_today
 from shoptrail.plans.facts import fact_events, fact_orders
 from shoptrail.sources.arrivals import arrived_before
@@ -72,7 +72,7 @@ def user_stats(events: DataFrame, orders: DataFrame, snapshot_date: date | None
 
 def message_totals(events: DataFrame, orders: DataFrame, *carried: str) -> DataFrame:
     """One row of totals per message, in which no session or order is counted yet."""
-    of_events = events.withColumn("user_key", user_key()).selectExpr(
+    of_events = with_user_key(events).selectExpr(
         "user_key",
         *carried,
         "session_id",

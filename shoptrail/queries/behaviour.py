@@ -45,6 +45,12 @@ def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return navigation.page_importance(MessageTables(spark, data_dir).pages)
 
 
+def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, the sessions that view it, cart it and then order."""
+    tables = MessageTables(spark, data_dir)
+    return products.product_funnel(tables.tracks, tables.orders)
+
+
 def products_viewed_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product pairs viewed in the same sessions, with lift."""
     return products.viewed_together(MessageTables(spark, data_dir).tracks)
@@ -55,6 +61,12 @@ def frequent_event_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.frequent_action_sequences(MessageTables(spark, data_dir).tracks)
 
 
+def first_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users whom each campaign source brought first, and what they have spent since."""
+    tables = MessageTables(spark, data_dir)
+    return attribution.first_touch(tables.pages, tables.orders)
+
+
 def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its buyer's last campaign visit of the preceding week."""
     tables = MessageTables(spark, data_dir)

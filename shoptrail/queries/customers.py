@@ -45,6 +45,11 @@ def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.repeat_purchase_gaps(MessageTables(spark, data_dir).orders)
 
 
+def repurchase_curves(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    """How soon each month's first-time buyers order again, allowing for those still waiting."""
+    return revenue.repurchase_curves(MessageTables(spark, data_dir).orders, as_of)
+
+
 def time_to_first_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each buyer browsed before first ordering."""
     tables = MessageTables(spark, data_dir)

@@ -23,8 +23,8 @@ logger = logging.getLogger(__name__)
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users and sessions per day, week and month, estimated from stored daily sketches."""
     summaries = ActivitySketches(spark, scratch_folder(spark, "sketches"))
-    summaries.merge(MessageTables(spark, data_dir).events, batch=1)
-    return summaries.active_users()
+    summaries.merge(MessageTables(spark, data_dir), batch=1)
+    return summaries.read()
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.jobs.exports import land_export, load_exports
-from shoptrail.plans.export_checks import infer_column_types, validate_exports
+from shoptrail.plans.export_checks import copied_exports, infer_column_types, validate_exports
 from shoptrail.queries.dates import SNAPSHOT_DATE
 from shoptrail.sources.catalog import ALL_SOURCES, FACT_SOURCES, IDENTIFIES, ORDERS, PAGES, TRACKS, Source
 from shoptrail.sources.csv_exports import CsvExport, read_documents
-from shoptrail.sources.messages import MessageTables
-from shoptrail.sources.object_store import in_folders, list_objects, relative_name, write_objects
+from shoptrail.sources.object_store import in_folders, list_objects, read_archive, relative_name, write_objects
 from shoptrail.storage.files import Location
 from shoptrail.storage.scratch import scratch_folder
 
@@ -61,25 +60,30 @@ def csv_read_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uploaded_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered records of hand-uploaded sign-in files, whose fields may span lines."""
-    uploads = in_folders(MessageTables(spark, data_dir).export_files, ["uploads"], ".csv")
+    uploads = in_folders(read_archive(spark, data_dir), ["uploads"], ".csv")
     return read_documents(uploads, _UPLOAD_COLUMNS)
 
 
 def file_inventory(spark: SparkSession, data_dir: str, prefix: str = "pages") -> DataFrame:
     """The store's objects whose names begin with a prefix, with their sizes."""
     root = scratch_folder(spark, "store")
-    write_objects(MessageTables(spark, data_dir).export_files, root)
+    write_objects(read_archive(spark, data_dir), root)
     return list_objects(spark, root, prefix)
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each exported column's values would allow."""
-    return infer_column_types(MessageTables(spark, data_dir).export_files, ALL_SOURCES)
+    return infer_column_types(read_archive(spark, data_dir), ALL_SOURCES)
 
 
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export file's header status and its short and long lines."""
-    return validate_exports(MessageTables(spark, data_dir).export_files, FACT_SOURCES)
+    return validate_exports(read_archive(spark, data_dir), FACT_SOURCES)
+
+
+def copied_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export files that repeat an earlier one under a second name."""
+    return copied_exports(read_archive(spark, data_dir), ALL_SOURCES)
 
 
 def _restore_exports(spark: SparkSession, data_dir: str, sources: Sequence[Source]) -> str:
@@ -88,7 +92,7 @@ def _restore_exports(spark: SparkSession, data_dir: str, sources: Sequence[Sourc
     folders = [source.export_folder for source in sources]
     for folder in folders:
         Location(spark, f"{root}/{folder}").make_folder()
-    write_objects(in_folders(MessageTables(spark, data_dir).export_files, folders), root)
+    write_objects(in_folders(read_archive(spark, data_dir), folders), root)
     return root
 
 

@@ -2,10 +2,17 @@
 
 from collections.abc import Sequence
 from datetime import date
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.jobs.incremental import CurrentOrders, CurrentProfiles, CurrentUserStats, EventFacts
+from shoptrail.jobs.incremental import (
+    CurrentOrders,
+    CurrentProfiles,
+    CurrentUserStats,
+    EventFacts,
+    IncrementalTable,
+)
 from shoptrail.jobs.warehouse import USER_STATS, Warehouse
 from shoptrail.plans import profiles
 from shoptrail.plans.user_stats import snapshot_changes, user_stats
@@ -19,44 +26,29 @@ from shoptrail.sources.arrivals import arrival_batches, arrived_before
 from shoptrail.sources.messages import MessageTables
 from shoptrail.storage.scratch import scratch_folder
 
+Table = TypeVar("Table", bound=IncrementalTable)
+
 
 def fact_events_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date of the event facts after all deliveries and a retry of the last one."""
-    events = MessageTables(spark, data_dir).events
-    table = EventFacts(spark, scratch_folder(spark, "events"))
-    batches = arrival_batches(DELIVERY_CUTOFFS)
-    for batch in (*batches, max(batches)):
-        table.merge(events.where(batches[batch]), batch)
-    return table.daily_summary()
+    return _merged(EventFacts, spark, data_dir, retry_last=True).daily_summary()
 
 
 def fact_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order, merged delivery by delivery."""
-    orders = MessageTables(spark, data_dir).orders
-    table = CurrentOrders(spark, scratch_folder(spark, "orders"))
-    for batch, arrived in arrival_batches(DELIVERY_CUTOFFS).items():
-        table.merge(orders.where(arrived), batch)
-    return table.read()
+    return _merged(CurrentOrders, spark, data_dir).read()
 
 
 def user_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's current profile, merged delivery by delivery."""
-    identifies = MessageTables(spark, data_dir).identifies
-    table = CurrentProfiles(spark, scratch_folder(spark, "profiles"))
-    for batch, arrived in arrival_batches(DELIVERY_CUTOFFS).items():
-        table.merge(identifies.where(arrived), batch)
-    return table.read()
+    return _merged(CurrentProfiles, spark, data_dir).read()
 
 
 def user_stats_incremental(
     spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """The user snapshot, kept current delivery by delivery from stored state."""
-    tables = MessageTables(spark, data_dir)
-    state = CurrentUserStats(spark, scratch_folder(spark, "user-stats"))
-    for batch, arrived in arrival_batches(DELIVERY_CUTOFFS).items():
-        state.merge(tables.events.where(arrived), tables.orders.where(arrived), batch)
-    return state.snapshot(snapshot_date)
+    return _merged(CurrentUserStats, spark, data_dir).read(snapshot_date)
 
 
 def user_stats_backfill(
@@ -86,3 +78,15 @@ def orders_with_tier_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the loyalty tier that its buyer had at that moment."""
     tables = MessageTables(spark, data_dir)
     return profiles.orders_with_tier(tables.orders, tables.identifies)
+
+
+def _merged(table_type: type[Table], spark: SparkSession, data_dir: str, retry_last: bool = False) -> Table:
+    """A new table that has taken in the whole history, one delivery at a time."""
+    table = table_type(spark, scratch_folder(spark, "merged"))
+    history = MessageTables(spark, data_dir)
+    deliveries = list(arrival_batches(DELIVERY_CUTOFFS).items())
+    if retry_last:
+        deliveries.append(deliveries[-1])
+    for batch, arrived in deliveries:
+        table.merge(history.where(arrived), batch)
+    return table

@@ -1,126 +1,73 @@
 """What each streaming job has stored once the whole history has been replayed through it."""
 
 from datetime import date
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.plans.facts import FACT_EVENTS_SCHEMA, FACT_ORDERS_SCHEMA
 from shoptrail.queries.dates import DELIVERY_CUTOFFS, SNAPSHOT_DATE
-from shoptrail.sources.catalog import FACT_SOURCES, ORDERS, PAGES, TRACKS
+from shoptrail.sources.catalog import ORDERS
 from shoptrail.sources.messages import MessageTables
-from shoptrail.sources.object_store import in_folders
+from shoptrail.sources.object_store import in_folders, read_archive
 from shoptrail.storage.scratch import scratch_folder
-from shoptrail.storage.writers import read_table
-from shoptrail.streaming import facts
+from shoptrail.streaming.facts import LiveEventFacts, OrderFiles, OrdersOnce
 from shoptrail.streaming.journeys import AbandonedCarts, CheckoutOutcomes, GapSessions
 from shoptrail.streaming.replay import replay_messages, replay_objects
+from shoptrail.streaming.runtime import StreamingJob
 from shoptrail.streaming.totals import HourlyEvents, LiveUserStats, SlidingRevenue
 
+Job = TypeVar("Job", bound=StreamingJob)
+
 
 def stream_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order facts, loaded from CSV files as they appear."""
-    output = scratch_folder(spark, "orders")
-    replay_objects(
-        in_folders(MessageTables(spark, data_dir).export_files, [ORDERS.export_folder]),
-        DELIVERY_CUTOFFS,
-        lambda inbox, schedule: facts.load_order_files(
-            spark, inbox, f"{output}/facts", f"{output}/refused", schedule
-        ),
-    )
-    return read_table(spark, f"{output}/facts", FACT_ORDERS_SCHEMA)
+    job = OrderFiles(spark, scratch_folder(spark, "live"))
+    files = in_folders(read_archive(spark, data_dir), [ORDERS.export_folder])
+    replay_objects(spark, job, files, DELIVERY_CUTOFFS)
+    return job.read()
 
 
 def stream_fact_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event facts, appended from the page and action streams."""
-    output = scratch_folder(spark, "events")
-    replay_messages(
-        MessageTables(spark, data_dir),
-        [PAGES, TRACKS],
-        DELIVERY_CUTOFFS,
-        lambda streams, schedule: facts.append_fact_events(streams.events, output, schedule),
-    )
-    return read_table(spark, output, FACT_EVENTS_SCHEMA)
+    return _replayed(LiveEventFacts, spark, data_dir).read()
 
 
 def stream_orders_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order message once, passed on when it was first seen."""
-    output = scratch_folder(spark, "orders")
-    replay_messages(
-        MessageTables(spark, data_dir),
-        [ORDERS],
-        DELIVERY_CUTOFFS,
-        lambda streams, schedule: facts.append_orders_once(streams.raw(ORDERS), output, schedule),
-    )
-    return read_table(spark, output, facts.ORDER_MESSAGES_SCHEMA)
+    return _replayed(OrdersOnce, spark, data_dir).read()
 
 
 def stream_user_stats(spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE) -> DataFrame:
     """The user snapshot, kept current from three streams."""
-    job = LiveUserStats(spark, scratch_folder(spark, "user-stats"))
-    replay_messages(
-        MessageTables(spark, data_dir),
-        FACT_SOURCES,
-        DELIVERY_CUTOFFS,
-        lambda streams, schedule: job.start(streams.events, streams.orders, schedule),
-    )
-    return job.snapshot(snapshot_date)
+    return _replayed(LiveUserStats, spark, data_dir).read(snapshot_date)
 
 
 def stream_hourly_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live events and distinct users per hour and event name."""
-    job = HourlyEvents(spark, scratch_folder(spark, "hours"))
-    replay_messages(
-        MessageTables(spark, data_dir),
-        [PAGES, TRACKS],
-        DELIVERY_CUTOFFS,
-        lambda streams, schedule: job.start(streams.events, schedule),
-    )
-    return job.read()
+    return _replayed(HourlyEvents, spark, data_dir).read()
 
 
 def stream_sliding_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live sales of the past hour, every 15 minutes."""
-    job = SlidingRevenue(spark, scratch_folder(spark, "revenue"))
-    replay_messages(
-        MessageTables(spark, data_dir),
-        [ORDERS],
-        DELIVERY_CUTOFFS,
-        lambda streams, schedule: job.start(streams.orders, schedule),
-    )
-    return job.read()
+    return _replayed(SlidingRevenue, spark, data_dir).read()
 
 
 def stream_gap_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live sessions per device, ended by 30 minutes of inactivity."""
-    job = GapSessions(spark, scratch_folder(spark, "sessions"))
-    replay_messages(
-        MessageTables(spark, data_dir),
-        [PAGES, TRACKS],
-        DELIVERY_CUTOFFS,
-        lambda streams, schedule: job.start(streams.events, schedule),
-    )
-    return job.read()
+    return _replayed(GapSessions, spark, data_dir).read()
 
 
 def stream_checkout_to_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live checkouts with the orders that follow within 30 minutes, if any."""
-    job = CheckoutOutcomes(spark, scratch_folder(spark, "checkouts"))
-    replay_messages(
-        MessageTables(spark, data_dir),
-        [TRACKS, ORDERS],
-        DELIVERY_CUTOFFS,
-        lambda streams, schedule: job.start(streams.tracks, streams.orders, schedule),
-    )
-    return job.read()
+    return _replayed(CheckoutOutcomes, spark, data_dir).read()
 
 
 def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live carts that saw no order within an hour of their last addition."""
-    job = AbandonedCarts(spark, scratch_folder(spark, "carts"))
-    replay_messages(
-        MessageTables(spark, data_dir),
-        [TRACKS, ORDERS],
-        DELIVERY_CUTOFFS,
-        lambda streams, schedule: job.start(streams.tracks, streams.orders, schedule),
-    )
-    return job.read()
+    return _replayed(AbandonedCarts, spark, data_dir).read()
+
+
+def _replayed(job_type: type[Job], spark: SparkSession, data_dir: str) -> Job:
+    job = job_type(spark, scratch_folder(spark, "live"))
+    replay_messages(spark, job, MessageTables(spark, data_dir), DELIVERY_CUTOFFS)
+    return job

@@ -1,12 +1,15 @@
 """Queries on how trustworthy the delivered messages are."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.jobs.quarantine import quarantine_orders
-from shoptrail.plans import quality
+from shoptrail.plans import corrections, quality
 from shoptrail.plans.facts import first_deliveries
+from shoptrail.queries.dates import SNAPSHOT_DATE
 from shoptrail.sources.catalog import ALL_SOURCES, ORDERS, PAGES, TRACKS
-from shoptrail.sources.messages import MessageTables, typed
+from shoptrail.sources.messages import MessageTables
 from shoptrail.storage.scratch import scratch_folder
 
 
@@ -57,4 +60,23 @@ def events_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each source's rows arrive, day by day."""
     tables = MessageTables(spark, data_dir)
-    return quality.arrival_delays({source: typed(tables.raw(source), source) for source in ALL_SOURCES})
+    return quality.arrival_delays({source: tables.typed(source) for source in ALL_SOURCES})
+
+
+def repaired_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A believable time for every event: its own, or its arrival where the clock was wrong."""
+    events = MessageTables(spark, data_dir, lenient_times=ALL_SOURCES).events
+    return corrections.repair_times(events).select(
+        "source", "message_id", "received_at", "client_time", "clock", "timestamp"
+    )
+
+
+def corrected_user_stats(spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE) -> DataFrame:
+    """The user snapshot without redeliveries, superseded orders and wrong clocks."""
+    tables = MessageTables(spark, data_dir, lenient_times=ALL_SOURCES)
+    return corrections.corrected_user_stats(tables.events, tables.orders, snapshot_date)
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How later amendments have changed the revenue that each day first reported."""
+    return corrections.revenue_restatements(MessageTables(spark, data_dir).orders)

@@ -1,10 +1,14 @@
 """DuckDB statements that say what the queries return, plainly and with no regard for scale.
 
 They expect each table as a view of its name. The tests hold every query to its statement.
+A line ``-- include: name`` stands for the text of the file ``name.sql``.
 """
 
+import re
 from importlib import resources
 
+_FOLDER = resources.files(__name__)
+
 # A file is named for what it computes. That is its query's name, except for these.
 _FILE_OF_QUERY = {
     "user_stats_csv_export": "user_stats",
@@ -27,11 +31,15 @@ _FILE_OF_QUERY = {
 
 def statement_for(query: str) -> str | None:
     """A query's complete statement, or None if SQL cannot say what the query returns."""
-    file = resources.files(__name__) / f"{_FILE_OF_QUERY.get(query, query)}.sql"
-    return over_typed_inputs(file.read_text("utf-8")) if file.is_file() else None
+    name = _FILE_OF_QUERY.get(query, query)
+    return over_typed_inputs(_text(name)) if (_FOLDER / f"{name}.sql").is_file() else None
 
 
 def over_typed_inputs(statement: str) -> str:
     """A statement preceded by the typed views that it may use."""
-    views = (resources.files(__name__) / "typed_inputs.sql").read_text("utf-8")
-    return f"{views}SELECT * FROM (\n{statement})"
+    return f"{_text('typed_inputs')}SELECT * FROM (\n{statement})"
+
+
+def _text(name: str) -> str:
+    text = (_FOLDER / f"{name}.sql").read_text("utf-8")
+    return re.sub(r"-- include: (\w+)\n", lambda line: _text(line[1]), text)

@@ -1,13 +1,4 @@
-SELECT source, message_id, ts AS strict_time,
-       try_cast(part.day || ' ' || if(part.clock = '', '0:0:0', part.clock) AS TIMESTAMP)
-           - to_minutes(coalesce(try_cast(part.sign || part.hours AS INTEGER) * 60
-                                 + try_cast(part.sign || part.minutes AS INTEGER), 0)) AS lenient_time,
-       lenient_time::DATE AS event_date
-FROM (
-    SELECT *, regexp_extract(
-        timestamp,
-        '^ *(\d{4}-\d\d?-\d\d?)(?:[ T]((?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d(?:\.\d+)?)(?:Z|([+-])(\d\d):(\d\d))?)? *$',
-        ['day', 'clock', 'sign', 'hours', 'minutes']
-    ) AS part
-    FROM shop_events
-)
+-- include: repaired_messages
+SELECT source, message_id, ts AS strict_time, lenient_time, lenient_time::DATE AS event_date
+FROM lenient
+WHERE source IN ('page_views', 'track_events')

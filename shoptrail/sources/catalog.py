@@ -39,6 +39,10 @@ class Source:
         types = {**dict.fromkeys(self.text_columns, "string"), **DELIVERY_COLUMNS}
         return ", ".join(f"{name} {data_type}" for name, data_type in types.items())
 
+    def table_path(self, folder: str) -> str:
+        """Where the raw table lies within a folder of message tables."""
+        return f"{folder}/{self.table}.parquet"
+
     def check(self, raw: DataFrame) -> None:
         """Raise :class:`MissingColumnsError` unless ``raw`` has all required columns."""
         missing = sorted(set(self.required) - set(raw.columns))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.csv import csv_fields, csv_header, csv_records, csv_value
 from shoptrail.operators.joins import lookup
+from shoptrail.session import grouped_listing
 from shoptrail.sources.catalog import Source
 from shoptrail.sources.object_store import uri_path
 from shoptrail.storage.files import Location
@@ -59,11 +60,12 @@ class CsvExport:
 
     def column_names(self) -> list[str]:
         """The source's known columns, then all others that any accepted file names."""
-        names = self._accepted().select(F.explode("header")).distinct().take(_MAX_COLUMN_NAMES + 1)
+        named = self._accepted().select(F.posexplode("header")).groupBy("col").agg(F.min("pos").alias("pos"))
+        names = [row.col for row in named.orderBy("pos", "col").take(_MAX_COLUMN_NAMES + 1)]
         if len(names) > _MAX_COLUMN_NAMES:
             raise ValueError(f"The {self.source.table} files name over {_MAX_COLUMN_NAMES} columns")
         known = self.source.text_columns
-        return [*known, *sorted(name for (name,) in names if name not in known)]
+        return [*known, *(name for name in names if name not in known)]
 
     def rows(self, columns: Sequence[str] | None = None, file_column: str | None = None) -> DataFrame:
         """One row per data line with ``columns``, by default those that the source knows.
@@ -71,8 +73,7 @@ class CsvExport:
         ``file_column`` names an extra first column for the URI of each line's file.
         """
         columns = list(columns or self.source.text_columns)
-        positions = F.transform(F.lit(columns), lambda name: F.array_position("header", name) - 1)
-        layouts = self._accepted().select("file", positions.cast("array<int>").alias("positions"))
+        layouts = self._accepted().select("file", _positions(columns).alias("positions"))
         values = [f"get(fields, positions[{index}])" for index in range(len(columns))]
         if file_column:
             columns, values = [file_column, *columns], ["file", *values]
@@ -87,9 +88,15 @@ class CsvExport:
         # With a column to prune, the parser pads and cuts ragged lines instead of rejecting them.
         schema = ", ".join(f"{name} string" for name in [*fields, "_unused"])
         reader = self.spark.read.schema(schema).options(**CSV_FILES_AT_ANY_DEPTH)
-        return reader.csv(self.paths, header=True, escape='"').selectExpr(
-            "_metadata.file_path AS file", f"array({', '.join(fields)}) AS fields"
-        )
+        with grouped_listing(self.spark):
+            lines = reader.csv(self.paths, header=True, escape='"')
+        return lines.selectExpr("_metadata.file_path AS file", f"array({', '.join(fields)}) AS fields")
+
+
+def read_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Every column of any CSV files, as text, matched by header name."""
+    export = CsvExport(spark, paths, Source(table="CSV", export_folder="", required=(), optional=()))
+    return export.rows(export.column_names())
 
 
 def missing_columns(header: Column, source: Source) -> Column:
@@ -121,10 +128,7 @@ def document_records(objects: DataFrame, multiline: bool = False) -> DataFrame:
 def read_documents(objects: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The numbered records of CSV objects whose quoted fields may hold quotes and line breaks."""
     records = document_records(objects.select("object_name", "content"), multiline=True)
-    values = F.transform(
-        F.lit(list(columns)),
-        lambda name: csv_value(F.get("fields", (F.array_position("header", name) - 1).cast("int"))),
-    )
+    values = F.transform(_positions(columns), lambda position: csv_value(F.get("fields", position)))
     return (
         records.where("record_number IS NOT NULL")
         .withColumn("values", values)
@@ -133,9 +137,16 @@ def read_documents(objects: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _positions(columns: Sequence[str]) -> Column:
+    """Where each of ``columns`` stands in a row's ``header``, from 0; -1 if it is absent."""
+    names = F.lit(list(columns)).cast("array<string>")
+    return F.transform(names, lambda name: (F.array_position("header", name) - 1).cast("int"))
+
+
 def _read_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The ``file`` and ``header`` of each file that has a non-blank line."""
-    files = spark.read.format("binaryFile").options(**CSV_FILES_AT_ANY_DEPTH).load(paths)
+    with grouped_listing(spark):
+        files = spark.read.format("binaryFile").options(**CSV_FILES_AT_ANY_DEPTH).load(paths)
     store, _ = Location(spark, paths[0]).for_tasks()
 
     def first_line(path: str) -> str | None:

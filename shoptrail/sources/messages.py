@@ -3,9 +3,10 @@
 Typing drops no row and never fails on bad text. It works on streams as well as on tables.
 """
 
-from functools import cached_property
+from collections.abc import Callable, Collection
+from functools import cache, cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.identity import user_key
@@ -63,6 +64,13 @@ def unify_events(pages: DataFrame, tracks: DataFrame) -> DataFrame:
     return views.unionByName(actions, allowMissingColumns=True)
 
 
+def with_orders(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """Typed events and orders as one frame, told apart by ``is_order``."""
+    return events.withColumn("is_order", F.lit(False)).unionByName(
+        orders.withColumn("is_order", F.lit(True)), allowMissingColumns=True
+    )
+
+
 def having(messages: DataFrame, *columns: str) -> DataFrame:
     """The rows with a value in all ``columns``. Unlike ``dropna``, this reaches the file scan."""
     return messages.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
@@ -83,49 +91,59 @@ def identified(messages: DataFrame) -> DataFrame:
     return messages.where("user_id != '' OR email != ''")
 
 
-class MessageTables:
-    """A folder with one ``<table>.parquet`` per source. Each is opened when first used."""
+class Messages:
+    """The shop's messages by source, raw and typed, as tables or as streams.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
+    ``open_source`` gives a source's raw frame; it is called once per source, on first use. Times
+    are read strictly, except in the sources named in ``lenient_times``.
+    """
 
-    def path(self, table: str) -> str:
-        """Where a table is stored."""
-        return f"{self.folder}/{table}.parquet"
+    def __init__(self, open_source: Callable[[Source], DataFrame], lenient_times: Collection[Source] = ()):
+        self._open_source = cache(open_source)
+        self.lenient_times = lenient_times
 
     def raw(self, source: Source) -> DataFrame:
         """A source's rows as delivered."""
-        frame = self.spark.read.parquet(self.path(source.table))
+        frame = self._open_source(source)
         source.check(frame)
         return frame
 
+    def typed(self, source: Source) -> DataFrame:
+        """A source's typed rows."""
+        return typed(self.raw(source), source, source in self.lenient_times)
+
+    def where(self, condition: Column) -> "Messages":
+        """The messages whose raw columns meet a condition."""
+        return Messages(lambda source: self.raw(source).where(condition), self.lenient_times)
+
     @cached_property
     def pages(self) -> DataFrame:
         """Typed page views."""
-        return typed(self.raw(PAGES), PAGES)
+        return self.typed(PAGES)
 
     @cached_property
     def tracks(self) -> DataFrame:
         """Typed actions."""
-        return typed(self.raw(TRACKS), TRACKS)
+        return self.typed(TRACKS)
 
     @cached_property
     def orders(self) -> DataFrame:
         """Typed order messages."""
-        return typed(self.raw(ORDERS), ORDERS)
+        return self.typed(ORDERS)
 
     @cached_property
     def identifies(self) -> DataFrame:
         """Typed sign-ins."""
-        return typed(self.raw(IDENTIFIES), IDENTIFIES)
+        return self.typed(IDENTIFIES)
 
     @cached_property
     def events(self) -> DataFrame:
         """Typed page views and actions together."""
         return unify_events(self.pages, self.tracks)
 
-    @cached_property
-    def export_files(self) -> DataFrame:
-        """An archived object store: one row per object, with ``object_name`` and ``content``."""
-        return self.spark.read.parquet(self.path("export_files"))
+
+class MessageTables(Messages):
+    """The messages in a folder with one ``<table>.parquet`` per source."""
+
+    def __init__(self, spark: SparkSession, folder: str, lenient_times: Collection[Source] = ()):
+        super().__init__(lambda source: spark.read.parquet(source.table_path(folder)), lenient_times)

@@ -56,8 +56,19 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     )
 
 
-def read_objects(spark: SparkSession, root: str) -> DataFrame:
-    """The ``object_name`` and UTF-8 ``content`` of each file below ``root``, empty ones included.
+def read_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The object store that is archived beside the message tables, as :func:`read_objects` has it.
+
+    Its rows are small on disk but costly to parse, so an archive too small to occupy all cores is
+    spread over them. A larger one is not shuffled.
+    """
+    archive = spark.read.parquet(f"{folder}/export_files.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    return archive if archive.rdd.getNumPartitions() >= cores else archive.repartition(cores, "object_name")
+
+
+def read_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """The ``object_name``, ``updated_at`` and UTF-8 ``content`` of each listed file, even if empty.
 
     An object becomes one value, so this is for documents, not for files of gigabytes.
     """
@@ -65,14 +76,14 @@ def read_objects(spark: SparkSession, root: str) -> DataFrame:
 
     def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name in batch["object_name"].to_pylist():
+            for row, name in enumerate(batch["object_name"].to_pylist()):
                 with store.open_input_file(f"{base}/{name}".lstrip("/")) as file:
                     content = file.read().decode(errors="replace")
-                yield pa.record_batch({"object_name": [name], "content": [content]})
+                yield batch.slice(row, 1).append_column("content", [content])
 
-    names = list_objects(spark, root).select("object_name")
-    spread = names.repartition(spark.sparkContext.defaultParallelism, "object_name")
-    return spread.mapInArrow(download, "object_name string, content string")
+    listed = list_objects(spark, root, prefix).selectExpr("object_name", "modified_at AS updated_at")
+    spread = listed.repartition(spark.sparkContext.defaultParallelism, "object_name")
+    return spread.mapInArrow(download, "object_name string, updated_at timestamp, content string")
 
 
 def write_objects(objects: DataFrame, root: str) -> int:

@@ -5,67 +5,103 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.plans.facts import fact_events, fact_orders
-from shoptrail.sources.catalog import ORDERS
+from shoptrail.plans.facts import FACT_EVENTS_SCHEMA, FACT_ORDERS_SCHEMA, fact_events, fact_orders
+from shoptrail.sources.catalog import ORDERS, PAGES, TRACKS, column_names
 from shoptrail.sources.csv_exports import CSV_FILES_AT_ANY_DEPTH, CsvExport
-from shoptrail.sources.messages import typed
+from shoptrail.sources.messages import Messages, typed
 from shoptrail.storage.files import Location
-from shoptrail.storage.writers import add_batch, replace_table
+from shoptrail.storage.writers import read_table, replace_table
 from shoptrail.streaming.runtime import ANY_FILE_AGE, Schedule, first_sightings
 
-ORDER_MESSAGES_SCHEMA = (
+_ORDER_MESSAGES_SCHEMA = (
     "message_id bigint, order_id string, user_key string, timestamp timestamp, order_value double"
 )
 
 
-def append_fact_events(
-    events: DataFrame, path: str, schedule: Schedule, by_date: bool = False
-) -> StreamingQuery:
-    """Append a stream of typed events to the event facts.
+class LiveEventFacts:
+    """The event facts, appended from the page and action streams.
 
     Partitioning ``by_date`` suits large, rare batches. Late rows give every batch weeks of
     dates, so frequent batches would leave a mass of tiny files.
     """
-    return schedule.append(fact_events(events), path, ["event_date"] if by_date else [])
 
+    sources = (PAGES, TRACKS)
 
-def append_orders_once(raw_orders: DataFrame, path: str, schedule: Schedule) -> StreamingQuery:
-    """Append each order message when first seen. Copies differ at most in ``received_at``."""
-    messages = typed(first_sightings(raw_orders.drop("received_at")), ORDERS)
-    return schedule.append(
-        messages.select("message_id", "order_id", "user_key", "timestamp", "order_value"), path
-    )
+    def __init__(self, spark: SparkSession, path: str, by_date: bool = False):
+        self.spark = spark
+        self.path = path
+        self.partition_columns = ["event_date"] if by_date else []
 
+    def start(self, streams: Messages, schedule: Schedule) -> StreamingQuery:
+        """Start or resume the job."""
+        return schedule.append(fact_events(streams.events), self.path, self.partition_columns)
 
-def load_order_files(
-    spark: SparkSession,
-    folder: str,
-    path: str,
-    refused_path: str,
-    schedule: Schedule,
-    max_files_per_batch: int = 10_000,
-) -> StreamingQuery:
-    """Add each order CSV file that appears below ``folder`` to the order facts at ``path``, once.
+    def read(self) -> DataFrame:
+        """The facts of all finished batches."""
+        return read_table(self.spark, self.path, FACT_EVENTS_SCHEMA)
+
+
+class OrdersOnce:
+    """Each order message, appended when first seen. Copies differ at most in ``received_at``."""
+
+    sources = (ORDERS,)
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def start(self, streams: Messages, schedule: Schedule) -> StreamingQuery:
+        """Start or resume the job."""
+        distinct = first_sightings(streams.raw(ORDERS).drop("received_at"))
+        orders = typed(distinct, ORDERS, ORDERS in streams.lenient_times)
+        return schedule.append(orders.select(*column_names(_ORDER_MESSAGES_SCHEMA)), self.path)
+
+    def read(self) -> DataFrame:
+        """The messages passed on so far."""
+        return read_table(self.spark, self.path, _ORDER_MESSAGES_SCHEMA)
+
+
+class OrderFiles:
+    """The order facts, loaded from each CSV file that appears in a folder, once.
 
     The stream carries only file names, at most ``max_files_per_batch`` at a time. The batch
-    reader loads the files, so large ones are split. Refused files are listed at ``refused_path``.
+    reader loads the files, so large ones are split. Files must appear whole, as uploads to an
+    object store and renamed files do.
     """
 
-    def load(files: DataFrame, batch: int) -> None:
+    def __init__(self, spark: SparkSession, path: str, max_files_per_batch: int = 10_000):
+        self.spark = spark
+        self.facts_path = f"{path}/facts"
+        self.refused_path = f"{path}/refused"
+        self.max_files_per_batch = max_files_per_batch
+
+    def start(self, folder: str, schedule: Schedule) -> StreamingQuery:
+        """Start or resume watching ``folder``."""
+        for path in (self.facts_path, self.refused_path):
+            Location(self.spark, path).make_folder()
+        files = (
+            self.spark.readStream.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length bigint, content binary")
+            .options(**CSV_FILES_AT_ANY_DEPTH, **ANY_FILE_AGE, maxFilesPerTrigger=self.max_files_per_batch)
+            .load(folder)
+        )
+        return schedule.each_batch(files.select("path"), self._load)
+
+    def read(self) -> DataFrame:
+        """The facts of all loaded files."""
+        return read_table(self.spark, self.facts_path, FACT_ORDERS_SCHEMA)
+
+    def refused(self) -> DataFrame:
+        """The files that gave no rows, with the required columns that they lack."""
+        return read_table(self.spark, self.refused_path, "file string, missing_columns string")
+
+    def _load(self, files: DataFrame, batch: int) -> None:
+        """Each batch has a partition of its own, so a repeated batch replaces only itself."""
         names = [_without_wildcards(file.path) for file in files.collect()]
         if names:
-            export = CsvExport(spark, names, ORDERS)
-            add_batch(fact_orders(typed(export.rows(), ORDERS)), path, "order_date", batch)
-            replace_table(export.refused, f"{refused_path}/batch={batch}")
-
-    Location(spark, path).make_folder()
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(**CSV_FILES_AT_ANY_DEPTH, **ANY_FILE_AGE, maxFilesPerTrigger=max_files_per_batch)
-        .load(folder)
-    )
-    return schedule.each_batch(files.select("path"), load)
+            export = CsvExport(self.spark, names, ORDERS)
+            replace_table(fact_orders(typed(export.rows(), ORDERS)), f"{self.facts_path}/batch={batch}")
+            replace_table(export.refused, f"{self.refused_path}/batch={batch}")
 
 
 def _without_wildcards(path: str) -> str:

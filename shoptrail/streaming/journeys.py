@@ -4,30 +4,40 @@ Spark's session windows and outer joins emit only what a watermark has closed. T
 their best answer after every batch and correct it when more arrives.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.functions.times import seconds_between, time_slot
+from shoptrail.functions.times import SECONDS_PER_DAY, seconds_between, time_slot
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.timelines import number_runs
-from shoptrail.sources.catalog import PAGES
-from shoptrail.sources.messages import ADD_TO_CART, CHECKOUT_STARTED, timed
+from shoptrail.sources.catalog import ORDERS, PAGES, TRACKS
+from shoptrail.sources.messages import ADD_TO_CART, CHECKOUT_STARTED, Messages, timed
 from shoptrail.storage.scratch import cached
 from shoptrail.storage.tables import DELETED, BatchTable, KeyedTable
 from shoptrail.streaming.runtime import Schedule, first_sightings
 
+_WEEK = 7 * SECONDS_PER_DAY
+
+# A batch that touches more weeks than this is compared with the stored sessions of all weeks.
+_MAX_FILTERED_WEEKS = 32
+
 
 class GapSessions:
     """Sessions per device, ended by pauses of more than ``max_pause`` seconds."""
 
+    sources = (PAGES, TRACKS)
+
     def __init__(self, spark: SparkSession, path: str, max_pause: int = 1_800):
-        self.table = KeyedTable(spark, path, ["anonymous_id", "start_time"])
+        self.table = KeyedTable(spark, path, ["anonymous_id", "start_time"], sort_by="end_time")
         self.max_pause = max_pause
 
-    def start(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
-        """Start or resume the job on a typed stream."""
-        moments = timed(events, "anonymous_id").selectExpr(
+    def start(self, streams: Messages, schedule: Schedule) -> StreamingQuery:
+        """Start or resume the job."""
+        moments = timed(streams.events, "anonymous_id").selectExpr(
             "anonymous_id",
             "timestamp AS start_time",
             "timestamp AS end_time",
@@ -41,10 +51,11 @@ class GapSessions:
         return self.table.read()
 
     def _merge(self, moments: DataFrame, batch: int) -> None:
-        """Join the batch's spans with the stored sessions of its devices; no old event is read."""
+        """Join the batch's spans with the nearby sessions of its devices; no old event is read."""
         slotted = moments.withColumn("run", time_slot("start_time", self.max_pause))
         with cached(_joined_spans(slotted)) as new_spans:
-            stored = self.table.read_matching(new_spans, ["anonymous_id"])
+            nearby = _in_weeks_of(new_spans, margin=2 * self.max_pause)
+            stored = self.table.read_matching(new_spans, ["anonymous_id"], nearby)
             spans = new_spans if stored is None else new_spans.unionByName(stored)
             sessions = _joined_spans(number_runs(spans, "anonymous_id", self.max_pause))
             self.table.rewrite(stored, sessions, batch)
@@ -53,22 +64,24 @@ class GapSessions:
 class CheckoutOutcomes:
     """Each checkout with the orders of its session within ``max_wait`` seconds, or with nulls."""
 
+    sources = (TRACKS, ORDERS)
+
     def __init__(self, spark: SparkSession, path: str, max_wait: int = 1_800):
         self.table = KeyedTable(spark, path, ["session_id", "checkout_time", "order_id", "order_time"])
         self.max_wait = max_wait
 
-    def start(self, tracks: DataFrame, orders: DataFrame, schedule: Schedule) -> StreamingQuery:
-        """Start or resume the job on typed streams.
+    def start(self, streams: Messages, schedule: Schedule) -> StreamingQuery:
+        """Start or resume the job.
 
         The stream join is keyed by session and time slot, so a long session is spread out and an
         order meets only the checkouts of its own slot and the one before.
         """
         checkouts = first_sightings(
-            timed(tracks, "session_id")
+            timed(streams.tracks, "session_id")
             .where(F.col("event_name") == CHECKOUT_STARTED)
             .selectExpr("session_id", "timestamp AS checkout_time")
         )
-        complete = timed(orders, "session_id", "order_id")
+        complete = timed(streams.orders, "session_id", "order_id")
         purchases = first_sightings(complete.selectExpr("session_id", "order_id", "timestamp AS order_time"))
         order_slot = time_slot("order_time", self.max_wait)
         matches = (
@@ -96,17 +109,19 @@ class AbandonedCarts:
     reminders should take the rows whose ``last_add_time`` is older than ``max_wait``.
     """
 
+    sources = (TRACKS, ORDERS)
+
     def __init__(self, spark: SparkSession, path: str, max_wait: int = 3_600):
         self.table = KeyedTable(spark, f"{path}/carts", ["session_id", "first_add_time"])
         self.steps = BatchTable(spark, f"{path}/steps")
         self.max_wait = max_wait
 
-    def start(self, tracks: DataFrame, orders: DataFrame, schedule: Schedule) -> StreamingQuery:
-        """Start or resume the job on typed streams."""
-        additions = tracks.where(F.col("event_name") == ADD_TO_CART).selectExpr(
+    def start(self, streams: Messages, schedule: Schedule) -> StreamingQuery:
+        """Start or resume the job."""
+        additions = streams.tracks.where(F.col("event_name") == ADD_TO_CART).selectExpr(
             "session_id", "timestamp", "false AS is_order", "message_id", "product_id"
         )
-        purchases = orders.selectExpr("session_id", "timestamp", "true AS is_order")
+        purchases = streams.orders.selectExpr("session_id", "timestamp", "true AS is_order")
         steps = additions.unionByName(purchases, allowMissingColumns=True)
         return schedule.each_batch(timed(steps, "session_id"), self._merge)
 
@@ -122,6 +137,21 @@ class AbandonedCarts:
         self.table.rewrite(stored, _abandoned(history, self.max_wait), batch)
 
 
+def _in_weeks_of(spans: DataFrame, margin: int) -> Column:
+    """A filter for the file scan that passes all sessions within ``margin`` of a span's start."""
+    weeks = spans.select(time_slot("start_time", _WEEK)).distinct().take(_MAX_FILTERED_WEEKS + 1)
+    if len(weeks) > _MAX_FILTERED_WEEKS:
+        return F.lit(True)
+    overlaps = (
+        F.expr(
+            f"end_time >= timestamp_seconds({week * _WEEK - margin})"
+            f" AND start_time <= timestamp_seconds({(week + 1) * _WEEK + margin})"
+        )
+        for (week,) in weeks
+    )
+    return reduce(or_, overlaps, F.lit(False))
+
+
 def _joined_spans(spans: DataFrame) -> DataFrame:
     """One span per device and ``run``."""
     joined = spans.groupBy("anonymous_id", "run").agg(

@@ -4,44 +4,47 @@ This shows what a job would have produced. The job is stopped after each deliver
 from its checkpoint for the next, as it is when a scheduler runs it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.session import concurrently, grouped_listing
 from shoptrail.sources.arrivals import arrival_batches
 from shoptrail.sources.catalog import Source
-from shoptrail.sources.messages import MessageTables
+from shoptrail.sources.messages import Messages
 from shoptrail.sources.object_store import write_objects
 from shoptrail.storage.files import Location
-from shoptrail.storage.scratch import scratch_folder
-from shoptrail.streaming.runtime import MessageStreams, Schedule
+from shoptrail.storage.scratch import scratch_folder, scratch_scope
+from shoptrail.streaming.facts import OrderFiles
+from shoptrail.streaming.runtime import MessageStreams, Schedule, StreamingJob
 
 
 def replay_messages(
-    history: MessageTables,
-    sources: Sequence[Source],
-    cutoffs: Sequence[date],
-    start: Callable[[MessageStreams, Schedule], StreamingQuery],
-) -> None:
-    """Deliver all messages of ``sources``, cut at ``cutoffs``, to the job that ``start`` starts."""
-    folder = scratch_folder(history.spark, "replay")
-    streams = MessageStreams(history.spark, folder)
-    stored = {source: history.raw(source) for source in sources}
-    for arrived in arrival_batches(cutoffs).values():
-        for source, raw in stored.items():
-            raw.where(arrived).write.mode("append").parquet(streams.path(source.table))
-        start(streams, Schedule(f"{folder}/checkpoint")).awaitTermination()
-
-
-def replay_objects(
-    objects: DataFrame, cutoffs: Sequence[date], start: Callable[[str, Schedule], StreamingQuery]
+    spark: SparkSession, job: StreamingJob, history: Messages, cutoffs: Sequence[date]
 ) -> None:
+    """Deliver all messages of the job's sources, cut at ``cutoffs``, to the job."""
+    with scratch_scope():
+        folder = scratch_folder(spark, "replay")
+        streams = MessageStreams(spark, folder, history.lenient_times)
+        for arrived in arrival_batches(cutoffs).values():
+            _deliver(spark, history.where(arrived), job.sources, folder)
+            job.start(streams, Schedule(f"{folder}/checkpoint")).awaitTermination()
+
+
+def replay_objects(spark: SparkSession, job: OrderFiles, objects: DataFrame, cutoffs: Sequence[date]) -> None:
     """Deliver archived objects as files, by ``updated_at``, to a job that watches their folder."""
-    folder = scratch_folder(objects.sparkSession, "replay")
-    inbox = f"{folder}/inbox"
-    Location(objects.sparkSession, inbox).make_folder()
-    for arrived in arrival_batches(cutoffs, "updated_at").values():
-        write_objects(objects.where(arrived), inbox)
-        start(inbox, Schedule(f"{folder}/checkpoint")).awaitTermination()
+    with scratch_scope(), grouped_listing(spark):
+        folder = scratch_folder(spark, "replay")
+        inbox = f"{folder}/inbox"
+        Location(spark, inbox).make_folder()
+        for arrived in arrival_batches(cutoffs, "updated_at").values():
+            write_objects(objects.where(arrived), inbox)
+            job.start(inbox, Schedule(f"{folder}/checkpoint")).awaitTermination()
+
+
+def _deliver(spark: SparkSession, messages: Messages, sources: Sequence[Source], folder: str) -> None:
+    def append(source: Source) -> None:
+        messages.raw(source).write.mode("append").parquet(source.table_path(folder))
+
+    concurrently(spark, append, sources)

@@ -1,7 +1,8 @@
 """Reading message streams and starting queries that store their results exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptrail.session import default_settings
 from shoptrail.sources.catalog import Source
-from shoptrail.sources.messages import MessageTables
+from shoptrail.sources.messages import Messages
+from shoptrail.storage.scratch import scratch_scope
 from shoptrail.storage.tables import KeyedTable
 
 # Unless told otherwise, a file source ignores files a week older than the newest it has seen.
@@ -43,7 +45,12 @@ class Schedule:
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """Pass each micro-batch and its number to ``handle``, which may see a batch twice."""
-        return self._start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(handle))
+
+        def handle_and_tidy(changes: DataFrame, batch: int) -> None:
+            with scratch_scope():
+                handle(changes, batch)
+
+        return self._start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(handle_and_tidy))
 
     def upsert(
         self,
@@ -69,17 +76,33 @@ class Schedule:
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
-class MessageStreams(MessageTables):
+class MessageStreams(Messages):
     """The message tables of a folder as streams, which grow as Parquet files are added to them."""
 
-    def __init__(self, spark: SparkSession, folder: str, max_batch_bytes: int = 64 * 2**30):
-        super().__init__(spark, folder)
-        self.max_batch_bytes = max_batch_bytes
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        lenient_times: Collection[Source] = (),
+        max_batch_bytes: int = 64 * 2**30,
+    ):
+        def open_stream(source: Source) -> DataFrame:
+            reader = spark.readStream.options(**ANY_FILE_AGE, maxBytesPerTrigger=max_batch_bytes)
+            return reader.schema(source.schema).parquet(source.table_path(folder))
+
+        super().__init__(open_stream, lenient_times)
+
+
+class StreamingJob(Protocol):
+    """What all jobs on message streams offer. Each is made from a session and its output folder."""
+
+    sources: Sequence[Source]
+
+    def start(self, streams: Messages, schedule: Schedule) -> StreamingQuery:
+        """Start the job, or resume it from the schedule's checkpoint."""
 
-    def raw(self, source: Source) -> DataFrame:
-        """A source's rows as delivered, under its declared schema."""
-        reader = self.spark.readStream.schema(source.schema).options(**ANY_FILE_AGE)
-        return reader.option("maxBytesPerTrigger", self.max_batch_bytes).parquet(self.path(source.table))
+    def read(self) -> DataFrame:
+        """What the job has stored so far."""
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.plans import user_stats
-from shoptrail.sources.messages import timed
+from shoptrail.sources.catalog import FACT_SOURCES, ORDERS, PAGES, TRACKS
+from shoptrail.sources.messages import Messages, timed
 from shoptrail.storage.tables import KeyedTable
 from shoptrail.streaming.runtime import Schedule, first_sightings
 
@@ -19,17 +20,19 @@ from shoptrail.streaming.runtime import Schedule, first_sightings
 class LiveUserStats:
     """The user snapshot, kept current from event and order streams."""
 
+    sources = FACT_SOURCES
+
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, ["user_key"])
 
-    def start(self, events: DataFrame, orders: DataFrame, schedule: Schedule) -> StreamingQuery:
-        """Start or resume the job on typed streams."""
-        messages = user_stats.message_totals(events, orders)
+    def start(self, streams: Messages, schedule: Schedule) -> StreamingQuery:
+        """Start or resume the job."""
+        messages = user_stats.message_totals(streams.events, streams.orders)
         new_ids = first_sightings(user_stats.named_ids(messages))
         totals = user_stats.merge_totals(user_stats.with_new_ids(messages, new_ids), "user_key")
         return schedule.upsert(totals, self.table)
 
-    def snapshot(self, snapshot_date: date | None = None) -> DataFrame:
+    def read(self, snapshot_date: date | None = None) -> DataFrame:
         """The snapshot of all that has been processed; recency is worked out on reading."""
         return user_stats.snapshot(self.table.read(), snapshot_date)
 
@@ -37,12 +40,14 @@ class LiveUserStats:
 class HourlyEvents:
     """Events and distinct users per clock hour and event name."""
 
+    sources = (PAGES, TRACKS)
+
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, ["hour_start", "event_name"])
 
-    def start(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
-        """Start or resume the job on a typed stream."""
-        hours = timed(events).withColumn("hour", F.window("timestamp", "1 hour"))
+    def start(self, streams: Messages, schedule: Schedule) -> StreamingQuery:
+        """Start or resume the job."""
+        hours = timed(streams.events).withColumn("hour", F.window("timestamp", "1 hour"))
         rows = hours.selectExpr("hour.start AS hour_start", "event_name", "user_key")
         totals = (
             _with_sightings(rows, self.table.keys, "user_key")
@@ -59,14 +64,16 @@ class HourlyEvents:
 class SlidingRevenue:
     """Orders, revenue and average order value over windows of ``length`` that begin every ``step``."""
 
+    sources = (ORDERS,)
+
     def __init__(self, spark: SparkSession, path: str, length: str = "1 hour", step: str = "15 minutes"):
         self.table = KeyedTable(spark, path, ["window_start", "window_end"])
         self.length = length
         self.step = step
 
-    def start(self, orders: DataFrame, schedule: Schedule) -> StreamingQuery:
-        """Start or resume the job on a typed stream."""
-        spans = timed(orders).withColumn("span", F.window("timestamp", self.length, self.step))
+    def start(self, streams: Messages, schedule: Schedule) -> StreamingQuery:
+        """Start or resume the job."""
+        spans = timed(streams.orders).withColumn("span", F.window("timestamp", self.length, self.step))
         rows = spans.selectExpr(
             "span.start AS window_start", "span.end AS window_end", "order_id", "order_value"
         )

@@ -14,7 +14,7 @@ from tests.support import utc, write_tables
 
 _ROWS = {PAGES: 900, TRACKS: 900, ORDERS: 300, IDENTIFIES: 200}
 
-_DAYS = ["1969-12-31", "2023-09-30", "2023-10-29", "2023-11-27", "2023-12-24", "2023-12-31", "2024-01-07", "2024-01-29"]
+_DAYS = "1969-12-31 2023-09-30 2023-10-29 2023-11-27 2023-12-24 2023-12-31 2024-01-07 2024-01-29".split()
 
 # Seconds after 23:00 that fall on, just before and just after the borders that the queries draw.
 _SECONDS = [0, 0, 0, 1, 59, 60, 1799, 1800, 1801, 3599, 3600, 3601, 5402, 7201]
@@ -39,7 +39,7 @@ _ODD_TIMES = [
     "٢٠٢٤-01-05 10:00:00",
 ]
 
-_ARRIVALS = ["2023-08-15", "2023-11-01", "2023-12-31 23:59:59.999999", "2024-01-01", "2024-01-08", "2024-01-31"]
+_ARRIVALS = "2023-08-15 2023-11-01 2023-12-31T23:59:59.999999 2024-01-01 2024-01-08 2024-01-31".split()
 
 _POOLS = {
     "page_url": [
@@ -87,7 +87,8 @@ def write_awkward_shop(folder: Path, seed: int = 7) -> str:
     tables = {source.table: _deliveries(chance, source, count) for source, count in _ROWS.items()}
     for buyer, value in enumerate(["NaN", "Infinity", "-Infinity"]):
         order = {"user_id": f"rich-{buyer}", "order_id": f"r{buyer}", "order_value": value}
-        tables[ORDERS.table].append({**order, "timestamp": f"2023-08-0{buyer + 1} 12:00:00", "message_id": -buyer - 1})
+        order |= {"timestamp": f"2023-08-0{buyer + 1} 12:00:00", "message_id": -buyer - 1}
+        tables[ORDERS.table].append(order)
     return write_tables(folder, **tables, export_files=_objects(chance))
 
 
@@ -116,12 +117,14 @@ def _deliveries(chance: random.Random, source: Source, count: int) -> list[dict]
         first, second = map(utc, chance.sample(_ARRIVALS, 2))
         row = {**_message(chance, source), "message_id": message_id, "received_at": first}
         again = {**row, "received_at": second}
-        rows += [row, *chance.choice([[], [], [], [], [row], [again], [{**again, **_message(chance, source)}]])]
+        changed = {**again, **_message(chance, source)}
+        rows += [row, *chance.choice([[], [], [], [], [row], [again], [changed]])]
     if source == PAGES:
         crawler = {"anonymous_id": "crawler", "context_session_id": "crawl"}
         for view in range(70):
             time = datetime(2024, 1, 2, 9, 59, 40) + timedelta(seconds=2 * view)
-            rows.append({**crawler, "message_id": count + view, "timestamp": str(time), "page_url": f"/p/{view}"})
+            page = {"message_id": count + view, "timestamp": str(time), "page_url": f"/p/{view}"}
+            rows.append(crawler | page)
     chance.shuffle(rows)
     return rows
 
@@ -130,7 +133,8 @@ def _objects(chance: random.Random) -> list[dict]:
     files = {"pages_old/archive.csv": _document(chance, PAGES), "pages.txt": "é", "Pages/upper.csv": ""}
     for source in ALL_SOURCES:
         folder = source.export_folder
-        files |= {f"{folder}/2024-01-0{day}/part {day}+%20[a].csv": _document(chance, source) for day in range(1, 5)}
+        for day in range(1, 5):
+            files[f"{folder}/2024-01-0{day}/part {day}+%20[a].csv"] = _document(chance, source)
         files |= {
             f"{folder}/deep/er/copy (1).csv": files[f"{folder}/2024-01-01/part 1+%20[a].csv"],
             f"{folder}/lacking.csv": _document(chance, source, without=("email", "anonymous_id")),

@@ -1,15 +1,15 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
-from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from shoptrail.operators.ordered import HOT_KEY_ROWS_SETTING
 from shoptrail.session import create_session
 from tests.awkward_shop import write_awkward_shop
-from tests.support import write_tables
+from tests.support import session_with, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,11 +18,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = create_session(
         "shoptrail-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[8]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
@@ -33,22 +32,24 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
-@pytest.fixture
-def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
-    """Changes session settings for one test."""
-    before: dict[str, str | None] = {}
+@pytest.fixture(scope="session")
+def strained_spark(spark: SparkSession) -> SparkSession:
+    """A session that treats small inputs like large ones: keys are hot and nothing is broadcast."""
+    return session_with(
+        spark,
+        {
+            HOT_KEY_ROWS_SETTING: 3,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.shuffle.partitions": 7,
+        },
+    )
 
-    def apply(settings: dict) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
 
-    yield apply
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+@pytest.fixture(scope="session")
+def non_ansi_spark(spark: SparkSession) -> SparkSession:
+    """A session in which bad casts give null instead of failing."""
+    return session_with(spark, {"spark.sql.ansi.enabled": False})
 
 
 @pytest.fixture(scope="session")

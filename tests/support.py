@@ -6,6 +6,7 @@ from itertools import count
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,8 @@ def utc(text: str) -> datetime:
 
 def raw_table(source: Source, rows: list[dict]) -> pa.Table:
     """Raw messages; columns left out are null, or filled if the collector always sets them."""
-    schema = {**dict.fromkeys(source.text_columns, pa.string()), "message_id": pa.int64(), "received_at": INSTANT}
+    schema = dict.fromkeys(source.text_columns, pa.string())
+    schema |= {"message_id": pa.int64(), "received_at": INSTANT}
     filled = [{"message_id": next(_message_ids), "received_at": utc("2024-01-10"), **row} for row in rows]
     return pa.Table.from_pylist(filled, pa.schema(schema))
 
@@ -105,23 +107,42 @@ def assert_rows(result: DataFrame | pa.Table, expected, tolerance: float = 1e-9)
     assert len(actual) == len(wanted), f"got {len(actual)} rows, expected {len(wanted)}"
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
-    """Assert equal column names, types and rows."""
-    actual, wanted = _comparable(result), _comparable(expected)
+def assert_same_table(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    """Assert equal column names, types and rows, in any order and up to float noise."""
+    actual, wanted = _sorted(_comparable(result)), _sorted(_comparable(expected))
     assert actual.schema == wanted.schema, f"got\n{actual.schema}\nexpected\n{wanted.schema}"
-    assert_rows(actual, rows_of(wanted))
+    if len(actual) != len(wanted) or not all(map(_same_column, actual.columns, wanted.columns)):
+        assert_rows(actual, rows_of(wanted))
 
 
-def final_plan(result: DataFrame) -> str:
-    """The physical plan as adaptive execution finally ran it."""
-    result.collect()
+def session_with(spark: SparkSession, settings: dict) -> SparkSession:
+    """A session of its own with other settings, which therefore reach no other test."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The physical plan; once the frame has been collected, as adaptive execution ran it."""
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def _comparable(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    types = [(field.name, INSTANT if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
-    return table.cast(pa.schema(types))
+    types = (INSTANT if pa.types.is_timestamp(kind) else kind for kind in table.schema.types)
+    return table.cast(pa.schema(zip(table.schema.names, types, strict=True)))
+
+
+def _sorted(table: pa.Table) -> pa.Table:
+    exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
+
+
+def _same_column(a: pa.ChunkedArray, b: pa.ChunkedArray) -> bool:
+    if not pa.types.is_floating(a.type):
+        return a.equals(b)
+    return a.is_null().equals(b.is_null()) and np.allclose(a, b, rtol=1e-9, atol=0, equal_nan=True)
 
 
 def _close(a: object, b: object, tolerance: float) -> bool:

@@ -1,15 +1,16 @@
 """Every query against its DuckDB statement, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from shoptrail.operators.ordered import HOT_KEY_ROWS_SETTING
 from shoptrail.queries import all_queries
 from shoptrail.queries.sql import statement_for
-from tests.support import assert_same_table, run_duckdb
+from tests.support import assert_same_table, physical_plan, run_duckdb
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if statement_for(name)]
-WITH_ORDERED_SCANS = [
+WITH_HOT_KEY_PATHS = [
     "user_tier_history",
     "orders_with_tier_as_of",
     "rfm_scores",
@@ -17,49 +18,52 @@ WITH_ORDERED_SCANS = [
     "revenue_concentration",
     "page_transitions",
     "last_touch_attribution",
+    "products_viewed_together",
+    "frequent_event_sequences",
+    "stitched_user_stats",
 ]
+WITH_CASTS = ["user_stats", "order_quarantine", "csv_file_validation", "daily_kpis"]
 OPERATORS_THAT_DO_NOT_SCALE = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 
-def check(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert [operator for operator in OPERATORS_THAT_DO_NOT_SCALE if operator in plan] == []
-    assert_same_table(result, run_duckdb(data_dir, statement_for(name)))
-
+def cases(names, shop, session="spark", marks=()):
+    return [pytest.param(name, shop, session, marks=marks) for name in names]
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, awkward_shop, name):
-    check(spark, name, awkward_shop)
 
-
-@pytest.mark.parametrize("name", WITH_ORDERED_SCANS)
-def test_when_keys_are_hot_and_nothing_is_broadcast(spark, configure, awkward_shop, name):
-    configure(
-        {
-            HOT_KEY_ROWS_SETTING: 3,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.shuffle.partitions": 7,
-        }
-    )
-    check(spark, name, awkward_shop)
+def run(name, data_dir, spark):
+    result = QUERIES[name](spark, data_dir)
+    plan = physical_plan(result)
+    assert [operator for operator in OPERATORS_THAT_DO_NOT_SCALE if operator in plan] == []
+    return result.toArrow()
 
 
-@pytest.mark.parametrize("name", ["user_stats", "order_quarantine", "csv_file_validation", "daily_kpis"])
-def test_without_ansi_mode(spark, configure, awkward_shop, name):
-    configure({"spark.sql.ansi.enabled": False})
-    check(spark, name, awkward_shop)
+@pytest.fixture(scope="module")
+def results(request):
+    """The future result of each selected case. Small queries leave cores idle, so several run at once."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    threads = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (case["name"], case["shop"], case["session"]): threads.submit(
+            run, case["name"], request.getfixturevalue(case["shop"]), request.getfixturevalue(case["session"])
+        )
+        for case in selected
+    }
+    threads.shutdown(cancel_futures=True)
 
 
-@pytest.mark.slow
-@pytest.mark.parametrize("name", STATED)
-def test_on_a_sample_shop(spark, sample_shop, name):
-    check(spark, name, sample_shop)
+@pytest.mark.parametrize(
+    ("name", "shop", "session"),
+    cases(STATED, "awkward_shop")
+    + cases(WITH_HOT_KEY_PATHS, "awkward_shop", "strained_spark")
+    + cases(WITH_CASTS, "awkward_shop", "non_ansi_spark")
+    + cases(STATED, "sample_shop", marks=pytest.mark.slow),
+)
+def test_result_equals_its_statement(request, results, name, shop, session):
+    expected = run_duckdb(request.getfixturevalue(shop), statement_for(name))
+    assert_same_table(results[name, shop, session].result(), expected)
 
 
-@pytest.mark.slow
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_shop, name):
+@pytest.mark.parametrize(("name", "shop", "session"), cases(QUERIES, "empty_shop", marks=pytest.mark.slow))
+def test_empty_tables_are_no_error(results, name, shop, session):
     rows_without_input = {"source_quality_report": 4, "daily_revenue_forecast": 14}
-    assert len(QUERIES[name](spark, empty_shop).collect()) == rows_without_input.get(name, 0)
+    assert len(results[name, shop, session].result()) == rows_without_input.get(name, 0)
