@@ -1,19 +1,21 @@
 """Scoring sessions by how far into the tails of all sessions they lie.
 
 This follows ECOD (Li et al., 2022): the model is each feature's empirical distribution, and a
-value's surprise is ``-log10`` of the share of sessions that reach it. It needs no labels, is not
-thrown by the outliers that it looks for, and can say why it flagged a session.
+value's surprise is ``-log10`` of the share of sessions that reach it. It needs no labels and can
+say why it flagged a session. All sessions of one visitor together weigh as much as those of any
+other, so a terminal or crawler with a third of the traffic cannot make itself the norm.
 """
 
 import math
 from collections import defaultdict
+from collections.abc import Mapping
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import finite
-from shoptrail.functions.times import seconds_between, utc_date
+from shoptrail.functions.times import SECONDS_PER_DAY, seconds_between, time_slot
 from shoptrail.operators.joins import lookup
 from shoptrail.sources.catalog import PAGES, TRACKS
 from shoptrail.sources.messages import COUPON_APPLIED
@@ -22,36 +24,47 @@ from shoptrail.storage.scratch import materialize
 # The features behind each sign. In all of them, more is more suspicious.
 _SIGNS = {
     "crawling": ("page_views", "views_per_minute", "views_per_action"),
-    "shared_account": ("accounts", "devices", "account_sessions_that_day"),
+    "shared_account": ("accounts", "devices", "sessions_that_day", "sessions_in_all"),
     "order_abuse": ("orders", "coupons", "largest_amount"),
 }
 _FEATURES = tuple(feature for features in _SIGNS.values() for feature in features)
 
+_SENDER_IDS = ("user_id", "anonymous_id")
 
-def score_sessions(events: DataFrame, orders: DataFrame, threshold: float = 4.0) -> DataFrame:
+# Distributions are kept as histograms. Even the whole range of a double takes only 4,096 bins.
+_BINS_PER_DOUBLING = 4
+_BINS_PER_SURPRISE = 20
+
+
+def score_sessions(events: DataFrame, orders: DataFrame, unusual_share: float = 0.005) -> DataFrame:
     """One row per session with its features, a score per sign, the highest ``score`` and its sign.
 
-    A sign's score is the summed surprise of its features: 4 is about one session in 10,000.
+    A sign's evidence is the summed surprise of its features. Features that rise together inflate
+    such a sum, so the sign's score is the surprise of the evidence in turn: for every sign, 3
+    means one visitor in 1,000. A session ``is_unusual`` within the top ``unusual_share`` of a sign.
     """
     sessions = _session_features(events, orders)
-    surprise = _fit_surprise(sessions)
-    scores = (
-        f"{' + '.join(surprise[feature] for feature in features)} AS {sign}_score"
-        for sign, features in _SIGNS.items()
+    surprises = _with_surprise(
+        sessions, {f"{name}_surprise": _BINS_PER_DOUBLING * F.log2(1 + F.col(name)) for name in _FEATURES}
     )
-    ranked = ", ".join(f"struct({sign}_score AS score, '{sign}' AS main_sign)" for sign in _SIGNS)
+    evidence = {
+        f"{sign}_score": _BINS_PER_SURPRISE * sum(F.col(f"{name}_surprise") for name in features)
+        for sign, features in _SIGNS.items()
+    }
+    signs = (F.struct(F.col(f"{sign}_score").alias("score"), F.lit(sign).alias("main_sign")) for sign in _SIGNS)
     return (
-        sessions.selectExpr("*", *scores)
-        .selectExpr("*", f"inline(array(greatest({ranked})))")
-        .withColumn("is_unusual", F.col("score") >= threshold)
+        _with_surprise(surprises, evidence)
+        .select("session_id", *_FEATURES, *evidence, F.inline(F.array(F.greatest(*signs))))
+        .withColumn("is_unusual", F.col("score") >= -math.log10(unusual_share))
     )
 
 
 def _session_features(events: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each session's features and ``weight``. Its visitor is its account, or else its device."""
     per_sender = (
         events.unionByName(orders, allowMissingColumns=True)
         .where("session_id IS NOT NULL")
-        .groupBy("session_id", "user_id", "anonymous_id", "order_id")
+        .groupBy("session_id", *_SENDER_IDS, "order_id")
         .agg(
             F.expr(f"count_if(source = '{PAGES.table}') AS page_views"),
             F.expr(f"count_if(source = '{TRACKS.table}') AS actions"),
@@ -61,11 +74,12 @@ def _session_features(events: DataFrame, orders: DataFrame) -> DataFrame:
             F.max("timestamp").alias("end_time"),
         )
     )
+    # A hash rather than the id itself, because text in an aggregate's buffer forces a sort.
+    account, device = (F.min(F.when(F.isnotnull(name), F.xxhash64(name))) for name in _SENDER_IDS)
     minutes = F.coalesce(seconds_between(F.min("start_time"), F.max("end_time")), F.lit(0)) / 60
     sessions = per_sender.groupBy("session_id").agg(
-        # A number rather than the id itself, because text in an aggregate's buffer forces a sort.
-        F.expr("min(xxhash64(user_id)) FILTER (WHERE user_id IS NOT NULL) AS account"),
-        utc_date(F.min("start_time")).alias("day"),
+        F.coalesce(account, device, F.xxhash64("session_id")).alias("visitor"),
+        F.coalesce(time_slot(F.min("start_time"), SECONDS_PER_DAY), F.lit(0)).alias("day"),
         F.expr("sum(page_views) AS page_views"),
         (F.sum("page_views") / (minutes + 1)).alias("views_per_minute"),
         F.expr("sum(page_views) / (sum(actions) + 1) AS views_per_action"),
@@ -76,31 +90,28 @@ def _session_features(events: DataFrame, orders: DataFrame) -> DataFrame:
         F.expr("ifnull(max(amount), 0) AS largest_amount"),
     )
     sessions = materialize(sessions, "sessions")
-    account_days = sessions.groupBy("account", "day").agg(F.count("*").alias("account_sessions_that_day"))
-    return (
-        lookup(sessions, account_days, ["account", "day"])
-        .fillna(0, "account_sessions_that_day")
-        .select("session_id", *_FEATURES)
+    visitor_days = (
+        sessions.groupBy("visitor", "day")
+        .agg(F.count("*").alias("sessions_that_day"))
+        .withColumn("sessions_in_all", F.sum("sessions_that_day").over(Window.partitionBy("visitor")))
+        .withColumn("weight", 1 / F.col("sessions_in_all"))
     )
+    features = lookup(sessions, visitor_days, ["visitor", "day"], "inner")
+    return materialize(features.select("session_id", "weight", *_FEATURES), "features")
 
 
-def _fit_surprise(sessions: DataFrame) -> dict[str, str]:
-    """An expression for each feature's surprise, from a histogram of at most a few thousand bins."""
-    stacked = ", ".join(f"'{feature}', {_bin(feature)}" for feature in _FEATURES)
-    bins = sessions.selectExpr(f"stack({len(_FEATURES)}, {stacked}) AS (feature, bin)")
-    histograms: dict[str, dict[int, int]] = defaultdict(dict)
-    for feature, number, count in bins.groupBy("feature", "bin").count().collect():
-        histograms[feature][number] = count
-
-    expressions = dict.fromkeys(_FEATURES, "0D")
-    for feature, counts in histograms.items():
-        from_the_top = accumulate(counts.get(number, 0) for number in range(max(counts), -1, -1))
-        reaching = list(from_the_top)[::-1]
-        table = ", ".join(f"{math.log10(reaching[0] / count)!r}D" for count in reaching)
-        expressions[feature] = f"get(array({table}), {_bin(feature)})"
-    return expressions
+def _with_surprise(rows: DataFrame, scales: Mapping[str, Column]) -> DataFrame:
+    """Add, for each non-negative scale, ``-log10`` of the share of weight in a row's bin or above."""
+    binned = rows.withColumns({name: scale.cast("int") for name, scale in scales.items()})
+    bins = binned.unpivot("weight", list(scales), "name", "bin").groupBy("name", "bin").sum("weight")
+    histograms: dict[str, dict[int, float]] = defaultdict(dict)
+    for name, number, weight in bins.collect():
+        histograms[name][number] = weight
 
+    def surprise(name: str) -> Column:
+        weights = histograms[name] or {0: 1.0}
+        reaching = list(accumulate(weights.get(number, 0) for number in range(max(weights), -1, -1)))
+        table = ", ".join(f"{math.log10(reaching[-1] / weight)!r}D" for weight in reversed(reaching))
+        return F.expr(f"array({table})[{name}]")
 
-def _bin(feature: str) -> str:
-    """Four bins for each doubling of a non-negative feature."""
-    return f"int(4 * log2(1 + {feature}))"
+    return binned.withColumns({name: surprise(name) for name in scales})

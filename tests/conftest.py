@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from shoptrail.operators.ordered import HOT_KEY_ROWS_SETTING
 from shoptrail.session import create_session
 from tests.awkward_shop import write_awkward_shop
-from tests.support import session_with, write_tables
+from tests.support import session_with, write_files, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -68,3 +68,25 @@ def awkward_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Tables without a single row."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def small_exports(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The CSV exports of one buyer, who is made up for the tests, and one unusable file."""
+    header = "anonymous_id,user_id,email,context_session_id,timestamp"
+    sender = "device,007,A-Rather-Long-Address@example.test,visit"
+    files = {
+        "pages/a.csv": [
+            f"{header},page_url",
+            f"{sender},2024-01-05 10:00:00,/",
+            f"{sender},2024-01-06T09:00:00Z,/cart",
+        ],
+        "tracks/a.csv": [f"event_name,{header}", f"Search,{sender},2024-01-05 10:01:00"],
+        "order_completed/a.csv": [
+            f"{header},order_id,order_value,items_purchased",
+            f"{sender},2024-01-05 10:02:00,1,12.5,2",
+        ],
+        "order_completed/lacking.csv": [f"{header},order_id", f"{sender},2024-01-05 10:03:00,2"],
+        "identifies/a.csv": ["user_id,shoe size", "007, 41 "],
+    }
+    return write_files(tmp_path_factory.mktemp("exports"), {name: "\n".join(files[name]) for name in files})
