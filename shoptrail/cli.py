@@ -79,6 +79,9 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", commands.query, conf, data, rows)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--output", help="a new folder for the result as Parquet")
+    query.add_argument(
+        "--with", dest="parameters", type=_pair, action="append", default=[], help="a parameter, as KEY=VALUE"
+    )
     add("list", commands.list_queries)
     return parser
 

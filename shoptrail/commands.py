@@ -11,7 +11,7 @@ from shoptrail.jobs import incremental
 from shoptrail.jobs.exports import load_exports
 from shoptrail.jobs.warehouse import Warehouse
 from shoptrail.plans.export_checks import validate_exports, with_inferred_types
-from shoptrail.queries import all_queries
+from shoptrail.queries import Query, all_queries, defaults_of
 from shoptrail.sources.catalog import ALL_SOURCES, FACT_SOURCES, Source
 from shoptrail.sources.csv_exports import read_csv
 from shoptrail.sources.messages import MessageTables
@@ -40,6 +40,13 @@ STREAMING_JOBS = {
     "abandoned-carts": journeys.AbandonedCarts,
 }
 
+_PARSERS = {
+    str: str,
+    int: int,
+    date: date.fromisoformat,
+    tuple: lambda text: tuple(map(date.fromisoformat, text.split(","))),
+}
+
 
 def load(
     spark: SparkSession,
@@ -138,9 +145,17 @@ def stream(
     _show(running.read(), rows)
 
 
-def query(spark: SparkSession, name: str, data: str, output: str | None, rows: int) -> None:
+def query(
+    spark: SparkSession,
+    name: str,
+    data: str,
+    parameters: Iterable[tuple[str, str]],
+    output: str | None,
+    rows: int,
+) -> None:
     """Run a ready-made query, and show or save its result."""
-    result = all_queries()[name](spark, data)
+    function = all_queries()[name]
+    result = function(spark, data, **{key: _argument(function, key, text) for key, text in parameters})
     if output:
         result.write.parquet(output)
     else:
@@ -150,7 +165,16 @@ def query(spark: SparkSession, name: str, data: str, output: str | None, rows: i
 def list_queries() -> None:
     """List the ready-made queries."""
     for name, function in all_queries().items():
-        print(f"{name:30}{function.__doc__}")
+        takes = ", ".join(defaults_of(function))
+        print(f"{name:30}{function.__doc__}{f' Takes {takes}.' if takes else ''}")
+
+
+def _argument(function: Query, name: str, text: str) -> object:
+    """Read the text of a query's parameter as the type of its default."""
+    defaults = defaults_of(function)
+    if name not in defaults:
+        raise SystemExit(f"{function.__name__} has no parameter {name}")
+    return _PARSERS[type(defaults[name])](text)
 
 
 def _show(frame: DataFrame, rows: int) -> None:

@@ -51,6 +51,12 @@ def test_a_query_result_is_saved(run, spark, awkward_shop, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/preview").count() == 10
 
 
+def test_a_query_takes_its_own_parameters_only(run, awkward_shop):
+    assert "2030-05-06" in run(f"query user_stats --data {awkward_shop} --with snapshot_date=2030-05-06")
+    with pytest.raises(SystemExit, match="no parameter colour"):
+        run(f"query user_stats --data {awkward_shop} --with colour=red")
+
+
 def test_the_check_fails_on_files_that_the_load_would_refuse(run, small_exports, capsys):
     with pytest.raises(SystemExit, match="1 file"):
         run(f"check --exports {small_exports}")
