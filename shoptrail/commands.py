@@ -13,9 +13,9 @@ from shoptrail.jobs.warehouse import Warehouse
 from shoptrail.plans.export_checks import validate_exports, with_inferred_types
 from shoptrail.queries import Query, all_queries, defaults_of
 from shoptrail.sources.catalog import ALL_SOURCES, FACT_SOURCES, Source
-from shoptrail.sources.csv_exports import read_csv
+from shoptrail.sources.csv_exports import file_records, read_csv
 from shoptrail.sources.messages import MessageTables
-from shoptrail.sources.object_store import list_objects, read_objects
+from shoptrail.sources.object_store import list_objects
 from shoptrail.storage.scratch import materialize
 from shoptrail.storage.writers import export_csv
 from shoptrail.streaming import facts, journeys, totals
@@ -73,10 +73,11 @@ def load(
 
 def check(spark: SparkSession, exports: str, rows: int) -> None:
     """Show faulty export files, and fail if the load would refuse one."""
-    files = materialize(validate_exports(read_objects(spark, exports), FACT_SOURCES), "checked")
-    faulty = files.where("status != 'ok' OR short_rows + long_rows > 0")
+    records = file_records(spark, exports, [source.export_folder for source in FACT_SOURCES])
+    checked = materialize(validate_exports(records), "checked")
+    faulty = checked.where("status != 'ok' OR short_rows + long_rows > 0")
     _show(faulty.orderBy(faulty["missing_columns"].isNull(), "object_name"), rows)
-    if refused := files.where("missing_columns IS NOT NULL").count():
+    if refused := checked.where("missing_columns IS NOT NULL").count():
         raise SystemExit(f"{refused} file(s) lack required columns")
 
 

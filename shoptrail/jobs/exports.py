@@ -5,13 +5,13 @@ import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import utc_today
 from shoptrail.jobs.warehouse import Warehouse
+from shoptrail.operators.joins import stacked
 from shoptrail.plans.facts import fact_events, fact_orders
 from shoptrail.plans.quality import time_losses
 from shoptrail.plans.user_stats import preview
@@ -94,7 +94,4 @@ def _reports(
         export.refused.select(F.lit(source.table).alias("source"), "*") for source, export in exports.items()
     )
     losses = (time_losses(raw, source, source in lenient_times) for source, raw in landed.items())
-    return {
-        "refused_files": reduce(DataFrame.unionByName, refusals),
-        "time_losses": reduce(DataFrame.unionByName, losses),
-    }
+    return {"refused_files": stacked(*refusals), "time_losses": stacked(*losses)}

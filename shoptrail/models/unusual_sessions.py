@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import finite
 from shoptrail.functions.times import SECONDS_PER_DAY, seconds_between, time_slot
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import lookup, stacked
 from shoptrail.sources.catalog import PAGES, TRACKS
 from shoptrail.sources.messages import COUPON_APPLIED
 from shoptrail.storage.scratch import materialize
@@ -51,7 +51,7 @@ def score_sessions(events: DataFrame, orders: DataFrame, unusual_share: float =
         f"{sign}_score": _BINS_PER_SURPRISE * sum(F.col(f"{name}_surprise") for name in features)
         for sign, features in _SIGNS.items()
     }
-    signs = (F.struct(F.col(f"{sign}_score").alias("score"), F.lit(sign).alias("main_sign")) for sign in _SIGNS)
+    signs = (F.expr(f"struct({sign}_score AS score, '{sign}' AS main_sign)") for sign in _SIGNS)
     return (
         _with_surprise(surprises, evidence)
         .select("session_id", *_FEATURES, *evidence, F.inline(F.array(F.greatest(*signs))))
@@ -62,7 +62,7 @@ def score_sessions(events: DataFrame, orders: DataFrame, unusual_share: float =
 def _session_features(events: DataFrame, orders: DataFrame) -> DataFrame:
     """Each session's features and ``weight``. Its visitor is its account, or else its device."""
     per_sender = (
-        events.unionByName(orders, allowMissingColumns=True)
+        stacked(events, orders)
         .where("session_id IS NOT NULL")
         .groupBy("session_id", *_SENDER_IDS, "order_id")
         .agg(

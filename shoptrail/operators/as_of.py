@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.joins import stacked
 from shoptrail.operators.ordered import LastValue, scan
 
 
@@ -27,7 +28,7 @@ def join_as_of(
         .groupBy(key, time)
         .agg(F.max_by(F.struct(time, *values), F.struct(*tie_break)).alias("_entry"))
     )
-    timeline = rows.unionByName(entries, allowMissingColumns=True)
+    timeline = stacked(rows, entries)
     timeline = timeline.withColumn("_is_row", F.isnull("_entry"))
     filled = scan(timeline, key, [time, "_is_row"], as_of=LastValue(F.col("_entry")))
     return filled.where("_is_row").drop("_is_row", "_entry")

@@ -1,6 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +27,17 @@ def connected_components(edges: DataFrame, edges_in_memory: int = 500_000) -> Da
         edges = materialize(_contract(edges, leaders), "edges")
         merges.append(leaders)
 
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        later = labels.selectExpr("node AS leader", "leader AS final_leader")
-        labels = lookup(earlier, later, ["leader"]).selectExpr(
-            "node", "ifnull(final_leader, leader) AS leader"
-        )
+    labels = reduce(_followed, reversed(merges))
     names = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(labels, names, ["leader"], "inner").select("node", "component", "size")
+    named = lookup(labels, materialize(names, "components"), ["leader"], "inner")
+    return named.select("node", "component", "size")
+
+
+def _followed(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each node of an earlier pass with the leader that its own leader ended up under."""
+    onward = later.selectExpr("node AS leader", "leader AS final_leader")
+    labels = lookup(earlier, onward, ["leader"]).selectExpr("node", "ifnull(final_leader, leader) AS leader")
+    return materialize(labels, "leaders")
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Combining frames in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,3 +21,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
         table.withColumn("_key_hash", key_hash), ["_key_hash", *on], how
     )
     return joined.drop("_key_hash")
+
+
+def stacked(*frames: DataFrame) -> DataFrame:
+    """The rows of all frames, by column name; a column that a frame lacks is null in its rows.
+
+    Grouping stacked frames does the work of a join, but with a partial aggregate before the shuffle.
+    """
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -1,85 +1,125 @@
 """How much each state of an absorbing Markov chain contributes to its success.
 
 A walk succeeds without entering a state unless it first reaches that state and succeeds from
-there. So one solution of the chain gives the effect of removing any state::
+there. So, with ``visits(a, b)`` the expected number of visits to ``b`` by a walk from ``a``, one
+solution of the chain gives the effect of removing any state::
 
-    without(s) = base - visits(s) / returns(s) * success(s)
+    without(s) = visits(start, win) - visits(start, s) / visits(s, s) * visits(s, win)
 
-``visits`` is the expected number of visits from the start, ``returns`` that from the state
-itself, counting the first, and ``success`` the chance of success from the state.
+Real chains have a few hubs and a long tail of rare states. Walks within the tail are short and
+sparse, so Spark follows them by joins. That leaves a chain among the hubs alone, which is solved
+as one matrix of bounded size. Both parts are exact.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import lookup
+from shoptrail.functions.numbers import sum_or_zero
+from shoptrail.operators.joins import lookup, stacked
 from shoptrail.storage.scratch import materialize
 
+# The two ends of every walk. The chain's own states get a prefix, so that none can be taken for them.
+_START, _WIN = "start", "win"
+_PREFIX = "at "
+
 _NEGLIGIBLE_MASS = 1e-12
 
 
-def removal_probabilities(
-    states: DataFrame, moves: DataFrame, max_dense_states: int = 2_000
-) -> DataFrame:
+def removal_probabilities(states: DataFrame, moves: DataFrame, max_hubs: int = 2_000) -> DataFrame:
     """Each ``state`` with the chain's ``base_probability`` and its ``probability_without`` it.
 
     ``states`` has ``state`` and the probabilities ``start`` (of beginning there) and ``win`` (of
-    succeeding in the next step); ``moves`` has ``state``, ``target`` and ``probability``. A chain
-    of up to ``max_dense_states`` is solved as one small matrix, a larger one by joins.
+    succeeding in the next step); ``moves`` has ``state``, ``target`` and ``probability``.
     """
-    if states.count() <= max_dense_states:
-        solved = _solve_as_matrix(states, moves)
-    else:
-        solved = _solve_by_walking(materialize(states, "states"), materialize(moves, "moves"))
-    base = F.lit(solved.selectExpr("ifnull(sum(start * success), 0D)").first()[0])
-    without = F.greatest(base - F.expr("visits / returns * success"), F.lit(0.0))
-    return solved.select("state", base.alias("base_probability"), without.alias("probability_without"))
-
-
-def _solve_as_matrix(states: DataFrame, moves: DataFrame) -> DataFrame:
-    nodes = states.select("state", "start", "win").toArrow()
-    steps = moves.toArrow().to_pandas()
-    index = pd.Index(nodes["state"].to_pandas())
-    system = np.eye(len(index))
-    system[index.get_indexer(steps.state), index.get_indexer(steps.target)] -= steps.probability
-    expected_visits = np.linalg.inv(system)
-    solved = {
-        "state": nodes["state"],
-        "start": nodes["start"],
-        "visits": nodes["start"].to_numpy() @ expected_visits,
-        "returns": expected_visits.diagonal(),
-        "success": expected_visits @ nodes["win"].to_numpy(),
-    }
-    return states.sparkSession.createDataFrame(pa.table(solved))
-
-
-def _solve_by_walking(states: DataFrame, moves: DataFrame) -> DataFrame:
-    """Sum the powers of the sparse transition matrix, doubling the walk's length in each pass."""
-    expected = states.selectExpr("state", "state AS target", "1D AS probability")
-    power = moves.select("state", "target", "probability")
-    while not power.where(F.col("probability") > _NEGLIGIBLE_MASS).isEmpty():
-        expected = materialize(_added(expected.unionByName(_chained(expected, power))), "visits")
-        power = materialize(_added(_chained(power, power)), "walks")
-
-    weighted = lookup(expected, states.select("state", "start"), ["state"], "inner")
-    weighted = lookup(weighted, states.selectExpr("state AS target", "win"), ["target"], "inner")
-    outgoing = weighted.groupBy("state", "start").agg(
-        F.expr("sum(if(state = target, probability, 0)) AS returns"),
-        F.expr("sum(probability * win) AS success"),
-    )
-    incoming = weighted.groupBy("target").agg(F.expr("sum(start * probability) AS visits"))
-    return outgoing.join(incoming.withColumnRenamed("target", "state"), "state")
+    steps = materialize(_steps(states, moves), "steps")
+    busiest = steps.where(f"target != '{_WIN}'").groupBy("target").count().orderBy(F.desc("count"), "target")
+    hubs = [_START, _WIN, *(row.target for row in busiest.take(max_hubs))]
+    from_hub, to_hub = F.col("state").isin(hubs), F.col("target").isin(hubs)
+
+    staying = steps.selectExpr("target AS state", "target", "1D AS probability").distinct()
+    exits = entries = staying.where(from_hub)
+    in_tail = staying.where(~from_hub)
+    if not in_tail.isEmpty():
+        in_tail = _all_walks(in_tail, steps.where(~from_hub & ~to_hub))
+        exits = exits.unionByName(_chained(in_tail, steps.where(to_hub)))
+        entries = entries.unionByName(_chained(steps.where(from_hub), in_tail))
+
+    among_hubs = _expected_visits(hubs, _chained(steps.where(from_hub), exits))
+    return _removals(hubs, among_hubs, exits, entries, in_tail)
+
+
+def _steps(states: DataFrame, moves: DataFrame) -> DataFrame:
+    """All moves, with those from the start and those to the win."""
+    state, target = f"'{_PREFIX}' || state", f"'{_PREFIX}' || target"
+    ends = f"stack(2, '{_START}', {state}, start, {state}, '{_WIN}', win) AS (state, target, probability)"
+    return states.selectExpr(ends).union(moves.selectExpr(state, target, "probability"))
 
 
 def _chained(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The product of two sparse matrices."""
     onward = second.selectExpr("state AS via", "target", "probability AS onward")
-    return lookup(first.withColumnRenamed("target", "via"), onward, ["via"], "inner").selectExpr(
-        "state", "target", "probability * onward AS probability"
+    return (
+        lookup(first.withColumnRenamed("target", "via"), onward, ["via"], "inner")
+        .groupBy("state", "target")
+        .agg(F.sum(F.col("probability") * F.col("onward")).alias("probability"))
     )
 
 
-def _added(walks: DataFrame) -> DataFrame:
-    return walks.groupBy("state", "target").agg(F.sum("probability").alias("probability"))
+def _all_walks(walks: DataFrame, steps: DataFrame) -> DataFrame:
+    """Extend ``walks`` by any number of ``steps``, doubling the length in each pass."""
+    while not steps.where(F.col("probability") > _NEGLIGIBLE_MASS).isEmpty():
+        longer = walks.unionByName(_chained(walks, steps)).groupBy("state", "target")
+        walks = materialize(longer.agg(F.sum("probability").alias("probability")), "walks")
+        steps = materialize(_chained(steps, steps), "steps")
+    return walks
+
+
+def _expected_visits(hubs: list[str], moves: DataFrame) -> np.ndarray:
+    """The visits between any two hubs, from one row per pair of them at most."""
+    pairs, place = moves.toArrow().to_pandas(), pd.Index(hubs).get_indexer
+    system = np.eye(len(hubs))
+    system[place(pairs.state), place(pairs.target)] -= pairs.probability
+    return np.linalg.inv(system)
+
+
+def _removals(
+    hubs: list[str], among_hubs: np.ndarray, exits: DataFrame, entries: DataFrame, in_tail: DataFrame
+) -> DataFrame:
+    """Apply the formula to each state, given the hubs by which walks leave and enter it."""
+    shared = exits.sparkSession.sparkContext.broadcast(among_hubs)
+    place = {hub: number for number, hub in enumerate(hubs)}
+    start, win = place[_START], place[_WIN]
+
+    def without(ways_out: np.ndarray, ways_in: np.ndarray, loops: float) -> float:
+        visits = shared.value
+        out, out_shares = [place[way["hub"]] for way in ways_out], [way["probability"] for way in ways_out]
+        into, in_shares = [place[way["hub"]] for way in ways_in], [way["probability"] for way in ways_in]
+        returns = loops + out_shares @ visits[np.ix_(out, into)] @ in_shares
+        through = (visits[start, into] @ in_shares) / returns * (out_shares @ visits[out, win])
+        return max(visits[start, win] - through, 0.0)
+
+    def remove_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            chances = list(map(without, rows.ways_out, rows.ways_in, rows.loops))
+            yield rows[["state"]].assign(probability_without=chances)
+
+    parts = stacked(
+        exits.selectExpr("state", "struct(target AS hub, probability) AS way_out"),
+        entries.selectExpr("target AS state", "struct(state AS hub, probability) AS way_in"),
+        in_tail.where("state = target").selectExpr("state", "probability AS loops"),
+    )
+    per_state = parts.where(F.col("state") != _WIN).groupBy("state")
+    ways = per_state.agg(
+        F.collect_list("way_out").alias("ways_out"),
+        F.collect_list("way_in").alias("ways_in"),
+        sum_or_zero("loops").alias("loops"),
+    )
+    return ways.mapInPandas(remove_each, "state string, probability_without double").select(
+        F.substr("state", F.lit(len(_PREFIX) + 1)).alias("state"),
+        F.lit(float(among_hubs[start, win])).alias("base_probability"),
+        "probability_without",
+    )

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import lookup, stacked
 from shoptrail.storage.scratch import materialize
 
-_STEPS_PER_CHECK = 8
+# Steps are chained into one plan between checks. Longer plans take longer to optimise than they save.
+_STEPS_PER_CHECK = 5
 
 
 def pagerank(
@@ -49,9 +50,7 @@ def _links(nodes: DataFrame, edges: DataFrame, outflow: DataFrame) -> DataFrame:
     loops = nodes.join(outflow, "node", "left").selectExpr(
         "node", "node AS target", "0D AS share", "outflow IS NULL AS dead_end"
     )
-    return loops.unionByName(
-        moves.selectExpr("node", "target", "weight / outflow AS share"), allowMissingColumns=True
-    )
+    return stacked(loops, moves.selectExpr("node", "target", "weight / outflow AS share"))
 
 
 def _step(links: DataFrame, scores: DataFrame, damping: float, jump: float) -> DataFrame:

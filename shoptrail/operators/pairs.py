@@ -23,7 +23,11 @@ def tiled_pairs(members: DataFrame, tile_size: int) -> DataFrame:
     )
     left = spread.selectExpr("group", "own AS part_a", "other AS part_b", "member AS a")
     right = spread.selectExpr("group", "other AS part_a", "own AS part_b", "member AS b")
-    return left.join(right, ["group", "part_a", "part_b"]).where("a.item < b.item").select("a", "b")
+
+    # The join's output dwarfs its input, by whose size adaptive execution would merge the tasks.
+    tile = ["group", "part_a", "part_b"]
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return left.repartition(tasks, *tile).join(right, tile).where("a.item < b.item").select("a", "b")
 
 
 def recurring_pairs(memberships: DataFrame, tile_size: int = 500) -> DataFrame:

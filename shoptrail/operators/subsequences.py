@@ -1,16 +1,16 @@
 """Exact mining of short frequent subsequences from sequences of any length.
 
 MLlib's PrefixSpan wants each sequence whole in one row. Here a long sequence is first thinned,
-piece by piece, to the few items that decide which short patterns it contains.
+in parallel slices, to the few items that decide which short patterns it contains.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import lookup, stacked
 from shoptrail.operators.ordered import in_sorted_slices
 from shoptrail.storage.scratch import materialize
 
@@ -26,29 +26,49 @@ def frequent_subsequences(
 
     ``items`` has ``sequence_id``, a string ``item`` and the ``order`` columns. The result has
     ``sequences`` (how many contain the pattern) and ``support`` (their share). Patterns grow one
-    item at a time, and only frequent ones are extended.
+    item at a time, and only frequent ones are extended. A sequence of more than ``piece_size``
+    items is thinned before it is gathered.
     """
     items = materialize(items.select("sequence_id", "item", *order), "items")
-    total = items.select("sequence_id").distinct().count()
-
-    def keep_frequent(counts: DataFrame) -> DataFrame:
-        shares = counts.withColumn("support", F.col("sequences") / max(total, 1))
-        return materialize(shares.where(F.col("support") >= min_support), "patterns")
-
-    singles = items.groupBy("item").agg(F.count_distinct("sequence_id").alias("sequences"))
-    levels = [keep_frequent(singles.selectExpr("array(item) AS pattern", "sequences"))]
-    common = lookup(items, levels[0].selectExpr("pattern[0] AS item"), ["item"], "left_semi")
-    weighted = _thinned_sequences(common, order, max_length, piece_size).groupBy("items").count()
-    matches = _extended(
-        materialize(weighted, "sequences").selectExpr(
-            "CAST(array() AS array<string>) AS pattern", "items AS rest", "count"
-        )
-    )
-    while len(levels) < max_length:
-        matches = _extended(lookup(matches, levels[-1], ["pattern"], "left_semi"))
+    lengths = materialize(items.groupBy("sequence_id").count(), "lengths")
+    is_long = F.col("count") > piece_size
+    total, long_count = lengths.agg(F.count("*"), F.count_if(is_long)).first()
+
+    if long_count:
+        long_ids = materialize(lengths.where(is_long), "lengths")
+        short_items, long_items = (lookup(items, long_ids, ["sequence_id"], how) for how in ("anti", "semi"))
+        sequences = materialize(_gathered(short_items, order), "short")
+        common = _frequent(_item_counts(sequences, long_items), total, min_support)
+        thinned = _thinned(lookup(long_items, common, ["item"], "left_semi"), order, max_length)
+        sequences = sequences.unionByName(materialize(_gathered(thinned, ["place"]), "long"))
+    else:
+        sequences = materialize(_gathered(items, order), "short")
+
+    levels: list[DataFrame] = []
+    matches = sequences.selectExpr("CAST(array() AS array<string>) AS pattern", "items AS rest", "count")
+    for _ in range(max_length):
+        matches = _extended(lookup(matches, levels[-1], ["pattern"], "left_semi") if levels else matches)
         counts = matches.groupBy("pattern").agg(F.sum("count").alias("sequences"))
-        levels.append(keep_frequent(counts))
-    return reduce(DataFrame.unionByName, levels)
+        levels.append(_frequent(counts, total, min_support))
+    return stacked(*levels)
+
+
+def _frequent(counts: DataFrame, total: int, min_support: float) -> DataFrame:
+    shares = counts.withColumn("support", F.col("sequences") / total)
+    return materialize(shares.where(F.col("support") >= min_support), "frequent")
+
+
+def _gathered(items: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Each distinct list of ``items`` with the ``count`` of the sequences that consist of it."""
+    in_order = F.sort_array(F.collect_list(F.struct(*order, "item")))["item"]
+    return items.groupBy("sequence_id").agg(in_order.alias("items")).groupBy("items").count()
+
+
+def _item_counts(gathered: DataFrame, loose: DataFrame) -> DataFrame:
+    """The number of sequences with each item, among those already gathered and those not."""
+    in_gathered = gathered.selectExpr("explode(array_distinct(items)) AS item", "count")
+    in_loose = loose.select("sequence_id", "item").distinct().selectExpr("item", "1L AS count")
+    return in_gathered.unionByName(in_loose).groupBy("item").agg(F.sum("count").alias("sequences"))
 
 
 def _extended(matches: DataFrame) -> DataFrame:
@@ -60,48 +80,35 @@ def _extended(matches: DataFrame) -> DataFrame:
     )
 
 
-def _thinned_sequences(
-    items: DataFrame, order: Sequence[str], max_length: int, piece_size: int
-) -> DataFrame:
-    """One ``items`` array per sequence, gathered in three stages that each thin what they hold."""
-    pieces = in_sorted_slices(items, ["sequence_id", *order]).selectExpr(
-        "sequence_id",
-        "_slice",
-        f"_position DIV {piece_size} AS _piece",
-        "_position",
-        "array(item) AS items",
-    )
-    for part in (["_slice", "_piece"], ["_slice"], []):
-        pieces = (
-            pieces.groupBy("sequence_id", *part)
-            .agg(
-                F.expr("flatten(sort_array(collect_list(struct(_position, items))).items) AS items"),
-                F.expr("min(_position) AS _position"),
-            )
-            .withColumn("items", F.expr(_thinning(max_length)))
-        )
-    return pieces
-
-
-def _thinning(max_length: int) -> str:
-    """An expression for ``items`` without those that begin no new short subsequence.
-
-    ``cost`` holds, per item, the length of the shortest subsequence that its next occurrence
-    would be the first to complete (Fleischer and Kufleitner, "Testing Simon's congruence", 2018).
-    Short arrays are not worth the walk and pass unchanged.
-    """
-    return f"""
-        if(size(items) <= {8 * max_length}, items, aggregate(
-            items,
-            named_struct(
-                'kept', slice(items, 1, 0),
-                'cost', map_from_entries(transform(array_distinct(items), item -> (item, 1)))
-            ),
-            (seen, item) -> if(seen.cost[item] > {max_length}, seen, named_struct(
-                'kept', concat(seen.kept, array(item)),
-                'cost', transform_values(seen.cost, (other, cost) ->
-                    if(other = item, cost + 1, least(cost, seen.cost[item] + 1)))
-            )),
-            seen -> seen.kept
-        ))
+def _thinned(items: DataFrame, order: Sequence[str], max_length: int) -> DataFrame:
+    """The items, ordered by a new ``place``, at which a match of up to ``max_length`` can end.
+
+    A match can always take the first fitting item after its previous one. So the first of each
+    item is kept, then also the first of each after every kept one, and so on. A slice thinned in
+    this way holds the same short patterns as before, however the slices are then joined. Passes
+    repeat for as long as they halve the rows.
     """
+
+    def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unfinished = None
+        for batch in batches:
+            rows = pd.concat([unfinished, batch], ignore_index=True)
+            opens_stretch = rows.sequence_id != rows.sequence_id.shift()
+            for _ in range(max_length):
+                kept = ~rows.assign(stretch=opens_stretch.cumsum()).duplicated(["stretch", "item"])
+                opens_stretch |= kept.shift(fill_value=False)
+            in_last = rows.sequence_id == rows.sequence_id.iloc[-1]
+            unfinished = rows[kept & in_last]
+            yield rows[kept & ~in_last]
+        if unfinished is not None:
+            yield unfinished
+
+    before = float("inf")
+    while True:
+        sliced = in_sorted_slices(items, ["sequence_id", *order])
+        placed = sliced.selectExpr("sequence_id", "item", "_position AS place")
+        items, order = materialize(placed.mapInPandas(thin, placed.schema), "thinned"), ["place"]
+        remaining = items.count()
+        if 2 * remaining >= before:
+            return items
+        before = remaining

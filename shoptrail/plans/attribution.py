@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.numbers import finite, sum_or_zero
 from shoptrail.functions.times import SECONDS_PER_DAY, seconds_between
 from shoptrail.operators.as_of import join_as_of
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import lookup, stacked
 from shoptrail.operators.markov import removal_probabilities
 from shoptrail.operators.ordered import previous, scan
 from shoptrail.operators.timelines import leading_sums, trailing_sums
@@ -73,13 +73,10 @@ def linear(pages: DataFrame, orders: DataFrame, lookback_days: int = 7) -> DataF
     """
     span = lookback_days * SECONDS_PER_DAY
     second = "unix_seconds(timestamp) AS second"
+    touches = _touches(pages).selectExpr("user_key", second, "campaign_source")
+    purchases = orders.selectExpr("user_key", second, "order_value", "true AS is_order")
     timeline = (
-        _touches(pages)
-        .selectExpr("user_key", second, "campaign_source")
-        .unionByName(
-            orders.selectExpr("user_key", second, "order_value", "true AS is_order"),
-            allowMissingColumns=True,
-        )
+        stacked(touches, purchases)
         .groupBy("user_key", "second")
         .agg(
             F.collect_set("campaign_source").alias("sources"),

@@ -33,7 +33,9 @@ def repair_times(messages: DataFrame, max_lead_seconds: int = 60, max_delay_days
     return judged.withColumn("timestamp", F.expr("if(clock = 'ok', client_time, received_at)"))
 
 
-def corrected_user_stats(events: DataFrame, orders: DataFrame, snapshot_date: date | None = None) -> DataFrame:
+def corrected_user_stats(
+    events: DataFrame, orders: DataFrame, snapshot_date: date | None = None
+) -> DataFrame:
     """The snapshot with repaired times, each event once, and each order in its latest version."""
     versions = having(repair_times(orders), "order_id").select(
         "order_id", "user_key", "timestamp", "order_value", "received_at", "message_id"

@@ -6,7 +6,6 @@ same from one load to the next. Every non-null key in the facts has exactly one
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.identity import is_identified, with_user_key
 from shoptrail.functions.text import url_path
 from shoptrail.functions.times import utc_date
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import lookup, stacked
 from shoptrail.plans.profiles import merge_profiles, plain_profiles, stamped_traits
 from shoptrail.sources.messages import having, with_orders
 from shoptrail.storage.scratch import materialize
@@ -60,7 +59,7 @@ def dimension_members(tables: Mapping[str, DataFrame]) -> DataFrame:
             *_USAGE_COLUMNS,
         )
 
-    return reduce(DataFrame.unionByName, (members(name, table) for name, table in tables.items()))
+    return stacked(*(members(name, table) for name, table in tables.items()))
 
 
 def _usage(rows: DataFrame, keys: Sequence[Column | str], *attributes: Column) -> DataFrame:

@@ -1,6 +1,8 @@
-"""Looking at CSV objects before they are loaded: their shape, their copies and their types."""
+"""Looking at CSV objects before they are loaded: their shape, their copies and their types.
 
-from collections.abc import Sequence
+``records`` are what :func:`~shoptrail.sources.csv_exports.document_records` makes of whole objects,
+or :func:`~shoptrail.sources.csv_exports.file_records` of a store. An object's top folder is its source.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +11,8 @@ from shoptrail.functions.csv import csv_records, csv_value
 from shoptrail.functions.numbers import NUMBER_PATTERN
 from shoptrail.functions.times import STRICT_TIME_PATTERN, lenient_time
 from shoptrail.operators.joins import lookup
-from shoptrail.sources.catalog import Source
-from shoptrail.sources.csv_exports import document_records, missing_columns
-from shoptrail.sources.object_store import in_folders
+from shoptrail.sources.catalog import FACT_SOURCES
+from shoptrail.sources.csv_exports import missing_columns
 from shoptrail.storage.scratch import materialize
 
 # Column types from narrowest to widest. Each of the first three also holds the ones before it.
@@ -19,21 +20,21 @@ _TYPES = ("int", "bigint", "double", "timestamp", "string")
 _INT, _BIGINT, _DOUBLE, _TIMESTAMP, _STRING = range(len(_TYPES))
 
 
-def validate_exports(objects: DataFrame, sources: Sequence[Source]) -> DataFrame:
+def validate_exports(records: DataFrame) -> DataFrame:
     """Per export file, whether its header is usable and how many lines are short or long."""
     shapes = (
-        _records(objects, sources)
-        .groupBy("object_name", "source", "header")
+        records.withColumn("surplus", F.array_size("fields") - F.array_size("header"))
+        .groupBy("object_name", "header")
         .agg(
-            F.expr("count(record_number) AS data_rows"),
-            F.expr("count_if(array_size(fields) < array_size(header)) AS short_rows"),
-            F.expr("count_if(array_size(fields) > array_size(header)) AS long_rows"),
+            F.count("surplus").alias("data_rows"),
+            F.count_if(F.col("surplus") < 0).alias("short_rows"),
+            F.count_if(F.col("surplus") > 0).alias("long_rows"),
         )
     )
     missing = F.coalesce(
         *(
-            F.when(F.col("source") == source.export_folder, missing_columns(F.col("header"), source))
-            for source in sources
+            F.when(_top_folder() == source.export_folder, missing_columns(F.col("header"), source))
+            for source in FACT_SOURCES
         )
     )
     return shapes.withColumn("missing_columns", missing).selectExpr(
@@ -47,14 +48,13 @@ def validate_exports(objects: DataFrame, sources: Sequence[Source]) -> DataFrame
     )
 
 
-def infer_column_types(objects: DataFrame, sources: Sequence[Source]) -> DataFrame:
+def infer_column_types(records: DataFrame) -> DataFrame:
     """Per source and column, the narrowest type that fits every one of its values in any file."""
     values = (
-        _records(objects, sources)
-        .selectExpr(
-            "source",
-            "ifnull(record_number, 1) = 1 AS opens_file",
-            "inline(arrays_zip(header, ifnull(fields, array()))) AS (column_name, field)",
+        records.select(
+            _top_folder().alias("source"),
+            F.isnull("fields").alias("opens_file"),
+            F.expr("inline(arrays_zip(header, ifnull(fields, array()))) AS (column_name, field)"),
         )
         .where("column_name IS NOT NULL")
         .withColumn("value", csv_value(F.col("field")))
@@ -82,15 +82,15 @@ def with_inferred_types(text: DataFrame) -> DataFrame:
     return numbered.select(*values).toDF(*text.columns)
 
 
-def copied_exports(objects: DataFrame, sources: Sequence[Source]) -> DataFrame:
+def copied_exports(objects: DataFrame) -> DataFrame:
     """The export files that repeat an earlier one of their source, and so double its ``data_rows``.
 
     Only a digest of each file is shuffled.
     """
-    files = _exports(objects, sources).select(
+    files = objects.select(
         "object_name",
         "updated_at",
-        "source",
+        _top_folder().alias("source"),
         F.sha2("content", 256).alias("digest"),
         (F.size(csv_records(F.col("content"))) - 1).cast("bigint").alias("data_rows"),
     )
@@ -105,13 +105,8 @@ def copied_exports(objects: DataFrame, sources: Sequence[Source]) -> DataFrame:
     )
 
 
-def _exports(objects: DataFrame, sources: Sequence[Source]) -> DataFrame:
-    exports = in_folders(objects, [source.export_folder for source in sources], ".csv")
-    return exports.withColumn("source", F.substring_index("object_name", "/", 1))
-
-
-def _records(objects: DataFrame, sources: Sequence[Source]) -> DataFrame:
-    return document_records(_exports(objects, sources).select("object_name", "source", "content"))
+def _top_folder() -> Column:
+    return F.substring_index("object_name", "/", 1)
 
 
 def _common_type(kind: Column) -> Column:

@@ -1,21 +1,20 @@
 """Persons: the devices, emails and accounts that messages tie together, directly or in chains."""
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.identity import DEVICE_PREFIX, identifiers
 from shoptrail.operators.components import connected_components
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import lookup, stacked
 
 
 def resolve_persons(messages: Iterable[DataFrame]) -> DataFrame:
     """Each ``identifier`` on any message with its ``person_id`` and that person's size."""
     senders = (frame.select("user_id", "email", "anonymous_id") for frame in messages)
     links = (
-        reduce(DataFrame.unionByName, senders)
+        stacked(*senders)
         .distinct()
         .select(identifiers().alias("ids"))
         .selectExpr("ids", "explode(if(size(ids) > 1, slice(ids, 2, 2), ids)) AS b")
@@ -32,7 +31,7 @@ def person_stats(events: DataFrame, orders: DataFrame, persons: DataFrame) -> Da
     sender = ("user_id", "email", "anonymous_id")
     visits = events.groupBy(*sender, "session_id").agg(F.count("*").alias("events"))
     sales = orders.groupBy(*sender, "order_id").agg(F.sum("order_value").alias("revenue"))
-    activity = visits.unionByName(sales, allowMissingColumns=True)
+    activity = stacked(visits, sales)
     identified = activity.withColumn("identifier", F.get(identifiers(), 0)).drop(*sender)
     return (
         lookup(identified, persons, ["identifier"], "inner")

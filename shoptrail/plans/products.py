@@ -19,7 +19,10 @@ def product_funnel(tracks: DataFrame, orders: DataFrame) -> DataFrame:
     visits = (
         timed(tracks.where(is_view | is_addition), "session_id", "product_id")
         .groupBy("session_id", "product_id")
-        .agg(F.bool_or(is_view).alias("viewed"), F.min(F.when(is_addition, F.col("timestamp"))).alias("added"))
+        .agg(
+            F.bool_or(is_view).alias("viewed"),
+            F.min(F.when(is_addition, F.col("timestamp"))).alias("added"),
+        )
     )
     last_orders = orders.groupBy("session_id").agg(F.max("timestamp").alias("last_order"))
     return (

@@ -1,7 +1,6 @@
 """What is wrong with the delivered messages, and what that does to the figures."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from shoptrail.functions.times import (
     seconds_between,
     utc_date,
 )
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import lookup, stacked
 from shoptrail.plans.user_stats import flag_users_with_events
 from shoptrail.sources.catalog import ORDERS, Source
 
@@ -23,7 +22,7 @@ from shoptrail.sources.catalog import ORDERS, Source
 def source_quality(raw_sources: Mapping[Source, DataFrame]) -> DataFrame:
     """One row per source that counts repeats, missing ids and what typing would turn to null."""
     reports = (_quality_of(source, raw) for source, raw in raw_sources.items())
-    return reduce(DataFrame.unionByName, reports)
+    return stacked(*reports)
 
 
 def time_losses(raw: DataFrame, source: Source, lenient_times: bool = False) -> DataFrame:
@@ -48,7 +47,7 @@ def compare_time_readings(raw_sources: Mapping[Source, DataFrame]) -> DataFrame:
         )
         for source, raw in raw_sources.items()
     )
-    return reduce(DataFrame.unionByName, readings).withColumn("event_date", utc_date("lenient_time"))
+    return stacked(*readings).withColumn("event_date", utc_date("lenient_time"))
 
 
 def check_orders(raw: DataFrame) -> DataFrame:
@@ -76,7 +75,7 @@ def arrival_delays(messages: Mapping[Source, DataFrame]) -> DataFrame:
     )
     delay = F.col("delay")
     return (
-        reduce(DataFrame.unionByName, delays)
+        stacked(*delays)
         .groupBy("source", "received_date")
         .agg(
             F.count_if(delay.isNull()).alias("untimed"),

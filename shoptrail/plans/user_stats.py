@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.identity import with_user_key
 from shoptrail.functions.times import utc_date, utc_today
+from shoptrail.operators.joins import stacked
 from shoptrail.plans.facts import fact_events, fact_orders
 from shoptrail.sources.arrivals import arrived_before
 from shoptrail.sources.catalog import ORDERS, PAGES, TRACKS, column_names
@@ -90,7 +91,7 @@ def message_totals(events: DataFrame, orders: DataFrame, *carried: str) -> DataF
         "order_value AS total_revenue",
         "0L AS total_orders",
     )
-    return of_events.unionByName(of_orders, allowMissingColumns=True)
+    return stacked(of_events, of_orders)
 
 
 def count_ids(rows: DataFrame, condition: str = "true") -> DataFrame:
@@ -105,7 +106,7 @@ def count_ids(rows: DataFrame, condition: str = "true") -> DataFrame:
 
 def with_new_ids(totals: DataFrame, new_ids: DataFrame) -> DataFrame:
     """Message totals plus one row that counts each session or order seen for the first time."""
-    return count_ids(totals.drop(*COUNTED_IDS).unionByName(new_ids, allowMissingColumns=True))
+    return count_ids(stacked(totals.drop(*COUNTED_IDS), new_ids))
 
 
 def named_ids(totals: DataFrame) -> DataFrame:

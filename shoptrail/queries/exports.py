@@ -9,8 +9,14 @@ from shoptrail.jobs.exports import land_export, load_exports
 from shoptrail.plans.export_checks import copied_exports, infer_column_types, validate_exports
 from shoptrail.queries.dates import SNAPSHOT_DATE
 from shoptrail.sources.catalog import ALL_SOURCES, FACT_SOURCES, IDENTIFIES, ORDERS, PAGES, TRACKS, Source
-from shoptrail.sources.csv_exports import CsvExport, read_documents
-from shoptrail.sources.object_store import in_folders, list_objects, read_archive, relative_name, write_objects
+from shoptrail.sources.csv_exports import CsvExport, document_records, read_documents
+from shoptrail.sources.object_store import (
+    in_folders,
+    list_objects,
+    read_archive,
+    relative_name,
+    write_objects,
+)
 from shoptrail.storage.files import Location
 from shoptrail.storage.scratch import scratch_folder
 
@@ -73,17 +79,21 @@ def file_inventory(spark: SparkSession, data_dir: str, prefix: str = "pages") ->
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each exported column's values would allow."""
-    return infer_column_types(read_archive(spark, data_dir), ALL_SOURCES)
+    return infer_column_types(document_records(_csv_objects(spark, data_dir, ALL_SOURCES)))
 
 
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export file's header status and its short and long lines."""
-    return validate_exports(read_archive(spark, data_dir), FACT_SOURCES)
+    return validate_exports(document_records(_csv_objects(spark, data_dir, FACT_SOURCES)))
 
 
 def copied_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export files that repeat an earlier one under a second name."""
-    return copied_exports(read_archive(spark, data_dir), ALL_SOURCES)
+    return copied_exports(_csv_objects(spark, data_dir, ALL_SOURCES))
+
+
+def _csv_objects(spark: SparkSession, data_dir: str, sources: Sequence[Source]) -> DataFrame:
+    return in_folders(read_archive(spark, data_dir), [source.export_folder for source in sources], ".csv")
 
 
 def _restore_exports(spark: SparkSession, data_dir: str, sources: Sequence[Source]) -> str:

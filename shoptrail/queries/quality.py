@@ -71,7 +71,9 @@ def repaired_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def corrected_user_stats(spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE) -> DataFrame:
+def corrected_user_stats(
+    spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
+) -> DataFrame:
     """The user snapshot without redeliveries, superseded orders and wrong clocks."""
     tables = MessageTables(spark, data_dir, lenient_times=ALL_SOURCES)
     return corrections.corrected_user_stats(tables.events, tables.orders, snapshot_date)

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.csv import csv_fields, csv_header, csv_records, csv_value
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import lookup, stacked
 from shoptrail.session import grouped_listing
 from shoptrail.sources.catalog import Source
-from shoptrail.sources.object_store import uri_path
+from shoptrail.sources.object_store import in_folders, list_objects, relative_name, uri_path
 from shoptrail.storage.files import Location
 from shoptrail.storage.scratch import materialize
 
@@ -42,7 +42,7 @@ class CsvExport:
         self.paths = [paths] if isinstance(paths, str) else list(paths)
         self.source = source
 
-        headers = _read_headers(spark, self.paths)
+        headers = _headers_of(_list_files(spark, self.paths), self.paths[0]).where("header IS NOT NULL")
         missing = missing_columns(headers["header"], source)
         self._headers = materialize(headers.withColumn("missing_columns", missing), "headers")
         self._width, refusals, example = self._headers.selectExpr(
@@ -106,31 +106,49 @@ def missing_columns(header: Column, source: Source) -> Column:
 
 
 def document_records(objects: DataFrame, multiline: bool = False) -> DataFrame:
-    """Replace the ``content`` of whole CSV objects with one row per data record.
+    """The records of whole CSV objects: ``object_name``, ``header`` and the still quoted ``fields``.
 
-    Adds the object's ``header``, the ``record_number`` from 1 and the still quoted ``fields``.
-    An object without data records keeps one row, in which the last two are null.
+    Data records have a ``record_number`` from 1. Each object, even an empty one, also has one row
+    without fields.
     """
-    kept = [name for name in objects.columns if name != "content"]
     return (
         objects.withColumn("records", csv_records(F.col("content"), multiline))
         .withColumn("header", csv_header(F.get("records", 0)))
-        .selectExpr(*kept, "header", "posexplode_outer(slice(records, 2, size(records)))")
+        .selectExpr("object_name", "header", "posexplode_outer(records) AS (position, record)")
         .select(
-            *kept,
+            "object_name",
             "header",
-            F.expr("pos + 1L AS record_number"),
-            csv_fields(F.col("col")).alias("fields"),
+            F.col("position").cast("bigint").alias("record_number"),
+            F.when(F.col("position") > 0, csv_fields(F.col("record"))).alias("fields"),
         )
     )
 
 
+def file_records(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
+    """Like :func:`document_records`, unnumbered, for CSV files of any size in a store's folders."""
+    names = in_folders(list_objects(spark, root), folders, ".csv")
+    _, base = Location(spark, root).for_tasks()
+    files = names.select(F.col("object_name").alias("file"), F.concat(F.lit(f"{base}/"), "object_name"))
+    headers = materialize(_headers_of(files.toDF("file", "path"), root), "headers")
+
+    # Without a separator or quotes, the reader only drops each header and the blank lines.
+    reader = spark.read.schema("line string").options(**CSV_FILES_AT_ANY_DEPTH)
+    with grouped_listing(spark):
+        lines = reader.csv([f"{root}/{folder}" for folder in folders], header=True, sep="\uffff", quote="")
+    records = lines.select(
+        relative_name(spark, root, "_metadata.file_path").alias("file"),
+        csv_fields(F.col("line")).alias("fields"),
+    )
+    matched = lookup(records, headers, ["file"], "inner")
+    return stacked(headers, matched).withColumnRenamed("file", "object_name")
+
+
 def read_documents(objects: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The numbered records of CSV objects whose quoted fields may hold quotes and line breaks."""
-    records = document_records(objects.select("object_name", "content"), multiline=True)
     values = F.transform(_positions(columns), lambda position: csv_value(F.get("fields", position)))
     return (
-        records.where("record_number IS NOT NULL")
+        document_records(objects, multiline=True)
+        .where("record_number > 0")
         .withColumn("values", values)
         .selectExpr("object_name", "record_number", *(f"values[{i}]" for i in range(len(columns))))
         .toDF("object_name", "record_number", *columns)
@@ -143,14 +161,20 @@ def _positions(columns: Sequence[str]) -> Column:
     return F.transform(names, lambda name: (F.array_position("header", name) - 1).cast("int"))
 
 
-def _read_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The ``file`` and ``header`` of each file that has a non-blank line."""
+def _list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each CSV ``file`` as Spark's readers name it, with its ``path`` within the store."""
     with grouped_listing(spark):
         files = spark.read.format("binaryFile").options(**CSV_FILES_AT_ANY_DEPTH).load(paths)
-    store, _ = Location(spark, paths[0]).for_tasks()
+    return files.selectExpr("_metadata.file_path AS file").withColumn("path", uri_path("file"))
+
+
+def _headers_of(files: DataFrame, place_on_store: str) -> DataFrame:
+    """Each ``file`` with the ``header`` that is stored at its ``path``; null if it has only blanks."""
+    spark = files.sparkSession
+    store, _ = Location(spark, place_on_store).for_tasks()
 
     def first_line(path: str) -> str | None:
-        stream = store.open_input_stream(path)
+        stream = store.open_input_stream(path.lstrip("/"))
         with io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace") as lines:
             return next((line.rstrip("\n") for line in lines if line.strip(" \t\n")), None)
 
@@ -160,12 +184,9 @@ def _read_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
             yield pa.record_batch({"file": batch["file"], "line": lines})
 
     return (
-        files.selectExpr("_metadata.file_path AS file")
-        .withColumn("path", uri_path("file"))
-        .repartition(spark.sparkContext.defaultParallelism, "file")
+        files.repartition(spark.sparkContext.defaultParallelism, "file")
         .distinct()
         .mapInArrow(first_lines, "file string, line string")
-        .where("line IS NOT NULL")
         .select("file", csv_header(F.col("line")).alias("header"))
     )
 

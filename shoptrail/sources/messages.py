@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.identity import user_key
 from shoptrail.functions.numbers import amount, item_count
 from shoptrail.functions.times import read_time
+from shoptrail.operators.joins import stacked
 from shoptrail.sources.catalog import DELIVERY_COLUMNS, IDENTIFIES, ORDERS, PAGES, TRACKS, Source
 
 # The event names that carry meaning. They are matched exactly.
@@ -61,14 +62,12 @@ def unify_events(pages: DataFrame, tracks: DataFrame) -> DataFrame:
     """Typed page views and actions as one frame of events, with their table as ``source``."""
     views = pages.withColumns({"source": F.lit(PAGES.table), "event_name": F.lit(PAGE_VIEW)})
     actions = tracks.withColumn("source", F.lit(TRACKS.table))
-    return views.unionByName(actions, allowMissingColumns=True)
+    return stacked(views, actions)
 
 
 def with_orders(events: DataFrame, orders: DataFrame) -> DataFrame:
     """Typed events and orders as one frame, told apart by ``is_order``."""
-    return events.withColumn("is_order", F.lit(False)).unionByName(
-        orders.withColumn("is_order", F.lit(True)), allowMissingColumns=True
-    )
+    return stacked(events.withColumn("is_order", F.lit(False)), orders.withColumn("is_order", F.lit(True)))
 
 
 def having(messages: DataFrame, *columns: str) -> DataFrame:

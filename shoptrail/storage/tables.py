@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import lookup, stacked
 from shoptrail.storage.files import Location
 
 DELETED = "_deleted"
@@ -122,7 +122,7 @@ class KeyedTable(BatchTable):
         """
         stored = self.read_matching(rows, self.keys)
         if stored is not None:
-            rows = stored.unionByName(rows, allowMissingColumns=True)
+            rows = stacked(stored, rows)
         self.write(fold(rows), batch)
 
     def rewrite(self, old: DataFrame | None, new: DataFrame, batch: int) -> None:
@@ -131,9 +131,7 @@ class KeyedTable(BatchTable):
             self.write(new, batch)
             return
         row = F.struct(*new.columns)
-        sides = old.select(*self.keys, row.alias("old")).unionByName(
-            new.select(*self.keys, row.alias("new")), allowMissingColumns=True
-        )
+        sides = stacked(old.select(*self.keys, row.alias("old")), new.select(*self.keys, row.alias("new")))
         changes = (
             sides.groupBy(*self.keys)
             .agg(F.any_value("old", True).alias("old"), F.any_value("new", True).alias("new"))

@@ -77,6 +77,7 @@ class OrderFiles:
 
     def start(self, folder: str, schedule: Schedule) -> StreamingQuery:
         """Start or resume watching ``folder``."""
+        schedule.check_output(self.spark, self.facts_path)
         for path in (self.facts_path, self.refused_path):
             Location(self.spark, path).make_folder()
         files = (

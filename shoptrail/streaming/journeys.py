@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.times import SECONDS_PER_DAY, seconds_between, time_slot
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import lookup, stacked
 from shoptrail.operators.timelines import number_runs
 from shoptrail.sources.catalog import ORDERS, PAGES, TRACKS
 from shoptrail.sources.messages import ADD_TO_CART, CHECKOUT_STARTED, Messages, timed
-from shoptrail.storage.scratch import cached
+from shoptrail.storage.scratch import cached, materialize
 from shoptrail.storage.tables import DELETED, BatchTable, KeyedTable
 from shoptrail.streaming.runtime import Schedule, first_sightings
 
@@ -44,7 +44,7 @@ class GapSessions:
             "1L AS events",
             f"bigint(source = '{PAGES.table}') AS page_count",
         )
-        return schedule.each_batch(moments, self._merge)
+        return schedule.each_batch_into(self.table, moments, self._merge)
 
     def read(self) -> DataFrame:
         """All sessions, open ones included."""
@@ -93,7 +93,7 @@ class CheckoutOutcomes:
             .where(seconds_between("checkout_time", "order_time").between(0, self.max_wait))
             .drop("slot")
         )
-        news = matches.unionByName(checkouts, allowMissingColumns=True)
+        news = stacked(matches, checkouts)
         return schedule.upsert(news, self.table, "append", _with_placeholders)
 
     def read(self) -> DataFrame:
@@ -122,8 +122,8 @@ class AbandonedCarts:
             "session_id", "timestamp", "false AS is_order", "message_id", "product_id"
         )
         purchases = streams.orders.selectExpr("session_id", "timestamp", "true AS is_order")
-        steps = additions.unionByName(purchases, allowMissingColumns=True)
-        return schedule.each_batch(timed(steps, "session_id"), self._merge)
+        steps = stacked(additions, purchases)
+        return schedule.each_batch_into(self.table, timed(steps, "session_id"), self._merge)
 
     def read(self) -> DataFrame:
         """The carts without an order so far."""
@@ -131,10 +131,11 @@ class AbandonedCarts:
 
     def _merge(self, steps: DataFrame, batch: int) -> None:
         """Store the batch's steps, then work out the carts of the sessions that it touched."""
-        self.steps.write(steps, batch)
-        history = self.steps.read_matching(steps, ["session_id"])
-        stored = self.table.read_matching(steps, ["session_id"])
-        self.table.rewrite(stored, _abandoned(history, self.max_wait), batch)
+        with cached(steps):
+            self.steps.write(steps, batch)
+            history = materialize(self.steps.read_matching(steps, ["session_id"]), "steps")
+            stored = self.table.read_matching(steps, ["session_id"])
+            self.table.rewrite(stored, _abandoned(history, self.max_wait), batch)
 
 
 def _in_weeks_of(spans: DataFrame, margin: int) -> Column:

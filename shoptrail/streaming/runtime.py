@@ -11,9 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from shoptrail.session import default_settings
 from shoptrail.sources.catalog import Source
 from shoptrail.sources.messages import Messages
+from shoptrail.storage.files import Location
 from shoptrail.storage.scratch import scratch_scope
 from shoptrail.storage.tables import KeyedTable
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 # Unless told otherwise, a file source ignores files a week older than the newest it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
@@ -36,14 +39,18 @@ class Schedule:
     checkpoint: str
     interval: str | None = None
 
+    def check_output(self, spark: SparkSession, path: str) -> None:
+        """Refuse used output for a new checkpoint, whose batch numbers would repeat the stored ones."""
+        if Location(spark, path).count() and not Location(spark, self.checkpoint).count():
+            raise FileExistsError(f"{path} was not written from the checkpoint {self.checkpoint}")
+
     def append(self, rows: DataFrame, path: str, partition_columns: Sequence[str] = ()) -> StreamingQuery:
         """Append a stream to a Parquet table."""
+        self.check_output(rows.sparkSession, path)
         writer = rows.writeStream.format("parquet").option("path", path)
         return self._start(rows.sparkSession, writer.partitionBy(*partition_columns))
 
-    def each_batch(
-        self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> StreamingQuery:
+    def each_batch(self, rows: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
         """Pass each micro-batch and its number to ``handle``, which may see a batch twice."""
 
         def handle_and_tidy(changes: DataFrame, batch: int) -> None:
@@ -52,6 +59,21 @@ class Schedule:
 
         return self._start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(handle_and_tidy))
 
+    def each_batch_into(
+        self, table: KeyedTable, rows: DataFrame, store: BatchHandler, mode: str = "append"
+    ) -> StreamingQuery:
+        """Pass each micro-batch that ``table`` does not have yet to ``store``."""
+
+        def store_once(changes: DataFrame, batch: int) -> None:
+            if table.has(batch):
+                # Spark advances its state only when the batch's rows are consumed.
+                changes.write.format("noop").mode("overwrite").save()
+            else:
+                store(changes, batch)
+
+        self.check_output(rows.sparkSession, table.path)
+        return self.each_batch(rows, store_once, mode)
+
     def upsert(
         self,
         rows: DataFrame,
@@ -60,15 +82,9 @@ class Schedule:
         prepare: Callable[[DataFrame], DataFrame] = lambda changes: changes,
     ) -> StreamingQuery:
         """Write the rows that each micro-batch emits, after ``prepare``, to a keyed table."""
-
-        def store(changes: DataFrame, batch: int) -> None:
-            if table.has(batch):
-                # Spark advances its state only when the batch's rows are consumed.
-                changes.write.format("noop").mode("overwrite").save()
-            else:
-                table.write(prepare(changes), batch)
-
-        return self.each_batch(rows, store, mode)
+        return self.each_batch_into(
+            table, rows, lambda changes, batch: table.write(prepare(changes), batch), mode
+        )
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.operators.joins import stacked
 from shoptrail.plans import user_stats
 from shoptrail.sources.catalog import FACT_SOURCES, ORDERS, PAGES, TRACKS
 from shoptrail.sources.messages import Messages, timed
@@ -97,6 +98,4 @@ class SlidingRevenue:
 def _with_sightings(rows: DataFrame, keys: list[str], member: str) -> DataFrame:
     """The rows, plus one with a true ``sighting`` for each ``member`` that is new to its keys."""
     new_members = first_sightings(rows.where(F.isnotnull(member)).select(*keys, member))
-    return rows.withColumn("sighting", F.lit(False)).unionByName(
-        new_members.withColumn("sighting", F.lit(True)), allowMissingColumns=True
-    )
+    return stacked(rows.withColumn("sighting", F.lit(False)), new_members.withColumn("sighting", F.lit(True)))

@@ -36,7 +36,8 @@ def test_exports_are_loaded_and_feed_the_other_commands(run, small_exports, tmp_
     landing = f"--data {warehouse}/landing"
     assert USER in run(f"query per_user_orders {landing}")
     assert USER in run(f"merge user-stats {landing} --output {tmp_path}/merged --batch 1")
-    assert "device" in run(f"stream sessions {landing} --output {tmp_path}/live --checkpoint {tmp_path}/progress")
+    live = f"--output {tmp_path}/live --checkpoint {tmp_path}/progress"
+    assert "device" in run(f"stream sessions {landing} {live}")
 
 
 def test_a_warehouse_is_built_and_backfilled(run, awkward_shop, tmp_path):
@@ -76,7 +77,7 @@ def test_every_query_is_listed_with_its_purpose(run):
     assert all(line.endswith(".") for line in lines)
 
 
-@pytest.mark.parametrize("line", ["", "query nonsense --data x", "load --exports x --output y --path shoes=z"])
+@pytest.mark.parametrize("line", ["", "query shoes --data x", "load --exports x --output y --path shoes=z"])
 def test_wrong_arguments_are_refused(line):
     with pytest.raises(SystemExit, match="2"):
         main(line.split())

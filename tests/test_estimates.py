@@ -67,7 +67,8 @@ def test_heavy_hitters(spark, shop):
 
 
 def test_audience_overlap(spark, shop):
-    reached = "SELECT campaign_source, list(anonymous_id) FROM views WHERE anonymous_id IS NOT NULL GROUP BY 1"
+    reached = """SELECT campaign_source, list(anonymous_id) FROM views
+                 WHERE anonymous_id IS NOT NULL GROUP BY campaign_source"""
     audiences = {source: set(devices) for source, devices in ask_duckdb(shop, reached) if source is not None}
     expected = {
         (a, b): (near(len(of_a | of_b)), near(len(of_a & of_b), len(of_a | of_b)))

@@ -130,7 +130,7 @@ def test_keys_and_identifiers_fold_only_the_email(spark):
 
 
 def test_csv_records(reads):
-    reads(csv_records, {"﻿a,b\r\n\r\n1,2\n": ["a,b", "1,2"], "": []})
+    reads(csv_records, {"\ufeffa,b\r\n\r\n1,2\n": ["a,b", "1,2"], "": []})
     reads(lambda text: csv_records(text, multiline=True), {'a\n"x\r\n\ny"\r\n': ["a", '"x\r\n\ny"']})
 
 

@@ -59,7 +59,7 @@ def test_the_daily_load_lands_reports_and_previews(spark, paths, tmp_path, capsy
 def test_a_rerun_of_the_daily_load_replaces_only_its_date(spark, paths, tmp_path):
     for day in (MONDAY, TUESDAY):
         load_exports(spark, paths, str(tmp_path), day, preview_rows=0)
-    load_exports(spark, paths, str(tmp_path), TUESDAY, lenient_times=[PAGES], store_facts=True, preview_rows=0)
+    load_exports(spark, paths, str(tmp_path), TUESDAY, lenient_times=[PAGES], store_facts=True)
 
     warehouse = Warehouse(spark, str(tmp_path))
     assert_rows(

@@ -56,7 +56,8 @@ def test_churn_risk_ranks_better_than_recent_events(history):
 
 @pytest.mark.slow
 def test_customer_value_beats_last_months_revenue(history):
-    buyers = next_month.customer_value(history.events, history.orders, LAST_MONTH_START).predictions.toPandas()
+    backtest = next_month.customer_value(history.events, history.orders, LAST_MONTH_START)
+    buyers = backtest.predictions.toPandas()
     predicted, previous, actual = buyers.predicted_revenue, buyers.previous_revenue, buyers.actual_revenue
     assert predicted.corr(actual) > 0
     assert (predicted - actual).abs().mean() < (previous - actual).abs().mean()
@@ -68,7 +69,8 @@ def test_the_revenue_forecast_keeps_up_with_the_recent_mean(history, large_shop)
     backtest = forecast_daily_revenue(history.orders, FORECAST_START)
     actual = """SELECT ts::DATE, sum(amount) FILTER (isfinite(amount)) FROM shop_orders
                 WHERE ts::DATE BETWEEN '2024-01-18' AND '2024-01-31' GROUP BY 1"""
-    assert_rows(backtest.predictions.select("forecast_date", "actual_revenue"), ask_duckdb(large_shop, actual))
+    days = backtest.predictions.select("forecast_date", "actual_revenue")
+    assert_rows(days, ask_duckdb(large_shop, actual))
     assert backtest.quality["mean_absolute_error"] <= 1.1 * backtest.quality["baseline_error"]
 
 

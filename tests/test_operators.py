@@ -92,9 +92,10 @@ def test_a_lookup_between_two_aggregates_splits_its_hot_key(spark):
             "spark.sql.shuffle.partitions": 64,
         },
     )
-    rows = session.range(0, 60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "rand(1) AS x")
-    totals = rows.groupBy("key").agg(F.sum("x").alias("total"))
-    shares = lookup(rows, totals, ["key"]).groupBy("key").agg(F.sum(F.col("x") / F.col("total")).alias("share"))
+    ids = session.range(0, 60_000, numPartitions=8)
+    rows = ids.selectExpr("if(id % 3 = 0, 0, id) AS key", "rand(1) AS value")
+    totals = rows.groupBy("key").agg(F.sum("value").alias("total"))
+    shares = lookup(rows, totals, ["key"]).groupBy("key").agg(F.expr("sum(value / total) AS share"))
     wrong = shares.where("abs(share - 1) > 1e-9 OR key = 0")
     assert [row.key for row in wrong.collect()] == [0]
     assert "skew=true" in physical_plan(wrong)
@@ -138,8 +139,8 @@ def test_pagerank_with_dead_ends_cycles_and_lone_nodes(spark, chance):
     assert_rows(scores, stationary_scores(nodes, weights, 0.6).items(), tolerance=1e-8)
 
 
-@pytest.mark.parametrize("max_dense_states", [0, 2_000])
-def test_removal_probabilities(spark, max_dense_states):
+@pytest.mark.parametrize("max_hubs", [0, 2, 2_000])
+def test_removal_probabilities(spark, max_hubs):
     states = list("abcde")
     numbers = np.random.default_rng(3)
     start = dict(zip(states, numbers.dirichlet(np.ones(5)), strict=True))
@@ -151,7 +152,7 @@ def test_removal_probabilities(spark, max_dense_states):
     found = removal_probabilities(
         frame(spark, "state string, start double, win double", [(s, start[s], win[s]) for s in states]),
         frame(spark, "state string, target string, probability double", [(*m, p) for m, p in moves.items()]),
-        max_dense_states,
+        max_hubs,
     )
     base = success_without(None, start, moves, win)
     assert_rows(found, [(state, base, success_without(state, start, moves, win)) for state in states])

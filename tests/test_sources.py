@@ -3,19 +3,29 @@
 import pytest
 from pyspark.errors import AnalysisException, PythonException
 
-from shoptrail.plans.export_checks import with_inferred_types
+from shoptrail.plans.export_checks import infer_column_types, validate_exports, with_inferred_types
 from shoptrail.queries.exports import file_inventory
-from shoptrail.sources.catalog import Source
-from shoptrail.sources.csv_exports import CsvExport, read_csv, read_documents
-from shoptrail.sources.object_store import list_objects, read_objects, write_objects
-from tests.support import assert_rows, assert_same_table, frame, run_duckdb, session_with, utc, write_files
+from shoptrail.queries.sql import statement_for
+from shoptrail.sources.catalog import ALL_SOURCES, FACT_SOURCES, Source
+from shoptrail.sources.csv_exports import CsvExport, file_records, read_csv, read_documents
+from shoptrail.sources.object_store import list_objects, read_archive, read_objects, write_objects
+from tests.support import (
+    ask_duckdb,
+    assert_rows,
+    assert_same_table,
+    frame,
+    run_duckdb,
+    session_with,
+    utc,
+    write_files,
+)
 
 PARCELS = Source(table="parcels", export_folder="parcels", required=("id", "weight"), optional=("note",))
 
 FILES = {
     "monday/a.csv": 'id,weight,note\n007, 1 ,"x,y"\n\n2\n3,"",z,surplus\n',
     "monday/b c.csv": "\r\ncolour,weight,id\r\nred,4,#4\r\ncolour,weight,id\r\n",
-    "tuesday/deep/d.csv": "﻿weight,id\n5,5",
+    "tuesday/deep/d.csv": "\ufeffweight,id\n5,5",
     "tuesday/lacking.csv": "id,note\n6,no weight\n",
     "tuesday/empty.csv": "",
     "tuesday/stray.csv.tmp": "id,weight\n8,8\n",
@@ -60,7 +70,8 @@ def test_a_large_file_is_split_without_losing_lines(spark, tmp_path):
 
 
 def test_all_columns_are_kept_whatever_their_names(spark, tmp_path):
-    rows = read_csv(spark, write_files(tmp_path, {"a.csv": "id,app.`build` no,\n1,2,3\n", "b.csv": "x,ID\n4,5\n"}))
+    files = {"a.csv": "id,app.`build` no,\n1,2,3\n", "b.csv": "x,ID\n4,5\n"}
+    rows = read_csv(spark, write_files(tmp_path, files))
     assert rows.columns == ["id", "x", "ID_", "app.`build` no", "_c2"]
     assert_rows(rows, [("1", None, None, "2", "3"), (None, "4", "5", None, None)])
 
@@ -79,6 +90,20 @@ def test_types_are_inferred_from_all_values(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize(
+    ("check", "sources", "query"),
+    [
+        (validate_exports, FACT_SOURCES, "csv_file_validation"),
+        (infer_column_types, ALL_SOURCES, "csv_schema_inference"),
+    ],
+)
+def test_split_files_are_checked_like_whole_objects(spark, awkward_shop, tmp_path, check, sources, query):
+    write_objects(read_archive(spark, awkward_shop), str(tmp_path))
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": 1_000})
+    records = file_records(session, str(tmp_path), [source.export_folder for source in sources])
+    assert_same_table(check(records), run_duckdb(awkward_shop, statement_for(query)))
+
+
 @pytest.mark.parametrize("prefix", ["", "mon", "monday/b", "tuesday/de", "Monday"])
 def test_objects_are_listed_by_text_prefix(spark, store, prefix):
     expected = [(name, len(text.encode())) for name, text in FILES.items() if name.startswith(prefix)]
@@ -90,8 +115,8 @@ def test_a_missing_store_lists_nothing(spark, tmp_path):
 
 
 def test_the_inventory_matches_the_archive(spark, awkward_shop):
-    expected = "SELECT object_name, strlen(content) AS size_bytes FROM export_files WHERE object_name ^@ 'pages'"
-    assert_same_table(file_inventory(spark, awkward_shop).drop("modified_at"), run_duckdb(awkward_shop, expected))
+    expected = "SELECT object_name, strlen(content) FROM export_files WHERE starts_with(object_name, 'pages')"
+    assert_rows(file_inventory(spark, awkward_shop).drop("modified_at"), ask_duckdb(awkward_shop, expected))
 
 
 def test_objects_come_back_as_written(spark, tmp_path):

@@ -49,7 +49,8 @@ def test_a_csv_export_loses_nothing_and_replaces_the_last_one(spark, tmp_path):
     export_csv(frame(spark, schema, rows).repartition(2), str(tmp_path))
 
     assert_rows(read_exported_csv(spark, str(tmp_path), schema), rows, tolerance=0)
-    assert {file.read_bytes().split(b"\n")[0] for file in tmp_path.glob("*.csv")} == {b"text,number,moment,day"}
+    headers = {file.read_bytes().split(b"\n")[0] for file in tmp_path.glob("*.csv")}
+    assert headers == {b"text,number,moment,day"}
 
 
 @pytest.mark.parametrize("write", [replace_table, export_csv])

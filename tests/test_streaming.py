@@ -116,6 +116,14 @@ def test_a_crash_just_after_storing_a_batch_doubles_nothing(spark, output, deliv
     assert_rows(resumed.read().select("events"), [(3,)])
 
 
+@pytest.mark.parametrize("job_type", [LiveEventFacts, GapSessions])
+def test_a_new_checkpoint_cannot_continue_old_output(spark, tmp_path, output, deliver, job_type):
+    job = job_type(spark, output)
+    deliver(job, PAGES, at("2024-01-05 10:00"))
+    with pytest.raises(FileExistsError):
+        job.start(MessageStreams(spark, str(tmp_path)), Schedule(f"{tmp_path}/another checkpoint"))
+
+
 def test_event_facts_can_be_partitioned_by_date(spark, output, deliver):
     job = LiveEventFacts(spark, output, by_date=True)
     deliver(job, PAGES, at("2024-01-05 23:59"), at("no time"))

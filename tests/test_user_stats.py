@@ -65,8 +65,9 @@ def test_totals_and_ratios(tables):
 
 
 def test_recency(tables):
+    figures = ("days_since_last_event", "days_since_last_order", "snapshot_date")
     assert_rows(
-        tables.user_stats.select("user_key", "days_since_last_event", "days_since_last_order", "snapshot_date"),
+        tables.user_stats.select("user_key", *figures),
         [
             ("u1||ann@x.test", 7, 6, DAY),
             ("u2||", None, None, DAY),
@@ -117,8 +118,8 @@ def test_columns_that_a_reader_has_already_typed_are_accepted(raw):
     inferred = {"user_id": F.expr("try_cast(substr(user_id, 2) AS int)")}
     pages, tracks, orders = (frame.withColumns(inferred) for frame in raw)
     orders = orders.withColumn("order_value", F.col("order_value").try_cast("double"))
-    stats = build_tables(pages, tracks, orders, DAY).user_stats
-    assert_rows(preview(stats, 2).select("user_key", "total_revenue"), [("1||ann@x.test", 100.0), ("2||", None)])
+    stats = preview(build_tables(pages, tracks, orders, DAY).user_stats, 2)
+    assert_rows(stats.select("user_key", "total_revenue"), [("1||ann@x.test", 100.0), ("2||", None)])
 
 
 def test_changes_include_users_who_are_gone(tables):
