@@ -15,7 +15,7 @@ from shoptrail.operators.joins import stacked
 from shoptrail.plans.facts import fact_events, fact_orders
 from shoptrail.plans.quality import time_losses
 from shoptrail.plans.user_stats import preview
-from shoptrail.session import concurrently, grouped_listing
+from shoptrail.session import concurrently, many_small_files
 from shoptrail.sources.catalog import ALL_SOURCES, Source
 from shoptrail.sources.csv_exports import CsvExport
 from shoptrail.sources.messages import Messages
@@ -57,7 +57,7 @@ def load_exports(
     costs a shuffle and a second copy of all rows.
     """
     snapshot_date = snapshot_date or utc_today()
-    with scratch_scope(), grouped_listing(spark):
+    with scratch_scope(), many_small_files(spark):
         exports = concurrently(spark, lambda source: CsvExport(spark, paths[source], source), ALL_SOURCES)
         landed = concurrently(
             spark,
@@ -69,22 +69,23 @@ def load_exports(
         logger.warning("%s: %d of %d times are unreadable", row.source, row.unreadable_times, row.total_rows)
 
     messages = Messages(landed.get, lenient_times)
-    events, orders = messages.events, messages.orders
+    facts = fact_events(messages.events), fact_orders(messages.orders)
     warehouse = Warehouse(spark, output)
     if store_facts:
-        warehouse.load(events, orders, snapshot_date, load_id=uuid.uuid4().hex)
+        warehouse.load(messages.events, messages.orders, snapshot_date, load_id=uuid.uuid4().hex)
     else:
-        warehouse.write_snapshot(events, orders, snapshot_date)
+        warehouse.write_snapshot(*facts, snapshot_date)
 
     snapshot = warehouse.read_snapshot(snapshot_date)
     if preview_rows:
         preview(snapshot, preview_rows).show(preview_rows, truncate=False)
-    return ExportLoad(fact_events(events), fact_orders(orders), snapshot, **reports)
+    return ExportLoad(*facts, snapshot, **reports)
 
 
 def land_export(export: CsvExport, folder: str) -> DataFrame:
     """Replace ``folder`` with every column of every accepted file, as text; return it as stored."""
-    return stored(export.rows(export.column_names()), folder)
+    with many_small_files(export.spark):
+        return stored(export.rows(export.column_names()), folder)
 
 
 def _reports(

@@ -29,7 +29,8 @@ def segment_users(events: DataFrame, orders: DataFrame, segments: int = 5, seed:
     logged = users.withColumn("logged", array_to_vector(F.expr(f"array({logarithms})")))
     scaler = StandardScaler(inputCol="logged", outputCol="features", withMean=True)
     points = scaler.fit(logged).transform(logged)
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005).fit(points)
+    # The default solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, solver="row").fit(points)
 
     engagement = [center.sum() for center in model.clusterCenters()]
     ranking = sorted(range(len(engagement)), key=engagement.__getitem__)

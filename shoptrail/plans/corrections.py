@@ -29,8 +29,8 @@ def repair_times(messages: DataFrame, max_lead_seconds: int = 60, max_delay_days
         .when(delay > max_delay_days * SECONDS_PER_DAY, "behind")
         .otherwise("ok")
     )
-    judged = messages.withColumns({"client_time": F.col("timestamp"), "clock": clock})
-    return judged.withColumn("timestamp", F.expr("if(clock = 'ok', client_time, received_at)"))
+    checked = messages.withColumns({"client_time": F.col("timestamp"), "clock": clock})
+    return checked.withColumn("timestamp", F.expr("if(clock = 'ok', client_time, received_at)"))
 
 
 def corrected_user_stats(

@@ -4,7 +4,7 @@ from datetime import date
 
 SNAPSHOT_DATE = date(2024, 2, 1)
 
-# The month before the snapshot. Models are trained up to its start and judged on it.
+# The month before the snapshot. Models are trained up to its start and tested on it.
 LAST_MONTH_START = date(2024, 1, 1)
 
 FORECAST_START = date(2024, 1, 18)

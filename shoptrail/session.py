@@ -42,10 +42,20 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
-def grouped_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within this block, readers list folders with one task per core rather than one per folder."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, one task lists many folders, and reads hundreds of small files, not 32."""
+    return default_settings(
+        spark,
+        {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(core_count(spark)),
+            "spark.sql.files.openCostInBytes": "256k",
+        },
+    )
+
+
+def core_count(spark: SparkSession) -> int:
+    """How many tasks can run at once."""
+    return spark.sparkContext.defaultParallelism
 
 
 def concurrently(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.csv import csv_fields, csv_header, csv_records, csv_value
 from shoptrail.operators.joins import lookup, stacked
-from shoptrail.session import grouped_listing
+from shoptrail.session import core_count, many_small_files
 from shoptrail.sources.catalog import Source
 from shoptrail.sources.object_store import in_folders, list_objects, relative_name, uri_path
 from shoptrail.storage.files import Location
@@ -28,6 +28,9 @@ CSV_FILES_AT_ANY_DEPTH = {"recursiveFileLookup": "true", "pathGlobFilter": "*.cs
 # More distinct header names than this means that files without a header are being read.
 _MAX_COLUMN_NAMES = 5_000
 
+# Enough for the layouts of about a million files. Beyond it, lines are shuffled to their layouts.
+_MAX_BROADCAST_BYTES = 256 * 2**20
+
 
 class CsvExport:
     """The ``.csv`` files of one source, given as files, folders or patterns on one store.
@@ -45,13 +48,15 @@ class CsvExport:
         headers = _headers_of(_list_files(spark, self.paths), self.paths[0]).where("header IS NOT NULL")
         missing = missing_columns(headers["header"], source)
         self._headers = materialize(headers.withColumn("missing_columns", missing), "headers")
-        self._width, refusals, example = self._headers.selectExpr(
-            "ifnull(max(size(header)) FILTER (WHERE missing_columns IS NULL), 1)",
-            "count(missing_columns)",
-            "min(file || ' lacks ' || missing_columns)",
+        self._totals = totals = self._headers.selectExpr(
+            "count(*) AS files",
+            "ifnull(sum(octet_length(file)), 0) AS name_bytes",
+            "ifnull(max(size(header)) FILTER (WHERE missing_columns IS NULL), 1) AS width",
+            "count(missing_columns) AS refused",
+            "min(file || ' lacks ' || missing_columns) AS example",
         ).first()
-        if refusals:
-            logger.warning("Refused %d %s file(s); for example, %s", refusals, source.table, example)
+        if totals.refused:
+            logger.warning("Refused %d %s file(s), e.g. %s", totals.refused, source.table, totals.example)
 
     @property
     def refused(self) -> DataFrame:
@@ -74,6 +79,8 @@ class CsvExport:
         """
         columns = list(columns or self.source.text_columns)
         layouts = self._accepted().select("file", _positions(columns).alias("positions"))
+        if self._totals.name_bytes + self._totals.files * (64 + 4 * len(columns)) <= _MAX_BROADCAST_BYTES:
+            layouts = F.broadcast(layouts)
         values = [f"get(fields, positions[{index}])" for index in range(len(columns))]
         if file_column:
             columns, values = [file_column, *columns], ["file", *values]
@@ -84,11 +91,11 @@ class CsvExport:
         return self._headers.where("missing_columns IS NULL")
 
     def _lines(self) -> DataFrame:
-        fields = [f"_c{position}" for position in range(self._width)]
+        fields = [f"_c{position}" for position in range(self._totals.width)]
         # With a column to prune, the parser pads and cuts ragged lines instead of rejecting them.
         schema = ", ".join(f"{name} string" for name in [*fields, "_unused"])
         reader = self.spark.read.schema(schema).options(**CSV_FILES_AT_ANY_DEPTH)
-        with grouped_listing(self.spark):
+        with many_small_files(self.spark):
             lines = reader.csv(self.paths, header=True, escape='"')
         return lines.selectExpr("_metadata.file_path AS file", f"array({', '.join(fields)}) AS fields")
 
@@ -133,7 +140,7 @@ def file_records(spark: SparkSession, root: str, folders: Sequence[str]) -> Data
 
     # Without a separator or quotes, the reader only drops each header and the blank lines.
     reader = spark.read.schema("line string").options(**CSV_FILES_AT_ANY_DEPTH)
-    with grouped_listing(spark):
+    with many_small_files(spark):
         lines = reader.csv([f"{root}/{folder}" for folder in folders], header=True, sep="\uffff", quote="")
     records = lines.select(
         relative_name(spark, root, "_metadata.file_path").alias("file"),
@@ -163,7 +170,7 @@ def _positions(columns: Sequence[str]) -> Column:
 
 def _list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Each CSV ``file`` as Spark's readers name it, with its ``path`` within the store."""
-    with grouped_listing(spark):
+    with many_small_files(spark):
         files = spark.read.format("binaryFile").options(**CSV_FILES_AT_ANY_DEPTH).load(paths)
     return files.selectExpr("_metadata.file_path AS file").withColumn("path", uri_path("file"))
 
@@ -184,7 +191,7 @@ def _headers_of(files: DataFrame, place_on_store: str) -> DataFrame:
             yield pa.record_batch({"file": batch["file"], "line": lines})
 
     return (
-        files.repartition(spark.sparkContext.defaultParallelism, "file")
+        files.repartition(core_count(spark), "file")
         .distinct()
         .mapInArrow(first_lines, "file string, line string")
         .select("file", csv_header(F.col("line")).alias("header"))

@@ -1,13 +1,15 @@
 """Listing, reading and writing whole objects, with the work spread over the executors."""
 
-import re
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.session import core_count
 from shoptrail.storage.files import Location
 
 _LISTING_SCHEMA = "object_name string, size_bytes bigint, modified_micros bigint"
@@ -47,7 +49,7 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
         listed = entries.mapInArrow(open_folders, _LISTING_SCHEMA)
         return listed.where(name.startswith(prefix) | leads_to_prefix)
 
-    tasks = spark.sparkContext.defaultParallelism
+    tasks = core_count(spark)
     top = spark.sql("SELECT '' object_name, bigint(NULL) size_bytes, bigint(NULL) modified_micros")
     second_level = opened(opened(top, False).repartition(tasks, "object_name"), False)
     files = opened(second_level.repartition(tasks, "object_name"), True)
@@ -63,7 +65,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     spread over them. A larger one is not shuffled.
     """
     archive = spark.read.parquet(f"{folder}/export_files.parquet")
-    cores = spark.sparkContext.defaultParallelism
+    cores = core_count(spark)
     return archive if archive.rdd.getNumPartitions() >= cores else archive.repartition(cores, "object_name")
 
 
@@ -82,7 +84,7 @@ def read_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
                 yield batch.slice(row, 1).append_column("content", [content])
 
     listed = list_objects(spark, root, prefix).selectExpr("object_name", "modified_at AS updated_at")
-    spread = listed.repartition(spark.sparkContext.defaultParallelism, "object_name")
+    spread = listed.repartition(core_count(spark), "object_name")
     return spread.mapInArrow(download, "object_name string, updated_at timestamp, content string")
 
 
@@ -123,4 +125,5 @@ def uri_path(file_uri: Column | str) -> Column:
 def in_folders(objects: DataFrame, folders: Sequence[str], suffix: str = "") -> DataFrame:
     """The objects that lie, at any depth, in one of the top-level ``folders``."""
     name = F.col("object_name")
-    return objects.where(name.rlike(f"^(?:{'|'.join(map(re.escape, folders))})/") & name.endswith(suffix))
+    in_any = reduce(or_, (name.startswith(f"{folder}/") for folder in folders))
+    return objects.where(in_any & name.endswith(suffix))

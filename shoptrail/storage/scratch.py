@@ -21,11 +21,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path below ``spark.checkpoint.dir``.
 
     Outside a :func:`scratch_scope`, what is written there stays, like Spark's own checkpoints.
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a session on one machine may leave the setting out; it then gets a temporary folder.
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if spark.sparkContext.master.split("[")[0] != "local":
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = _local_root()
     folder = OwnFolder(spark, f"{root.rstrip('/')}/shoptrail", purpose)

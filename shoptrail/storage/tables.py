@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoptrail.operators.joins import lookup, stacked
 from shoptrail.storage.files import Location
@@ -34,6 +35,7 @@ class BatchTable:
         self.spark = spark
         self.path = path
         self.sort_by = sort_by
+        self._schema: StructType | None = None
 
     def has(self, batch: int) -> bool:
         """Whether a batch has been stored."""
@@ -51,13 +53,14 @@ class BatchTable:
             rows = rows.sortWithinPartitions(self.sort_by)
         rows.write.mode("overwrite").parquet(self._folder(version))
         self._marker(batch).make_marker()
+        self._schema = rows.schema
 
     def read(self) -> DataFrame:
         """The table's current rows."""
         folders = _live_folders(self._version())
         if not folders:
             raise FileNotFoundError(f"No batch has been stored in {self.path}")
-        return self._current(self._scan(folders), folders)
+        return _visible(self._whole(folders))
 
     def read_matching(
         self, probe: DataFrame, on: Sequence[str], where: Column | str = "true"
@@ -71,7 +74,7 @@ class BatchTable:
         if not folders:
             return None
         matching = lookup(self._scan(folders).where(where), probe.select(*on).distinct(), on, "left_semi")
-        return self._current(matching, folders)
+        return _visible(self._newest(matching) if len(folders) > 1 else matching)
 
     def superseded_folders(self) -> list[str]:
         """The folders that new reads no longer open, and that the table's owner may expire."""
@@ -83,11 +86,9 @@ class BatchTable:
         """The written rows that no later batch has replaced."""
         return versions
 
-    def _current(self, versions: DataFrame, folders: set[int]) -> DataFrame:
-        rows = self._newest(versions) if len(folders) > 1 else versions
-        if DELETED in rows.columns:
-            rows = rows.where(f"NOT {DELETED}")
-        return rows.drop(_VERSION, DELETED)
+    def _whole(self, folders: set[int]) -> DataFrame:
+        """Like :meth:`_newest`, for all rows of ``folders``."""
+        return self._scan(folders)
 
     def _version(self) -> int:
         return Location(self.spark, f"{self.path}/commits").count("batch-*")
@@ -99,7 +100,8 @@ class BatchTable:
         return f"{self.path}/data/{number:010d}"
 
     def _scan(self, folders: set[int]) -> DataFrame:
-        return self.spark.read.parquet(*map(self._folder, sorted(folders)))
+        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
+        return reader.parquet(*map(self._folder, sorted(folders)))
 
 
 class KeyedTable(BatchTable):
@@ -145,6 +147,20 @@ class KeyedTable(BatchTable):
         latest = versions.groupBy(*self.keys).agg(F.max_by(F.struct(*values), _VERSION).alias("row"))
         return latest.select(*self.keys, "row.*").select(*versions.columns)
 
+    def _whole(self, folders: set[int]) -> DataFrame:
+        """The oldest folder holds most rows. It is not shuffled while the later changes are few."""
+        oldest, later = self._scan({min(folders)}), folders - {min(folders)}
+        if not later:
+            return oldest
+        changes, key = self._scan(later), F.struct(*self.keys)
+        unchanged = oldest.join(changes.select(key.alias("_key")), key == F.col("_key"), "left_anti")
+        return unchanged.unionByName(self._newest(changes))
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    kept = rows.where(f"NOT {DELETED}") if DELETED in rows.columns else rows
+    return kept.drop(_VERSION, DELETED)
+
 
 def _live_folders(version: int) -> set[int]:
     """The numbers of the folders that together hold the first ``version`` batches."""

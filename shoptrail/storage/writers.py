@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.session import concurrently, default_settings, grouped_listing
+from shoptrail.session import concurrently, default_settings, many_small_files
 from shoptrail.storage.files import Location
 
 # Spark's CSV defaults trim values, escape with backslashes and drop microseconds.
@@ -78,7 +78,7 @@ def add_batch(frame: DataFrame, path: str, date_column: str, batch: int) -> None
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a Parquet table with its columns in declared order, even if it has no files."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    with grouped_listing(spark):
+    with many_small_files(spark):
         table = spark.read.schema(declared).parquet(path)
     return table if table.columns == declared.names else table.select(*declared.names)
 

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.session import concurrently, grouped_listing
+from shoptrail.session import concurrently, many_small_files
 from shoptrail.sources.arrivals import arrival_batches
 from shoptrail.sources.catalog import Source
 from shoptrail.sources.messages import Messages
@@ -34,7 +34,7 @@ def replay_messages(
 
 def replay_objects(spark: SparkSession, job: OrderFiles, objects: DataFrame, cutoffs: Sequence[date]) -> None:
     """Deliver archived objects as files, by ``updated_at``, to a job that watches their folder."""
-    with scratch_scope(), grouped_listing(spark):
+    with scratch_scope(), many_small_files(spark):
         folder = scratch_folder(spark, "replay")
         inbox = f"{folder}/inbox"
         Location(spark, inbox).make_folder()

@@ -56,8 +56,10 @@ _POOLS = {
         "ftp://shop.example/a",
         "not a, url",
         "/c%20d/é",
+        "/line\nbreak?x",
+        "/" + "long" * 2_500,
     ],
-    "context_campaign_source": [None, None, None, "mail", "Mail", "ads", "", "é"],
+    "context_campaign_source": [None, None, None, "mail", "Mail", "ads", "", "é", "(direct)", "win"],
     "context_device_type": [None, "mobile", "desktop", ""],
     "event_name": [
         None,

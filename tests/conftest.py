@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from shoptrail.operators.ordered import HOT_KEY_ROWS_SETTING
 from shoptrail.session import create_session
+from shoptrail.sources.catalog import ALL_SOURCES
 from tests.awkward_shop import write_awkward_shop
 from tests.support import session_with, write_files, write_tables
 
@@ -90,3 +91,12 @@ def small_exports(tmp_path_factory: pytest.TempPathFactory) -> str:
         "identifies/a.csv": ["user_id,shoe size", "007, 41 "],
     }
     return write_files(tmp_path_factory.mktemp("exports"), {name: "\n".join(files[name]) for name in files})
+
+
+@pytest.fixture(scope="session")
+def monotonous_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables that hold nothing but copies of one message."""
+    message = {name: "1" for source in ALL_SOURCES for name in source.text_columns}
+    message |= {"message_id": 1, "timestamp": "2023-11-05 10:00:00"}
+    copies = {source.table: [message] * 100 for source in ALL_SOURCES}
+    return write_tables(tmp_path_factory.mktemp("monotonous"), **copies)

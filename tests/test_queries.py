@@ -23,6 +23,17 @@ WITH_HOT_KEY_PATHS = [
     "stitched_user_stats",
 ]
 WITH_CASTS = ["user_stats", "order_quarantine", "csv_file_validation", "daily_kpis"]
+ROWS_FOR_ONE_USER = {
+    "user_segments": 1,
+    "purchase_propensity": 1,
+    "churn_risk": 0,
+    "customer_value_forecast": 1,
+    "product_recommendations": 0,
+    "daily_revenue_forecast": 14,
+    "unusual_session_scores": 1,
+    "page_importance": 1,
+    "markov_attribution": 1,
+}
 OPERATORS_THAT_DO_NOT_SCALE = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 
@@ -67,3 +78,9 @@ def test_result_equals_its_statement(request, results, name, shop, session):
 def test_empty_tables_are_no_error(results, name, shop, session):
     rows_without_input = {"source_quality_report": 4, "daily_revenue_forecast": 14}
     assert len(results[name, shop, session].result()) == rows_without_input.get(name, 0)
+
+
+@pytest.mark.parametrize(("name", "shop", "session"), cases(ROWS_FOR_ONE_USER, "monotonous_shop"))
+def test_models_bear_input_without_any_variety(results, name, shop, session):
+    result = results[name, shop, session].result()
+    assert len(result.drop_null()) == ROWS_FOR_ONE_USER[name]

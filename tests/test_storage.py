@@ -3,6 +3,7 @@
 import math
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -104,6 +105,14 @@ def test_scratch_lies_in_the_checkpoint_folder(spark):
     assert scratch_folder(spark, "test").startswith(spark.conf.get(CHECKPOINT_SETTING))
 
 
+def test_a_cluster_gets_no_temporary_folder():
+    cluster = Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch_folder(cluster, "test")
+
+
 def test_a_scope_removes_its_own_scratch_only(spark):
     def new_file(purpose):
         return Path(materialize(spark.range(1), purpose).inputFiles()[0].removeprefix("file://"))

@@ -128,6 +128,18 @@ def test_changes_include_users_who_are_gone(tables):
     assert_rows(changes.select("user_key", "change_type"), [("u2||", "insert"), ("||", "delete")])
 
 
+def test_the_snapshot_accounts_for_every_event_and_the_revenue_of_their_users(spark, awkward_shop):
+    messages = MessageTables(spark, awkward_shop)
+    users = messages.events.select("user_key").distinct()
+    revenue = messages.orders.join(users, "user_key").agg(F.sum("order_value")).first()[0]
+    assert_rows(
+        user_stats(messages.events, messages.orders).agg(
+            F.count("*"), F.sum("total_events"), F.sum("total_revenue")
+        ),
+        [(users.count(), messages.events.count(), revenue)],
+    )
+
+
 def test_the_plan_has_two_shuffles_no_join_and_reads_no_spare_column(spark, sample_shop):
     messages = MessageTables(spark, sample_shop)
     plan = physical_plan(user_stats(messages.events, messages.orders))
