@@ -75,10 +75,10 @@ def _session_features(events: DataFrame, orders: DataFrame) -> DataFrame:
         )
     )
     # A hash rather than the id itself, because text in an aggregate's buffer forces a sort.
-    account, device = (F.min(F.when(F.isnotnull(name), F.xxhash64(name))) for name in _SENDER_IDS)
+    hashed_ids = (F.min(F.when(F.isnotnull(name), F.xxhash64(F.lit(name), name))) for name in _SENDER_IDS)
     minutes = F.coalesce(seconds_between(F.min("start_time"), F.max("end_time")), F.lit(0)) / 60
     sessions = per_sender.groupBy("session_id").agg(
-        F.coalesce(account, device, F.xxhash64("session_id")).alias("visitor"),
+        F.coalesce(*hashed_ids, F.xxhash64("session_id")).alias("visitor"),
         F.coalesce(time_slot(F.min("start_time"), SECONDS_PER_DAY), F.lit(0)).alias("day"),
         F.expr("sum(page_views) AS page_views"),
         (F.sum("page_views") / (minutes + 1)).alias("views_per_minute"),

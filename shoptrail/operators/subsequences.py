@@ -34,34 +34,33 @@ def frequent_subsequences(
     is_long = F.col("count") > piece_size
     total, long_count = lengths.agg(F.count("*"), F.count_if(is_long)).first()
 
+    def frequent(counts: DataFrame) -> DataFrame:
+        shares = counts.withColumn("support", F.col("sequences") / total)
+        return materialize(shares.where(F.col("support") >= min_support), "frequent")
+
     if long_count:
         long_ids = materialize(lengths.where(is_long), "lengths")
-        short_items, long_items = (lookup(items, long_ids, ["sequence_id"], how) for how in ("anti", "semi"))
-        sequences = materialize(_gathered(short_items, order), "short")
-        common = _frequent(_item_counts(sequences, long_items), total, min_support)
-        thinned = _thinned(lookup(long_items, common, ["item"], "left_semi"), order, max_length)
-        sequences = sequences.unionByName(materialize(_gathered(thinned, ["place"]), "long"))
+        short = _gathered(lookup(items, long_ids, ["sequence_id"], "left_anti"), order)
+        long_items = lookup(items, long_ids, ["sequence_id"], "left_semi")
+        # Thinning keeps every distinct item, so the rare ones have to go first.
+        common = lookup(long_items, frequent(_item_counts(short, long_items)), ["item"], "left_semi")
+        sequences = stacked(short, _gathered(_thinned(common, order, max_length), ["place"]))
     else:
-        sequences = materialize(_gathered(items, order), "short")
+        sequences = _gathered(items, order)
 
     levels: list[DataFrame] = []
     matches = sequences.selectExpr("CAST(array() AS array<string>) AS pattern", "items AS rest", "count")
     for _ in range(max_length):
         matches = _extended(lookup(matches, levels[-1], ["pattern"], "left_semi") if levels else matches)
-        counts = matches.groupBy("pattern").agg(F.sum("count").alias("sequences"))
-        levels.append(_frequent(counts, total, min_support))
+        levels.append(frequent(matches.groupBy("pattern").agg(F.sum("count").alias("sequences"))))
     return stacked(*levels)
 
 
-def _frequent(counts: DataFrame, total: int, min_support: float) -> DataFrame:
-    shares = counts.withColumn("support", F.col("sequences") / total)
-    return materialize(shares.where(F.col("support") >= min_support), "frequent")
-
-
 def _gathered(items: DataFrame, order: Sequence[str]) -> DataFrame:
     """Each distinct list of ``items`` with the ``count`` of the sequences that consist of it."""
     in_order = F.sort_array(F.collect_list(F.struct(*order, "item")))["item"]
-    return items.groupBy("sequence_id").agg(in_order.alias("items")).groupBy("items").count()
+    sequences = items.groupBy("sequence_id").agg(in_order.alias("items"))
+    return materialize(sequences.groupBy("items").count(), "sequences")
 
 
 def _item_counts(gathered: DataFrame, loose: DataFrame) -> DataFrame:

@@ -116,15 +116,17 @@ def _common_type(kind: Column) -> Column:
 
 
 def _narrowest_type(value: Column) -> Column:
+    """A value's kind. A cast that fails is slow, so only text of the right shape is cast."""
+    number = value.try_cast("bigint")
     whole_number = (
-        F.when(value.try_cast("int").isNotNull(), _INT)
-        .when(value.try_cast("bigint").isNotNull(), _BIGINT)
-        .otherwise(_DOUBLE)
+        F.when(number.between(-(2**31), 2**31 - 1), _INT).when(number.isNotNull(), _BIGINT).otherwise(_DOUBLE)
     )
-    time_shaped = value.rlike(rf"^{STRICT_TIME_PATTERN}(?:\.\d+)?\z")
+    time = F.when(value.try_cast("timestamp_ntz").isNotNull(), _TIMESTAMP).otherwise(_STRING)
+    begins_after_the_digits = value > ":"
     return (
-        F.when(value.rlike(r"^[+-]?\d+\z"), whole_number)
+        F.when(begins_after_the_digits, _STRING)
+        .when(value.rlike(r"^[+-]?\d++\z"), whole_number)
+        .when(value.rlike(rf"^{STRICT_TIME_PATTERN}(?:\.\d+)?\z"), time)
         .when(value.rlike(rf"^{NUMBER_PATTERN}\z"), _DOUBLE)
-        .when(time_shaped & value.try_cast("timestamp_ntz").isNotNull(), _TIMESTAMP)
         .when(value.isNotNull(), _STRING)
     )
