@@ -54,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
         type=_source_path,
         action="append",
         default=[],
-        help="SOURCE=PATH: a file, folder or pattern below --exports to read instead of the source's folder",
+        help="SOURCE=PATH: a file, folder or pattern to read instead; may be relative to --exports",
     )
     add("check", commands.check, conf, exports, rows)
     add("files", commands.files, conf, data, rows).add_argument("--prefix", default="")

@@ -1,5 +1,6 @@
 """What each command of the command line does. A scheduler can call these functions as well."""
 
+import posixpath
 import uuid
 from collections.abc import Collection, Iterable, Sequence
 from datetime import date
@@ -59,10 +60,10 @@ def load(
     rows: int,
 ) -> None:
     """Land the CSV exports and save the day's user snapshot."""
-    relative = {source: source.export_folder for source in ALL_SOURCES} | dict(paths)
+    chosen = {source: source.export_folder for source in ALL_SOURCES} | dict(paths)
     load_exports(
         spark,
-        {source: f"{exports}/{path}" for source, path in relative.items()},
+        {source: path if "://" in path else posixpath.join(exports, path) for source, path in chosen.items()},
         output,
         snapshot_date,
         lenient_times=lenient_times,
@@ -118,7 +119,11 @@ def backfill(
 
 def export(spark: SparkSession, data: str, output: str, snapshot_date: date | None) -> None:
     """Export one user snapshot of a warehouse as CSV files."""
-    export_csv(Warehouse(spark, data).read_snapshot(snapshot_date or utc_today()), output)
+    day = snapshot_date or utc_today()
+    snapshot = Warehouse(spark, data).read_snapshot(day)
+    if snapshot.isEmpty():
+        raise SystemExit(f"{data} has no snapshot of {day}")
+    export_csv(snapshot, output)
 
 
 def merge(

@@ -108,6 +108,8 @@ class CurrentUserStats:
         New ids are stored first, under the batch's number. After a stop between the two writes,
         the repeated batch therefore finds, and counts, the same new ids.
         """
+        if self.totals.has(batch):
+            return
         totals = user_stats.message_totals(messages.events, messages.orders)
         with cached(user_stats.merge_totals(totals, "user_key", *user_stats.COUNTED_IDS)) as per_id:
             self.counted.write(self._unseen(per_id).withColumn("batch", F.lit(batch)), batch)

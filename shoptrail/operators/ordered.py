@@ -5,6 +5,7 @@ has counted and found small. The rows of the others are cut into sorted slices,
 scanned alone, and a one-row summary of each slice carries its state into the following ones.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -21,46 +22,51 @@ _MAX_HOT_KEYS = 10_000
 
 
 @dataclass(frozen=True)
-class RunningSum:
-    """The sum of ``value`` up to the current row, or only before it; 0 if there is none."""
+class Running(ABC):
+    """Something accumulated from ``value`` up to the current row, or only before it."""
 
     value: Column
     include_current: bool = True
 
-    @staticmethod
-    def accumulate(value: Column) -> Column:
+    @abstractmethod
+    def accumulate(self, value: Column) -> Column:
+        """The window aggregate, which serves for rows and for summaries of slices alike."""
+
+    @abstractmethod
+    def summarize(self) -> Column:
+        """An aggregate for what a whole slice passes on to the next."""
+
+    @abstractmethod
+    def resume(self, carried: Column, local: Column) -> Column:
+        """The result, from what earlier slices passed on and what the row's own has accumulated."""
+
+
+class RunningSum(Running):
+    """The sum of ``value``; 0 if there is none."""
+
+    def accumulate(self, value: Column) -> Column:
         return F.sum(value)
 
     def summarize(self) -> Column:
         return F.sum(self.value)
 
-    @staticmethod
-    def resume(carried: Column, local: Column) -> Column:
+    def resume(self, carried: Column, local: Column) -> Column:
         return F.coalesce(carried, F.lit(0)) + F.coalesce(local, F.lit(0))
 
 
-@dataclass(frozen=True)
-class LastValue:
-    """The last non-null ``value`` up to the current row, or only before it."""
+class LastValue(Running):
+    """The last non-null ``value``."""
 
-    value: Column
-    include_current: bool = True
-
-    @staticmethod
-    def accumulate(value: Column) -> Column:
+    def accumulate(self, value: Column) -> Column:
         return F.last(value, ignorenulls=True)
 
     def summarize(self) -> Column:
         return F.max_by(self.value, F.when(self.value.isNotNull(), F.col("_position")))
 
-    @staticmethod
-    def resume(carried: Column, local: Column) -> Column:
+    def resume(self, carried: Column, local: Column) -> Column:
         return F.coalesce(local, carried)
 
 
-Running = RunningSum | LastValue
-
-
 def row_number() -> Running:
     """A row's position among those of its key, from 1, as a 64-bit number."""
     return RunningSum(F.lit(1))
@@ -71,9 +77,7 @@ def previous(*columns: str) -> Running:
     return LastValue(F.struct(*columns), include_current=False)
 
 
-def scan(
-    rows: DataFrame, key: str | None, order: Sequence[Column | str], **running: Running
-) -> DataFrame:
+def scan(rows: DataFrame, key: str | None, order: Sequence[Column | str], **running: Running) -> DataFrame:
     """Add one column per ``running`` value, computed per ``key`` (or overall) in ``order``.
 
     Rows that tie in ``order`` are taken in an arbitrary order. Calling this starts Spark jobs.

@@ -10,26 +10,27 @@ from shoptrail.storage.scratch import materialize
 _STEPS_PER_CHECK = 5
 
 
-def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
-) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The stationary ``score`` of each ``node`` under ``(source, target, weight)`` edges.
 
     The walk follows an edge with probability ``damping``, in proportion to its weight, and
     otherwise, or at a dead end, jumps to any node. Iteration goes on until one step moves less
-    than ``tolerance`` of the total score of 1. Scores stay distributed throughout.
+    than ``tolerance`` of the total score of 1. Scores stay distributed throughout, and nodes are
+    numbered first, so that no step has to shuffle their names.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     outflow = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outflow"))
-    links = materialize(_links(nodes, edges, outflow), "links")
-    node_count, dead_ends = links.agg(F.count("dead_end"), F.count_if("dead_end")).first()
-    scores = nodes.select("node", F.lit(1 / max(node_count, 1)).alias("score"))
+    numbered = nodes.join(outflow, "node", "left").withColumn("id", F.monotonically_increasing_id())
+    nodes = materialize(numbered, "nodes")
+    node_count, dead_ends = nodes.agg(F.count("*"), F.count_if(F.isnull("outflow"))).first()
     if node_count == 0:
-        return scores
+        return nodes.select("node", F.lit(0.0).alias("score"))
 
-    stranded = dead_ends / node_count
-    while True:
+    links = materialize(_links(nodes, edges), "links")
+    scores = nodes.select("id", F.lit(1 / node_count).alias("score"))
+    stranded, moved = dead_ends / node_count, float("inf")
+    while moved >= tolerance:
         # The share that jumps is refreshed only at checks, which spares each step an aggregate.
         jump = (1 - damping + damping * stranded) / node_count
         for _ in range(_STEPS_PER_CHECK):
@@ -38,29 +39,29 @@ def pagerank(
         total, on_dead_ends, moved = scores.selectExpr(
             "sum(score)", "sum(if(dead_end, score, 0))", "sum(abs(score - before))"
         ).first()
-        scores = scores.select("node", (F.col("score") / total).alias("score"))
+        scores = scores.select("id", (F.col("score") / total).alias("score"))
         stranded = on_dead_ends / total
-        if moved < tolerance:
-            return scores
+    return nodes.join(scores, "id").select("node", "score")
 
 
-def _links(nodes: DataFrame, edges: DataFrame, outflow: DataFrame) -> DataFrame:
+def _links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Edges with their probabilities, plus a weightless loop that keeps each node in every step."""
-    moves = lookup(edges.withColumnRenamed("source", "node"), outflow, ["node"], "inner")
-    loops = nodes.join(outflow, "node", "left").selectExpr(
-        "node", "node AS target", "0D AS share", "outflow IS NULL AS dead_end"
+    moves = lookup(edges, nodes.selectExpr("node AS source", "id", "outflow"), ["source"], "inner")
+    moves = lookup(moves, nodes.selectExpr("node AS target", "id AS next_id"), ["target"], "inner")
+    return stacked(
+        nodes.selectExpr("id", "id AS next_id", "0D AS share", "outflow IS NULL AS dead_end"),
+        moves.selectExpr("id", "next_id", "weight / outflow AS share"),
     )
-    return stacked(loops, moves.selectExpr("node", "target", "weight / outflow AS share"))
 
 
 def _step(links: DataFrame, scores: DataFrame, damping: float, jump: float) -> DataFrame:
     return (
-        lookup(links, scores.select("node", "score"), ["node"], "inner")
-        .groupBy("target")
+        lookup(links, scores.select("id", "score"), ["id"], "inner")
+        .groupBy("next_id")
         .agg(
             F.expr(f"{jump!r}D + {damping!r}D * sum(score * share) AS score"),
             F.expr("max(if(dead_end IS NOT NULL, score, NULL)) AS before"),
             F.expr("max(dead_end) AS dead_end"),
         )
-        .withColumnRenamed("target", "node")
+        .withColumnRenamed("next_id", "id")
     )

@@ -62,8 +62,6 @@ def recurring_pairs(memberships: DataFrame, tile_size: int = 500) -> DataFrame:
     )
     return (
         lookup(candidates, memberships.withColumn("sat_out", F.lit(1)), ["group", "item"])
-        .selectExpr(
-            "item_a", "item_b", "met + ifnull(sat_out, 0) AS groups_both", "groups_a", "groups_b"
-        )
+        .selectExpr("item_a", "item_b", "met + ifnull(sat_out, 0) AS groups_both", "groups_a", "groups_b")
         .where("groups_both >= 2")
     )

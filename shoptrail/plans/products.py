@@ -56,9 +56,7 @@ def viewed_together(tracks: DataFrame) -> DataFrame:
     )
 
 
-def frequent_action_sequences(
-    tracks: DataFrame, min_support: float = 0.01, max_length: int = 4
-) -> DataFrame:
+def frequent_action_sequences(tracks: DataFrame, min_support: float = 0.01, max_length: int = 4) -> DataFrame:
     """Sequences of two or more actions, gaps allowed, that a ``min_support`` of sessions contain."""
     actions = (
         timed(tracks, "session_id", "event_name")

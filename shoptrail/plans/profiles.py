@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators.as_of import join_as_of
 from shoptrail.operators.ordered import previous, row_number, scan
 from shoptrail.sources.messages import MESSAGE_ORDER, timed
+from shoptrail.storage.scratch import materialize
 
 TRAITS = ("email", "full_name", "country", "loyalty_tier")
 
@@ -48,7 +49,7 @@ def tier_history(identifies: DataFrame) -> DataFrame:
     )
     compared = scan(per_instant, "user_id", ["timestamp"], before=previous("loyalty_tier"))
     changes = compared.where("loyalty_tier IS DISTINCT FROM before.loyalty_tier").drop("before")
-    numbered = scan(changes, "user_id", ["timestamp"], number=row_number())
+    numbered = scan(materialize(changes, "tier-changes"), "user_id", ["timestamp"], number=row_number())
 
     # Each change opens its own period and closes the one before.
     return (

@@ -88,9 +88,7 @@ def cohort_lifetime_value(orders: DataFrame) -> DataFrame:
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_key")))
         .groupBy("cohort_month", F.expr("int(months_between(month, cohort_month)) AS month_offset"))
         .agg(F.count("*").alias("buyers"), sum_or_zero("revenue").alias("revenue"))
-        .withColumns(
-            {"cohort_size": F.first("buyers").over(cohort), "earned": F.sum("revenue").over(cohort)}
-        )
+        .withColumns({"cohort_size": F.first("buyers").over(cohort), "earned": F.sum("revenue").over(cohort)})
         .selectExpr(
             "cohort_month",
             "month_offset",

@@ -60,17 +60,13 @@ def churn_risk(spark: SparkSession, data_dir: str, cutoff: date = LAST_MONTH_STA
     return _reported("churn", next_month.churn_risk(tables.events, tables.orders, cutoff))
 
 
-def customer_value_forecast(
-    spark: SparkSession, data_dir: str, cutoff: date = LAST_MONTH_START
-) -> DataFrame:
+def customer_value_forecast(spark: SparkSession, data_dir: str, cutoff: date = LAST_MONTH_START) -> DataFrame:
     """Each buyer's predicted revenue for the month from the cutoff."""
     tables = MessageTables(spark, data_dir)
     return _reported("customer value", next_month.customer_value(tables.events, tables.orders, cutoff))
 
 
-def product_recommendations(
-    spark: SparkSession, data_dir: str, cutoff: date = LAST_MONTH_START
-) -> DataFrame:
+def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = LAST_MONTH_START) -> DataFrame:
     """Five products for each user that are new to them."""
     return _reported("product", recommend_products(MessageTables(spark, data_dir).tracks, cutoff))
 

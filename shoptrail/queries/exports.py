@@ -18,7 +18,7 @@ from shoptrail.sources.object_store import (
     write_objects,
 )
 from shoptrail.storage.files import Location
-from shoptrail.storage.scratch import scratch_folder
+from shoptrail.storage.scratch import scratch_folder, scratch_scope
 
 _ORDER_COLUMNS = (
     "order_id",
@@ -37,16 +37,20 @@ def exports_to_user_stats(
     spark: SparkSession, data_dir: str, snapshot_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """The snapshot that the daily job stores when it is run on the CSV exports."""
-    root = _restore_exports(spark, data_dir, ALL_SOURCES)
-    paths = {source: f"{root}/{source.export_folder}" for source in ALL_SOURCES}
-    return load_exports(spark, paths, scratch_folder(spark, "warehouse"), snapshot_date).user_stats
+    output = scratch_folder(spark, "warehouse")
+    with scratch_scope():
+        root = _restore_exports(spark, data_dir, ALL_SOURCES)
+        paths = {source: f"{root}/{source.export_folder}" for source in ALL_SOURCES}
+        return load_exports(spark, paths, output, snapshot_date).user_stats
 
 
 def land_identifies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sign-in exports as landed, with every value still text."""
-    root = _restore_exports(spark, data_dir, [IDENTIFIES])
-    export = CsvExport(spark, f"{root}/{IDENTIFIES.export_folder}", IDENTIFIES)
-    return land_export(export, scratch_folder(spark, "landing")).select(*IDENTIFIES.text_columns)
+    landing = scratch_folder(spark, "landing")
+    with scratch_scope():
+        root = _restore_exports(spark, data_dir, [IDENTIFIES])
+        export = CsvExport(spark, f"{root}/{IDENTIFIES.export_folder}", IDENTIFIES)
+        return land_export(export, landing).select(*IDENTIFIES.text_columns)
 
 
 def csv_read_orders(spark: SparkSession, data_dir: str) -> DataFrame:

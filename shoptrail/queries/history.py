@@ -31,7 +31,7 @@ Table = TypeVar("Table", bound=IncrementalTable)
 
 def fact_events_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date of the event facts after all deliveries and a retry of the last one."""
-    return _merged(EventFacts, spark, data_dir, retry_last=True).daily_summary()
+    return _merged(EventFacts, spark, data_dir).daily_summary()
 
 
 def fact_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,13 +80,11 @@ def orders_with_tier_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.orders_with_tier(tables.orders, tables.identifies)
 
 
-def _merged(table_type: type[Table], spark: SparkSession, data_dir: str, retry_last: bool = False) -> Table:
-    """A new table that has taken in the whole history, one delivery at a time."""
+def _merged(table_type: type[Table], spark: SparkSession, data_dir: str) -> Table:
+    """A new table that has taken in the history delivery by delivery, the last of them twice."""
     table = table_type(spark, scratch_folder(spark, "merged"))
     history = MessageTables(spark, data_dir)
-    deliveries = list(arrival_batches(DELIVERY_CUTOFFS).items())
-    if retry_last:
-        deliveries.append(deliveries[-1])
-    for batch, arrived in deliveries:
-        table.merge(history.where(arrived), batch)
+    batches = {batch: history.where(arrived) for batch, arrived in arrival_batches(DELIVERY_CUTOFFS).items()}
+    for batch in (*batches, max(batches)):
+        table.merge(batches[batch], batch)
     return table

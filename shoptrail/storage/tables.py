@@ -122,6 +122,8 @@ class KeyedTable(BatchTable):
 
         ``fold`` reduces any number of rows to one per key, keeping their columns.
         """
+        if self.has(batch):
+            return
         stored = self.read_matching(rows, self.keys)
         if stored is not None:
             rows = stacked(stored, rows)

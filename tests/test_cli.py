@@ -27,10 +27,12 @@ def run(spark, capsys):
 
 def test_exports_are_loaded_and_feed_the_other_commands(run, small_exports, tmp_path):
     warehouse, day = tmp_path / "warehouse", "--snapshot-date 2024-01-08"
-    options = "--path pages=pages/*.csv --lenient-times pages"
+    options = f"--path pages=pages/*.csv --path tracks={small_exports}/tracks/a.csv --lenient-times pages"
     assert USER in run(f"load --exports {small_exports} --output {warehouse} {day} {options}")
 
     run(f"export --data {warehouse} --output {tmp_path}/csv {day}")
+    with pytest.raises(SystemExit, match="no snapshot of 2024-01-09"):
+        run(f"export --data {warehouse} --output {tmp_path}/csv --snapshot-date 2024-01-09")
     assert USER in "".join(file.read_text() for file in tmp_path.glob("csv/*.csv"))
 
     landing = f"--data {warehouse}/landing"

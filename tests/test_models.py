@@ -15,6 +15,7 @@ from shoptrail.models.recommendations import recommend_products
 from shoptrail.models.segments import segment_users
 from shoptrail.models.unusual_sessions import score_sessions
 from shoptrail.queries.dates import FORECAST_START, LAST_MONTH_START
+from shoptrail.session import concurrently
 from shoptrail.sources.catalog import ORDERS, PAGES, TRACKS
 from shoptrail.sources.messages import COUPON_APPLIED, MessageTables, unify_events
 from tests.brute_force import area_under_roc
@@ -133,12 +134,16 @@ def test_segments_are_tighter_than_equal_slices(request, spark, shop):
         (recommend_products, ["tracks"], "none"),
     ],
 )
-def test_rows_from_the_cutoff_on_have_no_influence(awkward, model, inputs, outcome):
+def test_rows_from_the_cutoff_on_have_no_influence(spark, awkward, model, inputs, outcome):
     whole = [getattr(awkward, name) for name in inputs]
     past = [frame.where(F.col("timestamp") < utc_midnight(LAST_MONTH_START)) for frame in whole]
-    informed, blind = (model(*frames, LAST_MONTH_START).predictions.drop(outcome) for frames in (whole, past))
-    expected = rows_of(blind)
-    assert_rows(informed, expected, tolerance=1e-6)
+
+    def predict(informed):
+        return model(*(whole if informed else past), LAST_MONTH_START).predictions.drop(outcome)
+
+    predictions = concurrently(spark, predict, [True, False])
+    expected = rows_of(predictions[False])
+    assert_rows(predictions[True], expected, tolerance=1e-6)
     assert expected
     assert all(0 <= row[-1] < np.inf for row in expected)
 
