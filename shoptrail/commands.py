@@ -144,11 +144,13 @@ def merge(
 def stream(
     spark: SparkSession, job: str, data: str, output: str, checkpoint: str, interval: str | None, rows: int
 ) -> None:
-    """Run a streaming job on the files that appear in a folder."""
+    """Run a streaming job on the files that appear in a folder; show its table if any did."""
     running = STREAMING_JOBS[job](spark, output)
     source = data if isinstance(running, facts.OrderFiles) else MessageStreams(spark, data)
-    running.start(source, Schedule(checkpoint, interval)).awaitTermination()
-    _show(running.read(), rows)
+    started = running.start(source, Schedule(checkpoint, interval))
+    started.awaitTermination()
+    if any(progress.numInputRows for progress in started.recentProgress):
+        _show(running.read(), rows)
 
 
 def query(

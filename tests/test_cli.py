@@ -42,6 +42,12 @@ def test_exports_are_loaded_and_feed_the_other_commands(run, small_exports, tmp_
     assert "device" in run(f"stream sessions {landing} {live}")
 
 
+def test_a_stream_without_input_is_no_error(run, tmp_path):
+    (tmp_path / "order_completed.parquet").mkdir()
+    live = f"--output {tmp_path}/live --checkpoint {tmp_path}/progress"
+    assert run(f"stream sliding-revenue --data {tmp_path} {live}") == ""
+
+
 def test_a_warehouse_is_built_and_backfilled(run, awkward_shop, tmp_path):
     run(f"build --data {awkward_shop} --output {tmp_path} --snapshot-date 2024-02-01")
     run(f"backfill 2023-12-01 2024-01-01 --data {awkward_shop} --output {tmp_path}")
