@@ -124,6 +124,25 @@ def test_a_new_checkpoint_cannot_continue_old_output(spark, tmp_path, output, de
         job.start(MessageStreams(spark, str(tmp_path)), Schedule(f"{tmp_path}/another checkpoint"))
 
 
+@pytest.mark.slow
+@pytest.mark.parametrize("job_type", [HourlyEvents, GapSessions])
+def test_a_running_job_keeps_count_across_a_merge_of_its_folders(spark, tmp_path, output, job_type):
+    for source in job_type.sources:
+        Path(source.table_path(tmp_path)).mkdir()
+    job = job_type(spark, output)
+    running = job.start(MessageStreams(spark, str(tmp_path)), Schedule(f"{tmp_path}/progress", "0 seconds"))
+    try:
+        for minute in range(9, 0, -1):
+            upload = tmp_path / "upload"
+            pq.write_table(raw_table(PAGES, [at(f"2024-01-05 10:0{minute}")]), upload)
+            upload.rename(f"{PAGES.table_path(tmp_path)}/{minute}")
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_rows(job.read().select("events"), [(9,)])
+    assert len(job.table.superseded_folders()) == 7
+
+
 def test_event_facts_can_be_partitioned_by_date(spark, output, deliver):
     job = LiveEventFacts(spark, output, by_date=True)
     deliver(job, PAGES, at("2024-01-05 23:59"), at("no time"))
