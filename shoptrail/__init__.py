@@ -1,3 +1,10 @@
 """Shoptrail: a web shop's page views, actions, orders and sign-ins as analysis-ready tables."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Code that runs in tasks travels with them, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

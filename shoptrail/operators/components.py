@@ -5,39 +5,65 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup
-from shoptrail.storage.scratch import materialize
+from shoptrail.storage.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame, edges_in_memory: int = 500_000) -> DataFrame:
-    """Each ``node`` of undirected ``(a, b)`` string edges with its ``component`` and its ``size``.
+    """Each ``node`` of undirected ``(a, b)`` edges with its ``component`` and that one's ``size``.
 
     A component is named after its smallest node; an edge from a node to itself keeps an unlinked
-    node in the result. Each pass merges every node into the best-ranked node that it can see,
-    under a fresh pseudo-random ranking, and so shrinks the graph by a constant factor however
-    long its chains are. A hub's edges are never gathered in one place.
+    node in the result.
     """
-    edges = materialize(edges.select("a", "b").distinct(), "edges")
-    merges: list[DataFrame] = []
-    while not merges or not edges.isEmpty():
-        leaders = materialize(_leaders(edges, len(merges), edges_in_memory), "leaders")
-        edges = materialize(_contract(edges, leaders), "edges")
-        merges.append(leaders)
-
-    labels = reduce(_followed, reversed(merges))
+    labels = component_leaders(edges, edges_in_memory)
     names = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     named = lookup(labels, materialize(names, "components"), ["leader"], "inner")
     return named.select("node", "component", "size")
 
 
+def component_leaders(edges: DataFrame, edges_in_memory: int = 500_000) -> DataFrame:
+    """A scratch table of each ``node`` with a ``leader``, some node that its whole component shares.
+
+    Each pass merges every node into the best-ranked node that it can see, under a fresh
+    pseudo-random ranking, and so shrinks the graph by a constant factor however long its chains
+    are. No task ever holds much more than ``edges_in_memory`` edges, not even those of a hub.
+    """
+    edges = materialize(edges.select("a", "b"), "edges")
+    merges: list[DataFrame] = []
+    while edges.count() > edges_in_memory:
+        seed = len(merges)
+        seen = _leaders_seen(edges.hint("rebalance", "a"), seed, edges_in_memory)
+        best = seen.groupBy("node").agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader"))
+        merges.append(materialize(best, "leaders"))
+        superseded, edges = edges, materialize(_contract(edges, merges[-1]), "edges")
+        release(superseded)
+    merges.append(materialize(_leaders_seen(edges.coalesce(1), len(merges), edges_in_memory), "leaders"))
+    release(edges)
+    return reduce(_followed, reversed(merges))
+
+
+def smallest_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes ``0 .. nodes - 1``, the smallest one that edges held in memory lead to."""
+    parent = np.arange(nodes)
+    while not np.array_equal(a, b):
+        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(parent, grandparent := parent[parent]):
+            parent = grandparent
+        a, b = parent[a], parent[b]
+    return parent
+
+
 def _followed(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Each node of an earlier pass with the leader that its own leader ended up under."""
     onward = later.selectExpr("node AS leader", "leader AS final_leader")
     labels = lookup(earlier, onward, ["leader"]).selectExpr("node", "ifnull(final_leader, leader) AS leader")
-    return materialize(labels, "leaders")
+    labels = materialize(labels, "leaders")
+    release(later, earlier)
+    return labels
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -52,45 +78,34 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
-def _leaders(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
-    """Each node with the best-ranked node that some task found it connected to.
+def _leaders_seen(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
+    """Each node with the best-ranked node that it is connected to within a portion of the edges.
 
-    A task follows whole chains within the edges it holds, not just single edges, which saves
-    most of the passes. The helpers are nested so that they travel to the tasks by value.
+    Following whole chains within a portion, not just single edges, saves most of the passes.
     """
 
-    def local_leaders(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        held = pa.Table.from_batches(batches)
-        ends = pa.concat_arrays(held["a"].chunks + held["b"].chunks).dictionary_encode()
-        codes = ends.indices.to_numpy()
-        ranks = np.empty(len(ends.dictionary), np.int64)
-        ranks[codes] = np.concatenate([held["rank_a"].to_numpy(), held["rank_b"].to_numpy()])
-        by_rank = np.argsort(ranks)
-        a, b = np.split(np.argsort(by_rank)[codes], 2)
-
-        parent = np.arange(len(ranks))
-        while not np.array_equal(a, b):
-            np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(parent, grandparent := parent[parent]):
-                parent = grandparent
-            a, b = parent[a], parent[b]
-        nodes = ends.dictionary.take(by_rank)
-        return pa.record_batch({"node": nodes, "leader": nodes.take(parent)})
-
     def in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         portion: list[pa.RecordBatch] = []
         for batch in batches:
             portion.append(batch)
             if sum(map(len, portion)) >= edges_in_memory:
-                yield local_leaders(portion)
+                yield _local_leaders(portion)
                 portion = []
         if portion:
-            yield local_leaders(portion)
-
-    return (
-        edges.hint("rebalance", "a")
-        .selectExpr("a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b")
-        .mapInArrow(in_portions, "node string, leader string")
-        .groupBy("node")
-        .agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader"))
-    )
+            yield _local_leaders(portion)
+
+    node_type = edges.schema["a"].dataType.simpleString()
+    ranked = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b")
+    return ranked.mapInArrow(in_portions, f"node {node_type}, leader {node_type}")
+
+
+def _local_leaders(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    held = pa.Table.from_batches(batches)
+    ends = pc.dictionary_encode(pa.concat_arrays(held["a"].chunks + held["b"].chunks))
+    codes = ends.indices.to_numpy()
+    ranks = np.empty(len(ends.dictionary), np.int64)
+    ranks[codes] = np.concatenate([held["rank_a"].to_numpy(), held["rank_b"].to_numpy()])
+    by_rank = np.argsort(ranks)
+    a, b = np.split(np.argsort(by_rank)[codes], 2)
+    nodes = ends.dictionary.take(by_rank)
+    return pa.record_batch({"node": nodes, "leader": nodes.take(smallest_reachable(a, b, len(nodes)))})

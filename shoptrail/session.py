@@ -1,10 +1,13 @@
 """Creating a Spark session, and making good use of one that the caller brings."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,6 +15,9 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_settings_lock = threading.Lock()
+_setting_users: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
+
 
 def create_session(app_name: str = "shoptrail", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session that displays times in UTC and has ``settings`` applied.
@@ -31,15 +37,27 @@ def create_session(app_name: str = "shoptrail", settings: Mapping[str, str] | No
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those of ``settings`` that the caller has left open."""
-    left_open = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in left_open:
-        spark.conf.set(name, settings[name])
+    """Apply, for the length of a block, those of ``settings`` that the caller has left open.
+
+    Blocks may overlap, also across threads: a setting stays until the last of them has ended.
+    """
+    with _settings_lock:
+        users = _setting_users.setdefault(spark, Counter())
+        for name, value in settings.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                users.setdefault(name, 0)
+        borrowed = [name for name in settings if name in users]
+        users.update(borrowed)
     try:
         yield
     finally:
-        for name in left_open:
-            spark.conf.unset(name)
+        with _settings_lock:
+            users.subtract(borrowed)
+            for name in borrowed:
+                if not users[name]:
+                    del users[name]
+                    spark.conf.unset(name)
 
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:

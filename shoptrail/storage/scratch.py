@@ -2,19 +2,26 @@
 
 import atexit
 import functools
+import re
 import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.session import default_settings
 from shoptrail.storage.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing reads the shuffles that led to it again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_folder_of_table: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -23,15 +30,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     Outside a :func:`scratch_scope`, what is written there stays, like Spark's own checkpoints.
     Only a session on one machine may leave the setting out; it then gets a temporary folder.
     """
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = _local_root()
-    folder = OwnFolder(spark, f"{root.rstrip('/')}/shoptrail", purpose)
-    if scope := _open_scope.get():
-        scope.callback(folder.remove)
-    return folder.path
+    return _new_folder(spark, purpose).path
 
 
 @contextmanager
@@ -49,9 +48,18 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     so that it broadcasts the result only if it is small.
     """
     spark = frame.sparkSession
-    folder = scratch_folder(spark, purpose)
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    folder = _new_folder(spark, purpose)
+    with default_settings(spark, _FREE_SHUFFLES):
+        frame.write.parquet(folder.path)
+    table = spark.read.schema(frame.schema).parquet(folder.path)
+    _folder_of_table[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that :func:`materialize` returned and that nothing will read again."""
+    for table in tables:
+        _folder_of_table.pop(table).remove()
 
 
 @contextmanager
@@ -64,6 +72,18 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        root = _local_root()
+    folder = OwnFolder(spark, f"{root.rstrip('/')}/shoptrail", purpose)
+    if scope := _open_scope.get():
+        scope.callback(folder.remove)
+    return folder
+
+
 @functools.cache
 def _local_root() -> str:
     folder = tempfile.mkdtemp(prefix="shoptrail-")
