@@ -20,6 +20,10 @@ class Location:
         """Whether anything is stored here."""
         return self._file_system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def count(self, pattern: str = "*") -> int:
         """How many names in this folder match a glob ``pattern``; 0 if it does not exist."""
         return len(self._entries(pattern))
