@@ -1,8 +1,5 @@
 """The Spark session and the data folders that the tests share."""
 
-import os
-from pathlib import Path
-
 import pytest
 from pyspark.sql import SparkSession
 
@@ -10,7 +7,7 @@ from shoptrail.operators.ordered import HOT_KEY_ROWS_SETTING
 from shoptrail.session import create_session
 from shoptrail.sources.catalog import ALL_SOURCES
 from tests.awkward_shop import write_awkward_shop
-from tests.support import session_with, write_files, write_tables
+from tests.support import data_folder, session_with, write_files, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -56,7 +53,7 @@ def non_ansi_spark(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_shop() -> str:
     """Half a year of a small shop's messages."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+import os
 from datetime import datetime, timezone
 from itertools import count
 from pathlib import Path
@@ -9,6 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +25,13 @@ EXPORT_FILES = pa.schema({"object_name": pa.string(), "updated_at": INSTANT, "co
 _message_ids = count(1)
 
 
+def data_folder(scale: str) -> str:
+    """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 def utc(text: str) -> datetime:
     """The UTC instant of ISO text."""
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
