@@ -9,7 +9,7 @@ comparisons of shifted arrays, many times faster than a regular expression finds
 import sys
 
 import numpy as np
-from tokenizers import Regex, pre_tokenizers
+from tokenizers import Regex, normalizers
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
@@ -69,10 +69,13 @@ def _character_ranges() -> tuple[np.ndarray, np.ndarray]:
     """The first code point and the kind of each range, as the library's own Unicode version has them."""
     points = np.arange(sys.maxunicode + 1, dtype="<u4")
     points[0xD800:0xE000] = 0
-    every_character = points.tobytes().decode("utf-32-le")
+    not_other = _without(r"[^\p{L}\p{N}\s]+", points.tobytes().decode("utf-32-le"))
     kinds = np.full(len(points), _OTHER, np.uint8)
     for kind, others in ((_LETTER, r"\P{L}+"), (_NUMBER, r"\P{N}+"), (_SPACE, r"\S+")):
-        for _, (start, end) in pre_tokenizers.Split(Regex(others), "removed").pre_tokenize_str(every_character):
-            kinds[start:end] = kind
+        kinds[np.frombuffer(_without(others, not_other).encode("utf-32-le"), "<u4")] = kind
     starts = np.flatnonzero(np.append(True, kinds[1:] != kinds[:-1]))
     return starts, kinds[starts]
+
+
+def _without(pattern: str, text: str) -> str:
+    return normalizers.Replace(Regex(pattern), "").normalize_str(text)
