@@ -1,125 +1,102 @@
 """How much each state of an absorbing Markov chain contributes to its success.
 
-A walk succeeds without entering a state unless it first reaches that state and succeeds from
-there. So, with ``visits(a, b)`` the expected number of visits to ``b`` by a walk from ``a``, one
-solution of the chain gives the effect of removing any state::
-
-    without(s) = visits(start, win) - visits(start, s) / visits(s, s) * visits(s, win)
-
-Real chains have a few hubs and a long tail of rare states. Walks within the tail are short and
-sparse, so Spark follows them by joins. That leaves a chain among the hubs alone, which is solved
-as one matrix of bounded size. Both parts are exact.
+The chances of success from each state solve ``x = win + moves @ x``, and removing a state pins its
+chance to 0. The chain stays sparse and is shared with all tasks, each of which solves that system
+for a block of states. The work grows with states times moves, however the states are interlinked.
 """
 
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.numbers import sum_or_zero
-from shoptrail.operators.joins import lookup, stacked
-from shoptrail.storage.scratch import materialize
-
-# The two ends of every walk. The chain's own states get a prefix, so that none can be taken for them.
-_START, _WIN = "start", "win"
-_PREFIX = "at "
-
-_NEGLIGIBLE_MASS = 1e-12
-
-
-def removal_probabilities(states: DataFrame, moves: DataFrame, max_hubs: int = 2_000) -> DataFrame:
+from shoptrail.operators.joins import lookup
+from shoptrail.session import core_count
+from shoptrail.storage.scratch import materialize, release
+
+_TOLERANCE = 1e-14
+_STEPS_PER_RESTART, _MAX_RESTARTS = 48, 2_000
+
+# A task is given about this many states times moves, which takes it a minute or two.
+_WORK_PER_TASK = 500_000_000
+
+
+class _Chain(NamedTuple):
+    """Numbered states' chances to ``start`` and to ``win``, and the moves between them."""
+
+    start: np.ndarray
+    win: np.ndarray
+    sources: np.ndarray
+    targets: np.ndarray
+    probabilities: np.ndarray
+
+    def success_without(self, removed: list[int]) -> float:
+        """The chance to win without entering some states, by generalised conjugate residuals.
+
+        Unlike following the walk step by step, that is not slowed down by very long journeys.
+        """
+
+        def moved(chances: np.ndarray) -> np.ndarray:
+            onward = np.bincount(self.sources, self.probabilities * chances[self.targets], len(chances))
+            onward[removed] = 0
+            return onward
+
+        success, residual = 0.0, self.win.copy()
+        residual[removed] = 0
+        enough = _TOLERANCE * np.linalg.norm(residual)
+        images, gains = np.empty((_STEPS_PER_RESTART, len(residual))), np.empty(_STEPS_PER_RESTART)
+        for _ in range(_MAX_RESTARTS):
+            for step in range(_STEPS_PER_RESTART):
+                if np.linalg.norm(residual) <= enough:
+                    return max(float(success), 0.0)
+                image = residual - moved(residual)
+                overlaps = images[:step] @ image
+                image -= overlaps @ images[:step]
+                if (length := np.linalg.norm(image)) <= 1e-4 * np.linalg.norm(overlaps):
+                    break
+                images[step], gains[step] = image / length, (self.start @ residual - overlaps @ gains[:step]) / length
+                share = images[step] @ residual
+                success, residual = success + share * gains[step], residual - share * images[step]
+            # Plain steps of the walk get the solver past long paths, on which it stalls.
+            for _ in range(_STEPS_PER_RESTART):
+                success, residual = success + self.start @ residual, moved(residual)
+        raise ArithmeticError("The chain's walks do not seem to end")
+
+
+def removal_probabilities(states: DataFrame, moves: DataFrame, max_size: int = 10_000_000) -> DataFrame:
     """Each ``state`` with the chain's ``base_probability`` and its ``probability_without`` it.
 
     ``states`` has ``state`` and the probabilities ``start`` (of beginning there) and ``win`` (of
-    succeeding in the next step); ``moves`` has ``state``, ``target`` and ``probability``.
+    succeeding in the next step); ``moves`` has ``state``, ``target`` and ``probability``. A chain of
+    more than ``max_size`` states and moves, at up to 24 bytes each, raises a ``ValueError``.
     """
-    steps = materialize(_steps(states, moves), "steps")
-    busiest = steps.where(f"target != '{_WIN}'").groupBy("target").count().orderBy(F.desc("count"), "target")
-    hubs = [_START, _WIN, *(row.target for row in busiest.take(max_hubs))]
-    from_hub, to_hub = F.col("state").isin(hubs), F.col("target").isin(hubs)
-
-    staying = steps.selectExpr("target AS state", "target", "1D AS probability").distinct()
-    exits = entries = staying.where(from_hub)
-    in_tail = staying.where(~from_hub)
-    if not in_tail.isEmpty():
-        in_tail = _all_walks(in_tail, steps.where(~from_hub & ~to_hub))
-        exits = exits.unionByName(_chained(in_tail, steps.where(to_hub)))
-        entries = entries.unionByName(_chained(steps.where(from_hub), in_tail))
-
-    among_hubs = _expected_visits(hubs, _chained(steps.where(from_hub), exits))
-    return _removals(hubs, among_hubs, exits, entries, in_tail)
-
-
-def _steps(states: DataFrame, moves: DataFrame) -> DataFrame:
-    """All moves, with those from the start and those to the win."""
-    state, target = f"'{_PREFIX}' || state", f"'{_PREFIX}' || target"
-    ends = f"stack(2, '{_START}', {state}, start, {state}, '{_WIN}', win) AS (state, target, probability)"
-    return states.selectExpr(ends).union(moves.selectExpr(state, target, "probability"))
-
-
-def _chained(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The product of two sparse matrices."""
-    onward = second.selectExpr("state AS via", "target", "probability AS onward")
-    return (
-        lookup(first.withColumnRenamed("target", "via"), onward, ["via"], "inner")
-        .groupBy("state", "target")
-        .agg(F.sum(F.col("probability") * F.col("onward")).alias("probability"))
-    )
-
-
-def _all_walks(walks: DataFrame, steps: DataFrame) -> DataFrame:
-    """Extend ``walks`` by any number of ``steps``, doubling the length in each pass."""
-    while not steps.where(F.col("probability") > _NEGLIGIBLE_MASS).isEmpty():
-        longer = walks.unionByName(_chained(walks, steps)).groupBy("state", "target")
-        walks = materialize(longer.agg(F.sum("probability").alias("probability")), "walks")
-        steps = materialize(_chained(steps, steps), "steps")
-    return walks
-
-
-def _expected_visits(hubs: list[str], moves: DataFrame) -> np.ndarray:
-    """The visits between any two hubs, from one row per pair of them at most."""
-    pairs, place = moves.toArrow().to_pandas(), pd.Index(hubs).get_indexer
-    system = np.eye(len(hubs))
-    system[place(pairs.state), place(pairs.target)] -= pairs.probability
-    return np.linalg.inv(system)
-
-
-def _removals(
-    hubs: list[str], among_hubs: np.ndarray, exits: DataFrame, entries: DataFrame, in_tail: DataFrame
-) -> DataFrame:
-    """Apply the formula to each state, given the hubs by which walks leave and enter it."""
-    shared = exits.sparkSession.sparkContext.broadcast(among_hubs)
-    place = {hub: number for number, hub in enumerate(hubs)}
-    start, win = place[_START], place[_WIN]
-
-    def without(ways_out: np.ndarray, ways_in: np.ndarray, loops: float) -> float:
-        visits = shared.value
-        out, out_shares = [place[way["hub"]] for way in ways_out], [way["probability"] for way in ways_out]
-        into, in_shares = [place[way["hub"]] for way in ways_in], [way["probability"] for way in ways_in]
-        returns = loops + out_shares @ visits[np.ix_(out, into)] @ in_shares
-        through = (visits[start, into] @ in_shares) / returns * (out_shares @ visits[out, win])
-        return max(visits[start, win] - through, 0.0)
-
-    def remove_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            chances = list(map(without, rows.ways_out, rows.ways_in, rows.loops))
-            yield rows[["state"]].assign(probability_without=chances)
-
-    parts = stacked(
-        exits.selectExpr("state", "struct(target AS hub, probability) AS way_out"),
-        entries.selectExpr("target AS state", "struct(state AS hub, probability) AS way_in"),
-        in_tail.where("state = target").selectExpr("state", "probability AS loops"),
-    )
-    per_state = parts.where(F.col("state") != _WIN).groupBy("state")
-    ways = per_state.agg(
-        F.collect_list("way_out").alias("ways_out"),
-        F.collect_list("way_in").alias("ways_in"),
-        sum_or_zero("loops").alias("loops"),
-    )
-    return ways.mapInPandas(remove_each, "state string, probability_without double").select(
-        F.substr("state", F.lit(len(_PREFIX) + 1)).alias("state"),
-        F.lit(float(among_hubs[start, win])).alias("base_probability"),
-        "probability_without",
+    spark = states.sparkSession
+    states = materialize(states.withColumn("id", F.monotonically_increasing_id()), "states")
+    for end in ("state", "target"):
+        moves = lookup(moves, states.selectExpr(f"state AS {end}", f"id AS {end}_id"), [end], "inner")
+    moves = materialize(moves.select("state_id", "target_id", "probability"), "moves")
+    if (size := states.count() + moves.count()) > max_size:
+        raise ValueError(f"The chain has {size} states and moves; group its rare states or raise max_size")
+
+    ends, links = states.select("id", "start", "win").toArrow().sort_by("id"), moves.toArrow()
+    release(moves)
+    ids = ends["id"].to_numpy()
+    numbered = (np.searchsorted(ids, links[name].to_numpy()) for name in ("state_id", "target_id"))
+    chain = _Chain(ends["start"].to_numpy(), ends["win"].to_numpy(), *numbered, links["probability"].to_numpy())
+    shared = spark.sparkContext.broadcast((ids, tuple(chain)))
+
+    def remove_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        all_ids, arrays = shared.value
+        for batch in batches:
+            numbers = np.searchsorted(all_ids, batch["id"].to_numpy())
+            chances = [_Chain(*arrays).success_without([number]) for number in numbers]
+            yield pa.record_batch({"state": batch["state"], "probability_without": chances})
+
+    blocks = states.repartition(max(core_count(spark), math.ceil(len(ids) * size / _WORK_PER_TASK)), "id")
+    return blocks.mapInArrow(remove_each, "state string, probability_without double").select(
+        "state", F.lit(chain.success_without([])).alias("base_probability"), "probability_without"
     )

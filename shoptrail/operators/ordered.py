@@ -12,14 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoptrail.storage.scratch import materialize
+from shoptrail.operators.joins import lookup
+from shoptrail.storage.scratch import computed_once, materialize
 
 HOT_KEY_ROWS_SETTING = "spark.shoptrail.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
 
-# A key outside the largest 10,000 holds under 0.01% of the rows and is scanned in one piece.
-_MAX_HOT_KEYS = 10_000
-
 
 @dataclass(frozen=True)
 class Running(ABC):
@@ -80,19 +78,22 @@ def previous(*columns: str) -> Running:
 def scan(rows: DataFrame, key: str | None, order: Sequence[Column | str], **running: Running) -> DataFrame:
     """Add one column per ``running`` value, computed per ``key`` (or overall) in ``order``.
 
-    Rows that tie in ``order`` are taken in an arbitrary order. Calling this starts Spark jobs.
+    Rows that tie in ``order`` are taken in an arbitrary order. Calling this starts Spark jobs, and
+    computes the rows just once, so pass only the columns that are needed.
     """
+    rows = computed_once(rows, "scanned")
     if key is None:
         whole = rows.withColumn("_whole", F.lit(0))
         return _scan_in_slices(whole, "_whole", order, running).drop("_whole")
 
-    hot_keys = _hot_keys(rows, key)
-    if not hot_keys:
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    sizes = rows.groupBy(F.col(key).alias("_hot_key")).count()
+    hot_keys = materialize(sizes.where(F.col("count") > limit).select("_hot_key"), "hot-keys")
+    if hot_keys.isEmpty():
         return _scan_whole_keys(rows, key, order, running)
-    named = [value for value in hot_keys if value is not None]
-    is_hot = F.when(F.isnull(key), None in hot_keys).otherwise(F.col(key).isin(named))
-    small = _scan_whole_keys(rows.where(~is_hot), key, order, running)
-    return small.unionByName(_scan_in_slices(rows.where(is_hot), key, order, running))
+    is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
+    small = _scan_whole_keys(rows.join(hot_keys, is_hot, "left_anti"), key, order, running)
+    return small.unionByName(_scan_in_slices(rows.join(hot_keys, is_hot, "left_semi"), key, order, running))
 
 
 def in_sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -110,12 +111,6 @@ def in_sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
     )
 
 
-def _hot_keys(rows: DataFrame, key: str) -> list:
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    sizes = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(f"_rows > {limit}")
-    return [row[key] for row in sizes.orderBy(F.desc("_rows")).take(_MAX_HOT_KEYS)]
-
-
 def _scan_whole_keys(
     rows: DataFrame, key: str, order: Sequence[Column | str], running: Mapping[str, Running]
 ) -> DataFrame:
@@ -144,14 +139,14 @@ def _scan_in_slices(
         for name, spec in running.items()
     ]
     # Sorted slices share a key only at their borders: at most one row per slice plus one per key.
-    carried = F.broadcast(summaries.select("_piece", F.struct(*state).alias("_carried")))
+    carried = materialize(summaries.select("_piece", F.struct(*state).alias("_carried")), "carried")
 
     in_piece = Window.partitionBy("_slice", key).orderBy("_position")
     resumed = {
         name: spec.resume(F.col(f"_carried.{name}"), _local(spec, in_piece))
         for name, spec in running.items()
     }
-    scanned = sliced.join(carried, "_piece").withColumns(resumed)
+    scanned = lookup(sliced, carried, ["_piece"], "inner").withColumns(resumed)
     return scanned.drop("_piece", "_slice", "_position", "_carried")
 
 

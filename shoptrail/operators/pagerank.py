@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup, stacked
-from shoptrail.storage.scratch import materialize
+from shoptrail.storage.scratch import cached, materialize, release
 
 # Steps are chained into one plan between checks. Longer plans take longer to optimise than they save.
 _STEPS_PER_CHECK = 5
 
+# A hub's links are cut into pieces of this size, each of which is sent the hub's score.
+_LINKS_PER_PIECE = 100_000
+
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The stationary ``score`` of each ``node`` under ``(source, target, weight)`` edges.
@@ -16,52 +19,60 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     The walk follows an edge with probability ``damping``, in proportion to its weight, and
     otherwise, or at a dead end, jumps to any node. Iteration goes on until one step moves less
     than ``tolerance`` of the total score of 1. Scores stay distributed throughout, and nodes are
-    numbered first, so that no step has to shuffle their names.
+    numbered and links partitioned first, so that no step has to shuffle names or links.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    outflow = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("outflow"))
-    numbered = nodes.join(outflow, "node", "left").withColumn("id", F.monotonically_increasing_id())
-    nodes = materialize(numbered, "nodes")
+    outflow = edges.groupBy(F.col("source").alias("node")).agg(
+        F.sum("weight").alias("outflow"), F.ceil(F.count("*") / _LINKS_PER_PIECE).alias("pieces")
+    )
+    sized = nodes.join(outflow, "node", "left").fillna({"pieces": 1})
+    nodes = materialize(sized.withColumn("id", F.monotonically_increasing_id()), "nodes")
     node_count, dead_ends = nodes.agg(F.count("*"), F.count_if(F.isnull("outflow"))).first()
     if node_count == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
     links = materialize(_links(nodes, edges), "links")
-    scores = nodes.select("id", F.lit(1 / node_count).alias("score"))
+    scores, superseded = nodes.select("id", "pieces", F.lit(1 / node_count).alias("score")), []
     stranded, moved = dead_ends / node_count, float("inf")
-    while moved >= tolerance:
-        # The share that jumps is refreshed only at checks, which spares each step an aggregate.
-        jump = (1 - damping + damping * stranded) / node_count
-        for _ in range(_STEPS_PER_CHECK):
-            scores = _step(links, scores, damping, jump)
-        scores = materialize(scores, "scores")
-        total, on_dead_ends, moved = scores.selectExpr(
-            "sum(score)", "sum(if(dead_end, score, 0))", "sum(abs(score - before))"
-        ).first()
-        scores = scores.select("id", (F.col("score") / total).alias("score"))
-        stranded = on_dead_ends / total
+    with cached(links.repartition("id", "piece").sortWithinPartitions("id", "piece")) as placed:
+        while moved >= tolerance:
+            # The share that jumps is refreshed only at checks, which spares each step an aggregate.
+            jump = (1 - damping + damping * stranded) / node_count
+            for _ in range(_STEPS_PER_CHECK):
+                scores = _step(placed, scores, damping, jump)
+            checked = materialize(scores, "scores")
+            release(*superseded)
+            superseded = [checked]
+            total, on_dead_ends, moved = checked.selectExpr(
+                "sum(score)", "sum(if(dead_end, score, 0))", "sum(abs(score - before))"
+            ).first()
+            scores = checked.select("id", "pieces", (F.col("score") / total).alias("score"))
+            stranded = on_dead_ends / total
+    release(links)
     return nodes.join(scores, "id").select("node", "score")
 
 
 def _links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Edges with their probabilities, plus a weightless loop that keeps each node in every step."""
-    moves = lookup(edges, nodes.selectExpr("node AS source", "id", "outflow"), ["source"], "inner")
+    moves = lookup(edges, nodes.selectExpr("node AS source", "id", "outflow", "pieces"), ["source"], "inner")
     moves = lookup(moves, nodes.selectExpr("node AS target", "id AS next_id"), ["target"], "inner")
     return stacked(
-        nodes.selectExpr("id", "id AS next_id", "0D AS share", "outflow IS NULL AS dead_end"),
-        moves.selectExpr("id", "next_id", "weight / outflow AS share"),
+        nodes.selectExpr("id", "id AS next_id", "0D AS share", "0L AS piece", "pieces", "isnull(outflow) AS dead_end"),
+        moves.selectExpr("id", "next_id", "weight / outflow AS share", "pmod(xxhash64(next_id), pieces) AS piece"),
     )
 
 
 def _step(links: DataFrame, scores: DataFrame, damping: float, jump: float) -> DataFrame:
+    per_piece = scores.selectExpr("id", "explode(sequence(0L, pieces - 1)) AS piece", "score")
     return (
-        lookup(links, scores.select("id", "score"), ["id"], "inner")
+        links.join(per_piece, ["id", "piece"])
         .groupBy("next_id")
         .agg(
             F.expr(f"{jump!r}D + {damping!r}D * sum(score * share) AS score"),
             F.expr("max(if(dead_end IS NOT NULL, score, NULL)) AS before"),
             F.expr("max(dead_end) AS dead_end"),
+            F.expr("max(pieces) AS pieces"),
         )
         .withColumnRenamed("next_id", "id")
     )

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from shoptrail.operators.pagerank import pagerank
 from shoptrail.operators.pairs import recurring_pairs
 from shoptrail.operators.subsequences import frequent_subsequences
 from shoptrail.operators.timelines import leading_sums, trailing_sums
+from shoptrail.storage.scratch import CHECKPOINT_SETTING
 from tests.brute_force import stationary_scores, success_without
 from tests.support import assert_rows, frame, physical_plan, session_with
 
@@ -139,8 +141,7 @@ def test_pagerank_with_dead_ends_cycles_and_lone_nodes(spark, chance):
     assert_rows(scores, stationary_scores(nodes, weights, 0.6).items(), tolerance=1e-8)
 
 
-@pytest.mark.parametrize("max_hubs", [0, 2, 2_000])
-def test_removal_probabilities(spark, max_hubs):
+def test_removal_probabilities(spark):
     states = list("abcde")
     numbers = np.random.default_rng(3)
     start = dict(zip(states, numbers.dirichlet(np.ones(5)), strict=True))
@@ -152,12 +153,47 @@ def test_removal_probabilities(spark, max_hubs):
     found = removal_probabilities(
         frame(spark, "state string, start double, win double", [(s, start[s], win[s]) for s in states]),
         frame(spark, "state string, target string, probability double", [(*m, p) for m, p in moves.items()]),
-        max_hubs,
     )
     base = success_without(None, start, moves, win)
     assert_rows(found, [(state, base, success_without(state, start, moves, win)) for state in states])
 
 
+@pytest.mark.parametrize("length", [1, 2, 150])
+def test_removal_on_a_ring_that_walks_circle_for_long(spark, length):
+    stay, win = 0.9999, 0.00004
+    ring = spark.range(length).selectExpr("id", "string(id) AS state")
+    states = ring.selectExpr("state", "double(id = 0) AS start", f"{win}D AS win")
+    moves = ring.selectExpr("state", f"string((id + 1) % {length}) AS target", f"{stay}D AS probability")
+    expected = [(str(n), 0.4, 0.4 * (1 - stay**n)) for n in range(length)]
+    assert_rows(removal_probabilities(states, moves), expected)
+    with pytest.raises(ValueError, match="max_size"):
+        removal_probabilities(states, moves, max_size=1)
+
+
+@pytest.mark.slow
+def test_removal_among_thousands_of_interlinked_states(spark):
+    states = spark.range(4_000).selectExpr("string(id) AS state", "1 / 4000 AS start", "0.03D AS win")
+    links = states.selectExpr("state", "explode(sequence(1, 20)) AS link")
+    moves = links.selectExpr("state", "string(pmod(hash(state, link), 4000)) AS target", "0.045D AS probability")
+    found = {row.state: row for row in removal_probabilities(states, moves).collect()}
+    start, weights = dict.fromkeys(found, 1 / 4_000), Counter()
+    for state, target, probability in moves.collect():
+        weights[state, target] += probability
+    expected = (0.3, success_without("7", start, weights, dict.fromkeys(found, 0.03)))
+    assert len(found) == 4_000 and found["7"][1:] == pytest.approx(expected, rel=1e-9)
+
+
+def test_iterations_free_their_earlier_tables(spark):
+    session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 8})
+    chain = session.range(60).selectExpr("id AS a", "id + 1 AS b")
+    scratch = Path(spark.conf.get(CHECKPOINT_SETTING), "shoptrail")
+    before = set(scratch.glob("*"))
+    connected_components(chain, edges_in_memory=8)
+    pagerank(session.range(61).toDF("node"), chain.selectExpr("a AS source", "b AS target", "1 AS weight"), 0.2)
+    left = sorted(folder.name.split("-")[0] for folder in set(scratch.glob("*")) - before)
+    assert left == ["components", "leaders", "nodes", "scores"]
+
+
 @pytest.mark.parametrize("tile_size", [3, 500])
 def test_recurring_pairs(any_spark, chance, tile_size):
     items = [f"item {n:02}" for n in range(30)]
