@@ -11,45 +11,59 @@ from shoptrail.functions.numbers import finite, sum_or_zero
 from shoptrail.functions.times import utc_date
 from shoptrail.models.evaluation import Backtest, forecast_quality
 from shoptrail.sources.messages import timed
+from shoptrail.storage.scratch import cached
 
 _LEVEL_DAYS = 28
-_RHYTHM_DAYS = 24 * 7
+
+# In the weekly rhythm, a week this many weeks back weighs half as much as the last one.
+_HALF_WEIGHT_WEEKS = 52
 
 
 def forecast_daily_revenue(orders: DataFrame, cutoff: date, days: int = 14) -> Backtest:
     """Forecast ``days`` days from ``cutoff`` on, beside what happened and the flat recent mean.
 
-    Spark reduces the orders to daily totals. The fit needs only the last 24 weeks of those.
+    The level is that of the last four weeks, and the rhythm is learned from all earlier days.
     """
     totals = (
         timed(orders)
         .groupBy(F.date_diff(utc_date("timestamp"), F.lit(cutoff)).alias("offset"))
         .agg(sum_or_zero(finite("order_value")).alias("revenue"))
-        .where(F.col("offset").between(-_RHYTHM_DAYS, days - 1))
     )
-    revenue = dict(totals.collect())
-    history = np.array([revenue.get(offset, 0.0) for offset in range(-_RHYTHM_DAYS, 0)])
-    level = history[-_LEVEL_DAYS:].mean()
+    with cached(totals):
+        revenue = dict(totals.where(F.col("offset").between(-_LEVEL_DAYS, days - 1)).collect())
+        rhythm = _weekly_rhythm(totals.where("offset < 0 AND revenue > 0"))
+    level = np.mean([revenue.get(offset, 0.0) for offset in range(-_LEVEL_DAYS, 0)])
     forecast = {
         "forecast_date": [cutoff + timedelta(offset) for offset in range(days)],
         "actual_revenue": [revenue.get(offset, 0.0) for offset in range(days)],
         "baseline_revenue": np.full(days, level),
-        "predicted_revenue": np.resize(max(level, 0.0) * _weekly_rhythm(history), days),
+        "predicted_revenue": np.resize(max(level, 0.0) * rhythm, days),
     }
     scored = orders.sparkSession.createDataFrame(pa.table(forecast))
     quality = forecast_quality(scored, "predicted_revenue", "baseline_revenue", "actual_revenue")
     return Backtest(scored, quality)
 
 
-def _weekly_rhythm(history: np.ndarray) -> np.ndarray:
-    """A factor for each of the next seven days, shrunk toward 1 as far as noise could explain it."""
-    weeks = history.clip(min=0).reshape(-1, 7)
-    weeks = weeks[weeks.any(axis=1)]
-    if len(weeks) < 2:
+def _weekly_rhythm(history: DataFrame) -> np.ndarray:
+    """A factor for each of the next seven days, shrunk toward 1 as far as noise could explain it.
+
+    A factor is a ratio of sums over weeks, so the nearly empty weeks of wrong clocks hardly count.
+    """
+    weeks = (
+        history.selectExpr("floor(offset / 7) AS week", "pmod(offset, 7) AS weekday", "revenue")
+        .withColumn("weighed", F.col("revenue") / (1 - F.col("week") / _HALF_WEIGHT_WEEKS))
+        .groupBy("week")
+        .agg(F.array(*(F.expr(f"sum(if(weekday = {day}, weighed, 0))") for day in range(7))).alias("days"))
+        .selectExpr("posexplode(days) AS (weekday, own)", "aggregate(days, 0D, (a, b) -> a + b) / 7 AS mean")
+    )
+    terms = ("1", "own", "mean", "own * own", "own * mean", "mean * mean")
+    sums = sorted(weeks.groupBy("weekday").agg(*(F.sum(F.expr(term)) for term in terms)).collect())
+    if not sums or sums[0][1] < 2:
         return np.ones(7)
-    relative = weeks / weeks.mean()
-    factors = relative.mean(axis=0)
-    noise = relative.var(axis=0, ddof=1).mean() / len(weeks)
+    _, count, own, mean, own_squares, products, mean_squares = np.array(sums).T
+    factors = own / mean
+    misses = own_squares - 2 * factors * products + factors**2 * mean_squares
+    noise = np.mean(misses / mean**2 * count / (count - 1)).clip(min=0)
     spread = factors.var(ddof=1)
     trust = 1 - noise / spread if spread > noise else 0.0
     return 1 + trust * (factors - 1)

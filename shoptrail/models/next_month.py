@@ -1,8 +1,9 @@
 """What each user will do in the month after a cutoff: order, stay away, or spend how much.
 
-The models learn from earlier cutoffs, one month apart, whose following months are already
-history. Recent activity is weighed with half-lives, and counts enter as logarithms, so that an
-account with a third of all traffic is an ordinary example rather than the only one that matters.
+The models learn from every earlier month that has any activity, as seen from the cutoff at its
+start; the month ``n`` months back weighs ``1 / n``. Recent activity is weighed with half-lives, and
+counts enter as logarithms, so that an account with a third of all traffic is an ordinary example
+rather than the only one that matters.
 """
 
 from collections.abc import Sequence
@@ -18,9 +19,8 @@ from shoptrail.functions.numbers import finite
 from shoptrail.functions.times import utc_date
 from shoptrail.models.evaluation import Backtest, forecast_quality, probability_quality
 from shoptrail.sources.messages import CHECKOUT_STARTED, identified, timed, with_orders
-from shoptrail.storage.scratch import materialize
+from shoptrail.storage.scratch import materialize, release
 
-_TRAINING_MONTHS = 3
 _REGULARIZATION = 0.01
 
 # Aggregates over a user's days before a cutoff; ``age`` is the day's distance from it.
@@ -93,7 +93,8 @@ def customer_value(events: DataFrame, orders: DataFrame, cutoff: date) -> Backte
     training, current = _examples(events, orders, cutoff, "past_order_rows > 0")
     spends = "actual_revenue > 0"
     typical = _fit_probability(training, spends) * _fit_amount(training.where(spends), "actual_revenue")
-    scale = training.select(F.try_divide(F.sum("actual_revenue"), F.sum(typical))).first()[0]
+    actual, expected = (F.sum(F.col("weight") * amount) for amount in (F.col("actual_revenue"), typical))
+    scale = training.select(F.try_divide(actual, expected)).first()[0]
     predicted = F.greatest(finite(typical * (scale or 0.0)), F.lit(0.0))
     scored = current.select(
         "user_key", "previous_revenue", "actual_revenue", predicted.alias("predicted_revenue")
@@ -117,13 +118,17 @@ def _examples(
             F.sum(finite("order_value")).alias("revenue"),
         )
     )
+    whole_months = F.expr(f"12 * ({cutoff.year} - year(day)) + {cutoff.month} - month(day)")
+    own_month = whole_months + (F.col("day") < F.add_months(F.lit(cutoff), -whole_months)).cast("int")
+    user_days = materialize(user_days.withColumn("own_month", own_month).where("own_month >= 0"), "user-days")
+    months = sorted({0, *(month for (month,) in user_days.select("own_month").distinct().collect())})
     aggregates = [
         F.expr(f"ifnull({aggregate} FILTER (WHERE {days}), 0) AS {name}")
         for group, days in ((_HISTORY, "age > 0"), (_OUTCOMES, "age <= 0"))
         for name, aggregate in group.items()
     ]
     examples = materialize(
-        user_days.selectExpr("*", f"explode(sequence(0, {_TRAINING_MONTHS})) AS months_back")
+        user_days.withColumn("months_back", F.explode(F.filter(F.lit(months), lambda n: n <= F.col("own_month"))))
         .withColumn("as_of", F.add_months(F.lit(cutoff), -F.col("months_back")))
         .where("day < add_months(as_of, 1)")
         .selectExpr("*", "date_diff(as_of, day) AS age", "day >= add_months(as_of, -1) AS in_last_month")
@@ -132,7 +137,9 @@ def _examples(
         .where(population),
         "examples",
     )
-    return examples.where("months_back > 0"), examples.where("months_back = 0")
+    release(user_days)
+    training = examples.where("months_back > 0").withColumn("weight", 1 / F.col("months_back"))
+    return training, examples.where("months_back = 0")
 
 
 def _fit_probability(training: DataFrame, outcome: str) -> Column:
@@ -141,7 +148,8 @@ def _fit_probability(training: DataFrame, outcome: str) -> Column:
     if positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
     features = [_logarithm(name) for name in _ACTIVITY_FEATURES]
-    model = LogisticRegression(regParam=_REGULARIZATION).fit(_labelled(training, features, outcome))
+    labelled = _labelled(training, features, outcome)
+    model = LogisticRegression(regParam=_REGULARIZATION, weightCol="weight").fit(labelled)
     return 1 / (1 + F.exp(-_linear(model.intercept, model.coefficients, features)))
 
 
@@ -152,7 +160,7 @@ def _fit_amount(training: DataFrame, amount: str) -> Column:
     lowest, highest = labelled.selectExpr("min(label)", "max(label)").first()
     if lowest == highest:
         return F.expm1(F.lit(lowest or 0.0))
-    model = LinearRegression(regParam=_REGULARIZATION, solver="normal").fit(labelled)
+    model = LinearRegression(regParam=_REGULARIZATION, solver="normal", weightCol="weight").fit(labelled)
     fitted = _linear(model.intercept, model.coefficients, features)
     return F.expm1(F.least(F.greatest(fitted, F.lit(lowest)), F.lit(highest)))
 
@@ -163,7 +171,7 @@ def _logarithm(expression: str) -> str:
 
 def _labelled(training: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     vector = array_to_vector(F.expr(f"array({', '.join(features)})"))
-    return training.select(vector.alias("features"), F.expr(f"double({label}) AS label"))
+    return training.select(vector.alias("features"), F.expr(f"double({label}) AS label"), "weight")
 
 
 def _linear(intercept: float, weights: Sequence[float], features: Sequence[str]) -> Column:

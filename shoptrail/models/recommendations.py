@@ -9,7 +9,7 @@ exact without scoring every user against every product, and without ever pairing
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import SECONDS_PER_HOUR, time_slot, utc_date
@@ -17,19 +17,23 @@ from shoptrail.models.evaluation import Backtest
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ordered import row_number, scan
 from shoptrail.sources.messages import identified, timed
-from shoptrail.storage.scratch import materialize
+from shoptrail.storage.scratch import materialize, release
 
-_VOTING_PASSES = 2
+# A user's candidates on one shelf are worked out in blocks of this many, which spread over tasks.
+_RANKS_PER_BLOCK = 1_000
 
 # Every product is also on the catalogue shelf, for which each user has this much prior interest.
 _CATALOGUE = "catalogue"
 _PRIOR_INTEREST = 1.0
 
 
-def recommend_products(tracks: DataFrame, cutoff: date, per_user: int = 5) -> Backtest:
+def recommend_products(
+    tracks: DataFrame, cutoff: date, per_user: int = 5, shelves: int | None = None
+) -> Backtest:
     """For each user with product actions before ``cutoff``, the best products new to them.
 
-    The quality counts the suggestions that their users did act on in the following month.
+    The number of ``shelves`` defaults to twice the square root of the number of products. The
+    quality counts the suggestions that their users did act on in the following month.
     """
     interactions = timed(identified(tracks), "product_id").select(
         "user_key",
@@ -39,7 +43,7 @@ def recommend_products(tracks: DataFrame, cutoff: date, per_user: int = 5) -> Ba
     )
     day = F.col("day")
     history = materialize(interactions.where(day < cutoff).drop("day").distinct(), "history")
-    suggestions = materialize(_best_unseen(history, _shelve(history), per_user), "suggestions")
+    suggestions = materialize(_best_unseen(history, _shelve(history, shelves), per_user), "suggestions")
 
     held_out = interactions.where((day >= cutoff) & (day < F.add_months(F.lit(cutoff), 1)))
     acted = held_out.selectExpr("user_key", "product_id", "true AS hit").distinct()
@@ -49,22 +53,31 @@ def recommend_products(tracks: DataFrame, cutoff: date, per_user: int = 5) -> Ba
     return Backtest(suggestions, quality.first().asDict())
 
 
-def _shelve(history: DataFrame) -> DataFrame:
+def _shelve(history: DataFrame, shelves: int | None) -> DataFrame:
     """Each product with its ``popularity`` and ``shelf``, which is null if no vote reached it.
 
     The most popular products each found a shelf. Then sittings join the shelf of most of their
-    products, and products that of most of their sittings, in turn.
+    products, and products that of most of their sittings, in turn, until no further one is reached.
     """
     products = materialize(history.groupBy("product_id").agg(F.count("*").alias("popularity")), "products")
-    shelf_count = math.ceil(2 * math.sqrt(products.count()))
-    founders = products.orderBy(F.desc("popularity"), "product_id").limit(shelf_count)
-    shelved = founders.selectExpr("product_id", "'around ' || product_id AS shelf")
-    for _ in range(_VOTING_PASSES):
+    shelves = shelves or math.ceil(2 * math.sqrt(products.count()))
+    founders = products.orderBy(F.desc("popularity"), "product_id").limit(shelves)
+    shelved, reached = materialize(founders.selectExpr("product_id", "'around ' || product_id AS shelf"), "votes"), 0
+    while reached < (reached := shelved.count()):
         sittings = _vote(lookup(history, shelved, ["product_id"], "inner"), "sitting")
-        shelved = _vote(lookup(history, sittings, ["sitting"], "inner"), "product_id")
+        voted = materialize(_vote(lookup(history, sittings, ["sitting"], "inner"), "product_id"), "votes")
+        release(shelved)
+        shelved = voted
     return materialize(products.join(shelved, "product_id", "left"), "shelves")
 
 
+def ranks_up_to(rows: DataFrame, last: Column) -> DataFrame:
+    """Each row once per ``rank`` from 1 to ``last``. A long range is spread over tasks in blocks."""
+    blocks = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_BLOCK))))
+    ranks = F.sequence("_first", F.least(F.col("_first") + _RANKS_PER_BLOCK - 1, last))
+    return blocks.repartition(*blocks.columns).withColumn("rank", F.explode(ranks)).drop("_first")
+
+
 def _vote(ballots: DataFrame, subject: str) -> DataFrame:
     tally = ballots.groupBy(subject, "shelf").count()
     return tally.groupBy(subject).agg(F.expr("max_by(shelf, struct(count, shelf)) AS shelf"))
@@ -83,7 +96,7 @@ def _best_unseen(history: DataFrame, products: DataFrame, per_user: int) -> Data
         .agg(F.expr(f"sum(if(shelf = '{_CATALOGUE}', 0, count)) AS interest"), F.expr("count(*) AS seen"))
     )
     # A shelf's first ``seen + per_user`` products include the ``per_user`` best unseen ones.
-    leaders = interests.selectExpr("*", f"explode(sequence(1L, seen + {per_user})) AS rank")
+    leaders = ranks_up_to(interests, F.col("seen") + per_user)
     candidates = (
         lookup(leaders, lookup(ranked, volumes, ["shelf"], "inner"), ["shelf", "rank"], "inner")
         .groupBy("user_key", "product_id")

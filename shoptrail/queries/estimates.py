@@ -1,6 +1,6 @@
 """Queries whose answers are estimated by sketches or learned by models."""
 
-import logging
+import sys
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +17,6 @@ from shoptrail.queries.dates import FORECAST_START, LAST_MONTH_START
 from shoptrail.sources.messages import MessageTables
 from shoptrail.storage.scratch import scratch_folder
 
-logger = logging.getLogger(__name__)
-
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users and sessions per day, week and month, estimated from stored daily sketches."""
@@ -83,5 +81,5 @@ def unusual_session_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reported(model: str, backtest: Backtest) -> DataFrame:
-    logger.info("Held-out quality of the %s model: %s", model, backtest.quality)
+    print(f"Held-out quality of the {model} model: {backtest.quality}", file=sys.stderr)
     return backtest.predictions

@@ -1,8 +1,7 @@
 """The models: better than their baselines on a held-out period, and blind to that period."""
 
-import os
 from collections import Counter, defaultdict
-from pathlib import Path
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -19,13 +18,13 @@ from shoptrail.session import concurrently
 from shoptrail.sources.catalog import ORDERS, PAGES, TRACKS
 from shoptrail.sources.messages import COUPON_APPLIED, MessageTables, unify_events
 from tests.brute_force import area_under_roc
-from tests.support import ask_duckdb, assert_rows, messages, rows_of
+from tests.support import ask_duckdb, assert_rows, data_folder, messages, rows_of
 
 
 @pytest.fixture(scope="module")
 def large_shop():
     """Enough users for differences in accuracy to mean something."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="module")
@@ -148,6 +147,43 @@ def test_rows_from_the_cutoff_on_have_no_influence(spark, awkward, model, inputs
     assert all(0 <= row[-1] < np.inf for row in expected)
 
 
+@pytest.mark.parametrize(
+    ("model", "columns", "population"),
+    [
+        (next_month.purchase_propensity, "count(*) FILTER (buys AND past), bool_or(buys AND next)", "NOT buys AND past"),
+        (next_month.churn_risk, "count(*) FILTER (NOT buys AND recent), NOT bool_or(NOT buys AND next)", "NOT buys AND recent"),
+        (next_month.customer_value, "sum(if(recent, spent, 0)), sum(if(next, spent, 0))", "buys AND past"),
+    ],
+)
+def test_populations_baselines_and_outcomes_are_those_of_the_raw_tables(awkward, awkward_shop, model, columns, population):
+    expected = f"""
+        SELECT user_key, {columns} FROM (
+            SELECT user_key, source = 'order_completed' AS buys, if(isfinite(amount), amount, 0) AS spent,
+                   ts < '2024-01-01' AS past, past AND ts >= '2023-12-01' AS recent,
+                   NOT past AND ts < '2024-02-01' AS next
+            FROM messages WHERE source != 'identifies' AND user_key != '||' AND ts IS NOT NULL
+        ) GROUP BY user_key HAVING bool_or({population})
+    """
+    scored = model(awkward.events, awkward.orders, LAST_MONTH_START).predictions
+    assert_rows(scored.select(scored.columns[:-1]), ask_duckdb(awkward_shop, expected))
+
+
+def test_a_month_of_a_year_ago_changes_the_fits(spark):
+    def orders_on(days: list[date]):
+        rows = ({"user_id": str(day.day % 3), "timestamp": f"{day} 10:00:00", "order_value": "10"} for day in days)
+        return messages(spark, ORDERS, *rows)
+
+    every_day = [LAST_MONTH_START - timedelta(back) for back in range(1, 57)]
+    old_mondays = [LAST_MONTH_START - timedelta(weeks=back) for back in range(53, 57)]
+    events = unify_events(messages(spark, PAGES), messages(spark, TRACKS))
+    forecasts, values = [], []
+    for orders in (orders_on(every_day), orders_on(every_day + 20 * old_mondays)):
+        forecasts.append(forecast_daily_revenue(orders, LAST_MONTH_START).predictions.first().predicted_revenue)
+        values.append(rows_of(next_month.customer_value(events, orders, LAST_MONTH_START).predictions)[0][-1])
+    assert forecasts[0] == pytest.approx(10) and forecasts[1] > 12
+    assert values[0] != pytest.approx(values[1], rel=1e-3)
+
+
 def test_planted_sessions_stand_out_for_the_right_reason(spark, sample_shop):
     def planted(session, count, **columns):
         """Abusive traffic, made up for the test. A ``{}`` in a value stands for the message's number."""

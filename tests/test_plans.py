@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.models.recommendations import ranks_up_to
 from shoptrail.operators.ordered import HOT_KEY_ROWS_SETTING, row_number, scan
 from shoptrail.operators.pairs import tiled_pairs
 from shoptrail.operators.timelines import trailing_sums
@@ -67,6 +68,25 @@ def test_a_scan_spreads_a_hot_key(skewed):
     assert largest_share(numbered.where("number > 0")) < 0.15
 
 
+@pytest.mark.parametrize("key", ["key", None])
+def test_a_scan_computes_its_input_once(wide_spark, skewed, key):
+    seen = wide_spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    numbered = scan(skewed.mapInArrow(counted, skewed.schema), key, ["second"], number=row_number())
+    assert numbered.where("number > 0").count() == seen.value == 30_000
+
+
+def test_the_candidates_of_a_user_who_saw_the_whole_catalogue_are_spread(wide_spark):
+    ranks = ranks_up_to(wide_spark.range(1).selectExpr("id + 100000 AS seen"), F.col("seen") + 5)
+    assert tuple(ranks.selectExpr("count(*)", "count(DISTINCT rank)", "max(rank)").first()) == (100_005,) * 3
+    assert largest_share(ranks) < 0.15
+
+
 def test_sliding_sums_spread_a_hot_key(skewed):
     summed = trailing_sums(skewed, "key", 60, total=F.lit(1))
     assert largest_share(summed.where("total > 0")) < 0.15
