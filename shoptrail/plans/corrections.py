@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import finite, sum_or_zero
 from shoptrail.functions.times import SECONDS_PER_DAY, seconds_between, utc_date
-from shoptrail.plans.facts import first_deliveries, latest_per_order
+from shoptrail.plans.facts import first_deliveries
 from shoptrail.plans.user_stats import user_stats
 from shoptrail.sources.messages import having
 
@@ -36,11 +36,21 @@ def repair_times(messages: DataFrame, max_lead_seconds: int = 60, max_delay_days
 def corrected_user_stats(
     events: DataFrame, orders: DataFrame, snapshot_date: date | None = None
 ) -> DataFrame:
-    """The snapshot with repaired times, each event once, and each order in its latest version."""
-    versions = having(repair_times(orders), "order_id").select(
-        "order_id", "user_key", "timestamp", "order_value", "received_at", "message_id"
+    """The snapshot with repaired times, each event once, and each order once.
+
+    An order has the buyer and amount of its latest version but the time of its first, since an
+    amendment is no new purchase. A message without an order id adds its revenue once, but no order.
+    """
+    arrival = F.struct("received_at", "message_id")
+    current = (
+        repair_times(orders)
+        .groupBy("order_id", F.expr("if(order_id IS NULL, message_id, NULL) AS lone_message"))
+        .agg(
+            F.min_by("timestamp", arrival).alias("timestamp"),
+            *(F.max_by(name, arrival).alias(name) for name in ("user_key", "order_value")),
+        )
     )
-    return user_stats(first_deliveries(repair_times(events)), latest_per_order(versions), snapshot_date)
+    return user_stats(first_deliveries(repair_times(events)), current, snapshot_date)
 
 
 def revenue_restatements(orders: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import lookup, stacked
 from shoptrail.operators.pairs import recurring_pairs
 from shoptrail.operators.subsequences import frequent_subsequences
 from shoptrail.sources.messages import ADD_TO_CART, PRODUCT_VIEWED, having, timed
@@ -11,17 +11,23 @@ from shoptrail.storage.scratch import materialize
 
 
 def product_funnel(tracks: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per product, the sessions that view it, that cart it, and that order after carting it.
+    """Per product, the sessions that view it, then cart it, and then order.
 
-    Orders do not list their products, so the last count is as near to sales as the messages get.
+    A step counts from the very second of the one before. Sessions that cart a product but never
+    after viewing it are ``carted_unviewed``. Orders do not list their products, so ``ordered`` is as
+    near to sales as the messages get.
     """
     is_view, is_addition = (F.col("event_name") == name for name in (PRODUCT_VIEWED, ADD_TO_CART))
+    keys, time = ["session_id", "product_id"], F.col("timestamp")
+    steps = timed(tracks.where(is_view | is_addition), *keys).select(*keys, "event_name", "timestamp")
+    first_views = steps.where(is_view).groupBy(*keys).agg(F.min(time).alias("viewed"))
     visits = (
-        timed(tracks.where(is_view | is_addition), "session_id", "product_id")
-        .groupBy("session_id", "product_id")
+        stacked(first_views, lookup(steps.where(is_addition), first_views, keys))
+        .groupBy(*keys)
         .agg(
-            F.bool_or(is_view).alias("viewed"),
-            F.min(F.when(is_addition, F.col("timestamp"))).alias("added"),
+            F.min("viewed").alias("viewed"),
+            F.min(F.when(time >= F.col("viewed"), time)).alias("added"),
+            F.count(time).alias("additions"),
         )
     )
     last_orders = orders.groupBy("session_id").agg(F.max("timestamp").alias("last_order"))
@@ -29,9 +35,10 @@ def product_funnel(tracks: DataFrame, orders: DataFrame) -> DataFrame:
         lookup(visits, last_orders, ["session_id"])
         .groupBy("product_id")
         .agg(
-            F.count_if("viewed").alias("viewed"),
+            F.count("viewed").alias("viewed"),
             F.count("added").alias("carted"),
             F.count_if(F.col("added") <= F.col("last_order")).alias("ordered"),
+            F.expr("count_if(additions > 0 AND added IS NULL) AS carted_unviewed"),
         )
         .withColumns(
             {"cart_rate": F.try_divide("carted", "viewed"), "order_rate": F.try_divide("ordered", "carted")}
