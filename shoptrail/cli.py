@@ -4,11 +4,13 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from shoptrail import commands
 from shoptrail.queries import all_queries
 from shoptrail.session import create_session
 from shoptrail.sources.catalog import ALL_SOURCES, Source
+from shoptrail.storage.dated import TARGET_FILE_BYTES
 from shoptrail.storage.scratch import scratch_scope
 
 _SOURCES = {source.export_folder: source for source in ALL_SOURCES}
@@ -59,6 +61,8 @@ def _parser() -> argparse.ArgumentParser:
     add("check", commands.check, conf, exports, rows)
     add("files", commands.files, conf, data, rows).add_argument("--prefix", default="")
     add("show", commands.show, conf, data, rows)
+    add("upload", commands.upload, conf, data, output).add_argument("--prefix", default="")
+    add("read", commands.read, conf, data, rows).add_argument("name", help="the object's name in the store")
     add("build", commands.build, conf, data, output, day, lenient).add_argument(
         "--load-id", help="repeat it to resume a stopped run (default: a new run)"
     )
@@ -70,6 +74,15 @@ def _parser() -> argparse.ArgumentParser:
     merge = add("merge", commands.merge, conf, data, output, lenient, rows)
     merge.add_argument("table", choices=commands.INCREMENTAL_TABLES)
     merge.add_argument("--batch", type=int, required=True, help="the number of this delivery")
+    add("compact", commands.compact, conf, data).add_argument(
+        "--target-bytes", type=int, default=TARGET_FILE_BYTES, help="the file size to aim for"
+    )
+    add("erase", commands.erase, conf, data).add_argument(
+        "--requests", required=True, help="a Parquet table with user_id and email"
+    )
+    add("share", commands.share, conf, data, output).add_argument(
+        "--secret-file", type=Path, required=True, help="a local file with the secret behind the tokens"
+    )
 
     stream = add("stream", commands.stream, conf, data, output, rows)
     stream.add_argument("job", choices=commands.STREAMING_JOBS)

@@ -4,19 +4,21 @@ import posixpath
 import uuid
 from collections.abc import Collection, Iterable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.times import utc_today
 from shoptrail.jobs import incremental
 from shoptrail.jobs.exports import load_exports
+from shoptrail.jobs.privacy import erase_users, export_pseudonymous
 from shoptrail.jobs.warehouse import Warehouse
 from shoptrail.plans.export_checks import validate_exports, with_inferred_types
 from shoptrail.queries import Query, all_queries, defaults_of
 from shoptrail.sources.catalog import ALL_SOURCES, FACT_SOURCES, Source
-from shoptrail.sources.csv_exports import file_records, read_csv
+from shoptrail.sources.csv_exports import file_records, read_csv, read_csv_object
 from shoptrail.sources.messages import MessageTables
-from shoptrail.sources.object_store import list_objects
+from shoptrail.sources.object_store import list_objects, upload_files
 from shoptrail.storage.scratch import materialize
 from shoptrail.storage.writers import export_csv
 from shoptrail.streaming import facts, journeys, totals
@@ -94,6 +96,16 @@ def show(spark: SparkSession, data: str, rows: int) -> None:
     _show(typed, rows)
 
 
+def upload(spark: SparkSession, data: str, output: str, prefix: str) -> None:
+    """Copy a file or folder to a store unchanged."""
+    print(f"Uploaded {upload_files(spark, data, output, prefix)} file(s)")
+
+
+def read(spark: SparkSession, data: str, name: str, rows: int) -> None:
+    """Show one CSV object of a store, in which quoted fields may span lines."""
+    _show(read_csv_object(spark, data, name), rows)
+
+
 def build(
     spark: SparkSession,
     data: str,
@@ -141,15 +153,31 @@ def merge(
     _show(target.read(), rows)
 
 
+def compact(spark: SparkSession, data: str, target_bytes: int) -> None:
+    """Merge the small files in each date of an incremental event table."""
+    print(f"Compacted {len(incremental.EventFacts(spark, data).table.compact(target_bytes))} date(s)")
+
+
+def erase(spark: SparkSession, data: str, requests: str) -> None:
+    """Remove the people whom a table of requests names from a warehouse's facts and snapshots."""
+    erase_users(Warehouse(spark, data), spark.read.parquet(requests))
+
+
+def share(spark: SparkSession, data: str, output: str, secret_file: Path) -> None:
+    """Export events and orders with tokens in place of users, devices and sessions."""
+    tables = MessageTables(spark, data)
+    export_pseudonymous(tables.events, tables.orders, secret_file.read_text("utf-8").strip(), output)
+
+
 def stream(
     spark: SparkSession, job: str, data: str, output: str, checkpoint: str, interval: str | None, rows: int
 ) -> None:
     """Run a streaming job on the files that appear in a folder; show its table if any did."""
     running = STREAMING_JOBS[job](spark, output)
-    source = data if isinstance(running, facts.OrderFiles) else MessageStreams(spark, data)
-    started = running.start(source, Schedule(checkpoint, interval))
+    on_files = isinstance(running, facts.OrderFiles)
+    started = running.start(data if on_files else MessageStreams(spark, data), Schedule(checkpoint, interval))
     started.awaitTermination()
-    if any(progress.numInputRows for progress in started.recentProgress):
+    if on_files or any(progress.numInputRows for progress in started.recentProgress):
         _show(running.read(), rows)
 
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from shoptrail.plans import profiles, sketches, user_stats
 from shoptrail.plans.facts import FACT_EVENTS_SCHEMA, fact_events, fact_orders, latest_per_order
 from shoptrail.sources.messages import PAGE_VIEW, Messages
+from shoptrail.storage.dated import DatedTable
 from shoptrail.storage.scratch import cached
 from shoptrail.storage.tables import BatchTable, KeyedTable
-from shoptrail.storage.writers import add_batch, read_table
 
 
 class IncrementalTable(Protocol):
@@ -32,16 +32,15 @@ class EventFacts:
     """The event facts by date. A late row is added to its own day without rewriting that day."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+        self.table = DatedTable(spark, path, f"{FACT_EVENTS_SCHEMA}, batch int", "event_date")
 
     def merge(self, messages: Messages, batch: int) -> None:
         """Add a batch's events."""
-        add_batch(fact_events(messages.events), self.path, "event_date", batch)
+        self.table.add_batch(fact_events(messages.events), batch)
 
     def read(self) -> DataFrame:
         """The stored facts, each with the ``batch`` that brought it."""
-        return read_table(self.spark, self.path, f"{FACT_EVENTS_SCHEMA}, batch int")
+        return self.table.read()
 
     def daily_summary(self) -> DataFrame:
         """What each date holds, and over which batches it came in."""
@@ -100,7 +99,7 @@ class CurrentUserStats:
 
     def __init__(self, spark: SparkSession, path: str):
         self.totals = KeyedTable(spark, f"{path}/totals", ["user_key"])
-        self.counted = BatchTable(spark, f"{path}/counted_ids")
+        self.counted = BatchTable(spark, f"{path}/counted_ids", found_by=["id"])
 
     def merge(self, messages: Messages, batch: int) -> None:
         """Merge a batch's events and orders.
@@ -112,20 +111,19 @@ class CurrentUserStats:
             return
         totals = user_stats.message_totals(messages.events, messages.orders)
         with cached(user_stats.merge_totals(totals, "user_key", *user_stats.COUNTED_IDS)) as per_id:
-            self.counted.write(self._unseen(per_id).withColumn("batch", F.lit(batch)), batch)
-            new_ids = self.counted.read().where(F.col("batch") == batch).select("id.*")
-            changes = user_stats.with_new_ids(per_id, new_ids)
+            ids = user_stats.named_ids(per_id).selectExpr("struct(*) AS id")
+            seen = self.counted.read_matching(ids)
+            unseen = ids if seen is None else ids.join(seen, "id", "left_anti")
+            self.counted.write(unseen.withColumn("batch", F.lit(batch)), batch)
+            counted = self.counted.read_matching(ids)
+            new_ids = ids.limit(0) if counted is None else counted.where(F.col("batch") == batch)
+            changes = user_stats.with_new_ids(per_id, new_ids.select("id.*"))
             self.totals.merge(changes, batch, lambda rows: user_stats.merge_totals(rows, "user_key"))
 
     def read(self, snapshot_date: date | None = None) -> DataFrame:
         """The snapshot of all merged batches; it equals a full rebuild."""
         return user_stats.snapshot(self.totals.read(), snapshot_date)
 
-    def _unseen(self, per_id: DataFrame) -> DataFrame:
-        ids = user_stats.named_ids(per_id).selectExpr("struct(*) AS id")
-        seen = self.counted.read_matching(ids, ["id"])
-        return ids if seen is None else ids.join(seen, "id", "left_anti")
-
 
 class ActivitySketches:
     """One small summary per day, from which active users of any period are estimated."""

@@ -12,8 +12,9 @@ from shoptrail.functions.identity import with_user_key
 from shoptrail.plans.dimensions import dimension_tables
 from shoptrail.plans.facts import FACT_EVENTS_SCHEMA, FACT_ORDERS_SCHEMA, fact_events, fact_orders
 from shoptrail.plans.user_stats import USER_STATS_SCHEMA, past_snapshots, user_stats
+from shoptrail.storage.dated import DatedTable
 from shoptrail.storage.files import Location
-from shoptrail.storage.writers import read_table, replace_dates, replace_table, stored_together
+from shoptrail.storage.writers import replace_dates, replace_table, stored_together
 
 
 @dataclass(frozen=True)
@@ -41,14 +42,23 @@ class Warehouse:
         """Where a table is stored."""
         return f"{self.folder}/{table.name}"
 
+    def dated(self, table: Table) -> DatedTable:
+        """A stored table, for work on single dates of it."""
+        return DatedTable(self.spark, self.path(table), table.schema, table.date_column)
+
     def read(self, table: Table) -> DataFrame:
-        """A stored table."""
-        return read_table(self.spark, self.path(table), table.schema)
+        """A stored table's rows."""
+        return self.dated(table).read()
 
     def read_snapshot(self, snapshot_date: date) -> DataFrame:
         """The stored user snapshot of one date."""
         return self.read(USER_STATS).where(F.col(USER_STATS.date_column) == snapshot_date)
 
+    def write_facts(self, events: DataFrame, orders: DataFrame) -> None:
+        """Replace both fact tables."""
+        for table, facts in _facts(events, orders).items():
+            replace_table(facts, self.path(table), table.date_column)
+
     def write_snapshot(self, events: DataFrame, orders: DataFrame, snapshot_date: date) -> None:
         """Build the snapshot of one date and replace that date only."""
         self._replace_snapshots(user_stats(events, orders, snapshot_date), [snapshot_date])
@@ -76,7 +86,7 @@ class Warehouse:
         skips it and redoes only a table that was cut short. The marker lies among the table's
         files and so disappears when another load replaces them.
         """
-        for table, facts in (FACT_EVENTS, fact_events(events)), (FACT_ORDERS, fact_orders(orders)):
+        for table, facts in _facts(events, orders).items():
             marker = self._marker(self.path(table), load_id)
             if not marker.exists():
                 replace_table(facts, self.path(table), table.date_column)
@@ -118,3 +128,7 @@ class Warehouse:
 
     def _marker(self, folder: str, load_id: str) -> Location:
         return Location(self.spark, f"{folder}/_LOADED_{quote(load_id, safe='')}")
+
+
+def _facts(events: DataFrame, orders: DataFrame) -> dict[Table, DataFrame]:
+    return {FACT_EVENTS: fact_events(events), FACT_ORDERS: fact_orders(orders)}

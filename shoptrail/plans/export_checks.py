@@ -4,6 +4,8 @@
 or :func:`~shoptrail.sources.csv_exports.file_records` of a store. An object's top folder is its source.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from shoptrail.functions.numbers import NUMBER_PATTERN
 from shoptrail.functions.times import STRICT_TIME_PATTERN, lenient_time
 from shoptrail.operators.joins import lookup
 from shoptrail.sources.catalog import FACT_SOURCES
-from shoptrail.sources.csv_exports import missing_columns
+from shoptrail.sources.csv_exports import document_records, missing_columns
 from shoptrail.storage.scratch import materialize
 
 # Column types from narrowest to widest. Each of the first three also holds the ones before it.
@@ -82,6 +84,44 @@ def with_inferred_types(text: DataFrame) -> DataFrame:
     return numbered.select(*values).toDF(*text.columns)
 
 
+def typed_cells(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per non-null value of a typed table, in the column for its kind of type.
+
+    The first column is kept as ``object_name``, and ``names`` are what to call the others.
+    """
+    holders = {"whole_value": "bigint", "double_value": "double", "time_value": "timestamp", "text_value": "string"}
+
+    def cell(name: str, data_type: str, value: Column) -> Column:
+        held_as = "bigint" if data_type == "int" else data_type
+        values = ((value if kind == held_as else F.lit(None)).cast(kind).alias(at) for at, kind in holders.items())
+        return F.struct(F.lit(name).alias("column_name"), F.lit(data_type).alias("inferred_type"), *values)
+
+    numbered = table.toDF("object_name", *(f"_c{position}" for position in range(len(names))))
+    cells = [cell(name, kind, F.col(own)) for name, (own, kind) in zip(names, numbered.dtypes[1:], strict=True)]
+    melted = numbered.select("object_name", F.inline(F.array(*cells or [cell("", "string", F.lit(None))])))
+    return melted.dropna(how="all", subset=list(holders))
+
+
+def describe_objects(objects: DataFrame) -> DataFrame:
+    """Each object's size and SHA-256 and, for CSV, what it holds when quoted fields may span lines."""
+    is_csv = F.col("object_name").endswith(".csv")
+    named = F.slice("fields", 1, F.array_size("header"))
+    filled = F.array_compact(F.transform(named, lambda field: csv_value(field)))
+    shapes = (
+        document_records(objects.where(is_csv), multiline=True)
+        .withColumn("filled", filled)
+        .groupBy("object_name")
+        .agg(
+            F.expr("bigint(ifnull(max(array_size(header)), 0)) AS header_fields"),
+            F.expr("count(filled) AS records"),
+            F.expr("ifnull(sum(array_size(filled)), 0) AS filled_fields"),
+            F.expr(r"ifnull(sum(array_size(filter(filled, f -> contains(f, '\n')))), 0) AS multiline_fields"),
+        )
+    )
+    sizes = ("bigint(octet_length(content)) AS size_bytes", "sha2(content, 256) AS sha256")
+    return objects.selectExpr("object_name", *sizes).join(shapes, "object_name", "left")
+
+
 def copied_exports(objects: DataFrame) -> DataFrame:
     """The export files that repeat an earlier one of their source, and so double its ``data_rows``.
 

@@ -9,11 +9,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.queries import behaviour, customers, estimates, exports, history, live, quality, warehouse
+from shoptrail.queries import (
+    behaviour,
+    customers,
+    estimates,
+    exports,
+    history,
+    live,
+    privacy,
+    quality,
+    warehouse,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (warehouse, exports, quality, history, customers, behaviour, live, estimates)
+_MODULES = (warehouse, exports, quality, history, privacy, customers, behaviour, live, estimates)
 
 
 def all_queries() -> dict[str, Query]:

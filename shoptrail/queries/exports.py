@@ -4,17 +4,29 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.jobs.exports import land_export, load_exports
-from shoptrail.plans.export_checks import copied_exports, infer_column_types, validate_exports
+from shoptrail.operators.joins import stacked
+from shoptrail.plans.export_checks import (
+    copied_exports,
+    describe_objects,
+    infer_column_types,
+    typed_cells,
+    validate_exports,
+    with_inferred_types,
+)
 from shoptrail.queries.dates import SNAPSHOT_DATE
+from shoptrail.session import concurrently
 from shoptrail.sources.catalog import ALL_SOURCES, FACT_SOURCES, IDENTIFIES, ORDERS, PAGES, TRACKS, Source
-from shoptrail.sources.csv_exports import CsvExport, document_records, read_documents
+from shoptrail.sources.csv_exports import ANY_COLUMNS, CsvExport, document_records, read_documents
 from shoptrail.sources.object_store import (
     in_folders,
     list_objects,
     read_archive,
+    read_objects,
     relative_name,
+    upload_files,
     write_objects,
 )
 from shoptrail.storage.files import Location
@@ -74,6 +86,31 @@ def uploaded_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(uploads, _UPLOAD_COLUMNS)
 
 
+def raw_files_upload(spark: SparkSession, data_dir: str, prefix: str = "test-data/") -> DataFrame:
+    """Each raw file's size, digest and CSV shape, read back from the store that it was uploaded to."""
+    store = scratch_folder(spark, "store")
+    with scratch_scope():
+        source = scratch_folder(spark, "raw")
+        Location(spark, source).make_folder()
+        write_objects(read_archive(spark, data_dir), source)
+        upload_files(spark, source, store, prefix)
+    return describe_objects(read_objects(spark, store)).withColumnRenamed("object_name", "stored_name")
+
+
+def csv_typed_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of the four CSV sources, each read into a table with inferred column types."""
+    root = _restore_exports(spark, data_dir, ALL_SOURCES)
+
+    def cells(folder: str) -> DataFrame:
+        export = CsvExport(spark, f"{root}/{folder}", ANY_COLUMNS)
+        names = export.column_names()
+        table = with_inferred_types(export.rows(names, "object_name"))
+        return typed_cells(table, names).select(F.lit(folder).alias("source"), "*")
+
+    of_sources = concurrently(spark, cells, [source.export_folder for source in ALL_SOURCES])
+    return stacked(*of_sources.values()).withColumn("object_name", relative_name(spark, root, "object_name"))
+
+
 def file_inventory(spark: SparkSession, data_dir: str, prefix: str = "pages") -> DataFrame:
     """The store's objects whose names begin with a prefix, with their sizes."""
     root = scratch_folder(spark, "store")

@@ -5,7 +5,9 @@ from datetime import date
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoptrail.functions.times import utc_week
 from shoptrail.jobs.incremental import (
     CurrentOrders,
     CurrentProfiles,
@@ -24,7 +26,8 @@ from shoptrail.queries.dates import (
 )
 from shoptrail.sources.arrivals import arrival_batches, arrived_before
 from shoptrail.sources.messages import MessageTables
-from shoptrail.storage.scratch import scratch_folder
+from shoptrail.storage.dated import TARGET_FILE_BYTES
+from shoptrail.storage.scratch import materialize, scratch_folder
 
 Table = TypeVar("Table", bound=IncrementalTable)
 
@@ -34,6 +37,33 @@ def fact_events_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged(EventFacts, spark, data_dir).daily_summary()
 
 
+def fact_events_compaction(
+    spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Each date's rows and files after weekly deliveries, a compaction and a retry of the last one."""
+    history, facts = MessageTables(spark, data_dir), EventFacts(spark, scratch_folder(spark, "merged"))
+    weeks = sorted(week for (week,) in history.events.select(utc_week("received_at")).distinct().collect())
+    batches = {batch: history.where(arrived) for batch, arrived in arrival_batches(weeks[1:]).items()}
+    for batch, delivery in batches.items():
+        facts.merge(delivery, batch)
+    before = materialize(facts.table.file_sizes().toDF("day", "files_before", "bytes_before"), "files")
+    facts.table.compact(target_bytes)
+    facts.merge(batches[max(batches)], max(batches))
+
+    after = facts.table.file_sizes().selectExpr("event_date AS day", "files AS files_after")
+    dates = facts.read().groupBy("event_date").agg(
+        F.count("*").alias("event_rows"),
+        F.count("url").alias("url_rows"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.min("timestamp").alias("first_time"),
+        F.max("timestamp").alias("last_time"),
+        F.count_distinct("batch").alias("batches"),
+    )
+    for files in (before, after):
+        dates = dates.join(files, F.expr("event_date <=> day")).drop("day")
+    return dates
+
+
 def fact_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order, merged delivery by delivery."""
     return _merged(CurrentOrders, spark, data_dir).read()

@@ -3,27 +3,28 @@
 Spark's CSV reader applies one header to all files and would silently shift values into the
 wrong columns. Here tasks fetch just the first line of each file, Spark parses the data lines by
 position, splitting large files as usual, and each line is matched with its own file's header.
+Files whose names Spark hides or cannot open are read by Python tasks and treated alike.
 """
 
-import io
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.csv import csv_fields, csv_header, csv_records, csv_value
 from shoptrail.operators.joins import lookup, stacked
-from shoptrail.session import core_count, many_small_files
+from shoptrail.session import many_small_files
 from shoptrail.sources.catalog import Source
-from shoptrail.sources.object_store import in_folders, list_objects, relative_name, uri_path
+from shoptrail.sources.listing import list_files, literally
+from shoptrail.sources.object_store import read_objects, relative_name, uri_path
+from shoptrail.sources.text_lines import SHOWN_ODD_NAMES, body_lines, spark_can_open, with_first_lines
 from shoptrail.storage.files import Location
 from shoptrail.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-CSV_FILES_AT_ANY_DEPTH = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+ANY_COLUMNS = Source(table="CSV", export_folder="", required=(), optional=())
 
 # More distinct header names than this means that files without a header are being read.
 _MAX_COLUMN_NAMES = 5_000
@@ -38,20 +39,30 @@ class CsvExport:
     Opening an export reads the headers and fails on a missing path. All values stay untrimmed
     text; empty and absent fields are null, surplus ones are dropped. A file that lacks a required
     column gives no rows; it is logged and listed in :attr:`refused`.
+
+    A caller that wants just a bounded part of the paths' listing passes that as ``only``.
     """
 
-    def __init__(self, spark: SparkSession, paths: str | Sequence[str], source: Source):
+    def __init__(
+        self, spark: SparkSession, paths: str | Sequence[str], source: Source, only: DataFrame | None = None
+    ):
+        paths = [paths] if isinstance(paths, str) else list(paths)
         self.spark = spark
-        self.paths = [paths] if isinstance(paths, str) else list(paths)
         self.source = source
+        self._store, _ = Location(spark, paths[0]).for_tasks()
+        self._store_uri = Location(spark, paths[0]).store_uri()
 
-        headers = _headers_of(_list_files(spark, self.paths), self.paths[0]).where("header IS NOT NULL")
+        files = list_files(spark, paths) if only is None else only.withColumn("root", F.col("file"))
+        files = files.where(F.col("file").endswith(".csv")).withColumn("plain", spark_can_open())
+        headers = with_first_lines(files, self._store).withColumn("header", csv_header(F.col("first_line")))
         missing = missing_columns(headers["header"], source)
-        self._headers = materialize(headers.withColumn("missing_columns", missing), "headers")
+        self._headers = materialize(headers.withColumn("missing_columns", missing).drop("first_line"), "headers")
         self._totals = totals = self._headers.selectExpr(
             "count(*) AS files",
+            "count_if(NOT plain) AS odd_files",
+            "collect_set(root) FILTER (WHERE plain) AS plain_roots",
             "ifnull(sum(octet_length(file)), 0) AS name_bytes",
-            "ifnull(max(size(header)) FILTER (WHERE missing_columns IS NULL), 1) AS width",
+            "ifnull(max(array_size(header)) FILTER (WHERE missing_columns IS NULL), 1) AS width",
             "count(missing_columns) AS refused",
             "min(file || ' lacks ' || missing_columns) AS example",
         ).first()
@@ -61,7 +72,7 @@ class CsvExport:
     @property
     def refused(self) -> DataFrame:
         """The ``file`` and ``missing_columns`` of every refused file."""
-        return self._headers.where("missing_columns IS NOT NULL").drop("header")
+        return self._headers.where("missing_columns IS NOT NULL").select("file", "missing_columns")
 
     def column_names(self) -> list[str]:
         """The source's known columns, then all others that any accepted file names."""
@@ -75,7 +86,7 @@ class CsvExport:
     def rows(self, columns: Sequence[str] | None = None, file_column: str | None = None) -> DataFrame:
         """One row per data line with ``columns``, by default those that the source knows.
 
-        ``file_column`` names an extra first column for the URI of each line's file.
+        ``file_column`` names an extra first column for the path of each line's file within the store.
         """
         columns = list(columns or self.source.text_columns)
         layouts = self._accepted().select("file", _positions(columns).alias("positions"))
@@ -87,25 +98,61 @@ class CsvExport:
         matched = lookup(self._lines(), layouts, ["file"], "inner")
         return matched.selectExpr(*values).toDF(*_distinct_ignoring_case(columns))
 
+    def records(self) -> DataFrame:
+        """Each data line's ``file``, ``header`` and still quoted ``fields``, and a row without per file."""
+        # Without a separator or quotes, the reader only drops each header and the blank lines.
+        plain = self._plain_lines("line string", sep="\uffff", quote="")
+        lines = stacked(plain, self._odd_lines()).select("file", csv_fields(F.col("line")).alias("fields"))
+        headers = self._headers.select("file", "header")
+        return stacked(headers, lookup(lines, headers, ["file"], "inner"))
+
     def _accepted(self) -> DataFrame:
-        return self._headers.where("missing_columns IS NULL")
+        return self._headers.where("header IS NOT NULL AND missing_columns IS NULL")
 
     def _lines(self) -> DataFrame:
         fields = [f"_c{position}" for position in range(self._totals.width)]
         # With a column to prune, the parser pads and cuts ragged lines instead of rejecting them.
-        schema = ", ".join(f"{name} string" for name in [*fields, "_unused"])
-        reader = self.spark.read.schema(schema).options(**CSV_FILES_AT_ANY_DEPTH)
+        plain = self._plain_lines(", ".join(f"{name} string" for name in [*fields, "_unused"]), escape='"')
+        values = F.transform(csv_fields(F.col("line")), lambda field: csv_value(field))
+        return stacked(
+            plain.selectExpr("file", f"array({', '.join(fields)}) AS fields"),
+            self._odd_lines().select("file", values.alias("fields")),
+        )
+
+    def _plain_lines(self, schema: str, **options: str) -> DataFrame:
+        """The data lines of the files that Spark can open, parsed by its reader, with their ``file``."""
+        roots = [literally(self._store_uri + root) for root in self._totals.plain_roots]
+        reader = self.spark.read.schema(schema).options(recursiveFileLookup=True, pathGlobFilter="*.csv")
         with many_small_files(self.spark):
-            lines = reader.csv(self.paths, header=True, escape='"')
-        return lines.selectExpr("_metadata.file_path AS file", f"array({', '.join(fields)}) AS fields")
+            lines = reader.csv(roots, header=True, **options)
+        # This prunes the listing of the few odd names that Spark does not pass over by itself.
+        openable = lines.where(~uri_path("_metadata.file_path").rlike(SHOWN_ODD_NAMES))
+        return openable.withColumn("file", uri_path("_metadata.file_path"))
+
+    def _odd_lines(self) -> DataFrame:
+        """The unparsed data lines of the other files."""
+        if not self._totals.odd_files:
+            return self.spark.sql("SELECT '' AS file, '' AS line LIMIT 0")
+        return body_lines(self._accepted().where("NOT plain"), self._store)
 
 
 def read_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Every column of any CSV files, as text, matched by header name."""
-    export = CsvExport(spark, paths, Source(table="CSV", export_folder="", required=(), optional=()))
+    export = CsvExport(spark, paths, ANY_COLUMNS)
     return export.rows(export.column_names())
 
 
+def read_csv_object(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The records of one stored CSV object under all its columns; quoted fields may span lines."""
+    found = materialize(read_objects(spark, root, name, exact=True), "object")
+    first = document_records(found, multiline=True).select("header").first()
+    if first is None:
+        raise FileNotFoundError(f"{root} has no object {name}")
+    records = read_documents(found, first.header or [])
+    numbered = records.toDF(*(f"_c{position}" for position in range(len(records.columns))))
+    return numbered.drop("_c0", "_c1").toDF(*_distinct_ignoring_case(first.header or []))
+
+
 def missing_columns(header: Column, source: Source) -> Column:
     """The source's required columns that a header lacks, sorted and comma-joined; else null."""
     absent = F.array_except(F.lit(sorted(source.required)).cast("array<string>"), header)
@@ -133,21 +180,8 @@ def document_records(objects: DataFrame, multiline: bool = False) -> DataFrame:
 
 def file_records(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
     """Like :func:`document_records`, unnumbered, for CSV files of any size in a store's folders."""
-    names = in_folders(list_objects(spark, root), folders, ".csv")
-    _, base = Location(spark, root).for_tasks()
-    files = names.select(F.col("object_name").alias("file"), F.concat(F.lit(f"{base}/"), "object_name"))
-    headers = materialize(_headers_of(files.toDF("file", "path"), root), "headers")
-
-    # Without a separator or quotes, the reader only drops each header and the blank lines.
-    reader = spark.read.schema("line string").options(**CSV_FILES_AT_ANY_DEPTH)
-    with many_small_files(spark):
-        lines = reader.csv([f"{root}/{folder}" for folder in folders], header=True, sep="\uffff", quote="")
-    records = lines.select(
-        relative_name(spark, root, "_metadata.file_path").alias("file"),
-        csv_fields(F.col("line")).alias("fields"),
-    )
-    matched = lookup(records, headers, ["file"], "inner")
-    return stacked(headers, matched).withColumnRenamed("file", "object_name")
+    records = CsvExport(spark, [literally(f"{root}/{folder}") for folder in folders], ANY_COLUMNS).records()
+    return records.select(relative_name(spark, root, "file").alias("object_name"), "header", "fields")
 
 
 def read_documents(objects: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -168,36 +202,6 @@ def _positions(columns: Sequence[str]) -> Column:
     return F.transform(names, lambda name: (F.array_position("header", name) - 1).cast("int"))
 
 
-def _list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Each CSV ``file`` as Spark's readers name it, with its ``path`` within the store."""
-    with many_small_files(spark):
-        files = spark.read.format("binaryFile").options(**CSV_FILES_AT_ANY_DEPTH).load(paths)
-    return files.selectExpr("_metadata.file_path AS file").withColumn("path", uri_path("file"))
-
-
-def _headers_of(files: DataFrame, place_on_store: str) -> DataFrame:
-    """Each ``file`` with the ``header`` that is stored at its ``path``; null if it has only blanks."""
-    spark = files.sparkSession
-    store, _ = Location(spark, place_on_store).for_tasks()
-
-    def first_line(path: str) -> str | None:
-        stream = store.open_input_stream(path.lstrip("/"))
-        with io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace") as lines:
-            return next((line.rstrip("\n") for line in lines if line.strip(" \t\n")), None)
-
-    def first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lines = pa.array(map(first_line, batch["path"].to_pylist()), batch["file"].type)
-            yield pa.record_batch({"file": batch["file"], "line": lines})
-
-    return (
-        files.repartition(core_count(spark), "file")
-        .distinct()
-        .mapInArrow(first_lines, "file string, line string")
-        .select("file", csv_header(F.col("line")).alias("header"))
-    )
-
-
 def _distinct_ignoring_case(names: Sequence[str]) -> list[str]:
     """Append underscores to names that Spark could not tell from an earlier one."""
     distinct: dict[str, str] = {}

@@ -1,61 +1,27 @@
 """Listing, reading and writing whole objects, with the work spread over the executors."""
 
-from collections.abc import Iterator, Sequence
+import shutil
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from operator import or_
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.session import core_count
+from shoptrail.sources.listing import list_files, literally
 from shoptrail.storage.files import Location
 
-_LISTING_SCHEMA = "object_name string, size_bytes bigint, modified_micros bigint"
-
 
 def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """The ``object_name``, ``size_bytes`` and ``modified_at`` of the files below ``root``.
 
     Names are relative to the root and must begin with the text ``prefix``; folders that cannot
-    match are not entered. A missing root gives no rows. Spark's file sources cannot serve here,
-    because they pass over empty files and names that begin with ``_`` or ``.``.
+    match are not entered. A missing root gives no rows.
     """
-    store, base = Location(spark, root).for_tasks()
-
-    def opened(entries: DataFrame, recursive: bool) -> DataFrame:
-        """Replace each folder, which is an entry without a size, with what it holds."""
-
-        def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(batch["size_bytes"].is_valid())
-                for folder in batch.filter(batch["size_bytes"].is_null())["object_name"].to_pylist():
-                    wanted = arrow_fs.FileSelector(
-                        f"{base}/{folder}".strip("/"), allow_not_found=True, recursive=recursive
-                    )
-                    found = [
-                        {
-                            "object_name": info.path[len(base) :].lstrip("/"),
-                            "size_bytes": info.size,
-                            "modified_micros": info.mtime_ns // 1_000 if info.is_file else None,
-                        }
-                        for info in store.get_file_info(wanted)
-                    ]
-                    yield pa.RecordBatch.from_pylist(found, batch.schema)
-
-        name = F.col("object_name")
-        leads_to_prefix = F.isnull("size_bytes") & F.lit(prefix).startswith(name)
-        listed = entries.mapInArrow(open_folders, _LISTING_SCHEMA)
-        return listed.where(name.startswith(prefix) | leads_to_prefix)
-
-    tasks = core_count(spark)
-    top = spark.sql("SELECT '' object_name, bigint(NULL) size_bytes, bigint(NULL) modified_micros")
-    second_level = opened(opened(top, False).repartition(tasks, "object_name"), False)
-    files = opened(second_level.repartition(tasks, "object_name"), True)
-    return files.where("size_bytes IS NOT NULL").selectExpr(
-        "object_name", "size_bytes", "timestamp_micros(modified_micros) AS modified_at"
-    )
+    files = list_files(spark, [literally(f"{root}/{prefix}") + "*"], must_exist=False)
+    return files.select(relative_name(spark, root, "file").alias("object_name"), "size_bytes", "modified_at")
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,10 +35,11 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     return archive if archive.rdd.getNumPartitions() >= cores else archive.repartition(cores, "object_name")
 
 
-def read_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """The ``object_name``, ``updated_at`` and UTF-8 ``content`` of each listed file, even if empty.
+def read_objects(spark: SparkSession, root: str, prefix: str = "", exact: bool = False) -> DataFrame:
+    """The ``object_name``, ``updated_at`` and ``content`` of each listed file, even if empty.
 
-    An object becomes one value, so this is for documents, not for files of gigabytes.
+    With ``exact``, the prefix is a whole name. The content is the stored bytes, typed as text. An
+    object becomes one value, so this is for documents, not for files of gigabytes.
     """
     store, base = Location(spark, root).for_tasks()
 
@@ -80,12 +47,13 @@ def read_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
         for batch in batches:
             for row, name in enumerate(batch["object_name"].to_pylist()):
                 with store.open_input_file(f"{base}/{name}".lstrip("/")) as file:
-                    content = file.read().decode(errors="replace")
-                yield batch.slice(row, 1).append_column("content", [content])
+                    yield batch.slice(row, 1).append_column("content", [file.read()])
 
     listed = list_objects(spark, root, prefix).selectExpr("object_name", "modified_at AS updated_at")
-    spread = listed.repartition(core_count(spark), "object_name")
-    return spread.mapInArrow(download, "object_name string, updated_at timestamp, content string")
+    chosen = listed.where(F.col("object_name") == prefix) if exact else listed
+    spread = chosen.repartition(core_count(spark), "object_name")
+    objects = spread.mapInArrow(download, "object_name string, updated_at timestamp, content binary")
+    return objects.withColumn("content", F.col("content").cast("string"))
 
 
 def write_objects(objects: DataFrame, root: str) -> int:
@@ -93,27 +61,37 @@ def write_objects(objects: DataFrame, root: str) -> int:
 
     A retried task writes the same bytes again. Names that would leave the root are refused.
     """
-    store, base = Location(objects.sparkSession, root).for_tasks()
+    return _store_each(objects.select("object_name", "content"), root, lambda text, file: file.write(text.as_buffer()))
 
-    def upload(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["object_name"].to_pylist(), batch["content"]):
-                if {"", ".", ".."} & set(name.split("/")):
-                    raise ValueError(f"Not a plain relative object name: {name!r}")
-                path = f"{base}/{name}".lstrip("/")
-                store.create_dir(path.rpartition("/")[0])
-                with store.open_output_stream(path, compression=None) as file:
-                    file.write(content.as_buffer())
-            yield pa.record_batch({"written": [len(batch)]})
 
-    counts = objects.select("object_name", "content").mapInArrow(upload, "written bigint")
-    return counts.agg(F.sum("written")).first()[0] or 0
+def upload_files(spark: SparkSession, source: str, root: str, prefix: str = "") -> int:
+    """Copy a file, or all files below a folder, to ``root`` byte for byte; return their number.
+
+    An object is named ``prefix`` followed by the file's name within the folder. It replaces an
+    object of that name and leaves all others alone. A missing source fails.
+    """
+    origin, base = Location(spark, source).for_tasks()
+    files = list_files(spark, [literally(source)])
+    name = F.when(F.col("file") == base, base.rpartition("/")[2]).otherwise(relative_name(spark, source, "file"))
+    copies = files.select(F.concat(F.lit(prefix), name).alias("object_name"), "file")
+
+    store, top = Location(spark, root).for_tasks()
+    onto_itself = F.concat(F.lit(f"{top}/"), "object_name") == F.col("file")
+    if store.equals(origin) and not copies.where(onto_itself).isEmpty():
+        raise ValueError(f"{source} would be copied onto itself")
 
+    def copy(path: pa.Scalar, target: pa.NativeFile) -> None:
+        with origin.open_input_stream(path.as_py(), compression=None) as file:
+            shutil.copyfileobj(file, target, 1 << 20)
 
-def relative_name(spark: SparkSession, root: str, file_uri: Column | str) -> Column:
-    """The object name of a file below ``root``, from the URI under which Spark read it."""
+    Location(spark, root).make_folder()
+    return _store_each(copies.repartition(core_count(spark), "file"), root, copy)
+
+
+def relative_name(spark: SparkSession, root: str, file: Column | str) -> Column:
+    """The object name of a file below ``root``, from its path within the store."""
     _, base = Location(spark, root).for_tasks()
-    return F.regexp_replace(uri_path(file_uri), rf"^\Q{base}\E/", "")
+    return F.substr(file, F.lit(len(f"{base}/".lstrip("/")) + 1))
 
 
 def uri_path(file_uri: Column | str) -> Column:
@@ -127,3 +105,21 @@ def in_folders(objects: DataFrame, folders: Sequence[str], suffix: str = "") ->
     name = F.col("object_name")
     in_any = reduce(or_, (name.startswith(f"{folder}/") for folder in folders))
     return objects.where(in_any & name.endswith(suffix))
+
+
+def _store_each(objects: DataFrame, root: str, fill: Callable[[pa.Scalar, pa.NativeFile], object]) -> int:
+    """Create a file for each ``object_name``, which ``fill`` writes from the row's second column."""
+    store, base = Location(objects.sparkSession, root).for_tasks()
+
+    def upload(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, value in zip(batch["object_name"].to_pylist(), batch.column(1)):
+                if {"", ".", ".."} & set(name.split("/")):
+                    raise ValueError(f"Not a plain relative object name: {name!r}")
+                path = f"{base}/{name}".lstrip("/")
+                store.create_dir(path.rpartition("/")[0])
+                with store.open_output_stream(path, compression=None) as file:
+                    fill(value, file)
+            yield pa.record_batch({"written": [len(batch)]})
+
+    return objects.mapInArrow(upload, "written bigint").agg(F.sum("written")).first()[0] or 0

@@ -28,6 +28,10 @@ class Location:
         """How many names in this folder match a glob ``pattern``; 0 if it does not exist."""
         return len(self._entries(pattern))
 
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names in this folder that match a glob ``pattern``, sorted."""
+        return sorted(entry.getPath().getName() for entry in self._entries(pattern))
+
     def any_name(self, pattern: str = "*") -> str | None:
         """One of the names in this folder that match a glob ``pattern``, if there is any."""
         return next((entry.getPath().getName() for entry in self._entries(pattern)), None)
@@ -47,6 +51,11 @@ class Location:
         store, top = arrow_fs.FileSystem.from_uri(f"{scheme}://{uri.getAuthority() or ''}/")
         return arrow_fs.SubTreeFileSystem(top, store), uri.getPath().strip("/")
 
+    def store_uri(self) -> str:
+        """What turns a path within this location's store into one that Spark can read."""
+        uri = self._file_system.getUri()
+        return f"{uri.getScheme()}://{uri.getAuthority() or ''}/"
+
     def _entries(self, pattern: str) -> Sequence:
         if not self.exists():
             return []

@@ -56,6 +56,11 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return table
 
 
+def computed_once(frame: DataFrame, purpose: str) -> DataFrame:
+    """A frame that is cheap to read repeatedly: itself if it is a scratch table, or else a new one."""
+    return frame if frame in _folder_of_table else materialize(frame, purpose)
+
+
 def release(*tables: DataFrame) -> None:
     """Remove scratch tables that :func:`materialize` returned and that nothing will read again."""
     for table in tables:

@@ -11,12 +11,13 @@ open at most 7 folders of each size.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.operators.joins import lookup, stacked
 from shoptrail.storage.files import Location
+from shoptrail.storage.key_ranges import paths_for_keys, write_in_key_ranges
 
 DELETED = "_deleted"
 _VERSION = "_version"
@@ -28,57 +29,67 @@ _FOLDERS_PER_MERGE = 8
 class BatchTable:
     """A table to which numbered batches are appended.
 
-    With ``sort_by``, files are sorted by that column, so that filters on it skip most of them.
+    Its files are clustered by the columns ``found_by``, so that a lookup opens only a few of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, sort_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, found_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
-        self.sort_by = sort_by
+        self.found_by = list(found_by)
         self._schema: StructType | None = None
+        self._known_version = 0
 
     def has(self, batch: int) -> bool:
         """Whether a batch has been stored."""
-        return self._marker(batch).exists()
+        return self._batch_of(self.version()) == f"batch-{batch}" or self._receipt(f"batch-{batch}").exists()
+
+    def version(self) -> int:
+        """How many batches have been stored. This takes a few probes, not a listing of all markers."""
+        step = 1
+        while step:
+            if self._batch_of(self._known_version + step):
+                self._known_version, step = self._known_version + step, 2 * step
+            else:
+                step //= 2
+        return self._known_version
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store a batch, unless that has happened before."""
         if self.has(batch):
             return
-        version = self._version() + 1
+        version = self.version() + 1
         rows = rows.withColumn(_VERSION, F.lit(version))
         if taken_in := _live_folders(version - 1) - _live_folders(version):
             rows = self._newest(self._scan(taken_in).unionByName(rows))
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(self.sort_by)
-        rows.write.mode("overwrite").parquet(self._folder(version))
-        self._marker(batch).make_marker()
+        write_in_key_ranges(rows, self._folder(version), self.found_by)
+        if earlier := self._batch_of(version - 1):
+            self._receipt(earlier).make_folder()
+        Location(self.spark, f"{self.path}/commits/{version}/batch-{batch}").make_marker()
         self._schema = rows.schema
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        folders = _live_folders(self._version())
+        folders = _live_folders(self.version())
         if not folders:
             raise FileNotFoundError(f"No batch has been stored in {self.path}")
         return _visible(self._whole(folders))
 
-    def read_matching(
-        self, probe: DataFrame, on: Sequence[str], where: Column | str = "true"
-    ) -> DataFrame | None:
-        """The current rows that pass ``where`` and share the columns ``on`` with a row of ``probe``.
+    def read_matching(self, probe: DataFrame) -> DataFrame | None:
+        """The current rows that share their ``found_by`` columns with a row of ``probe``.
 
         Other rows are dropped before any further work, so a row's later versions must match
-        whenever it does. A table without batches gives ``None``.
+        whenever it does. The result is ``None`` if no file can hold such a row.
         """
-        folders = _live_folders(self._version())
-        if not folders:
+        keys, folders = probe.select(*self.found_by).distinct(), sorted(_live_folders(self.version()))
+        paths = paths_for_keys(list(map(self._folder, folders)), keys)
+        if not paths:
             return None
-        matching = lookup(self._scan(folders).where(where), probe.select(*on).distinct(), on, "left_semi")
+        matching = lookup(self._open(paths), keys, self.found_by, "left_semi")
         return _visible(self._newest(matching) if len(folders) > 1 else matching)
 
     def superseded_folders(self) -> list[str]:
         """The folders that new reads no longer open, and that the table's owner may expire."""
-        version = self._version()
+        version = self.version()
         live = _live_folders(version)
         return [self._folder(number) for number in range(1, version) if number not in live]
 
@@ -90,25 +101,29 @@ class BatchTable:
         """Like :meth:`_newest`, for all rows of ``folders``."""
         return self._scan(folders)
 
-    def _version(self) -> int:
-        return Location(self.spark, f"{self.path}/commits").count("batch-*")
+    def _batch_of(self, version: int) -> str | None:
+        return Location(self.spark, f"{self.path}/commits/{version}").any_name("batch-*")
 
-    def _marker(self, batch: int) -> Location:
-        return Location(self.spark, f"{self.path}/commits/batch-{batch}")
+    def _receipt(self, batch_name: str) -> Location:
+        """Made before the next batch is committed, so that any batch can be looked up by its number."""
+        return Location(self.spark, f"{self.path}/receipts/{batch_name}")
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/data/{number:010d}"
 
     def _scan(self, folders: set[int]) -> DataFrame:
+        return self._open(list(map(self._folder, sorted(folders))))
+
+    def _open(self, paths: list[str]) -> DataFrame:
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        return reader.parquet(*map(self._folder, sorted(folders)))
+        return reader.parquet(*paths)
 
 
 class KeyedTable(BatchTable):
     """A table with one row per key, in which a later batch's row replaces an earlier one's."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], sort_by: str | None = None):
-        super().__init__(spark, path, sort_by)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], found_by: Sequence[str] = ()):
+        super().__init__(spark, path, found_by or keys)
         self.keys = list(keys)
 
     def write(self, rows: DataFrame, batch: int) -> None:
@@ -124,7 +139,7 @@ class KeyedTable(BatchTable):
         """
         if self.has(batch):
             return
-        stored = self.read_matching(rows, self.keys)
+        stored = self.read_matching(rows)
         if stored is not None:
             rows = stacked(stored, rows)
         self.write(fold(rows), batch)

@@ -1,10 +1,13 @@
 """Parquet and CSV output that can be written again without doubling rows.
 
-Only Spark's own earlier output is ever replaced. A folder that holds anything else is refused, so
-that a mistyped path cannot wipe out the exports or a whole warehouse.
+A folder that is written here gets a marker file, and only empty and marked folders are ever written
+to. So a mistyped path cannot wipe out the exports or a whole warehouse, whatever they are called.
 """
 
-from collections.abc import Iterable, Mapping
+import posixpath
+import zlib
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.session import concurrently, default_settings, many_small_files
-from shoptrail.storage.files import Location
+from shoptrail.storage.files import Location, OwnFolder
 
 # Spark's CSV defaults trim values, escape with backslashes and drop microseconds.
 _LOSSLESS_CSV = {
@@ -29,16 +32,19 @@ _LOSSLESS_CSV = {
 # Every date costs a file however few rows it has, so even a small write is worth many tasks.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
-# What Spark's writers leave in a folder: data files, partition folders, markers and staging space.
-_SPARK_OUTPUT = "{part-*,*=*,_*,.spark-staging-*}"
+OWNER_MARKER = "_SHOPTRAIL"
+
+# What Spark calls the partition of a null value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def replace_table(frame: DataFrame, path: str, date_column: str | None = None) -> None:
     """Replace a whole Parquet table, partitioned by ``date_column`` if one is named."""
-    if date_column is None:
-        _overwrite(frame, path, [], "static")
-    else:
-        _overwrite(_clustered(frame, date_column), path, [date_column], "static")
+    with _replacing(frame.sparkSession, path):
+        if date_column is None:
+            _write(frame, path, None, "static")
+        else:
+            _write(_clustered(frame, date_column), path, date_column, "static")
 
 
 def stored(frame: DataFrame, path: str) -> DataFrame:
@@ -53,26 +59,31 @@ def stored_together(tables: Mapping[str, DataFrame], folder: str) -> dict[str, D
     return concurrently(spark, lambda name: stored(tables[name], f"{folder}/{name}"), tables)
 
 
-def replace_dates(frame: DataFrame, path: str, date_column: str, dates: Iterable[date]) -> None:
+def replace_dates(frame: DataFrame, path: str, date_column: str, dates: Iterable[date | None]) -> None:
     """Replace the partitions of ``dates`` with the frame's rows and leave all others alone."""
     spark = frame.sparkSession
-    folders = [f"{path}/{date_column}={day.isoformat()}" for day in dates]
+    claim(spark, path)
+    folders = [f"{path}/{date_column}={day or _NULL_PARTITION}" for day in dates]
     old_files = {folder: Location(spark, folder).any_name("part-*") for folder in folders}
-    _overwrite(frame, path, [date_column], "dynamic")
+    _write(frame, path, date_column, "dynamic")
 
     # A dynamic overwrite passes over dates without new rows, which would keep their old ones.
     for folder, old_file in old_files.items():
         if old_file and Location(spark, f"{folder}/{old_file}").exists():
-            replace_table(frame.drop(date_column).limit(0), folder)
+            _write(frame.drop(date_column).limit(0), folder, None, "static")
 
 
-def add_batch(frame: DataFrame, path: str, date_column: str, batch: int) -> None:
-    """Add rows to a date-partitioned table, in a ``batch`` sub-partition of each of their dates.
+def append_rows(frame: DataFrame, path: str, date_column: str) -> None:
+    """Add rows to a date-partitioned table in new files. Earlier rows are neither read nor rewritten."""
+    claim(frame.sparkSession, path)
+    _write(_clustered(frame, date_column), path, date_column, overwrite=None)
 
-    Earlier rows are neither read nor rewritten, and a repeated batch replaces only itself.
-    """
-    numbered = _clustered(frame, date_column).withColumn("batch", F.lit(batch))
-    _overwrite(numbered, path, [date_column, "batch"], "dynamic")
+
+def claim(spark: SparkSession, path: str) -> None:
+    """Mark a folder as written by this library; raise ``FileExistsError`` if it is someone else's."""
+    _check_own(spark, path)
+    if not (marker := Location(spark, f"{path}/{OWNER_MARKER}")).exists():
+        marker.make_marker()
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -85,8 +96,8 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
 
 def export_csv(frame: DataFrame, path: str) -> None:
     """Replace a folder with UTF-8 CSV files, each with a header, that keep every value intact."""
-    _check_replaceable(frame.sparkSession, path)
-    frame.write.mode("overwrite").options(**_LOSSLESS_CSV).csv(path)
+    with _replacing(frame.sparkSession, path):
+        frame.write.mode("overwrite").options(**_LOSSLESS_CSV).csv(path)
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -100,15 +111,41 @@ def _clustered(frame: DataFrame, date_column: str) -> DataFrame:
     return frame.hint("rebalance", date_column)
 
 
-def _overwrite(frame: DataFrame, path: str, partition_columns: list[str], mode: str) -> None:
-    if mode == "static":
-        _check_replaceable(frame.sparkSession, path)
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", mode)
-    with default_settings(frame.sparkSession, _SPREAD_SMALL_WRITES if partition_columns else {}):
-        writer.parquet(path, partitionBy=partition_columns or None)
+def _write(frame: DataFrame, path: str, date_column: str | None, overwrite: str | None) -> None:
+    writer = frame.write.mode("overwrite" if overwrite else "append")
+    with default_settings(frame.sparkSession, _SPREAD_SMALL_WRITES if date_column else {}):
+        writer.option("partitionOverwriteMode", overwrite or "static").parquet(path, partitionBy=date_column)
+
+
+@contextmanager
+def _replacing(spark: SparkSession, path: str) -> Iterator[None]:
+    """Guard a write that clears its folder, marker included.
+
+    Meanwhile a note beside the folder stands in for the marker, so that a table that was cut short
+    can be written again. Notes of stopped runs are settled by the next write that succeeds.
+    """
+    _check_own(spark, path)
+    note = OwnFolder(spark, *_note_place(path))
+    note.make_folder()
+    yield
+    Location(spark, f"{path}/{OWNER_MARKER}").make_marker()
+    note.remove()
+    for earlier in _open_notes(spark, path):
+        Location(spark, f"{earlier}/settled").make_marker()
+
+
+def _check_own(spark: SparkSession, path: str) -> None:
+    marked = Location(spark, f"{path}/{OWNER_MARKER}").exists()
+    if not marked and Location(spark, path).count() and not _open_notes(spark, path):
+        raise FileExistsError(f"{path} is not empty and has no {OWNER_MARKER} file, so it is left alone")
+
+
+def _note_place(path: str) -> tuple[str, str]:
+    parent, name = posixpath.split(path.rstrip("/"))
+    return parent or ".", f"_writing-{zlib.crc32(name.encode()):08x}"
 
 
-def _check_replaceable(spark: SparkSession, path: str) -> None:
-    folder = Location(spark, path)
-    if folder.count() != folder.count(_SPARK_OUTPUT):
-        raise FileExistsError(f"{path} holds files that Spark did not write, so it is not replaced")
+def _open_notes(spark: SparkSession, path: str) -> list[str]:
+    parent, prefix = _note_place(path)
+    notes = (f"{parent}/{name}" for name in Location(spark, parent).names(f"{prefix}-*"))
+    return [note for note in notes if not Location(spark, note).count()]

@@ -1,17 +1,18 @@
 """Streams that only ever append rows."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.plans.facts import FACT_EVENTS_SCHEMA, FACT_ORDERS_SCHEMA, fact_events, fact_orders
 from shoptrail.sources.catalog import ORDERS, PAGES, TRACKS, column_names
-from shoptrail.sources.csv_exports import CSV_FILES_AT_ANY_DEPTH, CsvExport
+from shoptrail.sources.csv_exports import CsvExport
+from shoptrail.sources.listing import list_files
 from shoptrail.sources.messages import Messages, typed
 from shoptrail.storage.files import Location
+from shoptrail.storage.tables import BatchTable
 from shoptrail.storage.writers import read_table, replace_table
-from shoptrail.streaming.runtime import ANY_FILE_AGE, Schedule, first_sightings
+from shoptrail.streaming.runtime import Schedule
 
 _ORDER_MESSAGES_SCHEMA = (
     "message_id bigint, order_id string, user_key string, timestamp timestamp, order_value double"
@@ -52,7 +53,7 @@ class OrdersOnce:
 
     def start(self, streams: Messages, schedule: Schedule) -> StreamingQuery:
         """Start or resume the job."""
-        distinct = first_sightings(streams.raw(ORDERS).drop("received_at"))
+        distinct = streams.raw(ORDERS).drop("received_at").dropDuplicates()
         orders = typed(distinct, ORDERS, ORDERS in streams.lenient_times)
         return schedule.append(orders.select(*column_names(_ORDER_MESSAGES_SCHEMA)), self.path)
 
@@ -64,15 +65,18 @@ class OrdersOnce:
 class OrderFiles:
     """The order facts, loaded from each CSV file that appears in a folder, once.
 
-    The stream carries only file names, at most ``max_files_per_batch`` at a time. The batch
-    reader loads the files, so large ones are split. Files must appear whole, as uploads to an
-    object store and renamed files do.
+    Spark's file source hides some names, so the stream only sets the pace. At each trigger tasks
+    list the folder, and the files that are not in the job's ledger yet are loaded, at most
+    ``max_files_per_batch`` at a time. Large ones are split. Files must appear whole, as uploads to
+    an object store and renamed files do.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_files_per_batch: int = 10_000):
         self.spark = spark
         self.facts_path = f"{path}/facts"
         self.refused_path = f"{path}/refused"
+        self.loaded_path = f"{path}/loaded"
+        self.ledger = BatchTable(spark, f"{path}/files")
         self.max_files_per_batch = max_files_per_batch
 
     def start(self, folder: str, schedule: Schedule) -> StreamingQuery:
@@ -80,13 +84,8 @@ class OrderFiles:
         schedule.check_output(self.spark, self.facts_path)
         for path in (self.facts_path, self.refused_path):
             Location(self.spark, path).make_folder()
-        files = (
-            self.spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .options(**CSV_FILES_AT_ANY_DEPTH, **ANY_FILE_AGE, maxFilesPerTrigger=self.max_files_per_batch)
-            .load(folder)
-        )
-        return schedule.each_batch(files.select("path"), self._load)
+        ticks = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+        return schedule.each_batch(ticks.load(), lambda *_: self._catch_up(folder))
 
     def read(self) -> DataFrame:
         """The facts of all loaded files."""
@@ -96,14 +95,24 @@ class OrderFiles:
         """The files that gave no rows, with the required columns that they lack."""
         return read_table(self.spark, self.refused_path, "file string, missing_columns string")
 
-    def _load(self, files: DataFrame, batch: int) -> None:
+    def _catch_up(self, folder: str) -> None:
+        """A batch's files are entered in the ledger first, so a stopped batch is redone with the same."""
+        present = list_files(self.spark, [folder]).where(F.col("file").endswith(".csv"))
+        while True:
+            new, batch = present, self.ledger.version()
+            if batch:
+                self._load_once(folder, batch)
+                new = present.join(self.ledger.read(), "file", "left_anti")
+            if new.isEmpty():
+                return
+            oldest = new.orderBy("modified_at", "file").limit(self.max_files_per_batch)
+            self.ledger.write(oldest.withColumn("batch", F.lit(batch + 1)), batch + 1)
+
+    def _load_once(self, folder: str, batch: int) -> None:
         """Each batch has a partition of its own, so a repeated batch replaces only itself."""
-        names = [_without_wildcards(file.path) for file in files.collect()]
-        if names:
-            export = CsvExport(self.spark, names, ORDERS)
+        done = Location(self.spark, f"{self.loaded_path}/{batch}")
+        if not done.exists():
+            export = CsvExport(self.spark, folder, ORDERS, only=self.ledger.read().where(F.col("batch") == batch))
             replace_table(fact_orders(typed(export.rows(), ORDERS)), f"{self.facts_path}/batch={batch}")
             replace_table(export.refused, f"{self.refused_path}/batch={batch}")
-
-
-def _without_wildcards(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+            done.make_marker()

@@ -2,12 +2,12 @@
 
 Spark's session windows and outer joins emit only what a watermark has closed. These jobs store
 their best answer after every batch and correct it when more arrives.
-"""
 
-from functools import reduce
-from operator import or_
+A session or cart is stored once for each ``day`` that it reaches into. A batch therefore finds all
+that it can change by looking up its own days, and the rest of the history stays unread.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,10 +20,8 @@ from shoptrail.storage.scratch import cached, materialize
 from shoptrail.storage.tables import DELETED, BatchTable, KeyedTable
 from shoptrail.streaming.runtime import Schedule, first_sightings
 
-_WEEK = 7 * SECONDS_PER_DAY
-
-# A batch that touches more weeks than this is compared with the stored sessions of all weeks.
-_MAX_FILTERED_WEEKS = 32
+_SESSION_SPAN = ("start_time", "end_time")
+_CART_SPAN = ("first_add_time", "last_add_time")
 
 
 class GapSessions:
@@ -32,7 +30,7 @@ class GapSessions:
     sources = (PAGES, TRACKS)
 
     def __init__(self, spark: SparkSession, path: str, max_pause: int = 1_800):
-        self.table = KeyedTable(spark, path, ["anonymous_id", "start_time"], sort_by="end_time")
+        self.table = KeyedTable(spark, path, ["day", "anonymous_id", "start_time"], ["day", "anonymous_id"])
         self.max_pause = max_pause
 
     def start(self, streams: Messages, schedule: Schedule) -> StreamingQuery:
@@ -48,17 +46,19 @@ class GapSessions:
 
     def read(self) -> DataFrame:
         """All sessions, open ones included."""
-        return self.table.read()
+        return _once_each(self.table.read(), "start_time")
 
     def _merge(self, moments: DataFrame, batch: int) -> None:
         """Join the batch's spans with the nearby sessions of its devices; no old event is read."""
         slotted = moments.withColumn("run", time_slot("start_time", self.max_pause))
         with cached(_joined_spans(slotted)) as new_spans:
-            nearby = _in_weeks_of(new_spans, margin=2 * self.max_pause)
-            stored = self.table.read_matching(new_spans, ["anonymous_id"], nearby)
-            spans = new_spans if stored is None else new_spans.unionByName(stored)
+            listed = self.table.read_matching(_by_day(new_spans, *_SESSION_SPAN, margin=self.max_pause))
+            spans, stored = new_spans, None
+            if listed is not None:
+                nearby = listed.drop("day").distinct()
+                spans, stored = new_spans.unionByName(nearby), _by_day(nearby, *_SESSION_SPAN)
             sessions = _joined_spans(number_runs(spans, "anonymous_id", self.max_pause))
-            self.table.rewrite(stored, sessions, batch)
+            self.table.rewrite(stored, _by_day(sessions, *_SESSION_SPAN), batch)
 
 
 class CheckoutOutcomes:
@@ -112,8 +112,9 @@ class AbandonedCarts:
     sources = (TRACKS, ORDERS)
 
     def __init__(self, spark: SparkSession, path: str, max_wait: int = 3_600):
-        self.table = KeyedTable(spark, f"{path}/carts", ["session_id", "first_add_time"])
-        self.steps = BatchTable(spark, f"{path}/steps")
+        found_by = ["day", "session_id"]
+        self.table = KeyedTable(spark, f"{path}/carts", [*found_by, "first_add_time"], found_by)
+        self.steps = BatchTable(spark, f"{path}/steps", found_by)
         self.max_wait = max_wait
 
     def start(self, streams: Messages, schedule: Schedule) -> StreamingQuery:
@@ -127,30 +128,37 @@ class AbandonedCarts:
 
     def read(self) -> DataFrame:
         """The carts without an order so far."""
-        return self.table.read()
+        return _once_each(self.table.read(), "first_add_time").where("abandoned").drop("abandoned")
 
     def _merge(self, steps: DataFrame, batch: int) -> None:
-        """Store the batch's steps, then work out the carts of the sessions that it touched."""
+        """Store the batch's steps, then work out anew the carts that reach into the days around them.
+
+        Those carts' other days are read too. Pieces of further carts that show up there are dropped.
+        """
         with cached(steps):
-            self.steps.write(steps, batch)
-            history = materialize(self.steps.read_matching(steps, ["session_id"]), "steps")
-            stored = self.table.read_matching(steps, ["session_id"])
-            self.table.rewrite(stored, _abandoned(history, self.max_wait), batch)
-
-
-def _in_weeks_of(spans: DataFrame, margin: int) -> Column:
-    """A filter for the file scan that passes all sessions within ``margin`` of a span's start."""
-    weeks = spans.select(time_slot("start_time", _WEEK)).distinct().take(_MAX_FILTERED_WEEKS + 1)
-    if len(weeks) > _MAX_FILTERED_WEEKS:
-        return F.lit(True)
-    overlaps = (
-        F.expr(
-            f"end_time >= timestamp_seconds({week * _WEEK - margin})"
-            f" AND start_time <= timestamp_seconds({(week + 1) * _WEEK + margin})"
-        )
-        for (week,) in weeks
-    )
-    return reduce(or_, overlaps, F.lit(False))
+            self.steps.write(_by_day(steps, "timestamp", "timestamp"), batch)
+            around = _by_day(steps, "timestamp", "timestamp", margin=self.max_wait)
+            days = needed = around.select(*self.steps.found_by).distinct()
+            stored = self.table.read_matching(days)
+            if stored is not None:
+                reopened = materialize(stored.drop("day").distinct(), "carts")
+                stored = _by_day(reopened, *_CART_SPAN)
+                needed = stacked(days, _by_day(reopened, *_CART_SPAN, margin=self.max_wait))
+            history = self.steps.read_matching(needed)
+            carts = _carts(steps if history is None else materialize(history, "steps"), self.max_wait)
+            whole = _by_day(carts, *_CART_SPAN).join(days, days.columns, "left_semi").drop("day").distinct()
+            self.table.rewrite(stored, _by_day(whole, *_CART_SPAN), batch)
+
+
+def _by_day(spans: DataFrame, start: str, end: str, margin: int = 0) -> DataFrame:
+    """Each row once for every ``day`` from ``margin`` seconds before its start to as many after its end."""
+    first, last = F.unix_seconds(start) - margin, F.unix_seconds(end) + margin
+    days = F.sequence(F.floor(first / SECONDS_PER_DAY), F.floor(last / SECONDS_PER_DAY))
+    return spans.withColumn("day", F.explode(days))
+
+
+def _once_each(listed: DataFrame, start: str) -> DataFrame:
+    return listed.where(F.col("day") == time_slot(start, SECONDS_PER_DAY)).drop("day")
 
 
 def _joined_spans(spans: DataFrame) -> DataFrame:
@@ -177,8 +185,8 @@ def _with_placeholders(news: DataFrame) -> DataFrame:
     )
 
 
-def _abandoned(steps: DataFrame, max_wait: int) -> DataFrame:
-    """The abandoned carts among the steps of some sessions, worked out on ``max_wait`` slots."""
+def _carts(steps: DataFrame, max_wait: int) -> DataFrame:
+    """The carts among some steps and whether they are ``abandoned``, worked out on ``max_wait`` slots."""
     slotted = steps.withColumn("slot", time_slot("timestamp", max_wait))
     spans = slotted.groupBy("session_id", "slot", "is_order").agg(
         F.min("timestamp").alias("start_time"), F.max("timestamp").alias("end_time")
@@ -197,10 +205,12 @@ def _abandoned(steps: DataFrame, max_wait: int) -> DataFrame:
     )
 
     # If any order closes a cart, then so does the last of the cart's slot or the first of the next.
-    closers = spans.where("is_order").selectExpr(
-        "session_id AS order_session",
-        "stack(2, slot, end_time, slot - 1, start_time) AS (cart_slot, order_time)",
+    closers = (
+        spans.where("is_order")
+        .selectExpr("session_id", "stack(2, slot, end_time, slot - 1, start_time) AS (slot, order_time)")
+        .groupBy("session_id", "slot")
+        .agg(F.collect_list("order_time").alias("orders"))
     )
-    in_time = seconds_between("last_add_time", "order_time").between(0, max_wait)
-    closes = F.expr("session_id = order_session AND slot = cart_slot") & in_time
-    return carts.join(closers, closes, "left_anti").drop("run", "slot")
+    closed = F.exists("orders", lambda time: seconds_between("last_add_time", time).between(0, max_wait))
+    judged = carts.join(closers, ["session_id", "slot"], "left").withColumn("abandoned", ~closed.eqNullSafe(True))
+    return judged.drop("run", "slot", "orders")

@@ -84,14 +84,16 @@ _POOLS = {
 
 
 def write_awkward_shop(folder: Path, seed: int = 7) -> str:
-    """Write the five tables and return their folder."""
+    """Write the tables and return their folder."""
     chance = random.Random(seed)
     tables = {source.table: _deliveries(chance, source, count) for source, count in _ROWS.items()}
     for buyer, value in enumerate(["NaN", "Infinity", "-Infinity"]):
         order = {"user_id": f"rich-{buyer}", "order_id": f"r{buyer}", "order_value": value}
         order |= {"timestamp": f"2023-08-0{buyer + 1} 12:00:00", "message_id": -buyer - 1}
         tables[ORDERS.table].append(order)
-    return write_tables(folder, **tables, export_files=_objects(chance))
+    named = [("3", None), ("3", ""), ("", "zoË5@example.test"), (" 8", "nobody"), ("09", None), (None, None)]
+    requests = [{"user_id": user_id, "email": email} for user_id, email in named]
+    return write_tables(folder, **tables, export_files=_objects(chance), erasure_requests=requests)
 
 
 def _message(chance: random.Random, source: Source) -> dict:
@@ -145,6 +147,8 @@ def _objects(chance: random.Random) -> list[dict]:
             f"{folder}/blank.csv": "\r\n\n",
             f"{folder}/stray.csv.tmp": _document(chance, source),
         }
+        hard_names = ("_b.csv", ".c.csv", "_late/d.csv", "2024-01-05T10:00.csv", "10:00/e.csv", "_by=hand/f.csv")
+        files |= {f"{folder}/{name}": _document(chance, source) for name in hard_names}
     files |= {f"uploads/by hand {n}.csv": _document(chance, IDENTIFIES, multiline=True) for n in range(3)}
     files["uploads/empty.csv"] = ""
     return [

@@ -21,6 +21,8 @@ from shoptrail.sources.messages import typed
 
 INSTANT = pa.timestamp("us", "UTC")
 EXPORT_FILES = pa.schema({"object_name": pa.string(), "updated_at": INSTANT, "content": pa.string()})
+ERASURE_REQUESTS = pa.schema({"user_id": pa.string(), "email": pa.string()})
+OTHER_TABLES = {"export_files": EXPORT_FILES, "erasure_requests": ERASURE_REQUESTS}
 
 _message_ids = count(1)
 
@@ -63,11 +65,11 @@ def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
 
 
 def write_tables(folder: Path, **rows: list[dict]) -> str:
-    """Write all five tables, with ``rows`` by table name, and return their folder."""
+    """Write all tables, with ``rows`` by table name, and return their folder."""
     for source in ALL_SOURCES:
         pq.write_table(raw_table(source, rows.get(source.table, [])), folder / f"{source.table}.parquet")
-    files = pa.Table.from_pylist(rows.get("export_files", []), EXPORT_FILES)
-    pq.write_table(files, folder / "export_files.parquet")
+    for table, schema in OTHER_TABLES.items():
+        pq.write_table(pa.Table.from_pylist(rows.get(table, []), schema), folder / f"{table}.parquet")
     return str(folder)
 
 
@@ -82,7 +84,7 @@ def write_files(root: Path, files: dict[str, str]) -> str:
 def run_duckdb(data_dir: str, statement: str) -> pa.Table:
     """A statement's result over the tables of a folder."""
     with duckdb.connect(config={"threads": 2}) as connection:
-        for table in [*(source.table for source in ALL_SOURCES), "export_files"]:
+        for table in [*(source.table for source in ALL_SOURCES), *OTHER_TABLES]:
             connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         return pa.table(connection.sql(statement))
 

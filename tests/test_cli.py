@@ -7,6 +7,7 @@ import pytest
 from shoptrail.cli import main
 from shoptrail.queries import all_queries
 from shoptrail.storage.scratch import CHECKPOINT_SETTING
+from tests.support import write_files, write_tables
 
 USER = "007||a-rather-long-address@example.test"
 
@@ -79,6 +80,28 @@ def test_files_are_listed_and_shown(run, small_exports):
     assert "user_id: integer" in run(f"show --data {small_exports}/identifies/a.csv")
 
 
+def test_files_are_uploaded_and_read_back_whole(run, tmp_path):
+    source = write_files(tmp_path / "raw", {"a.csv": 'id,note\n1,"two\nlines"\n'})
+    assert "1 file" in run(f"upload --data {source} --output {tmp_path}/store --prefix raw/")
+    assert "two\\nlines" in run(f"read raw/a.csv --data {tmp_path}/store")
+
+
+def test_tables_are_compacted_erased_from_and_shared(run, spark, tmp_path):
+    view = {"user_id": "7", "timestamp": "2024-01-05 10:00:00"}
+    shop = write_tables(tmp_path, page_views=[view], erasure_requests=[{"user_id": "7"}])
+    for batch in (1, 2):
+        run(f"merge events --data {shop} --output {shop}/events --batch {batch}")
+    assert "1 date" in run(f"compact --data {shop}/events")
+
+    run(f"build --data {shop} --output {shop}/warehouse")
+    run(f"erase --data {shop}/warehouse --requests {shop}/erasure_requests.parquet")
+    assert spark.read.parquet(f"{shop}/warehouse/fact_events").isEmpty()
+
+    write_files(tmp_path, {"secret": "made up for the test"})
+    run(f"share --data {shop} --output {shop}/shared --secret-file {shop}/secret")
+    assert len(spark.read.parquet(f"{shop}/shared").first().user_token) == 64
+
+
 def test_every_query_is_listed_with_its_purpose(run):
     lines = run("list").splitlines()
     assert [line.split()[0] for line in lines] == list(all_queries())

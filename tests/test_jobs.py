@@ -4,7 +4,8 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import functions as F
 
 from shoptrail.jobs.exports import load_exports
 from shoptrail.jobs.incremental import (
@@ -80,6 +81,9 @@ def test_a_stopped_load_redoes_only_what_was_unfinished(spark, history, awkward_
     warehouse = Warehouse(spark, str(tmp_path))
     load = (history.events, history.orders, SNAPSHOT_DATE)
     assert next(warehouse.load_steps(*load, load_id="first")) == FACT_EVENTS
+    failing = history.orders.withColumn("order_id", F.raise_error(F.lit("executor lost")).cast("string"))
+    with pytest.raises(PySparkException, match="executor lost"):
+        warehouse.load(history.events, failing, SNAPSHOT_DATE, load_id="first")
     write_files(tmp_path, {"fact_orders/order_date=2020-01-01/part-0.parquet": "cut short"})
 
     assert warehouse.load(*load, load_id="first") == [FACT_ORDERS, USER_STATS]
@@ -162,7 +166,7 @@ def test_user_stats_resume_after_a_stop_between_their_two_writes(
 
 def test_new_events_leave_earlier_files_untouched(spark, deliveries, tmp_path):
     def files() -> dict[Path, int]:
-        return {file: file.stat().st_mtime_ns for file in tmp_path.glob("event_date=*/*/*.parquet")}
+        return {file: file.stat().st_mtime_ns for file in tmp_path.glob("event_date=*/*.parquet")}
 
     table = EventFacts(spark, str(tmp_path))
     table.merge(deliveries[1], 1)

@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shoptrail.queries import all_queries
 from shoptrail.queries.sql import statement_for
@@ -41,15 +42,33 @@ def cases(names, shop, session="spark", marks=()):
     return [pytest.param(name, shop, session, marks=marks) for name in names]
 
 
+def assert_scalable(frame):
+    plan = physical_plan(frame)
+    assert [operator for operator in OPERATORS_THAT_DO_NOT_SCALE if operator in plan] == []
+
+
 def run(name, data_dir, spark):
     result = QUERIES[name](spark, data_dir)
-    plan = physical_plan(result)
-    assert [operator for operator in OPERATORS_THAT_DO_NOT_SCALE if operator in plan] == []
+    assert_scalable(result)
     return result.toArrow()
 
 
 @pytest.fixture(scope="module")
-def results(request):
+def checked_writes():
+    """Checks the plan of every table that a query writes on the way to its result."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
+@pytest.fixture(scope="module")
+def results(request, checked_writes):
     """The future result of each selected case. Small queries leave cores idle, so several run at once."""
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     threads = ThreadPoolExecutor(max_workers=6)

@@ -6,9 +6,10 @@ from pyspark.errors import AnalysisException, PythonException
 from shoptrail.plans.export_checks import infer_column_types, validate_exports, with_inferred_types
 from shoptrail.queries.exports import file_inventory
 from shoptrail.queries.sql import statement_for
+from shoptrail.sources import listing, text_lines
 from shoptrail.sources.catalog import ALL_SOURCES, FACT_SOURCES, Source
-from shoptrail.sources.csv_exports import CsvExport, file_records, read_csv, read_documents
-from shoptrail.sources.object_store import list_objects, read_archive, read_objects, write_objects
+from shoptrail.sources.csv_exports import CsvExport, file_records, read_csv, read_csv_object, read_documents
+from shoptrail.sources.object_store import list_objects, read_archive, read_objects, upload_files, write_objects
 from tests.support import (
     ask_duckdb,
     assert_rows,
@@ -42,7 +43,12 @@ def store(tmp_path_factory):
 
 @pytest.mark.parametrize(
     ("path", "expected"),
-    [("", MONDAY_A + MONDAY_B + TUESDAY), ("monday/b c.csv", MONDAY_B), ("*day/[ad]*", MONDAY_A + TUESDAY)],
+    [
+        ("", MONDAY_A + MONDAY_B + TUESDAY),
+        ("monday/b c.csv", MONDAY_B),
+        ("*day/[ad]*", MONDAY_A + TUESDAY),
+        ("{tuesday/deep,tues*,monday/[^a]??.csv}", MONDAY_B + TUESDAY),
+    ],
 )
 def test_a_folder_file_or_pattern_is_read_by_header_name(spark, store, path, expected):
     assert_rows(CsvExport(spark, f"{store}/{path}", PARCELS).rows(), expected)
@@ -69,6 +75,47 @@ def test_a_large_file_is_split_without_losing_lines(spark, tmp_path):
     assert rows.selectExpr("spark_partition_id()").distinct().count() > 10
 
 
+@pytest.mark.parametrize("path", ["", "*", "{_*,.*,[a1]*}"])
+def test_files_are_read_whatever_their_names(spark, tmp_path, path):
+    names = ["a.csv", "_b.csv", ".c.csv", "_late/d.csv", "10:00.csv", "1:2/e.csv", "_f=g.csv", "a/_metadata.csv"]
+    root = write_files(tmp_path, {name: f'\ufeff\nweight,id\r\n\n"",{name}' for name in names})
+    assert_rows(CsvExport(spark, f"{root}/{path}", PARCELS).rows(), [(name, None, None) for name in names])
+
+
+def test_a_large_file_with_a_hidden_name_is_split_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_lines, "_SPLIT_BYTES", 1_000)
+    root = write_files(tmp_path, {"_big.csv": "weight,id\n" + "".join(f"é,{n}\r\n" for n in range(2_000))})
+    rows = CsvExport(spark, f"{root}/_big.csv", PARCELS).rows(["id", "weight"])
+    assert_rows(rows, [(str(n), "é") for n in range(2_000)])
+    assert rows.selectExpr("spark_partition_id()").distinct().count() > 4
+
+
+def test_a_deep_tree_is_listed_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "_FOLDERS_PER_TASK", 5)
+    names = [f"pages/2024/{month}/{day}/a.csv" for month in range(12) for day in range(3)]
+    listed = list_objects(spark, write_files(tmp_path, dict.fromkeys(names, "")))
+    assert_rows(listed.select("object_name"), [(name,) for name in names])
+    assert listed.selectExpr("input_file_name()").distinct().count() > 4
+
+
+def test_an_upload_replaces_only_its_own_names(spark, tmp_path):
+    source = write_files(tmp_path / "raw [1]", {"a.csv": 'id,"a\nb"\n1,"x\r\n""y"""\n', "_b/c:d.gz": "é"})
+    store = write_files(tmp_path / "store", {"in/a.csv": "old", "in/a.csv.bak": "other"})
+    assert (upload_files(spark, source, store, "in/"), upload_files(spark, f"{source}/a.csv", store)) == (2, 1)
+    assert (tmp_path / "store/in/a.csv.bak").read_text() == "other"
+    assert (tmp_path / "store/in/_b/c:d.gz").read_text() == "é"
+    records = read_csv_object(spark, store, "in/a.csv")
+    assert records.columns == ["id", "a\nb"]
+    assert_rows(records, [("1", 'x\r\n"y"')])
+
+    with pytest.raises(FileNotFoundError, match="in/a"):
+        read_csv_object(spark, store, "in/a")
+    with pytest.raises(AnalysisException, match="absent.csv"):
+        upload_files(spark, f"{source}/absent.csv", store)
+    with pytest.raises(ValueError, match="onto itself"):
+        upload_files(spark, source, source)
+
+
 def test_all_columns_are_kept_whatever_their_names(spark, tmp_path):
     files = {"a.csv": "id,app.`build` no,\n1,2,3\n", "b.csv": "x,ID\n4,5\n"}
     rows = read_csv(spark, write_files(tmp_path, files))

@@ -1,6 +1,7 @@
 """Writers, batch tables and scratch space."""
 
 import math
+from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -10,9 +11,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shoptrail.session import concurrently, default_settings
+from shoptrail.storage.key_ranges import ROWS_PER_FILE_SETTING
 from shoptrail.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
 from shoptrail.storage.tables import BatchTable, KeyedTable
-from shoptrail.storage.writers import export_csv, read_exported_csv, read_table, replace_dates, replace_table
+from shoptrail.storage.writers import (
+    OWNER_MARKER,
+    export_csv,
+    read_exported_csv,
+    read_table,
+    replace_dates,
+    replace_table,
+)
 from tests.support import assert_rows, frame, session_with, utc, write_files
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
@@ -54,12 +63,44 @@ def test_a_csv_export_loses_nothing_and_replaces_the_last_one(spark, tmp_path):
     assert headers == {b"text,number,moment,day"}
 
 
-@pytest.mark.parametrize("write", [replace_table, export_csv])
-def test_a_folder_with_foreign_files_is_not_replaced(spark, tmp_path, write):
-    root = write_files(tmp_path, {"pages/monday.csv": "precious"})
+def replace_monday(rows, path):
+    replace_dates(rows.withColumn("date", F.lit(MONDAY)), path, "date", [MONDAY])
+
+
+@pytest.mark.parametrize("write", [replace_table, export_csv, replace_monday])
+@pytest.mark.parametrize("name", ["pages/monday.csv", "date=2024-01-01/x.csv", "_notes.txt", "part-1.csv"])
+def test_a_folder_with_foreign_files_is_not_replaced(spark, tmp_path, write, name):
+    root = write_files(tmp_path, {name: "precious"})
     with pytest.raises(FileExistsError):
         write(spark.range(1), root)
-    assert (tmp_path / "pages/monday.csv").read_text() == "precious"
+    assert [file.read_text() for file in tmp_path.rglob("*") if file.is_file()] == ["precious"]
+
+
+def test_a_table_that_was_cut_short_can_be_written_again(spark, tmp_path):
+    table = tmp_path / "table"
+    replace_table(spark.range(1), str(table))
+    with pytest.raises(PySparkException, match="executor lost"):
+        replace_table(spark.range(1).selectExpr("string(raise_error('executor lost')) AS id"), str(table))
+    write_files(table, {"part-0.parquet": "cut short"})
+    replace_table(spark.range(2), str(table))
+    assert spark.read.parquet(str(table)).count() == 2
+
+    (table / OWNER_MARKER).unlink()
+    with pytest.raises(FileExistsError):
+        replace_table(spark.range(3), str(table))
+
+
+def test_a_merge_opens_only_the_files_that_can_hold_its_keys(spark, tmp_path):
+    session = session_with(spark, {ROWS_PER_FILE_SETTING: 100})
+    table = KeyedTable(session, str(tmp_path), ["key"])
+    table.merge(session.range(2_000).selectExpr("'é' || id AS key", "1L AS value"), 1, summed)
+    batch = entries(session, ("é1234", 10))
+    assert (len(table.read().inputFiles()), len(table.read_matching(batch).inputFiles())) == (20, 1)
+    assert table.read_matching(entries(session, ("a", 1))) is None
+
+    table.merge(session.range(0, 3_000, 3).selectExpr("'é' || id AS key", "1L AS value"), 2, summed)
+    table.merge(batch, 3, summed)
+    assert_rows(table.read().groupBy("value").count(), [(1, 1_665), (2, 667), (11, 1)])
 
 
 def test_a_batch_is_stored_once(spark, tmp_path):
@@ -133,3 +174,12 @@ def test_default_settings_yield_to_the_caller_and_leave_no_trace(spark):
     with default_settings(session, dict.fromkeys(names, "default")):
         assert [session.conf.get(name) for name in names] == ["by the caller", "default"]
     assert [session.conf.get(name, None) for name in names] == ["by the caller", None]
+
+
+def test_a_default_setting_stays_until_its_last_user_is_done(spark):
+    session, name = spark.newSession(), "spark.shoptrail.open"
+    with ExitStack() as second:
+        with default_settings(session, {name: "default"}):
+            second.enter_context(default_settings(session, {name: "default"}))
+        assert session.conf.get(name) == "default"
+    assert session.conf.get(name, None) is None

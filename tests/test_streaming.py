@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shoptrail.sources.catalog import ORDERS, PAGES, TRACKS
+from shoptrail.sources.csv_exports import CsvExport
 from shoptrail.sources.messages import ADD_TO_CART, CHECKOUT_STARTED
 from shoptrail.streaming.facts import LiveEventFacts, OrderFiles
 from shoptrail.streaming.journeys import AbandonedCarts, CheckoutOutcomes, GapSessions
@@ -89,6 +90,31 @@ def test_a_cart_is_withdrawn_by_its_order_and_listed_again_when_it_grows(spark,
     assert_rows(job.read(), [("visit", utc("2024-01-05 10:00"), utc("2024-01-05 11:00"), 2, 1)])
 
 
+def test_a_new_addition_leaves_the_rest_of_a_shared_sessions_history_unread(spark, output, deliver, monkeypatch):
+    job, steps_read = AbandonedCarts(spark, output), []
+    deliver(job, TRACKS, *(at(f"2024-01-{day:02} 12:00", event_name=ADD_TO_CART) for day in range(1, 29)))
+    read_matching = job.steps.read_matching
+
+    def counted(probe):
+        steps_read.append(read_matching(probe).count())
+        return read_matching(probe)
+
+    monkeypatch.setattr(job.steps, "read_matching", counted)
+    deliver(job, TRACKS, at("2024-01-15 12:30", event_name=ADD_TO_CART))
+    assert steps_read == [2]
+    assert_rows(job.read().groupBy("additions").count(), [(1, 27), (2, 1)])
+
+
+def test_a_late_addition_joins_carts_that_reach_over_days(spark, output, deliver):
+    hours = [at(f"2024-01-0{day} {hour:02}:30", event_name=ADD_TO_CART) for day in range(1, 8) for hour in range(24)]
+    job = AbandonedCarts(spark, output)
+    deliver(job, TRACKS, *hours[:30], *hours[32:84], *hours[85:])
+    deliver(job, TRACKS, hours[84])
+    assert_rows(job.read().select("additions"), [(30,), (136,)])
+    deliver(job, ORDERS, at("2024-01-08 00:30"))
+    assert_rows(job.read().select("additions"), [(30,)])
+
+
 def test_an_order_counts_once_its_buyer_has_an_event(spark, output, deliver):
     job = LiveUserStats(spark, output)
     deliver(job, ORDERS, at("2024-01-05 10:00", order_id="1", order_value="5"))
@@ -158,8 +184,22 @@ def test_order_files_are_loaded_once_and_refusals_reported(spark, tmp_path, outp
     for files in (
         {"a.csv": export("1"), "b [x].csv": export("2"), "bad.csv": "order_id\n3\n"},
         {"later/c.csv": export("4"), "d.csv.tmp": export("5")},
+        {"_e.csv": export("6"), ".f.csv": export("7"), "_late/g.csv": export("8"), "10:00.csv": export("9")},
+        {},
     ):
         job.start(write_files(tmp_path / "inbox", files), schedule).awaitTermination()
 
-    assert_rows(job.read().select("order_id"), [("1",), ("2",), ("4",)])
+    assert_rows(job.read().select("order_id"), [(order_id,) for order_id in "1246789"])
     assert [Path(row.file).name for row in job.refused().collect()] == ["bad.csv"]
+
+
+def test_order_files_are_not_doubled_by_a_crash_while_loading(spark, tmp_path, output, schedule, monkeypatch):
+    inbox = write_files(tmp_path / "inbox", {"b.csv": f"{','.join(ORDERS.required)}\n1\n"})
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.delattr(CsvExport, "refused")
+        OrderFiles(spark, output).start(inbox, schedule).awaitTermination()
+
+    write_files(tmp_path / "inbox", {"a.csv": f"{','.join(ORDERS.required)}\n2\n"})
+    resumed = OrderFiles(spark, output)
+    resumed.start(inbox, schedule).awaitTermination()
+    assert_rows(resumed.read().select("anonymous_id"), [("1",), ("2",)])
