@@ -72,7 +72,9 @@ def list_files(spark: SparkSession, paths: Sequence[str], must_exist: bool = Tru
         raise AnalysisException(f"[PATH_NOT_FOUND] Path does not exist: {', '.join(missing)}")
     files = reduce(DataFrame.union, passes).where("size_bytes IS NOT NULL")
     files = files.select("root", "file", "size_bytes", F.timestamp_micros("modified_micros").alias("modified_at"))
-    return files if len(starts) == 1 else files.groupBy("file", "size_bytes", "modified_at").agg(F.min("root").alias("root"))
+    if len(starts) == 1:
+        return files
+    return files.groupBy("file", "size_bytes", "modified_at").agg(F.min("root").alias("root"))
 
 
 def literally(path: str) -> str:

@@ -11,7 +11,6 @@ from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.session import concurrently, default_settings, many_small_files

@@ -126,5 +126,5 @@ def test_an_export_holds_keyed_digests_in_place_of_ids(spark, awkward_shop, tmp_
         exported = export_pseudonymous(shop.events, shop.orders, secret, str(tmp_path))
     plain = """SELECT source, message_id, received, ts, event_name, path, amount,
                       nullif(user_key, '||'), anonymous_id, session_id FROM messages WHERE source != 'identifies'"""
-    expected = [(*row[:7], *map(token, ("user", "device", "session"), row[7:])) for row in ask_duckdb(awkward_shop, plain)]
-    assert_rows(exported, expected)
+    rows, kinds = ask_duckdb(awkward_shop, plain), ("user", "device", "session")
+    assert_rows(exported, [(*row[:7], *map(token, kinds, row[7:])) for row in rows])

@@ -150,15 +150,16 @@ def test_rows_from_the_cutoff_on_have_no_influence(spark, awkward, model, inputs
 @pytest.mark.parametrize(
     ("model", "columns", "population"),
     [
-        (next_month.purchase_propensity, "count(*) FILTER (buys AND past), bool_or(buys AND next)", "NOT buys AND past"),
-        (next_month.churn_risk, "count(*) FILTER (NOT buys AND recent), NOT bool_or(NOT buys AND next)", "NOT buys AND recent"),
+        (next_month.purchase_propensity, "count(*) FILTER (buys AND past), bool_or(buys AND next)", "acts AND past"),
+        (next_month.churn_risk, "count(*) FILTER (acts AND recent), NOT bool_or(acts AND next)", "acts AND recent"),
         (next_month.customer_value, "sum(if(recent, spent, 0)), sum(if(next, spent, 0))", "buys AND past"),
     ],
 )
-def test_populations_baselines_and_outcomes_are_those_of_the_raw_tables(awkward, awkward_shop, model, columns, population):
+def test_users_baselines_and_outcomes_match_the_raw_tables(awkward, awkward_shop, model, columns, population):
     expected = f"""
         SELECT user_key, {columns} FROM (
-            SELECT user_key, source = 'order_completed' AS buys, if(isfinite(amount), amount, 0) AS spent,
+            SELECT user_key, source = 'order_completed' AS buys, NOT buys AS acts,
+                   if(isfinite(amount), amount, 0) AS spent,
                    ts < '2024-01-01' AS past, past AND ts >= '2023-12-01' AS recent,
                    NOT past AND ts < '2024-02-01' AS next
             FROM messages WHERE source != 'identifies' AND user_key != '||' AND ts IS NOT NULL

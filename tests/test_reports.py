@@ -39,14 +39,16 @@ def test_each_step_of_the_product_funnel_follows_the_one_before(spark, tmp_path)
     unseen = steps[1] | {"product_id": "rug"}
     orders = [step for step in steps if step["event_name"] == "order"]
     shop = write_tables(tmp_path, track_events=[*steps, unseen], order_completed=orders)
-    assert_rows(behaviour.product_funnel(spark, shop), [("lamp", 5, 3, 1, 2, 0.6, 1 / 3), ("rug", 0, 0, 0, 1, None, None)])
+    expected = [("lamp", 5, 3, 1, 2, 0.6, 1 / 3), ("rug", 0, 0, 0, 1, None, None)]
+    assert_rows(behaviour.product_funnel(spark, shop), expected)
 
 
 def test_corrections_keep_orders_without_id_and_the_time_of_an_amended_one(spark, tmp_path):
     view, nameless = sent("7", "02 09:00", message_id=-1), sent("7", "03 09:00", order_value="5", message_id=-2)
     again = {"received_at": utc("2024-01-04")}
-    amended = [sent("7", time, order_id="A", order_value=value) for time, value in [("10 09:00", "30"), ("28 09:00", "20")]]
-    shop = write_tables(tmp_path, page_views=[view, view | again], order_completed=[nameless, nameless | again, *amended])
+    amended = [sent("7", f"{day} 09:00", order_id="A", order_value=value) for day, value in [(10, "30"), (28, "20")]]
+    orders = [nameless, nameless | again, *amended]
+    shop = write_tables(tmp_path, page_views=[view, view | again], order_completed=orders)
 
     totals = ["total_events", "total_revenue", "total_orders", "order_last_timestamp", "days_since_last_order"]
     assert_rows(quality.corrected_user_stats(spark, shop).select(totals), [(1, 25.0, 1, utc("2024-01-10 09:00"), 22)])
@@ -54,7 +56,7 @@ def test_corrections_keep_orders_without_id_and_the_time_of_an_amended_one(spark
 
 
 def test_wrong_clocks_give_way_to_the_arrival(spark, tmp_path):
-    clocks = {"2024-01-05T10:01:00Z": "ok", "2024-01-05 10:01:01": "ahead", "2001-01-01 00:00:00": "behind", "?": "unreadable"}
+    clocks = {"2024-01-05T10:01:00Z": "ok", "2024-01-05 10:01:01": "ahead", "2001-01-01": "behind", "?": "unreadable"}
     shop = write_tables(tmp_path, page_views=[sent("7", "05 10:00", timestamp=text) for text in clocks])
     expected = [(clock, utc("2024-01-05 10:01" if clock == "ok" else "2024-01-05 10:00")) for clock in clocks.values()]
     assert_rows(quality.repaired_event_times(spark, shop).select("clock", "timestamp"), expected)
@@ -93,7 +95,8 @@ def test_exported_lines_keep_their_file_and_copies_name_their_original(spark, tm
     shop = write_tables(tmp_path, export_files=stored_files(files))
     line = ("device", "007", None, "visit", "noon", "/a")
     assert_rows(exports.csv_read_pages(spark, shop), [("pages/first.csv", *line), ("pages/_again.csv", *line)])
-    assert_rows(exports.csv_read_tracks(spark, shop), [("tracks/10:00.csv", None, None, "e", None, None, "Search, again")])
+    action = (None, None, "e", None, None, "Search, again")
+    assert_rows(exports.csv_read_tracks(spark, shop), [("tracks/10:00.csv", *action)])
     assert_rows(exports.copied_export_files(spark, shop), [("pages/_again.csv", "pages/first.csv", 1)])
 
 
