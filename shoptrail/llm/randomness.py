@@ -100,21 +100,31 @@ def _combined(token: Column, alphabet: Column) -> Column:
     symbols = F.transform(F.split(token, ""), lambda symbol: F.position(symbol, alphabet) - 1)
 
     def p_values(values: Column) -> Column:
-        return F.sort_array(F.array(*(test(values, size) for test in (_uniformity, _runs, _serial))))
+        return F.sort_array(F.array(_uniformity(token, alphabet), _runs(values, size), _serial(values, size)))
 
     return F.array_min(F.transform(let(symbols, p_values), lambda p_value, n: 3 * p_value / (n + 1)))
 
 
-def _uniformity(symbols: Column, size: Column) -> Column:
+def _uniformity(token: Column, alphabet: Column) -> Column:
     """Chi-squared. Short tokens pool neighbouring symbols, so that each pool expects about four."""
-    length = F.size(symbols).cast("double")
+
+    def p_value(counts: Column) -> Column:
+        return let(total(counts), lambda length: _chi_squared(counts, length))
+
+    def occurrences(symbol: Column) -> Column:
+        return F.octet_length(token) - F.octet_length(F.replace(token, symbol))
+
+    return let(F.transform(F.split(alphabet, ""), occurrences), p_value)
+
+
+def _chi_squared(counts: Column, length: Column) -> Column:
+    size = F.size(counts)
 
     def p_value(pools: Column) -> Column:
         def term(pool: Column) -> Column:
-            members = F.ceil((pool + 1) * size / pools) - F.ceil(pool * size / pools)
-            expected = length * members / size
-            observed = F.size(F.filter(symbols, lambda symbol: F.floor(symbol * pools / size) == pool))
-            return F.pow(observed - expected, 2) / expected
+            start, end = (F.ceil(edge * size / pools).cast("int") for edge in (pool, pool + 1))
+            expected = length * (end - start) / size
+            return F.pow(total(F.slice(counts, start + 1, end - start)) - expected, 2) / expected
 
         statistic = total(F.transform(F.sequence(F.lit(0), pools - 1), term))
         # Wilson and Hilferty: the cube root of chi-squared over its degrees of freedom is near normal.
