@@ -3,35 +3,29 @@
 A text's set is its distinct shingles of consecutive words, with A to Z in lower case. Texts are
 linked if the Jaccard similarity of their sets reaches a threshold, and links chain into groups.
 
-Exact copies are first folded into one text. Texts that agree in a band of minima share a bucket.
-Their packed low bits give an estimate that weeds out most dissimilar candidates, and the rest is
-confirmed on the full sets. A bucket is not expanded into all its pairs: each member is compared with
-the bucket's most central one, and afterwards only members that still lie in different groups are
-compared with each other. No bucket is capped.
+Exact copies are first folded into one text. Texts that agree in a band of minima share a bucket, and
+the buckets that have the same most central text form its crowd. Within a crowd, the packed low bits
+give an estimate that weeds out dissimilar candidates, and the rest is confirmed on the full sets.
+
+No bucket is capped, and pairs are never written out: a task gets a tile of texts and reports only
+links that join two groups. A large crowd is first cut into tiles that each hold its central text,
+which unites its near copies in linear time. Only the members left outside of its largest group are
+then compared with all the others.
 """
 
-import functools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import as_lists, begins_run, chained, mix, offsets_of, ranges, row_numbers, sliding
-from shoptrail.llm.frames import (
-    ID_ONLY,
-    Columns,
-    annotate,
-    carried,
-    map_portions,
-    on_first_copy,
-    text,
-    text_key,
-    unpacked,
-)
+from shoptrail.llm.frames import ID_ONLY, Columns, annotate, carried, on_first_copy, text, text_key, unpacked
 from shoptrail.llm.texts import Texts
 from shoptrail.operators.components import component_leaders
 from shoptrail.operators.joins import lookup
@@ -40,8 +34,9 @@ from shoptrail.storage.scratch import materialize, release
 # A candidate is dropped only if its estimate lies this many standard errors below the threshold.
 _SAFETY_MARGIN = 4.5
 
-# Large buckets are compared in tiles of about this many members.
-_TILE = 1_000
+# About how many texts a tile holds in the first and in the second comparison; fewer if they are long.
+_FIRST_TILE, _SECOND_TILE = 64, 512
+_TILE_SHINGLES = 500_000
 
 
 class MinHash(NamedTuple):
@@ -64,7 +59,8 @@ class MinHash(NamedTuple):
 
     def sketch(self, texts: Texts) -> Columns:
         """Each text's ``n_shingles``, ``buckets`` and packed ``signature``; none without words."""
-        shingles, sizes = self._distinct_shingles(texts)
+        hashes, sizes = self.shingle_sets(texts, exact=False)
+        shingles = hashes.astype(np.uint32)
         starts, count = offsets_of(sizes)[:-1][sizes > 0], np.count_nonzero(sizes)
         seeds = mix(np.arange(1, self.slots + 1, dtype=np.uint64))
         minima = np.empty((self.slots, count), np.uint64)
@@ -83,15 +79,13 @@ class MinHash(NamedTuple):
             "signature": as_lists(packed.ravel().view(np.int64), offsets_of((sizes > 0) * longs)),
         }
 
-    def estimate(self, one: Column, other: Column) -> Column:
-        """The similarity that two signatures suggest, less the slots that agree by chance."""
-        lowest_bits = F.lit(np.uint64(sum(1 << bit for bit in range(0, 64, self.bits))).view(np.int64).item())
-        differing = F.lit(0)
-        for n in range(math.ceil(self.slots * self.bits / 64)):
-            changed = one[n].bitwiseXOR(other[n])
-            for level in range(self.bits.bit_length() - 1):
-                changed = changed.bitwiseOR(F.shiftrightunsigned(changed, 1 << level))
-            differing += F.bit_count(changed.bitwiseAND(lowest_bits))
+    def estimate(self, one: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The similarities that packed signatures suggest, less the slots that agree by chance."""
+        changed = (one ^ others).view(np.uint64)
+        for level in range(self.bits.bit_length() - 1):
+            changed |= changed >> np.uint64(1 << level)
+        lowest_bits = np.uint64(sum(1 << bit for bit in range(0, 64, self.bits)))
+        differing = np.bitwise_count(changed & lowest_bits).sum(-1)
         return 1 - differing / self.slots / (1 - 0.5**self.bits)
 
     def lowest_estimate(self) -> float:
@@ -100,23 +94,22 @@ class MinHash(NamedTuple):
         differing = (1 - threshold) * informative
         return threshold - _SAFETY_MARGIN * math.sqrt(differing * (1 - differing) / self.slots) / informative
 
-    def shingle_set(self, content: bytes) -> set[tuple[bytes, ...]]:
-        """The shingles themselves, of a text that has words."""
-        words = content.lower().split()
-        return set(zip(*(words[n:] for n in range(self.shingle_words)))) or {tuple(words)}
+    def shingle_sets(self, texts: Texts, exact: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's distinct shingles, and how many they are. Padding completes a short text.
 
-    def _distinct_shingles(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """32 bits of each text's distinct shingles, and their numbers. Padding completes short texts."""
+        A shingle is a hash or, if ``exact``, a number that holds only among these texts.
+        """
         words, padding = texts.lower().words(), self.shingle_words - 1
-        padded = np.insert(words.hashes(), np.repeat(words.offsets[1:], padding), 0)
+        symbols, combine = (words.ids + 1, _numbered_pairs) if exact else (words.hashes(), chained)
+        padded = np.insert(symbols, np.repeat(words.offsets[1:], padding), 0)
         counts = np.maximum(words.per_text() - padding, words.per_text() > 0)
         starts = ranges(offsets_of(words.per_text() + padding)[:-1], counts)
-        hashes, offsets = sliding(padded, self.shingle_words, chained)[starts], offsets_of(counts)
+        shingles, offsets = sliding(padded, self.shingle_words, combine)[starts], offsets_of(counts)
         for start, end in zip(offsets, offsets[1:]):
-            hashes[start:end].sort()
+            shingles[start:end].sort()
         owners = row_numbers(offsets)
-        distinct = begins_run(hashes) | begins_run(owners)
-        return hashes[distinct].astype(np.uint32), np.bincount(owners[distinct], minlength=len(texts))
+        distinct = begins_run(shingles) | begins_run(owners)
+        return shingles[distinct], np.bincount(owners[distinct], minlength=len(texts))
 
 
 def near_duplicate_groups(
@@ -169,74 +162,101 @@ def _groups_of_texts(docs: DataFrame, method: MinHash) -> DataFrame:
 
 def _link(rows: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
     """The ``leader`` of each ``node`` that has a confirmed link."""
-    sharing = materialize(_sharing_buckets(texts), "sharing")
-    candidates = materialize(on_first_copy(rows, sharing).dropDuplicates(["node"]), "candidates")
-    members = candidates.select("node", "centrality", "signature", F.explode("buckets").alias("bucket"))
-
-    to_pivots = materialize(_confirmed(_pairs_with_pivots(members), candidates, method), "links")
-    so_far = component_leaders(to_pivots)
-    grouped = materialize(_with_leaders(candidates.select("node", "signature", "buckets"), so_far), "members")
-    across = _pairs_across_groups(grouped.withColumn("bucket", F.explode("buckets")).drop("buckets"))
-    leaders = component_leaders(_confirmed(across, candidates, method).union(so_far))
-    release(sharing, candidates, to_pivots, so_far, grouped)
+    crowded = materialize(texts.drop("buckets").join(_crowds(texts), "node"), "crowds")
+    candidates = materialize(on_first_copy(rows, crowded).dropDuplicates(["node"]), "candidates")
+    members = candidates.select("node", "n_shingles", "signature", "text", F.explode("crowds").alias("crowd"))
+    sizes = members.groupBy("crowd").agg(_tile_count(_FIRST_TILE).alias("tiles"))
+    large = materialize(sizes.where("tiles > 1"), "large-crowds")
+
+    so_far = component_leaders(_joining_links(_around_centres(members, large), method))
+    unfinished = _with_leaders(members.join(large, "crowd", "left_semi"), so_far)
+    leaders = component_leaders(_joining_links(_outsiders_with_all(unfinished), method).union(so_far))
+    release(crowded, candidates, large, so_far)
     return leaders
 
 
-def _sharing_buckets(texts: DataFrame) -> DataFrame:
-    """The texts that share any bucket, with only those ``buckets``, and their total size."""
+def _crowds(texts: DataFrame) -> DataFrame:
+    """For each ``node`` that shares buckets, their most central nodes, which name its ``crowds``.
+
+    A text is the more central the fuller its buckets are, as the original of edited copies is.
+    """
     members = texts.select("node", F.explode("buckets").alias("bucket"))
-    shared = lookup(members, members.groupBy("bucket").count().where("count > 1"), ["bucket"], "inner")
-    per_text = shared.groupBy("node").agg(
-        F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality")
+    shared = (
+        lookup(members, members.groupBy("bucket").count().where("count > 1"), ["bucket"], "inner")
+        .groupBy("node")
+        .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
+        .select("node", "centrality", F.explode("buckets").alias("bucket"))
     )
-    return texts.select("node", "key", "doc_id", "signature").join(per_text, "node")
+    centres = shared.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("crowd"))
+    return lookup(shared, centres, ["bucket"], "inner").groupBy("node").agg(F.collect_set("crowd").alias("crowds"))
 
 
-def _pairs_with_pivots(members: DataFrame) -> DataFrame:
-    """Each member with its bucket's most central one, the likeliest original of edited copies."""
-    pivots = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node", "signature")).alias("other"))
-    return lookup(members, pivots, ["bucket"], "inner").where("node != other.node")
+def _around_centres(members: DataFrame, large: DataFrame) -> DataFrame:
+    """Each member in one tile of its crowd, and the central one in all of them."""
+    tiles = "if(node = crowd, sequence(0L, tiles - 1), array(pmod(xxhash64(node, crowd), tiles)))"
+    return (
+        members.join(large, "crowd", "left")
+        .fillna({"tiles": 1})
+        .selectExpr("*", f"explode({tiles}) AS tile", "node AS leader", "true AS probes")
+    )
 
 
-def _pairs_across_groups(members: DataFrame) -> DataFrame:
-    """Each member outside of its bucket's largest group with the members of the other groups."""
+def _outsiders_with_all(members: DataFrame) -> DataFrame:
+    """Tiles in which each block of a crowd's outsiders meets each part of the whole crowd."""
+    groups = members.groupBy("crowd", "leader").agg(F.sum(_tile_share(_SECOND_TILE)).alias("size"))
     mixed = (
-        members.groupBy("bucket", "leader")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "leader")).alias("largest"), F.sum("count").alias("size"))
-        .where("largest.count < size")
-        .selectExpr("bucket", "largest.leader AS largest", f"ceil(size / {_TILE}) AS tiles")
+        groups.groupBy("crowd")
+        .agg(
+            F.expr("max_by(leader, struct(size, leader)) AS largest"),
+            F.expr(f"ceil(sum(size) / {_TILE_SHINGLES}) AS parts"),
+            F.expr(f"ceil((sum(size) - max(size)) / {_TILE_SHINGLES}) AS blocks"),
+        )
+        .where("blocks > 0")
     )
-    mixed_members = lookup(members, mixed, ["bucket"], "inner")
-    outsiders = mixed_members.where("leader != largest").selectExpr(
-        "bucket", "explode(sequence(0L, tiles - 1)) AS tile", "struct(node, leader, signature) AS other"
-    )
-    tiled = mixed_members.withColumn("tile", F.expr("pmod(xxhash64(node), tiles)"))
-    return tiled.join(outsiders, ["bucket", "tile"]).where("leader = largest OR leader < other.leader")
-
-
-def _confirmed(pairs: DataFrame, candidates: DataFrame, method: MinHash) -> DataFrame:
-    """The links ``a`` to ``b`` among pairs of a member and an ``other``: estimated, then compared."""
-    estimate = method.estimate(F.col("signature"), F.col("other.signature"))
-    likely = pairs.where(estimate >= method.lowest_estimate()).selectExpr("node AS a", "other.node AS b")
-    with_texts = (
-        likely.distinct()
-        .join(candidates.selectExpr("node AS a", "binary(text) AS text"), "a")
-        .join(candidates.selectExpr("node AS b", "binary(text) AS other"), "b")
+    as_member = "transform(sequence(0L, blocks - 1), block -> block * parts + pmod(xxhash64(node), parts))"
+    as_outsider = "transform(sequence(0L, parts - 1), part -> pmod(xxhash64(node), blocks) * parts + part)"
+    return (
+        lookup(members, mixed, ["crowd"], "inner")
+        .selectExpr("*", "explode(if(leader = largest, array(false), array(false, true))) AS probes")
+        .selectExpr("*", f"explode(if(probes, {as_outsider}, {as_member})) AS tile")
     )
 
-    def similar(texts: list[bytes], others: list[bytes]) -> Iterator[bool]:
-        shingle_set = functools.lru_cache(maxsize=4)(method.shingle_set)
-        for one, other in zip(map(shingle_set, texts), map(shingle_set, others)):
-            common = len(one & other)
-            yield 100 * common >= method.min_percent * (len(one) + len(other) - common)
 
-    def confirm(portion: pa.RecordBatch) -> Columns:
-        links = portion.filter(list(similar(portion["text"].to_pylist(), portion["other"].to_pylist())))
-        return {"a": links["a"], "b": links["b"]}
+def _tile_share(texts_per_tile: int) -> Column:
+    """How much of a tile's shingles a text takes up."""
+    return F.greatest("n_shingles", F.lit(_TILE_SHINGLES // texts_per_tile))
+
+
+def _tile_count(texts_per_tile: int) -> Column:
+    return F.ceil(F.sum(_tile_share(texts_per_tile)) / _TILE_SHINGLES)
+
+
+def _joining_links(tiles: DataFrame, method: MinHash) -> DataFrame:
+    """Links ``a`` to ``b`` between leaders, from comparing each text that ``probes`` with its tile."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("probes", "descending")])
+        signatures = pc.list_flatten(tile["signature"]).to_numpy().reshape(len(tile), -1)
+        shingles, sizes = method.shingle_sets(Texts.of(tile["text"].combine_chunks()), exact=True)
+        offsets, leaders = offsets_of(sizes), tile["leader"].to_numpy().copy()
+        last_holder = np.full(shingles.max() + 1, -1)
+        for one in np.flatnonzero(tile["probes"]):
+            others = one + np.flatnonzero(leaders[one:] != leaders[one])
+            others = others[method.estimate(signatures[one], signatures[others]) >= method.lowest_estimate()]
+            last_holder[shingles[offsets[one] : offsets[one + 1]]] = one
+            shared = last_holder[shingles[ranges(offsets[others], sizes[others])]] == one
+            common = np.add.reduceat(shared, offsets_of(sizes[others])[:-1], dtype=np.int64)
+            linked = others[100 * common >= method.min_percent * (sizes[one] + sizes[others] - common)]
+            if len(linked):
+                leaders[np.isin(leaders, leaders[linked])] = leaders[one]
+        return pa.table({"a": tile["leader"], "b": leaders}).filter(leaders != tile["leader"].to_numpy())
+
+    narrow = tiles.select("crowd", "tile", "probes", "leader", "signature", "text")
+    return narrow.groupBy("crowd", "tile").applyInArrow(compare, "a bigint, b bigint")
+
 
-    return map_portions(with_texts, confirm, "a bigint, b bigint")
+def _numbered_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return pd.factorize(first << 32 | second)[0]
 
 
 def _with_leaders(nodes: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -2,16 +2,16 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from shoptrail.llm import minhash, queries
 from shoptrail.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_groups
 from shoptrail.llm.texts import Texts
 from tests.llm.brute_force import near_duplicates
 from tests.llm.samples import documents, odd_rows, prose, words
-from tests.support import assert_rows, frame
+from tests.support import assert_rows
 
 
 def numbered(start: int, end: int, prefix: object = "w") -> str:
@@ -22,13 +22,10 @@ def numbered(start: int, end: int, prefix: object = "w") -> str:
 def test_the_estimate_is_corrected_for_chance_agreement(spark, bits):
     method = MinHash(bits=bits)
     texts = [numbered(start, start + 154, pair) for pair in range(60) for start in (0, 50, 500)]
-    signatures = method.sketch(Texts.of(pa.array(texts)))["signature"].to_pylist()
-    assert len(signatures[0]) == -(-200 * bits // 64)
-    triples = frame(
-        spark, "own array<long>, half array<long>, none array<long>", list(zip(*[iter(signatures)] * 3))
-    )
-    means = triples.select(*(F.avg(method.estimate(F.col("own"), F.col(name))) for name in triples.columns))
-    assert list(means.first()) == pytest.approx([1, 0.5, 0], abs=0.03)
+    signatures = np.array(method.sketch(Texts.of(pa.array(texts)))["signature"].to_pylist())
+    assert signatures.shape[1] == -(-200 * bits // 64)
+    means = [method.estimate(signatures[::3], signatures[other::3]).mean() for other in range(3)]
+    assert means == pytest.approx([1, 0.5, 0], abs=0.03)
 
 
 def test_links_count_from_exactly_the_threshold_and_chain(spark):
@@ -41,7 +38,8 @@ def test_links_count_from_exactly_the_threshold_and_chain(spark):
 
 
 def test_a_crowd_around_the_threshold_equals_brute_force(strained_spark, monkeypatch):
-    monkeypatch.setattr(minhash, "_TILE", 16)
+    monkeypatch.setattr(minhash, "_FIRST_TILE", 4)
+    monkeypatch.setattr(minhash, "_SECOND_TILE", 16)
     chance, rows = random.Random(0), odd_rows()
     for n in range(300):
         edited = words(120, n % 2)
@@ -51,8 +49,9 @@ def test_a_crowd_around_the_threshold_equals_brute_force(strained_spark, monkeyp
     assert_rows(near_duplicate_groups(documents(strained_spark, rows)), near_duplicates(rows))
 
 
-def test_a_link_is_found_where_neither_end_is_close_to_the_pivot(spark):
-    """With one bucket for all, each pair of twins can only meet after the pivot has failed them."""
+def test_a_link_is_found_where_neither_end_is_close_to_the_centre(spark, monkeypatch):
+    """With one bucket for all and tiny first tiles, most twins can only meet in the second comparison."""
+    monkeypatch.setattr(minhash, "_FIRST_TILE", 1)
     method = MinHash(bands=1, rows_per_band=1)
     rows = [(n, f"{prose(200, 'common')} {prose(60, n // 2)} {n}") for n in range(20)]
     buckets = method.sketch(Texts.of(pa.array([text for _, text in rows])))["buckets"].to_pylist()
