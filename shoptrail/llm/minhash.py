@@ -135,10 +135,11 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     Exactly one stays even where ids tie, repeat or are null. All texts without words stay, but
     only once per id.
     """
-    rows = docs.select(carried(docs.columns), "doc_id", text_key())
-    staying = _groups_of_texts(docs, method).where("leads").select("key", "n_shingles", "component_id")
-    kept = rows.join(staying, "key").where("n_shingles = 0 OR doc_id <=> component_id")
-    return unpacked(kept.dropDuplicates(["key", "doc_id"]))
+    blank = ~text().rlike(r"[^\x20\x09-\x0D]")
+    rows = docs.select(carried(docs.columns), text_key(), F.xxhash64("doc_id").alias("id"), blank.alias("blank"))
+    firsts = _groups_of_texts(docs, method).where("leads").selectExpr("key", "xxhash64(component_id) AS id", "leads")
+    # With the id in the join, the copies of one text are spread over all tasks.
+    return unpacked(rows.join(firsts, ["key", "id"], "left").where("leads OR blank").dropDuplicates(["key", "id"]))
 
 
 def _groups_of_texts(docs: DataFrame, method: MinHash) -> DataFrame:
