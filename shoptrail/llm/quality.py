@@ -33,7 +33,7 @@ _KIND_OF_BYTE = bytes(
     for byte in range(256)
 )
 _WORD_LENGTH_BINS = (2, 4, 6, 10, 20)
-_FEATURES = 4 * _KINDS + len(_WORD_LENGTH_BINS) + 5
+_FEATURES = 2 * _KINDS + len(_WORD_LENGTH_BINS) + 5
 
 
 class QualityModel(NamedTuple):
@@ -109,7 +109,7 @@ def _lines(texts: Texts) -> _Lines:
 
     def shares(line: np.ndarray, kind: np.ndarray, count: int) -> np.ndarray:
         tally = np.bincount(line * count + kind, minlength=len(first) * count).reshape(-1, count)
-        return np.sqrt(tally / tally.sum(1, keepdims=True))
+        return tally / tally.sum(1, keepdims=True)
 
     in_order = np.sort(line_of_word << 32 | words.ids)
     stutters = ~(begins_run(words.ids) | begins_line[:-1])
@@ -118,8 +118,6 @@ def _lines(texts: Texts) -> _Lines:
         shares(line_of_byte, kinds[ranges(starts, ends - starts)], _KINDS),
         shares(line_of_word, kinds[words.byte_ends - 1], _KINDS),
         shares(line_of_word, length_bins, len(_WORD_LENGTH_BINS) + 1),
-        np.eye(_KINDS)[kinds[starts]],
-        np.eye(_KINDS)[kinds[ends - 1]],
         np.bincount(line_of_word, stutters, len(first)) / word_counts,
         np.bincount(line_of_word, begins_run(in_order), len(first)) / word_counts,
         np.log(word_counts),

@@ -86,3 +86,10 @@ def test_the_report_is_right_on_held_out_labels(spark, corpus_dir, corpus, corpu
     for quality in (0, 1):
         marked = [report[row["doc_id"]] for row in corpus_table("labels") if row["quality"] == quality]
         assert np.mean([row.predicted == quality for row in marked if row.held_out]) > 0.9
+
+
+def test_prose_that_breaks_off_mid_sentence_is_still_good(spark, corpus_dir, corpus, corpus_table):
+    marked_good = {row["doc_id"] for row in corpus_table("labels") if row["quality"] == 1}
+    excerpts = [(n, " ".join(text.split()[3:63])) for n, text in corpus if n in marked_good and len(text) > 200]
+    kept = drop_low_quality(documents(spark, excerpts), queries.quality_model(spark, corpus_dir))
+    assert kept.count() > 0.98 * len(excerpts)
