@@ -1,6 +1,6 @@
 """Finding files in tasks, whatever their names and however deep or wide their folders are.
 
-Spark's file sources cannot serve here: they gather the listing on the driver, and pass over empty
+Spark's file sources cannot serve here: they gather the listing in one process, and pass over empty
 files and over names that begin with ``_`` or ``.``.
 """
 
