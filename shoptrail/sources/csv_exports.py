@@ -125,9 +125,9 @@ class CsvExport:
         reader = self.spark.read.schema(schema).options(recursiveFileLookup=True, pathGlobFilter="*.csv")
         with many_small_files(self.spark):
             lines = reader.csv(roots, header=True, **options)
-        # This prunes the listing of the few odd names that Spark does not pass over by itself.
-        openable = lines.where(~uri_path("_metadata.file_path").rlike(SHOWN_ODD_NAMES))
-        return openable.withColumn("file", uri_path("_metadata.file_path"))
+        lines = lines.withColumn("file", uri_path(F.col("_metadata.file_path")))
+        # This prunes from the listing the few odd names that Spark does not pass over by itself.
+        return lines.where(~F.col("file").rlike(SHOWN_ODD_NAMES)) if self._totals.odd_files else lines
 
     def _odd_lines(self) -> DataFrame:
         """The unparsed data lines of the other files."""

@@ -94,10 +94,14 @@ def relative_name(spark: SparkSession, root: str, file: Column | str) -> Column:
     return F.substr(file, F.lit(len(f"{base}/".lstrip("/")) + 1))
 
 
-def uri_path(file_uri: Column | str) -> Column:
-    """The unescaped path of a file URI, without scheme, host and leading slash."""
-    escaped = F.regexp_replace(file_uri, r"^[^:/]+:(?://[^/]*)?/", "")
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+def uri_path(file_uri: Column) -> Column:
+    """The unescaped path of a file URI, without scheme, host and leading slash.
+
+    This runs for every line of a file, so it does without regular expressions.
+    """
+    up_to_host, up_to_scheme = (F.substring_index(file_uri, "/", slashes) for slashes in (3, 1))
+    escaped = F.substr(file_uri, F.length(F.when(file_uri.contains("://"), up_to_host).otherwise(up_to_scheme)) + 2)
+    return F.when(file_uri.contains("%"), F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))).otherwise(escaped)
 
 
 def in_folders(objects: DataFrame, folders: Sequence[str], suffix: str = "") -> DataFrame:

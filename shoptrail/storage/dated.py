@@ -13,7 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.sources.object_store import list_objects
 from shoptrail.storage.files import Location, OwnFolder
+from shoptrail.storage.scratch import scratch_scope
 from shoptrail.storage.writers import append_rows, claim, read_table, replace_dates
 
 logger = logging.getLogger(__name__)
@@ -60,15 +62,17 @@ class DatedTable:
 
     def file_sizes(self) -> DataFrame:
         """Per date, its number of data ``files`` and their ``bytes``."""
-        schema = f"path string, modificationTime timestamp, length bigint, content binary, {self.date_column} date"
-        files = self.spark.read.format("binaryFile").schema(schema).load(self.path)
-        return files.groupBy(self.date_column).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+        name, prefix = F.col("object_name"), f"{self.date_column}="
+        files = list_objects(self.spark, self.path, prefix).where(name.contains("/part-"))
+        day = F.regexp_extract(name, "=([^/]*)", 1).try_cast("date").alias(self.date_column)
+        return files.groupBy(day).agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> list[date | None]:
         """Merge the files of each date that has more than its size needs, and return those dates."""
         self.finish_rewrites()
-        sizes = self.file_sizes().withColumn("needed", F.ceil(F.col("bytes") / target_bytes))
-        crowded = sizes.where("files > needed").select(F.col(self.date_column).alias("_day"), "needed").toArrow()
+        with scratch_scope():
+            sizes = self.file_sizes().withColumn("needed", F.ceil(F.col("bytes") / target_bytes))
+            crowded = sizes.where("files > needed").select(F.col(self.date_column).alias("_day"), "needed").toArrow()
         dates = crowded["_day"].to_pylist()
         rows = self.read(dates)
         number = F.pmod(F.xxhash64(*rows.columns), "needed").alias(_FILE_NUMBER)
