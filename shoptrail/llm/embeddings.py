@@ -38,6 +38,9 @@ _SHARDS_PER_TASK = 32
 class GraphIndex(NamedTuple):
     """How the graph is built and searched.
 
+    A shard has up to about ``shard_size`` members with ``degree`` edges each. A search keeps the
+    ``beam`` nearest nodes, and is run in a vector's ``probes`` nearest clusters.
+
     Clusters are fitted on at most ``fit_sample`` vectors, and recall is audited on at most
     ``audit_sample``; every vector is indexed and searched for.
     """

@@ -44,8 +44,8 @@ def test_gradients_equal_finite_differences():
 
 def test_unseen_texts_of_common_and_rare_languages(spark, model):
     assert model.languages == ["ab", "ba", "cy"]
-    rows = [(spoken(lang, 12, -n).upper() if n % 2 and lang != "cy" else spoken(lang, 12, -n), lang)
-            for lang in SYLLABLES for n in range(1, 30)]
+    rows = [(spoken(lang, 12, -n), lang) for lang in SYLLABLES for n in range(1, 30)]
+    rows += [(text.upper(), lang) for text, lang in rows if text.isascii()]
     predicted = identify_languages(frame(spark, LABELLED, rows), model, keep=["lang"]).collect()
     assert all(row.lang_pred == row.lang and 0.5 < row.score <= 1 for row in predicted)
 
