@@ -17,6 +17,7 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -63,6 +64,15 @@ class _Tokens(NamedTuple):
     feature_rows: np.ndarray
 
 
+class _Softmax(NamedTuple):
+    """One of the two choices for some tokens: the table rows used, their weights, and the outcome."""
+
+    rows: np.ndarray
+    weights: np.ndarray
+    chances: np.ndarray
+    truth: tuple[np.ndarray, np.ndarray]
+
+
 class _Layout:
     """What tasks need besides the weights: the common tokens, and the cells in their classes.
 
@@ -71,10 +81,10 @@ class _Layout:
 
     def __init__(self, common: pa.Table, mass_by_ending: np.ndarray, table_bits: int):
         common = common.sort_by([("count", "descending"), ("token", "ascending")])
-        self.common = common["token"].combine_chunks().cast(pa.large_binary())
+        self.common = pd.Index(common["token"].to_numpy(), object)
         self.counts, self.table_bits = np.append(common["count"].to_numpy(), 0), table_bits
         own = self.counts[:-1][:_OWN_CELLS] + SMOOTHING
-        moved_out = np.bincount(_last_bytes(self.common[:_OWN_CELLS]), own, _SHARED_CELLS)
+        moved_out = np.bincount(_last_bytes(common["token"][:_OWN_CELLS].combine_chunks()), own, _SHARED_CELLS)
         shared = mass_by_ending - moved_out + SMOOTHING
         masses = np.concatenate([shared, own, np.full(_OWN_CELLS - len(own), 1e-12)])
         by_mass = np.argsort(-masses, kind="stable")
@@ -89,7 +99,7 @@ class _Layout:
         vocabulary = pa.concat_arrays([words.vocabulary, pa.array([_END], pa.large_binary())])
         ids = np.insert(words.ids, words.offsets[1:], len(words.vocabulary))
         offsets = offsets_of(words.per_text() + 1)
-        ranks = pc.fill_null(pc.index_in(vocabulary, self.common), -1).to_numpy()
+        ranks = self.common.get_indexer(vocabulary.to_numpy(zero_copy_only=False))
         has_own = (ranks >= 0) & (ranks < _OWN_CELLS)
         cells = self.cell_numbers[np.where(has_own, _SHARED_CELLS + ranks, _last_bytes(vocabulary))]
 
@@ -105,21 +115,20 @@ class _Layout:
             rows[number] = hashed >> np.uint64(64 - self.table_bits)
         return _Tokens(ids, vocabulary, self.counts[ranks], offsets, cells[ids], rows)
 
-    def softmaxes(
-        self, weights: np.ndarray, cells: np.ndarray, feature_rows: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]]:
-        """For the class and then the cell: the rows used, the probabilities, and the true entries."""
+    def softmaxes(self, weights: np.ndarray, cells: np.ndarray, feature_rows: np.ndarray) -> Iterator[_Softmax]:
+        """The choice of the class, and then that of the cell within the true class."""
         classes, members = np.divmod(cells, _FAN_OUT)
         within_class = (feature_rows + 1 + classes) & (len(weights) - 1)
         for rows, bias, truth in (
             (feature_rows, self.class_bias, classes),
             (within_class, self.cell_bias.take(classes, 0), members),
         ):
-            odds = weights.take(rows, 0).sum(0)
+            used = weights.take(rows, 0)
+            odds = used.sum(0)
             odds += bias
             np.exp(odds, out=odds)
             odds *= 1 / (odds @ np.ones((_FAN_OUT, 1), np.float32))
-            yield rows, odds, (np.arange(len(cells)), truth)
+            yield _Softmax(rows, used, odds, (np.arange(len(cells)), truth))
 
 
 class MaxEntModel(NamedTuple):
@@ -171,7 +180,7 @@ def score_texts(docs: DataFrame, model: MaxEntModel, keep: Sequence[str] = ID_ON
         per_count = -np.log10(layout.masses)[tokens.cells]
         for part in chunks(len(per_count), _TOKENS_PER_STEP):
             steps = layout.softmaxes(weights.value, tokens.cells[part], tokens.feature_rows[:, part])
-            per_count[part] += sum(np.log10(chances[truth], dtype=float) for _, chances, truth in steps)
+            per_count[part] += sum(np.log10(step.chances[step.truth], dtype=float) for step in steps)
         rare = np.flatnonzero((tokens.counts == 0)[tokens.ids])
         log_counts = np.log10(tokens.counts + SMOOTHING)[tokens.ids]
         return {
@@ -243,24 +252,37 @@ def _descend(
     batches: Iterator[pa.RecordBatch], layout: _Layout, start: np.ndarray, earlier_uses: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """Stochastic gradient descent over a task's texts; yields how the rows that it used have changed."""
-    weights, uses, random = start.copy(), earlier_uses.copy(), np.random.default_rng(0)
+    # An unpickled array keeps a type object of its own, with which np.add.at is 20 times slower.
+    weights, uses, random = start.copy(), earlier_uses.astype(np.int64), np.random.default_rng(0)
+    last_use = np.empty(len(weights), np.int32)
     for portion in portions(batches, _PORTION_BYTES):
         tokens = layout.tokens(Texts.of(portion["text"]))
-        order = random.permutation(len(tokens.ids))
-        for part in chunks(len(order), _TOKENS_PER_STEP):
-            cells, feature_rows = tokens.cells[order[part]], tokens.feature_rows.take(order[part], 1)
-            for rows, error, truth in layout.softmaxes(weights, cells, feature_rows):
+        shuffled = np.column_stack([tokens.cells, *tokens.feature_rows]).take(random.permutation(len(tokens.ids)), 0)
+        for part in chunks(len(shuffled), _TOKENS_PER_STEP):
+            batch = shuffled[part].T.copy()
+            for rows, current, error, truth in layout.softmaxes(weights, batch[0], batch[1:]):
                 error[truth] -= 1
                 np.add.at(uses, rows.ravel(), 1)
-                rates = _RATE / np.sqrt(_HEAD_START + uses[rows], dtype=np.float32)
-                _add_to_rows(weights, rows, -rates[:, :, None] * error)
+                rates = -_RATE / np.sqrt(_HEAD_START + uses.take(rows), dtype=np.float32)
+                changes = np.einsum("ft,tc->ftc", rates, error).reshape(-1, _FAN_OUT)
+                _add_to_rows(weights, rows.ravel(), current.reshape(changes.shape), changes, last_use)
     used = np.flatnonzero(uses != earlier_uses)
     change = as_lists((weights[used] - start[used]).ravel(), np.arange(len(used) + 1) * _FAN_OUT)
     yield pa.record_batch({"row": used, "uses": (uses - earlier_uses)[used], "change": change})
 
 
-def _add_to_rows(table: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
-    """``table[rows] += changes`` where rows repeat. Flat pairs of floats are numpy's fastest way."""
-    pairs = table.shape[1] // 2
-    places = rows.reshape(-1, 1).astype(np.int64) * pairs + np.arange(pairs)
-    np.add.at(table.ravel().view(np.complex64), places.ravel(), changes.ravel().view(np.complex64))
+def _add_to_rows(
+    table: np.ndarray, rows: np.ndarray, current: np.ndarray, changes: np.ndarray, last_use: np.ndarray
+) -> None:
+    """``table[rows] += changes`` where rows repeat, given ``current = table[rows]`` and scratch space.
+
+    ``np.add.at`` is slow, even on flat pairs of floats. So one change per row is simply assigned,
+    and only the further ones are added.
+    """
+    current += changes
+    numbers, whole_row = np.arange(len(rows), dtype=np.int32), f"V{table[0].nbytes}"
+    last_use.put(rows, numbers)
+    table.view(whole_row).put(rows, current.view(whole_row))
+    further, pairs = np.flatnonzero(last_use.take(rows) != numbers), table.shape[1] // 2
+    places = rows[further, None] * pairs + np.arange(pairs)
+    np.add.at(table.ravel().view(np.complex64), places.ravel(), changes.take(further, 0).ravel().view(np.complex64))

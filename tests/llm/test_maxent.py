@@ -40,7 +40,7 @@ def test_the_probabilities_after_any_history_add_up_to_one(model):
     cells = np.arange(len(layout.masses))
     for rows in layout.tokens(Texts.of(pa.array(["open1 x3 never seen"]))).feature_rows.T:
         levels = layout.softmaxes(model.weights, cells, np.tile(rows[:, None], len(cells)))
-        assert np.prod([chances[truth] for _, chances, truth in levels], 0).sum() == pytest.approx(1, abs=1e-4)
+        assert np.prod([level.chances[level.truth] for level in levels], 0).sum() == pytest.approx(1, abs=1e-4)
     one_unknown_per_ending = 256
     expected = model.train_tokens + SMOOTHING * (model.distinct_tokens + one_unknown_per_ending)
     assert layout.masses.sum() == pytest.approx(expected)
