@@ -46,8 +46,9 @@ _LONGEST_COMMON_TOKEN = 64
 _PORTION_BYTES = 4 << 20
 _TOKENS_PER_STEP = 2048
 
-# A row's learning rate is _RATE / sqrt(_HEAD_START + its uses so far).
-_RATE, _HEAD_START = 0.4, 8
+# A row's learning rate is _RATE / sqrt(_HEAD_START + its uses so far), but so low that a step moves
+# it by _LARGEST_STEP at most, even if all tokens of that step pull the same way.
+_RATE, _HEAD_START, _LARGEST_STEP = 0.4, 8, 1.5
 
 # Fewer tokens are not worth the size of a task's changes; more would be costly to redo.
 _FEWEST_TASK_TOKENS, _MOST_TASK_TOKENS = 4_000_000, 64_000_000
@@ -262,8 +263,11 @@ def _descend(
             batch = shuffled[part].T.copy()
             for rows, current, error, truth in layout.softmaxes(weights, batch[0], batch[1:]):
                 error[truth] -= 1
+                before = uses.take(rows)
                 np.add.at(uses, rows.ravel(), 1)
-                rates = -_RATE / np.sqrt(_HEAD_START + uses.take(rows), dtype=np.float32)
+                after = uses.take(rows)
+                decayed = _RATE / np.sqrt(_HEAD_START + after, dtype=np.float32)
+                rates = -np.minimum(decayed, _LARGEST_STEP / (after - before).astype(np.float32))
                 changes = np.einsum("ft,tc->ftc", rates, error).reshape(-1, _FAN_OUT)
                 _add_to_rows(weights, rows.ravel(), current.reshape(changes.shape), changes, last_use)
     used = np.flatnonzero(uses != earlier_uses)

@@ -12,7 +12,7 @@ from shoptrail.llm.maxent import SMOOTHING, fit_language_model, score_texts
 from shoptrail.llm.texts import Texts
 from tests.llm.brute_force import unigram_scores
 from tests.llm.samples import documents, odd_rows, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, session_with
 
 
 def sentence(seed: int) -> str:
@@ -74,3 +74,11 @@ def test_the_report_beats_unigrams_on_held_out_documents(spark, corpus_dir, corp
     unseen = report.filter(report["held_out"]).to_pandas()
     assert (unseen.score - unseen.base_score).sum() > 0.05 * unseen.n_tokens.sum()
     assert (unseen.score > unseen.base_score).mean() > 0.8
+
+
+def test_a_text_of_one_word_over_and_over_does_not_derail_training(spark):
+    rows = [(n, f"word{n} " * 30_000) for n in range(40)]
+    docs = documents(session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1}), rows, partitions=1)
+    fitted = fit_language_model(docs, stages=1)
+    mixed = documents(spark, [(n, f"word{n} word{n} word{n} word{39 - n}") for n in range(40)])
+    assert all(-30 < row.score < 0 for row in score_texts(mixed, fitted).collect())
