@@ -1,7 +1,7 @@
 """Reading raw text. The broken values here are made up for the tests."""
 
 import math
-from datetime import date, datetime
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,11 +58,7 @@ def test_lenient_time_also_reads_iso_forms(reads):
 @pytest.mark.parametrize("lenient", [False, True])
 def test_typed_times_pass_through(spark, lenient):
     moment = "2024-01-05 10:00:00.250"
-    times = frame(
-        spark,
-        "instant timestamp, zoneless timestamp_ntz, day date",
-        [(utc(moment), datetime.fromisoformat(moment), date(2024, 1, 5))],
-    )
+    times = spark.sql(f"SELECT TIMESTAMP '{moment}Z' instant, TIMESTAMP_NTZ '{moment}' zoneless, DATE '2024-01-05' day")
     read = {field.name: read_time(times[field.name], field.dataType, lenient) for field in times.schema}
     assert_rows(times.withColumns(read), [(utc(moment), utc(moment), utc("2024-01-05"))])
 
