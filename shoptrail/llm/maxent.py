@@ -12,6 +12,7 @@ Training passes once over all documents, in a few synchronised stages: tasks des
 their own share of a stage, and Spark averages their changes row by row.
 """
 
+import functools
 import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -82,10 +83,10 @@ class _Layout:
 
     def __init__(self, common: pa.Table, mass_by_ending: np.ndarray, table_bits: int):
         common = common.sort_by([("count", "descending"), ("token", "ascending")])
-        self.common = pd.Index(common["token"].to_numpy(), object)
+        self.common = common["token"].combine_chunks()
         self.counts, self.table_bits = np.append(common["count"].to_numpy(), 0), table_bits
         own = self.counts[:-1][:_OWN_CELLS] + SMOOTHING
-        moved_out = np.bincount(_last_bytes(common["token"][:_OWN_CELLS].combine_chunks()), own, _SHARED_CELLS)
+        moved_out = np.bincount(_last_bytes(self.common[:_OWN_CELLS]), own, _SHARED_CELLS)
         shared = mass_by_ending - moved_out + SMOOTHING
         masses = np.concatenate([shared, own, np.full(_OWN_CELLS - len(own), 1e-12)])
         by_mass = np.argsort(-masses, kind="stable")
@@ -100,7 +101,7 @@ class _Layout:
         vocabulary = pa.concat_arrays([words.vocabulary, pa.array([_END], pa.large_binary())])
         ids = np.insert(words.ids, words.offsets[1:], len(words.vocabulary))
         offsets = offsets_of(words.per_text() + 1)
-        ranks = self.common.get_indexer(vocabulary.to_numpy(zero_copy_only=False))
+        ranks = self._ranks.get_indexer(vocabulary.to_numpy(zero_copy_only=False))
         has_own = (ranks >= 0) & (ranks < _OWN_CELLS)
         cells = self.cell_numbers[np.where(has_own, _SHARED_CELLS + ranks, _last_bytes(vocabulary))]
 
@@ -131,6 +132,10 @@ class _Layout:
             odds *= 1 / (odds @ np.ones((_FAN_OUT, 1), np.float32))
             yield _Softmax(rows, used, odds, (np.arange(len(cells)), truth))
 
+    @functools.cached_property
+    def _ranks(self) -> pd.Index:
+        return pd.Index(self.common.to_numpy(zero_copy_only=False), object)
+
 
 class MaxEntModel(NamedTuple):
     """A trained model. The counts of the ``rare`` tokens stay in a table; the rest has a fixed size."""
@@ -242,7 +247,7 @@ def _train(docs: DataFrame, layout: _Layout, stages: int, tokens: int) -> np.nda
         )
         means = changes.groupBy("row").agg(F.expr(f"array({mean_change}) AS step"), F.expr("sum(uses) AS used"))
         merged = means.toArrow()
-        state.unpersist()
+        state.destroy()
         rows = merged["row"].to_numpy()
         weights[rows] += pc.list_flatten(merged["step"]).to_numpy().reshape(-1, _FAN_OUT)
         uses[rows] += merged["used"].to_numpy()
