@@ -29,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    conf = _option("--conf", type=_pair, action="append", default=[], help="a Spark setting, as KEY=VALUE")
+    conf = _option("--conf", type=key_and_value, action="append", default=[], help="a Spark setting, as KEY=VALUE")
     rows = _option("--rows", type=int, default=10, help="rows to show (default: 10)")
     data = _option("--data", required=True, help="the folder with the input")
     output = _option("--output", required=True, help="the folder for the tables")
@@ -93,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--output", help="a new folder for the result as Parquet")
     query.add_argument(
-        "--with", dest="parameters", type=_pair, action="append", default=[], help="a parameter, as KEY=VALUE"
+        "--with", dest="parameters", type=key_and_value, action="append", default=[], help="a parameter, as KEY=VALUE"
     )
     add("list", commands.list_queries)
     return parser
@@ -106,7 +106,8 @@ def _option(flag: str, **settings) -> argparse.ArgumentParser:
     return holder
 
 
-def _pair(text: str) -> tuple[str, str]:
+def key_and_value(text: str) -> tuple[str, str]:
+    """The two halves of an option's ``KEY=VALUE``."""
     key, separator, value = text.partition("=")
     if not separator:
         raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
@@ -120,5 +121,5 @@ def _source(name: str) -> Source:
 
 
 def _source_path(text: str) -> tuple[Source, str]:
-    name, path = _pair(text)
+    name, path = key_and_value(text)
     return _source(name), path

@@ -12,11 +12,14 @@ from tests.support import data_folder, session_with, write_files, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session far from UTC, because no result may depend on the session's time zone."""
+    """A session far from UTC, because no result may depend on the session's time zone.
+
+    As on a cluster, a task that fails is tried again.
+    """
     session = create_session(
         "shoptrail-tests",
         {
-            "spark.master": "local[8]",
+            "spark.master": "local[8,2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -84,8 +84,8 @@ def write_files(root: Path, files: dict[str, str]) -> str:
 def run_duckdb(data_dir: str, statement: str) -> pa.Table:
     """A statement's result over the tables of a folder."""
     with duckdb.connect(config={"threads": 2}) as connection:
-        for table in [*(source.table for source in ALL_SOURCES), *OTHER_TABLES]:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return pa.table(connection.sql(statement))
 
 
