@@ -26,9 +26,13 @@ _SMALL_TABLE_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table of a name in a folder of Parquet tables."""
+    return read_spread(spark, f"{data_dir}/{name}.parquet")
+
+
+def read_spread(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table. One in a few small files is spread over the cores; no other is shuffled."""
-    path, cores = f"{data_dir}/{name}.parquet", core_count(spark)
-    table = spark.read.parquet(path)
+    table, cores = spark.read.parquet(path), core_count(spark)
     small = len(table.inputFiles()) < cores and Location(spark, path).size() < _SMALL_TABLE_BYTES
     return table.repartition(cores) if small else table
 
