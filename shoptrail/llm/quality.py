@@ -1,8 +1,8 @@
 """Document quality from a conditional random field that labels every line good or bad.
 
-A line is described by its own make-up and by that of the lines before and after it. A document's
-score is the mean of its lines' probabilities of being good, weighted by their lengths, so neither a
-tidy header on junk nor one stray line in prose decides it.
+A line is described by its own make-up, by that of the lines before and after it, and by how short
+it and its text are. A document's score is the mean of its lines' probabilities of being good,
+weighted by their lengths, so neither a tidy header on junk nor one stray line in prose decides it.
 """
 
 import string
@@ -33,7 +33,13 @@ _KIND_OF_BYTE = bytes(
     for byte in range(256)
 )
 _WORD_LENGTH_BINS = (2, 4, 6, 10, 20)
-_FEATURES = 2 * _KINDS + len(_WORD_LENGTH_BINS) + 5
+
+# A line's features are shares of its bytes or words, and then three measures of length.
+_SHARES = 2 * _KINDS + len(_WORD_LENGTH_BINS) + 3
+_FEATURES = _SHARES + 3
+
+# Shares of few words are mostly chance. Those of a line with this many count half.
+_FEW_WORDS = 16
 
 
 class QualityModel(NamedTuple):
@@ -67,7 +73,7 @@ def fit_quality(
     seen = features if len(features) else np.zeros((1, _FEATURES))
     centre, spread = seen.mean(0), seen.std(0) + 0.05
     begins = begins_run(row_numbers(offsets_of(counts)) // 2)
-    described = _in_context((features - centre) / spread, begins)
+    described = _in_context(_standardised(features, centre, spread), begins)
     return QualityModel(fit_chains(described, begins, np.repeat(qualities, counts)), centre, spread)
 
 
@@ -89,7 +95,7 @@ def _scored(docs: DataFrame, model: QualityModel, keep: Sequence[str]) -> DataFr
         lines = _lines(texts)
         owners = row_numbers(lines.offsets)
         begins = begins_run(owners)
-        described = _in_context((lines.features - model.centre) / model.spread, begins)
+        described = _in_context(_standardised(lines.features, model.centre, model.spread), begins)
         good = np.minimum(model.chain.marginals(described, begins), 1)
         good_bytes = np.bincount(owners, good * lines.lengths, len(texts))
         all_bytes = np.bincount(owners, lines.lengths, len(texts))
@@ -105,12 +111,17 @@ def _lines(texts: Texts) -> _Lines:
     begins_line[np.searchsorted(words.byte_starts, breaks)] = True
     first, last = run_bounds(begins_line[:-1])
     starts, ends, word_counts = words.byte_starts[first], words.byte_ends[last], last - first + 1
+    offsets = np.searchsorted(first, words.offsets)
     line_of_word, line_of_byte = row_numbers(offsets_of(word_counts)), row_numbers(offsets_of(ends - starts))
 
     def shares(line: np.ndarray, kind: np.ndarray, count: int) -> np.ndarray:
         tally = np.bincount(line * count + kind, minlength=len(first) * count).reshape(-1, count)
         return tally / tally.sum(1, keepdims=True)
 
+    def habit(marked: np.ndarray) -> np.ndarray:
+        """The share of each line's words that are marked, but for one, which may be a slip."""
+        return np.maximum(np.bincount(line_of_word, marked, len(first)) - 1, 0) / word_counts
+
     in_order = np.sort(line_of_word << 32 | words.ids)
     stutters = ~(begins_run(words.ids) | begins_line[:-1])
     length_bins = np.digitize(words.byte_ends - words.byte_starts, _WORD_LENGTH_BINS)
@@ -118,12 +129,20 @@ def _lines(texts: Texts) -> _Lines:
         shares(line_of_byte, kinds[ranges(starts, ends - starts)], _KINDS),
         shares(line_of_word, kinds[words.byte_ends - 1], _KINDS),
         shares(line_of_word, length_bins, len(_WORD_LENGTH_BINS) + 1),
-        np.bincount(line_of_word, stutters, len(first)) / word_counts,
-        np.bincount(line_of_word, begins_run(in_order), len(first)) / word_counts,
+        habit(stutters),
+        habit(~begins_run(in_order)),
+        _FEW_WORDS / (_FEW_WORDS + words.per_text()[row_numbers(offsets)]),
         np.log(word_counts),
         1 / word_counts,
     ]
-    return _Lines(np.column_stack(features), ends - starts, np.searchsorted(first, words.offsets))
+    return _Lines(np.column_stack(features), ends - starts, offsets)
+
+
+def _standardised(features: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """How far features lie from the usual. The shorter a line, the nearer its shares are drawn to it."""
+    deviations, per_word = (features - centre) / spread, features[:, -1:]
+    deviations[:, :_SHARES] /= 1 + _FEW_WORDS * per_word
+    return deviations
 
 
 def _in_context(features: np.ndarray, begins: np.ndarray) -> np.ndarray:

@@ -93,3 +93,16 @@ def test_prose_that_breaks_off_mid_sentence_is_still_good(spark, corpus_dir, cor
     excerpts = [(n, " ".join(text.split()[3:63])) for n, text in corpus if n in marked_good and len(text) > 200]
     kept = drop_low_quality(documents(spark, excerpts), queries.quality_model(spark, corpus_dir))
     assert kept.count() > 0.98 * len(excerpts)
+
+
+def test_one_doubled_word_does_not_make_a_short_sentence_junk(spark, corpus_dir, corpus, corpus_table):
+    marked_good = {row["doc_id"] for row in corpus_table("labels") if row["quality"] == 1}
+    openings = [(n, text.replace(".", "").split()[:6]) for n, text in corpus if n in marked_good]
+    doubled = [(n, " ".join(opening[:3] + opening[2:]) + ".") for n, opening in openings]
+    kept = drop_low_quality(documents(spark, doubled), queries.quality_model(spark, corpus_dir))
+    assert kept.count() > 0.99 * len(doubled)
+
+
+def test_short_junk_goes_where_the_labels_show_some(spark, model):
+    rows = [(n, (good if n % 2 else junk)(700 + n, 1, 8)) for n in range(20)]
+    assert_rows(drop_low_quality(documents(spark, rows), model).select("doc_id", "text"), rows[1::2])
