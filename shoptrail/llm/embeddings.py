@@ -7,7 +7,8 @@ clusters, from their medoids, and what it finds is verified in double precision.
 
 Pairs are never written out. A task reports how many links each node has and a forest that spans
 them. Counting the links within a clump of distinct near copies still takes work that grows with the
-square of its size; that work is dealt out in tiles of bounded size.
+square of its size; that work is dealt out in tiles of bounded size. The audit compares the more vectors
+with all others the rarer links outside clumps are, and every vector if there are next to none.
 """
 
 import math
@@ -17,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import as_lists, chunks, offsets_of, ranges, row_numbers
@@ -34,15 +35,24 @@ _ATTEMPTS = 4
 _QUERIES_PER_STEP = 512
 _SHARDS_PER_TASK = 32
 
+# A node linked to more distinct vectors lies in a clump, where links are much easier to find.
+_FEW_NEIGHBOURS = 8
+
+# The part of the allowed misses that may be due to clusters not probed; the rest is left to the graph.
+_ROUTING_MISSES = 0.2
+_ROUTING_TRIALS = 4096
+
 
 class GraphIndex(NamedTuple):
     """How the graph is built and searched.
 
     A shard has up to about ``shard_size`` members with ``degree`` edges each. A search keeps the
-    ``beam`` nearest nodes, and is run in a vector's ``probes`` nearest clusters.
+    ``beam`` nearest nodes, and is run in at least a vector's ``probes`` nearest clusters: in as many
+    as it takes, with the clusters at hand, to reach pairs right at the threshold.
 
-    Clusters are fitted on at most ``fit_sample`` vectors, and recall is audited on at most
-    ``audit_sample``; every vector is indexed and searched for.
+    Clusters are fitted on at most ``fit_sample`` vectors; every vector is indexed and searched for.
+    The audit starts with about ``audit_sample`` vectors, and draws more until ``audit_linked`` of
+    them have links but lie in no clump, or none are left.
     """
 
     shard_size: int = 2048
@@ -52,10 +62,15 @@ class GraphIndex(NamedTuple):
     fit_sample: int = 16_384
     audit_sample: int = 2_000
     min_recall: float = 0.95
+    audit_linked: int = 400
 
 
 class NearVectors(NamedTuple):
-    """One row per input row, and the share of true links that the audit saw found, per vector."""
+    """One row per input row, and the share of true links that the audit saw found, per vector.
+
+    That is the lower of two means: over all audited vectors with links, and over those outside clumps.
+    An audit ends without any link, and with a recall of 1, only once it has covered every vector.
+    """
 
     vectors: DataFrame
     recall: float
@@ -109,16 +124,18 @@ def _audited_links(nodes: DataFrame, min_cosine: float, index: GraphIndex) -> tu
     shards = math.ceil(2 * _OVERLAP * count / index.shard_size)
     cells = Cells(_unit_rows(sample, int(np.median(pc.list_value_length(sample)))).astype(np.float32), shards)
     tasks = max(min(shards, 4 * core_count(nodes.sparkSession)), math.ceil(shards / _SHARDS_PER_TASK))
-    truth = materialize(_true_links(nodes, _sample(nodes, count, index.audit_sample, "audit"), min_cosine), "audit")
+    trials = _unit_rows(_sample(nodes, count, _ROUTING_TRIALS, "routing")["vector"], cells.width).astype(np.float32)
+    needed = cells.probes_needed(trials, min_cosine, _OVERLAP, 1 - _ROUTING_MISSES * (1 - index.min_recall))
+    index = index._replace(probes=max(index.probes, needed))
+    truths = _audit_draws(nodes, count, min_cosine, index)
 
     for _ in range(_ATTEMPTS):
         visits = materialize(_visits(nodes, cells, index), "visits")
         found = materialize(_search(visits, _united_graph(visits, index, tasks), min_cosine, index, tasks), "links")
         release(visits)
-        audit = truth.join(_link_counts(found), "node", "left")
-        recall = audit.selectExpr("ifnull(avg(least(1d, ifnull(links, 0) / true_links)), 1d)").first()[0]
+        recall = _recall(stacked(*truths), found)
         if recall >= index.min_recall:
-            release(truth)
+            release(*truths)
             return found, recall
         release(found)
         index = index._replace(probes=2 * index.probes, beam=2 * index.beam)
@@ -129,8 +146,31 @@ def _link_counts(found: DataFrame) -> DataFrame:
     return found.groupBy("node").agg(F.sum("links").alias("links"))
 
 
+def _audit_draws(nodes: DataFrame, count: int, min_cosine: float, index: GraphIndex) -> list[DataFrame]:
+    """Scratch tables of the :func:`_true_links` of disjoint samples, which grow up to ``fit_sample``."""
+    drawn, size = _drawn("audit"), max(1, index.audit_sample)
+    truths, covered, linked = [], 0, 0
+    while covered < count and linked < max(1, index.audit_linked):
+        sample = nodes.where((drawn >= covered / count) & (drawn < (covered + size) / count))
+        truth = _true_links(nodes, sample.select("node", "vector").toArrow(), min_cosine)
+        truths.append(truth)
+        linked += truth.where("NOT in_clump").count()
+        covered, size = covered + size, max(size, min(4 * size, index.fit_sample))
+    return truths
+
+
+def _recall(truth: DataFrame, found: DataFrame) -> float:
+    share = "least(1d, ifnull(links, 0) / true_links)"
+    lower = f"least(avg({share}), avg({share}) FILTER (WHERE NOT in_clump), 1d)"
+    return truth.join(_link_counts(found), "node", "left").selectExpr(lower).first()[0]
+
+
+def _drawn(purpose: str) -> Column:
+    return F.pmod(F.xxhash64(F.lit(purpose), "key"), F.lit(1 << 52)) / (1 << 52)
+
+
 def _sample(nodes: DataFrame, count: int, size: int, purpose: str) -> pa.Table:
-    drawn = F.pmod(F.xxhash64(F.lit(purpose), "key"), F.lit(1 << 52)) / (1 << 52)
+    drawn = _drawn(purpose)
     return nodes.where(drawn < size / count).orderBy(drawn).limit(size).select("node", "vector").toArrow()
 
 
@@ -248,20 +288,28 @@ def _summed_up(nodes: pa.Table, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
 
 
 def _true_links(nodes: DataFrame, sample: pa.Table, min_cosine: float) -> DataFrame:
-    """By brute force against all nodes, the ``true_links`` of the sampled ones that have any."""
+    """A scratch table of the sampled nodes that have ``true_links``, by brute force against all nodes."""
     names, sizes = sample["node"].to_numpy(), pc.list_value_length(sample["vector"]).to_numpy()
-    by_size = {size: _unit_rows(sample["vector"].filter(sizes == size)) for size in np.unique(sizes).tolist()}
+    by_size = nodes.sparkSession.sparkContext.broadcast(
+        {size: _unit_rows(sample["vector"].filter(sizes == size)) for size in np.unique(sizes).tolist()}
+    )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = np.zeros(len(names), np.int64)
-        for block in (batch[part] for batch in batches for part in chunks(len(batch), 1024)):
-            for size, queries in by_size.items():
+        links, neighbours = np.zeros((2, len(names)), np.int64)
+        for block in (batch[part] for batch in batches for part in chunks(len(batch), 128)):
+            for size, queries in by_size.value.items():
                 if len(others := block.filter(pc.equal(pc.list_value_length(block["vector"]), size))):
-                    rows, columns = np.nonzero(queries @ _unit_rows(others["vector"]).T >= min_cosine)
+                    near = queries @ _unit_rows(others["vector"]).T >= min_cosine
+                    rows, columns = np.divmod(np.flatnonzero(near), len(others))
                     asked = np.flatnonzero(sizes == size)[rows]
                     apart = names[asked] != others["node"].to_numpy()[columns]
                     np.add.at(links, asked, apart * others["copies"].to_numpy()[columns])
-        yield pa.record_batch({"node": names, "links": links}).filter(links > 0)
-
-    counted = nodes.select("node", "vector", "copies").mapInArrow(count, "node bigint, links bigint")
-    return counted.groupBy("node").agg(F.sum("links").alias("true_links"))
+                    np.add.at(neighbours, asked[apart], 1)
+        yield pa.record_batch({"node": names, "links": links, "neighbours": neighbours}).filter(links > 0)
+
+    schema = "node bigint, links bigint, neighbours bigint"
+    counted = nodes.select("node", "vector", "copies").mapInArrow(count, schema).groupBy("node")
+    in_clump = (F.sum("neighbours") > _FEW_NEIGHBOURS).alias("in_clump")
+    truth = materialize(counted.agg(F.sum("links").alias("true_links"), in_clump), "audit")
+    by_size.destroy()
+    return truth

@@ -27,11 +27,31 @@ class Cells:
         cells, distances = np.zeros((len(vectors), 1), np.int64), np.zeros((len(vectors), 1), np.float32)
         for centroids, part in zip(self._codebooks, np.array_split(vectors, len(self._codebooks), 1)):
             codes, added = _smallest(_distances(part, centroids), count)
-            combined = (cells[:, :, None] * len(centroids) + codes[:, None]).reshape(len(vectors), -1)
-            best, distances = _smallest((distances[:, :, None] + added[:, None]).reshape(combined.shape), count)
-            cells = np.take_along_axis(combined, best, 1)
+            # Both lists are sorted, so the i-th and the j-th together are at best in place i * j.
+            left, right = np.nonzero(np.outer(np.arange(cells.shape[1]) + 1, np.arange(codes.shape[1]) + 1) <= count)
+            best, distances = _smallest(distances[:, left] + added[:, right], count)
+            cells = np.take_along_axis(cells[:, left] * len(centroids) + codes[:, right], best, 1)
         return cells
 
+    def probes_needed(self, vectors: np.ndarray, cosine: float, overlap: int, share: float) -> int:
+        """How many cells unit vectors must probe for a ``share`` of them to meet a twin at ``cosine``.
+
+        Each twin lies in a random direction, and is a member of its ``overlap`` nearest cells.
+        """
+        aside = np.random.default_rng(0).normal(size=vectors.shape)
+        aside -= (aside * vectors).sum(1, keepdims=True) * vectors
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+        twins = (cosine * vectors + math.sqrt(max(0, 1 - cosine**2)) * aside).astype(np.float32)
+        homes, probes = self.nearest(twins, overlap), 16
+        while True:
+            met = 0
+            for part in chunks(len(vectors), 256):
+                is_home = (self.nearest(vectors[part], probes)[:, :, None] == homes[part, None]).any(2)
+                met += np.logical_or.accumulate(is_home, 1).sum(0)
+            if met[-1] >= share * len(vectors) or len(met) < probes:
+                return min(len(met), int(np.searchsorted(met, share * len(vectors))) + 1)
+            probes *= 2
+
 
 def _smallest(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     places = np.argsort(values)[:, :count]

@@ -24,6 +24,12 @@ def nudged(vectors: np.ndarray, by: float, seed: int) -> np.ndarray:
     return unit(vectors + by * drawn(len(vectors), seed, vectors.shape[1]))
 
 
+def twins(vectors: np.ndarray, cosine: float, seed: int) -> np.ndarray:
+    aside = drawn(len(vectors), seed, vectors.shape[1])
+    aside = unit(aside - (aside * vectors).sum(1, keepdims=True) * vectors)
+    return cosine * vectors + np.sqrt(1 - cosine**2) * aside
+
+
 def embeddings(spark, rows: list[tuple]):
     return with_clashes(frame(spark, "vec_id bigint, embedding array<double>", rows))
 
@@ -82,6 +88,34 @@ def test_the_audit_widens_a_search_that_misses_pairs_near_the_threshold(spark):
     assert recalls[0] < 0.9 <= recalls[1]
 
 
+def test_more_cells_and_codebooks_get_the_probes_that_keep_twins_together():
+    sample, trials, vectors = (drawn(3_000, seed).astype(np.float32) for seed in (1, 2, 3))
+    needed = []
+    for cells in (Cells(sample, 20), Cells(sample, 500), Cells(sample, 50_000)):
+        needed.append(cells.probes_needed(trials, 0.95, 2, 0.99))
+        own, probed = cells.nearest(twins(vectors, 0.955, 4), 2), cells.nearest(vectors, needed[-1])
+        assert (own[:, :, None] == probed[:, None]).any((1, 2)).mean() > 0.98
+    assert needed[0] < needed[1] < needed[2] < 500
+
+
+def test_a_clump_does_not_hide_missed_pairs_from_the_audit(spark):
+    originals, clump = drawn(40, 1), nudged(drawn(1, 2).repeat(1_500, 0), 0.1, 3)
+    rows = list(enumerate(np.vstack([originals, twins(originals, 0.952, 4), drawn(400, 5), clump]).tolist()))
+    narrow = GraphIndex(shard_size=256, degree=6, beam=1, probes=2, min_recall=0)
+    vectors, recall = near_duplicate_vectors(embeddings(spark, rows), index=narrow)
+    found = vectors.where("vec_id < 80 AND n_links = 1").count() / 80
+    assert found < 1 and recall == pytest.approx(found)
+
+
+def test_the_audit_draws_on_while_it_has_seen_too_few_links(spark):
+    originals = drawn(30, 1)
+    rows = list(enumerate(np.vstack([originals, twins(originals, 0.952, 2), drawn(1_500, 3)]).tolist()))
+    narrow = GraphIndex(shard_size=256, degree=4, beam=1, probes=2, audit_sample=8, min_recall=0)
+    vectors, recall = near_duplicate_vectors(embeddings(spark, rows), index=narrow)
+    found = vectors.where("n_links = 1").count() / 60
+    assert found < 1 and recall == pytest.approx(found)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, [2.0])]])
 def test_tables_with_next_to_nothing(spark, rows):
     assert_rows(near_duplicate_vectors(embeddings(spark, rows)).vectors, near_vectors(rows))
