@@ -246,8 +246,9 @@ def _search(visits: DataFrame, graph: DataFrame, min_cosine: float, index: Graph
 def _search_shard(members: pa.Table, visitors: pa.Table, min_cosine: float, beam: int) -> Iterator[pa.RecordBatch]:
     """The links that this shard is the one to report.
 
-    A pair belongs to the search by its smaller key, in the nearest cluster of the other end that
-    this search visits. So each link is counted exactly once, for both its ends.
+    A pair belongs to the search by its smaller key or, if that visits no cluster of the other end,
+    to the search by its larger key; and there to the nearest cluster of the other end that the
+    search visits. So no link is counted twice, and each counts for both its ends.
     """
     names, vectors = members["node"].combine_chunks(), _unit_rows(members["vector"])
     lists = members["neighbours"].combine_chunks()
@@ -255,8 +256,8 @@ def _search_shard(members: pa.Table, visitors: pa.Table, min_cosine: float, beam
     sources = pc.list_parent_indices(lists).to_numpy()
     graph = as_graph(sources[targets >= 0], targets[targets >= 0], len(names))
     search = RangeSearch(vectors.astype(np.float32), graph, beam)
-    homes = pc.list_element(members["cells"], 0).to_numpy()
-    at_home = homes == members["cell"].to_numpy()
+    member_cells = _probed_cells(members)
+    at_home = member_cells[0] == members["cell"].to_numpy()
 
     for part in chunks(len(visitors), _QUERIES_PER_STEP):
         asking = visitors[part]
@@ -269,12 +270,26 @@ def _search_shard(members: pa.Table, visitors: pa.Table, min_cosine: float, beam
 
         both = pa.concat_tables([members, asking]).select(["node", "key", "copies"])
         ranks = pc.rank(both["key"].combine_chunks(), tiebreaker="dense").to_numpy()
-        probed = pc.list_flatten(asking["cells"]).to_numpy().reshape(len(asking), -1)
-        visits_home = np.any([cell[query] == homes[member] for cell in probed.T], 0)
-        own = (ranks[len(names) + query] < ranks[member]) & (at_home[member] | ~visits_home)
+        query_cells = _probed_cells(asking)
+        visits_home = _probes_any(query_cells, query, member_cells[:1, member])
+        sought_back = _probes_any(member_cells, member, query_cells[:_OVERLAP, query])
+        own = ((ranks[len(names) + query] < ranks[member]) | ~sought_back) & (at_home[member] | ~visits_home)
         yield _summed_up(both, len(names) + query[own], member[own])
 
 
+def _probed_cells(nodes: pa.Table) -> np.ndarray:
+    """A column of cells per node, the nearest first."""
+    return pc.list_flatten(nodes["cells"]).to_numpy().reshape(len(nodes), -1).T
+
+
+def _probes_any(probed: np.ndarray, nodes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Whether each of the ``nodes`` probes a cell in its column of ``wanted``."""
+    hit = np.zeros(wanted.shape, bool)
+    for cells in probed:
+        hit |= cells[nodes] == wanted
+    return hit.any(0)
+
+
 def _positions(values: pa.Array | pa.ChunkedArray, among: pa.Array) -> np.ndarray:
     return pc.fill_null(pc.index_in(values, among), -1).to_numpy()
 

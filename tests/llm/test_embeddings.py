@@ -1,10 +1,11 @@
 """The proximity graph, and near-duplicate embeddings from it."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shoptrail.llm import queries
-from shoptrail.llm.embeddings import GraphIndex, near_duplicate_vectors
+from shoptrail.llm.embeddings import GraphIndex, _search_shard, near_duplicate_vectors
 from shoptrail.llm.proximity_graph import RangeSearch, build_graph, robust_prune
 from shoptrail.llm.vector_cells import Cells
 from tests.llm.brute_force import near_vectors
@@ -116,6 +117,22 @@ def test_the_audit_draws_on_while_it_has_seen_too_few_links(spark):
     assert found < 1 and recall == pytest.approx(found)
 
 
+@pytest.mark.parametrize("keys", [(b"a", b"b"), (b"b", b"a")])
+@pytest.mark.parametrize("other_cells", [[3, 4, 5, 6], [5, 4, 6, 7], [3, 4, 2, 6], [2, 1, 3, 4]])
+def test_a_pair_is_linked_once_whichever_end_reaches_the_other(keys, other_cells):
+    pair = [
+        {"node": 0, "key": keys[0], "vector": [1.0, 0.0], "copies": 1, "cells": [1, 2, 3, 4]},
+        {"node": 1, "key": keys[1], "vector": [1.0, 0.1], "copies": 1, "cells": other_cells},
+    ]
+    links = np.zeros(2, int)
+    for cell in range(8):
+        visitors = [node | {"cell": cell, "neighbours": [0, 1]} for node in pair if cell in node["cells"]]
+        if members := [node for node in visitors if cell in node["cells"][:2]]:
+            for found in _search_shard(pa.Table.from_pylist(members), pa.Table.from_pylist(visitors), 0.95, 4):
+                np.add.at(links, found["node"].to_numpy(), found["links"].to_numpy())
+    assert links.tolist() == [1, 1]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, [2.0])]])
 def test_tables_with_next_to_nothing(spark, rows):
     assert_rows(near_duplicate_vectors(embeddings(spark, rows)).vectors, near_vectors(rows))
