@@ -2,34 +2,30 @@
 
 Tokens are the words between white space, with A to Z in lower case, and one end token per text.
 
-    P(token | history) = P(class | history) * P(cell | class, history) * P(token | cell)
-
-The commonest tokens have an output cell each. All others share one with the tokens that end in the
-same byte, and divide it by their exact counts, so the model covers a vocabulary of any size. Both
-softmaxes add up rows of one weight table, found by hashing n-gram and skip features of the history.
+Tokens are ranked by count and cut into classes of about equal mass. A first softmax chooses the class,
+and further ones narrow it down 32-fold each, until one token is left. So the tree is as deep as the
+vocabulary needs, and every token has an output of its own; all unknown ones count as one more. Each
+softmax adds up rows of one weight table, found by hashing n-gram and skip features of the history.
 
 Training passes once over all documents, in a few synchronised stages: tasks descend the gradient on
 their own share of a stage, and Spark averages their changes row by row.
 """
 
-import functools
 import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.arrays import as_lists, chained, chunks, mix, offsets_of
-from shoptrail.llm.frames import ID_ONLY, Columns, annotate, carried, map_portions, portions, text, unpacked
-from shoptrail.llm.texts import Texts
-from shoptrail.operators.joins import lookup
+from shoptrail.llm.arrays import as_lists, begins_run, chained, chunks, mix, offsets_of, run_bounds
+from shoptrail.llm.frames import ID_ONLY, Columns, unpacked
+from shoptrail.llm.vocabulary import Vocabulary, count_vocabulary, map_ranks
 from shoptrail.session import core_count
-from shoptrail.storage.scratch import materialize
+from shoptrail.storage.scratch import materialize, release
 
 # Added to every count, and to that of a token never seen.
 SMOOTHING = 0.1
@@ -37,16 +33,20 @@ SMOOTHING = 0.1
 # How far back each feature looks: the bigram, the trigram and two skip-grams.
 _FEATURES = ((1,), (1, 2), (2,), (3,))
 
-# There are this many classes, and as many cells in each.
-_FAN_OUT = 32
-_SHARED_CELLS = 256
-_OWN_CELLS = _FAN_OUT**2 - _SHARED_CELLS
+# Each softmax chooses among this many branches.
+_FAN_BITS = 5
+_FAN_OUT = 1 << _FAN_BITS
+
+# Within these sizes the table has a row per distinct token; it grows beyond them to keep one per node.
+_SMALL_TABLE_BITS = 17, 19
 
-_END = b""
-_LONGEST_COMMON_TOKEN = 64
-_PORTION_BYTES = 4 << 20
+_ROWS_PER_BLOCK = 1 << 13
+_TOKENS_PER_SHUFFLE = 1 << 19
 _TOKENS_PER_STEP = 2048
 
+# For the block of table rows from the first on: their earlier and their new uses, and how they changed.
+_CHANGES = "first bigint, earlier binary, uses binary, change binary"
+
 # A row's learning rate is _RATE / sqrt(_HEAD_START + its uses so far), but so low that a step moves
 # it by _LARGEST_STEP at most, even if all tokens of that step pull the same way.
 _RATE, _HEAD_START, _LARGEST_STEP = 0.4, 8, 1.5
@@ -55,20 +55,10 @@ _RATE, _HEAD_START, _LARGEST_STEP = 0.4, 8, 1.5
 _FEWEST_TASK_TOKENS, _MOST_TASK_TOKENS = 4_000_000, 64_000_000
 
 
-class _Tokens(NamedTuple):
-    """The tokens of a portion. ``counts`` is 0 for the vocabulary entries that are not common."""
-
-    ids: np.ndarray
-    vocabulary: pa.Array
-    counts: np.ndarray
-    offsets: np.ndarray
-    cells: np.ndarray
-    feature_rows: np.ndarray
-
-
 class _Softmax(NamedTuple):
-    """One of the two choices for some tokens: the table rows used, their weights, and the outcome."""
+    """One choice for the tokens at some ``places``: the table rows used, their weights, and the outcome."""
 
+    places: np.ndarray
     rows: np.ndarray
     weights: np.ndarray
     chances: np.ndarray
@@ -76,101 +66,114 @@ class _Softmax(NamedTuple):
 
 
 class _Layout:
-    """What tasks need besides the weights: the common tokens, and the cells in their classes.
+    """What tasks need besides the weights: the tree over the ranks, of which each node covers a range.
 
-    Classes hold cells of similar frequency. The biases alone give the unigram distribution.
+    The biases alone give the unigram distribution. They are stored only for the few nodes in which a
+    class or a run of equal counts ends; the branches of any other node are equally likely.
     """
 
-    def __init__(self, common: pa.Table, mass_by_ending: np.ndarray, table_bits: int):
-        common = common.sort_by([("count", "descending"), ("token", "ascending")])
-        self.common = common["token"].combine_chunks()
-        self.counts, self.table_bits = np.append(common["count"].to_numpy(), 0), table_bits
-        own = self.counts[:-1][:_OWN_CELLS] + SMOOTHING
-        moved_out = np.bincount(_last_bytes(self.common[:_OWN_CELLS]), own, _SHARED_CELLS)
-        shared = mass_by_ending - moved_out + SMOOTHING
-        masses = np.concatenate([shared, own, np.full(_OWN_CELLS - len(own), 1e-12)])
-        by_mass = np.argsort(-masses, kind="stable")
-        self.cell_numbers, self.masses = np.argsort(by_mass), masses[by_mass]
-        grid = self.masses.reshape(_FAN_OUT, _FAN_OUT)
-        self.class_bias = np.log(grid.sum(1) / grid.sum()).astype(np.float32)
-        self.cell_bias = np.log(grid / grid.sum(1, keepdims=True)).astype(np.float32)
-
-    def tokens(self, texts: Texts) -> _Tokens:
-        """Each token's cell, and the rows of the weight table that its history's features hash to."""
-        words = texts.lower().words()
-        vocabulary = pa.concat_arrays([words.vocabulary, pa.array([_END], pa.large_binary())])
-        ids = np.insert(words.ids, words.offsets[1:], len(words.vocabulary))
-        offsets = offsets_of(words.per_text() + 1)
-        ranks = self._ranks.get_indexer(vocabulary.to_numpy(zero_copy_only=False))
-        has_own = (ranks >= 0) & (ranks < _OWN_CELLS)
-        cells = self.cell_numbers[np.where(has_own, _SHARED_CELLS + ranks, _last_bytes(vocabulary))]
-
-        history = [np.insert(words.hashes(), words.offsets[1:], 0)]
+    def __init__(self, counts: np.ndarray, sizes: np.ndarray, table_bits: int):
+        self.table_bits, self.unknown = table_bits, int(sizes.sum())
+        self._runs, self._masses = offsets_of(np.append(sizes, 1)), np.append(counts, 0) + SMOOTHING
+        below = np.append(0, np.cumsum(self._masses * np.diff(self._runs)))
+        self.all_mass, bounds = below[-1], [0]
+        for left in range(_FAN_OUT, 1, -1):
+            used = np.interp(bounds[-1], self._runs, below)
+            even = int(np.interp(used + (self.all_mass - used) / left, below, self._runs))
+            bounds.append(min(max(even, bounds[-1] + 1), self.unknown + 1))
+        self._bounds = np.array([*bounds, self.unknown + 1])
+        self._depths = np.searchsorted(_FAN_OUT ** np.arange(12), np.diff(self._bounds))
+        self._class_bias = _log_shares(np.interp(self._bounds, self._runs, below))
+
+        ends = np.union1d(self._runs[1:], self._bounds[1:]) - 1
+        nodes, biases = [np.array([np.iinfo(np.int64).max])], [np.zeros((1, _FAN_OUT), np.float32)]
+        for places, names, firsts, shifts in self._paths(ends):
+            edges = firsts[:, None] + (np.arange(_FAN_OUT + 1) << shifts[:, None])
+            edges = np.minimum(edges, self._bounds[self._classes(ends[places]) + 1, None])
+            nodes.append(names)
+            biases.append(_log_shares(np.interp(edges, self._runs, below)))
+        self._uneven, kept = np.unique(np.concatenate(nodes), return_index=True)
+        self._biases = np.vstack(biases)[kept]
+
+    def masses(self, ranks: np.ndarray) -> np.ndarray:
+        """The smoothed counts of tokens."""
+        return self._masses[np.searchsorted(self._runs, ranks, "right") - 1]
+
+    def feature_rows(self, ranks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each token, the rows of the weight table that its history's features hash to."""
+        history = [mix((ranks + 1).astype(np.uint64))]
         for _ in range(max(map(max, _FEATURES))):
             history.append(np.roll(history[-1], 1))
             history[-1][offsets[:-1]] = 0
-        rows = np.empty((len(_FEATURES), len(ids)), np.int32)
+        rows = np.empty((len(_FEATURES), len(ranks)), np.int32)
         for number, distances in enumerate(_FEATURES):
             hashed = mix(np.array([number + 1], np.uint64))
             for distance in distances:
                 hashed = chained(hashed, history[distance])
             rows[number] = hashed >> np.uint64(64 - self.table_bits)
-        return _Tokens(ids, vocabulary, self.counts[ranks], offsets, cells[ids], rows)
-
-    def softmaxes(self, weights: np.ndarray, cells: np.ndarray, feature_rows: np.ndarray) -> Iterator[_Softmax]:
-        """The choice of the class, and then that of the cell within the true class."""
-        classes, members = np.divmod(cells, _FAN_OUT)
-        within_class = (feature_rows + 1 + classes) & (len(weights) - 1)
-        for rows, bias, truth in (
-            (feature_rows, self.class_bias, classes),
-            (within_class, self.cell_bias.take(classes, 0), members),
-        ):
+        return rows
+
+    def softmaxes(self, weights: np.ndarray, ranks: np.ndarray, feature_rows: np.ndarray) -> Iterator[_Softmax]:
+        """The choice of the class, and then each further one on the way to the true token."""
+
+        def choice(places: np.ndarray, rows: np.ndarray, bias: np.ndarray, truth: np.ndarray) -> _Softmax:
             used = weights.take(rows, 0)
             odds = used.sum(0)
             odds += bias
             np.exp(odds, out=odds)
             odds *= 1 / (odds @ np.ones((_FAN_OUT, 1), np.float32))
-            yield _Softmax(rows, used, odds, (np.arange(len(cells)), truth))
-
-    @functools.cached_property
-    def _ranks(self) -> pd.Index:
-        return pd.Index(self.common.to_numpy(zero_copy_only=False), object)
+            return _Softmax(places, rows, used, odds, (np.arange(len(places)), truth))
+
+        yield choice(np.arange(len(ranks)), feature_rows, self._class_bias, self._classes(ranks))
+        for places, names, firsts, shifts in self._paths(ranks):
+            stored = np.searchsorted(self._uneven, names)
+            bias = self._biases.take(np.where(self._uneven[stored] == names, stored, -1), 0)
+            apart = (mix(names.astype(np.uint64)) >> np.uint64(64 - self.table_bits)).astype(np.int64)
+            rows = (feature_rows.take(places, 1) + apart) & (len(weights) - 1)
+            yield choice(places, rows, bias, (ranks[places] - firsts) >> shifts)
+
+    def _classes(self, ranks: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._bounds, ranks, "right") - 1
+
+    def _paths(self, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per level: the tokens that go so deep, their nodes' names and first ranks, and log2 of a branch's size."""
+        classes = self._classes(ranks)
+        starts, depths = self._bounds[classes], self._depths[classes]
+        for level in range(1, depths.max(initial=0) + 1):
+            places = np.flatnonzero(depths >= level)
+            shifts = _FAN_BITS * (depths[places] - level)
+            firsts = ranks[places] - ((ranks - starts)[places] & ((_FAN_OUT << shifts) - 1))
+            yield places, level * (self.unknown + 1) + firsts, firsts, shifts
 
 
 class MaxEntModel(NamedTuple):
-    """A trained model. The counts of the ``rare`` tokens stay in a table; the rest has a fixed size."""
+    """A trained model. The rare tokens of its ``vocabulary`` stay in a table."""
 
     layout: _Layout
     weights: np.ndarray
-    rare: DataFrame
+    vocabulary: Vocabulary
     train_tokens: int
     distinct_tokens: int
 
 
 def fit_language_model(
-    docs: DataFrame, table_bits: int = 17, stages: int = 4, common_tokens: int = 1 << 18
+    docs: DataFrame, table_bits: int | None = None, stages: int = 4, common_tokens: int = 1 << 18
 ) -> MaxEntModel:
     """Count, and then train on, every token of every document; a repeated row counts again.
 
-    The weight table has ``2 ** table_bits`` rows of 128 bytes. At most ``common_tokens`` counts are
-    sent to tasks, and the others are joined when scoring. Without documents nothing is known.
+    The weight table, which every task holds, has ``2 ** table_bits`` rows of 128 bytes; by default it
+    grows with the vocabulary. At most ``common_tokens`` tokens are sent to tasks, and the others
+    are joined, which changes no result. Without documents nothing is known.
     """
-    counted = map_portions(docs.select(text()), _count_tokens, "token binary, count bigint", 8 << 20)
-    counts = materialize(counted.groupBy("token").agg(F.sum("count").alias("count")), "token-counts")
-    census = (
-        counts.groupBy(F.expr("floor(4 * log2(count)) AS level"), F.expr("substring(token, -1) AS ending"))
-        .agg(F.count("*").alias("distinct"), F.sum("count").alias("total"), F.max("count").alias("highest"))
-        .toArrow()
-        .sort_by([("highest", "descending")])
-    )
-    distinct, total, highest = (census[name].to_numpy() for name in ("distinct", "total", "highest"))
-    too_rare = int(highest[np.cumsum(distinct) > common_tokens].max(initial=0))
-    is_common = (F.col("count") > too_rare) & (F.length("token") <= _LONGEST_COMMON_TOKEN)
-    endings = _last_bytes(census["ending"].combine_chunks())
-    mass_by_ending = np.bincount(endings, total + SMOOTHING * distinct, _SHARED_CELLS)
-    layout = _Layout(counts.where(is_common).toArrow(), mass_by_ending, table_bits)
-    weights = _train(docs, layout, stages, int(total.sum()))
-    return MaxEntModel(layout, weights, counts.where(~is_common), int(total.sum()), int(distinct.sum()))
+    vocabulary = count_vocabulary(docs, common_tokens)
+    tokens, distinct = int(vocabulary.counts @ vocabulary.sizes), int(vocabulary.sizes.sum())
+    per_token, per_node = int(np.clip(distinct.bit_length(), *_SMALL_TABLE_BITS)), distinct // (_FAN_OUT - 1)
+    table_bits = table_bits or max(per_token, per_node.bit_length())
+    layout = _Layout(vocabulary.counts, vocabulary.sizes, table_bits)
+    texts = map_ranks(docs, vocabulary, ID_ONLY, lambda *ragged: {"ranks": as_lists(*ragged)}, "ranks array<bigint>")
+    weights = _train(texts, layout, stages, tokens)
+    release(texts)
+    return MaxEntModel(layout, weights, vocabulary, tokens, distinct)
 
 
 def score_texts(docs: DataFrame, model: MaxEntModel, keep: Sequence[str] = ID_ONLY) -> DataFrame:
@@ -181,92 +184,95 @@ def score_texts(docs: DataFrame, model: MaxEntModel, keep: Sequence[str] = ID_ON
     """
     layout, weights = model.layout, docs.sparkSession.sparkContext.broadcast(model.weights)
 
-    def score(texts: Texts) -> Columns:
-        tokens = layout.tokens(texts)
-        per_count = -np.log10(layout.masses)[tokens.cells]
-        for part in chunks(len(per_count), _TOKENS_PER_STEP):
-            steps = layout.softmaxes(weights.value, tokens.cells[part], tokens.feature_rows[:, part])
-            per_count[part] += sum(np.log10(step.chances[step.truth], dtype=float) for step in steps)
-        rare = np.flatnonzero((tokens.counts == 0)[tokens.ids])
-        log_counts = np.log10(tokens.counts + SMOOTHING)[tokens.ids]
+    def score(ranks: np.ndarray, offsets: np.ndarray) -> Columns:
+        rows, logs = layout.feature_rows(ranks, offsets), np.zeros(len(ranks))
+        for part in chunks(len(ranks), _TOKENS_PER_STEP):
+            for step in layout.softmaxes(weights.value, ranks[part], rows[:, part]):
+                logs[part][step.places] += np.log10(step.chances[step.truth], dtype=float)
         return {
-            "n_tokens": np.diff(tokens.offsets),
-            "log_counts": np.add.reduceat(log_counts, tokens.offsets[:-1]),
-            "per_count": np.add.reduceat(per_count, tokens.offsets[:-1]),
-            "rare": as_lists(tokens.vocabulary.take(tokens.ids[rare]), np.searchsorted(rare, tokens.offsets)),
+            "n_tokens": np.diff(offsets),
+            "n_known": np.add.reduceat(ranks != layout.unknown, offsets[:-1], dtype=np.int64),
+            "base_score": np.add.reduceat(np.log10(layout.masses(ranks) / layout.all_mass), offsets[:-1]),
+            "score": np.add.reduceat(logs, offsets[:-1]),
         }
 
-    # Tasks take the tokens that are not common for unknown; the join corrects those that are known.
-    schema = "n_tokens bigint, log_counts double, per_count double, rare array<binary>"
-    scored = annotate(docs.select(carried(keep), text()), score, schema, _PORTION_BYTES)
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
-    corrections = (
-        lookup(scored.selectExpr("row", "explode(rare) AS token"), model.rare, ["token"], "inner")
-        .groupBy("row")
-        .agg(F.count("*").alias("found"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("gained"))
-    )
-    log_counts = F.expr("log_counts + ifnull(gained, 0)")
-    all_mass = model.train_tokens + SMOOTHING * (model.distinct_tokens + 1)
-    return unpacked(
-        scored.withColumn("n_common", F.expr("n_tokens - size(rare)")).join(corrections, "row", "left"),
-        n_tokens="n_tokens",
-        n_known="n_common + ifnull(found, 0)",
-        base_score=log_counts - F.col("n_tokens") * math.log10(all_mass),
-        score=log_counts + F.col("per_count"),
-    )
-
-
-def _count_tokens(portion: pa.RecordBatch) -> Columns:
-    words = Texts.of(portion["text"]).lower().words()
-    return {
-        "token": pa.concat_arrays([words.vocabulary, pa.array([_END], pa.large_binary())]),
-        "count": np.append(np.bincount(words.ids), len(portion)),
-    }
-
-
-def _last_bytes(tokens: pa.Array) -> np.ndarray:
-    """Each token's last byte; 0 for the end token."""
-    spelled = Texts.of(tokens)
-    return np.append(0, spelled.codes)[spelled.offsets[1:]] * (np.diff(spelled.offsets) > 0)
-
-
-def _train(docs: DataFrame, layout: _Layout, stages: int, tokens: int) -> np.ndarray:
+    schema = "n_tokens bigint, n_known bigint, base_score double, score double"
+    scored = map_ranks(docs, model.vocabulary, keep, score, schema)
+    weights.destroy()
+    return unpacked(scored, n_tokens="n_tokens", n_known="n_known", base_score="base_score", score="score")
+
+
+def _log_shares(mass_below: np.ndarray) -> np.ndarray:
+    """The log of each branch's share, given the mass below each of a node's edges."""
+    masses = np.maximum(np.diff(mass_below), 1e-12)
+    return np.log(masses / masses.sum(-1, keepdims=True)).astype(np.float32)
+
+
+def _train(texts: DataFrame, layout: _Layout, stages: int, tokens: int) -> np.ndarray:
     """Each stage moves a row by the mean of the tasks' changes, weighted by how often they used it."""
-    spark, stage_tokens = docs.sparkSession, tokens / stages
+    spark, stage_tokens = texts.sparkSession, tokens / stages
     busy = min(core_count(spark), math.ceil(stage_tokens / _FEWEST_TASK_TOKENS))
     tasks = max(1, busy, math.ceil(stage_tokens / _MOST_TASK_TOKENS))
     weights = np.zeros((1 << layout.table_bits, _FAN_OUT), np.float32)
     uses = np.zeros(len(weights), np.int64)
-    mean_change = ", ".join(f"float(sum(change[{n}] * uses) / sum(uses))" for n in range(_FAN_OUT))
     for stage in range(stages):
         state = spark.sparkContext.broadcast((weights, uses))
-        share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(stages)) == stage).select(text())
-        changes = share.coalesce(tasks).mapInArrow(
-            lambda batches, state=state: _descend(batches, layout, *state.value),
-            "row bigint, uses bigint, change array<float>",
+        share = texts.where(F.pmod(F.xxhash64("carried.doc_id"), F.lit(stages)) == stage)
+        share = share.coalesce(tasks)
+        changes = share.select("ranks").mapInArrow(
+            lambda batches, state=state: _descend(batches, layout, *state.value), _CHANGES
         )
-        means = changes.groupBy("row").agg(F.expr(f"array({mean_change}) AS step"), F.expr("sum(uses) AS used"))
-        merged = means.toArrow()
+        blocks = changes.withColumn("task", F.spark_partition_id()).groupBy("first")
+        # Storing the merged changes frees the stage's shuffles.
+        merged = materialize(blocks.applyInArrow(_merged, _CHANGES), "changes")
         state.destroy()
-        rows = merged["row"].to_numpy()
-        weights[rows] += pc.list_flatten(merged["step"]).to_numpy().reshape(-1, _FAN_OUT)
-        uses[rows] += merged["used"].to_numpy()
+        for block in merged.toLocalIterator():
+            part = slice(block["first"], block["first"] + _ROWS_PER_BLOCK)
+            weights[part] += np.frombuffer(block["change"], np.float32).reshape(-1, _FAN_OUT)
+            uses[part] += np.frombuffer(block["uses"], np.int64)
+        release(merged)
     return weights
 
 
+def _merged(changes: pa.Table) -> pa.Table:
+    """The changes of all tasks to one block, as one."""
+    tasks = changes.sort_by("task").drop("task").to_pylist()
+    total, moved = 0, 0
+    for task in tasks:
+        uses = np.frombuffer(task["uses"], np.int64)[:, None]
+        total += uses
+        moved += uses * np.frombuffer(task["change"], np.float32).reshape(-1, _FAN_OUT)
+    step = moved / np.maximum(total, 1)
+    return pa.Table.from_pylist([tasks[0] | {"uses": total.tobytes(), "change": step.astype(np.float32).tobytes()}])
+
+
+def _examples(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[np.ndarray]:
+    """Rows of a token's rank and feature rows, in lots that do not depend on where batches end."""
+    waiting = np.empty((0, 1 + len(_FEATURES)), np.int64)
+    for batch in batches:
+        sizes = pc.list_value_length(batch["ranks"]).to_numpy()
+        for first, last in zip(*run_bounds(begins_run(offsets_of(sizes)[1:] // _TOKENS_PER_SHUFFLE))):
+            ranks = batch["ranks"][first : last + 1].flatten().to_numpy()
+            rows = layout.feature_rows(ranks, offsets_of(sizes[first : last + 1]))
+            waiting = np.vstack([waiting, np.column_stack([ranks, *rows])])
+            while len(waiting) >= _TOKENS_PER_SHUFFLE:
+                yield waiting[:_TOKENS_PER_SHUFFLE]
+                waiting = waiting[_TOKENS_PER_SHUFFLE:]
+    yield waiting
+
+
 def _descend(
     batches: Iterator[pa.RecordBatch], layout: _Layout, start: np.ndarray, earlier_uses: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """Stochastic gradient descent over a task's texts; yields how the rows that it used have changed."""
+    """Stochastic gradient descent over a task's texts; yields how the table's rows have changed."""
     # An unpickled array keeps a type object of its own, with which np.add.at is 20 times slower.
     weights, uses, random = start.copy(), earlier_uses.astype(np.int64), np.random.default_rng(0)
     last_use = np.empty(len(weights), np.int32)
-    for portion in portions(batches, _PORTION_BYTES):
-        tokens = layout.tokens(Texts.of(portion["text"]))
-        shuffled = np.column_stack([tokens.cells, *tokens.feature_rows]).take(random.permutation(len(tokens.ids)), 0)
+    for examples in _examples(batches, layout):
+        shuffled = examples.take(random.permutation(len(examples)), 0)
         for part in chunks(len(shuffled), _TOKENS_PER_STEP):
             batch = shuffled[part].T.copy()
-            for rows, current, error, truth in layout.softmaxes(weights, batch[0], batch[1:]):
+            for _, rows, current, error, truth in layout.softmaxes(weights, batch[0], batch[1:]):
                 error[truth] -= 1
                 before = uses.take(rows)
                 np.add.at(uses, rows.ravel(), 1)
@@ -275,9 +281,10 @@ def _descend(
                 rates = -np.minimum(decayed, _LARGEST_STEP / (after - before).astype(np.float32))
                 changes = np.einsum("ft,tc->ftc", rates, error).reshape(-1, _FAN_OUT)
                 _add_to_rows(weights, rows.ravel(), current.reshape(changes.shape), changes, last_use)
-    used = np.flatnonzero(uses != earlier_uses)
-    change = as_lists((weights[used] - start[used]).ravel(), np.arange(len(used) + 1) * _FAN_OUT)
-    yield pa.record_batch({"row": used, "uses": (uses - earlier_uses)[used], "change": change})
+    for part in chunks(len(weights), _ROWS_PER_BLOCK):
+        earlier = earlier_uses[part]
+        block = {"earlier": earlier, "uses": uses[part] - earlier, "change": weights[part] - start[part]}
+        yield pa.record_batch({"first": [part.start]} | {name: [each.tobytes()] for name, each in block.items()})
 
 
 def _add_to_rows(

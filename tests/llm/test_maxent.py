@@ -4,12 +4,10 @@ import random
 import zlib
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from shoptrail.llm import queries
-from shoptrail.llm.maxent import SMOOTHING, fit_language_model, score_texts
-from shoptrail.llm.texts import Texts
+from shoptrail.llm.maxent import SMOOTHING, _Layout, fit_language_model, score_texts
 from tests.llm.brute_force import unigram_scores
 from tests.llm.samples import documents, odd_rows, prose
 from tests.support import assert_rows, session_with
@@ -22,6 +20,14 @@ def sentence(seed: int) -> str:
     return f"open{topic} x{chance.randrange(50)} y{chance.randrange(50)} close{topic} after{topic}"
 
 
+def chances(layout: _Layout, weights: np.ndarray, ranks: np.ndarray, feature_rows: np.ndarray) -> np.ndarray:
+    """The probability of each token after one history."""
+    product = np.ones(len(ranks))
+    for level in layout.softmaxes(weights, ranks, np.tile(feature_rows[:, None], len(ranks))):
+        product[level.places] *= level.chances[level.truth]
+    return product
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return fit_language_model(documents(spark, [(n, sentence(n)) for n in range(12_000)]), stages=2)
@@ -37,13 +43,26 @@ def test_neighbours_and_skipped_words_are_learned(spark, model):
 
 def test_the_probabilities_after_any_history_add_up_to_one(model):
     layout = model.layout
-    cells = np.arange(len(layout.masses))
-    for rows in layout.tokens(Texts.of(pa.array(["open1 x3 never seen"]))).feature_rows.T:
-        levels = layout.softmaxes(model.weights, cells, np.tile(rows[:, None], len(cells)))
-        assert np.prod([level.chances[level.truth] for level in levels], 0).sum() == pytest.approx(1, abs=1e-4)
-    one_unknown_per_ending = 256
-    expected = model.train_tokens + SMOOTHING * (model.distinct_tokens + one_unknown_per_ending)
-    assert layout.masses.sum() == pytest.approx(expected)
+    ranks, history = np.arange(model.distinct_tokens + 1), np.array([1, 40, layout.unknown, layout.unknown, 0])
+    for rows in layout.feature_rows(history, np.array([0, len(history)])).T:
+        assert chances(layout, model.weights, ranks, rows).sum() == pytest.approx(1, abs=1e-4)
+    assert layout.masses(ranks).sum() == pytest.approx(model.train_tokens + SMOOTHING * len(ranks))
+
+
+def test_a_deep_tree_starts_from_the_unigrams_and_stays_a_distribution():
+    layout = _Layout(np.array([900_000, 500, 7, 2, 1]), np.array([2, 3_000, 777, 5_001, 70_003]), 10)
+    ranks, weights = np.arange(layout.unknown + 1), np.random.default_rng(1).random((1024, 32), np.float32)
+    unigrams = layout.masses(ranks) / layout.all_mass
+    np.testing.assert_allclose(chances(layout, 0 * weights, ranks, np.arange(4)), unigrams, 1e-4)
+    assert chances(layout, weights, ranks, np.arange(4)).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_rare_words_of_one_count_and_ending_are_told_apart_by_their_history(spark):
+    training = [(n, f"ask{n % 1_500}x say{n % 1_500}x") for n in range(30_000)]
+    fitted = fit_language_model(documents(spark, training), stages=1, common_tokens=100)
+    texts = [f"ask{n}x say{(n + shift) % 1_500}x" for n in range(1_500) for shift in (0, 1)]
+    scores = score_texts(documents(spark, list(enumerate(texts))), fitted).sort(1).toArrow()["score"].to_numpy()
+    assert (scores[::2] > scores[1::2] + 0.05).mean() > 0.99
 
 
 @pytest.mark.parametrize("common_tokens", [0, 40])
