@@ -8,11 +8,13 @@ vocabulary needs, and every token has an output of its own; all unknown ones cou
 softmax adds up rows of one weight table, found by hashing n-gram and skip features of the history.
 
 Training passes once over all documents, in a few synchronised stages: tasks descend the gradient on
-their own share of a stage, and Spark averages their changes row by row.
+their own shard of a stage, and Spark averages their changes row by row. Documents are dealt into shards
+and ordered by hash, so the model depends neither on the cluster nor on how the input is partitioned.
 """
 
+import itertools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.arrays import as_lists, begins_run, chained, chunks, mix, offsets_of, run_bounds
 from shoptrail.llm.frames import ID_ONLY, Columns, unpacked
 from shoptrail.llm.vocabulary import Vocabulary, count_vocabulary, map_ranks
-from shoptrail.session import core_count
+from shoptrail.operators.joins import stacked
 from shoptrail.storage.scratch import materialize, release
 
 # Added to every count, and to that of a token never seen.
@@ -44,15 +46,18 @@ _ROWS_PER_BLOCK = 1 << 13
 _TOKENS_PER_SHUFFLE = 1 << 19
 _TOKENS_PER_STEP = 2048
 
-# For the block of table rows from the first on: their earlier and their new uses, and how they changed.
-_CHANGES = "first bigint, earlier binary, uses binary, change binary"
+# The table, and changes to it, travel in blocks of rows from the first on, with weights in half precision.
+_BLOCKS = "first bigint, uses binary, weights binary"
 
 # A row's learning rate is _RATE / sqrt(_HEAD_START + its uses so far), but so low that a step moves
 # it by _LARGEST_STEP at most, even if all tokens of that step pull the same way.
 _RATE, _HEAD_START, _LARGEST_STEP = 0.4, 8, 1.5
 
-# Fewer tokens are not worth the size of a task's changes; more would be costly to redo.
-_FEWEST_TASK_TOKENS, _MOST_TASK_TOKENS = 4_000_000, 64_000_000
+# The assumed curvature of the loss along one weight: p * (1 - p) for a typical branch.
+_CURVATURE = 0.05
+
+# A stage has a shard for every so many tokens, and always several.
+_SHARD_TOKENS, _FEWEST_SHARDS = 4_000_000, 4
 
 
 class _Softmax(NamedTuple):
@@ -209,41 +214,62 @@ def _log_shares(mass_below: np.ndarray) -> np.ndarray:
 
 
 def _train(texts: DataFrame, layout: _Layout, stages: int, tokens: int) -> np.ndarray:
-    """Each stage moves a row by the mean of the tasks' changes, weighted by how often they used it."""
-    spark, stage_tokens = texts.sparkSession, tokens / stages
-    busy = min(core_count(spark), math.ceil(stage_tokens / _FEWEST_TASK_TOKENS))
-    tasks = max(1, busy, math.ceil(stage_tokens / _MOST_TASK_TOKENS))
-    weights = np.zeros((1 << layout.table_bits, _FAN_OUT), np.float32)
-    uses = np.zeros(len(weights), np.int64)
+    """Each stage moves a row along the mean of the shards' changes, weighted by how often they used it."""
+    shards, table = max(_FEWEST_SHARDS, math.ceil(tokens / stages / _SHARD_TOKENS)), []
     for stage in range(stages):
-        state = spark.sparkContext.broadcast((weights, uses))
         share = texts.where(F.pmod(F.xxhash64("carried.doc_id"), F.lit(stages)) == stage)
-        share = share.coalesce(tasks)
-        changes = share.select("ranks").mapInArrow(
-            lambda batches, state=state: _descend(batches, layout, *state.value), _CHANGES
-        )
-        blocks = changes.withColumn("task", F.spark_partition_id()).groupBy("first")
-        # Storing the merged changes frees the stage's shuffles.
-        merged = materialize(blocks.applyInArrow(_merged, _CHANGES), "changes")
-        state.destroy()
-        for block in merged.toLocalIterator():
-            part = slice(block["first"], block["first"] + _ROWS_PER_BLOCK)
-            weights[part] += np.frombuffer(block["change"], np.float32).reshape(-1, _FAN_OUT)
-            uses[part] += np.frombuffer(block["uses"], np.int64)
-        release(merged)
+        share = share.select("ranks", F.xxhash64("carried.doc_id", "ranks").alias("draw"))
+        copies = (each.selectExpr("*", f"explode(sequence(0, {shards - 1})) AS shard") for each in table)
+        dealt = stacked(share.selectExpr("*", f"int(pmod(draw, {shards})) AS shard"), *copies)
+        dealt = dealt.repartitionById(shards, F.col("shard")).sortWithinPartitions(F.asc_nulls_first("draw"))
+        changes = dealt.mapInArrow(lambda batches: _descend(batches, layout), _BLOCKS)
+        blocks = stacked(changes.withColumn("shard", F.spark_partition_id()), *table).groupBy("first")
+        superseded, table = table, [materialize(blocks.applyInArrow(_merged, _BLOCKS), "weights")]
+        release(*superseded)
+    weights, _ = _assembled((block for each in table for block in each.collect()), layout)
+    release(*table)
     return weights
 
 
-def _merged(changes: pa.Table) -> pa.Table:
-    """The changes of all tasks to one block, as one."""
-    tasks = changes.sort_by("task").drop("task").to_pylist()
-    total, moved = 0, 0
-    for task in tasks:
-        uses = np.frombuffer(task["uses"], np.int64)[:, None]
-        total += uses
-        moved += uses * np.frombuffer(task["change"], np.float32).reshape(-1, _FAN_OUT)
-    step = moved / np.maximum(total, 1)
-    return pa.Table.from_pylist([tasks[0] | {"uses": total.tobytes(), "change": step.astype(np.float32).tobytes()}])
+def _packed(first: int, weights: np.ndarray, uses: np.ndarray) -> Columns:
+    return {"first": [first], "uses": [uses.tobytes()], "weights": [weights.astype(np.float16).tobytes()]}
+
+
+def _opened(block: dict) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(block["weights"], np.float16).reshape(-1, _FAN_OUT), np.frombuffer(block["uses"], np.int64)
+
+
+def _assembled(blocks: Iterable[dict], layout: _Layout) -> tuple[np.ndarray, np.ndarray]:
+    """The weight table and the uses of its rows; zeros without blocks."""
+    weights, uses = np.zeros((1 << layout.table_bits, _FAN_OUT), np.float32), np.zeros(1 << layout.table_bits, np.int64)
+    for block in blocks:
+        part = slice(block["first"], block["first"] + _ROWS_PER_BLOCK)
+        weights[part], uses[part] = _opened(block)
+    return weights, uses
+
+
+def _merged(blocks: pa.Table) -> pa.Table:
+    """One block of the table, given without a ``shard``, after the changes of all shards to it.
+
+    A mean alone would waste most of what shards learn about rarely used rows. So it is stretched
+    from the progress that one shard's uses make to that which all uses would have made in a row.
+    """
+    start, earlier, total, users, moved = 0, 0, 0, 0, 0
+    for block in blocks.sort_by("shard").to_pylist():
+        weights, uses = _opened(block)
+        if block["shard"] is None:
+            start, earlier = weights, uses
+        else:
+            total, users, moved = total + uses, users + (uses > 0), moved + uses[:, None] * weights
+    used = np.maximum(total, 1)
+    stretch = _progress(earlier, used) / _progress(earlier, used / np.maximum(users, 1))
+    return pa.table(_packed(blocks["first"][0].as_py(), start + moved * (stretch / used)[:, None], earlier + total))
+
+
+def _progress(earlier: np.ndarray, uses: np.ndarray) -> np.ndarray:
+    """About how much of the way to its optimum a row goes in further ``uses``."""
+    summed_rates = 2 * _RATE * (np.sqrt(_HEAD_START + earlier + uses) - np.sqrt(_HEAD_START + earlier))
+    return -np.expm1(-_CURVATURE * summed_rates)
 
 
 def _examples(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[np.ndarray]:
@@ -261,14 +287,20 @@ def _examples(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[np
     yield waiting
 
 
-def _descend(
-    batches: Iterator[pa.RecordBatch], layout: _Layout, start: np.ndarray, earlier_uses: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """Stochastic gradient descent over a task's texts; yields how the table's rows have changed."""
-    # An unpickled array keeps a type object of its own, with which np.add.at is 20 times slower.
-    weights, uses, random = start.copy(), earlier_uses.astype(np.int64), np.random.default_rng(0)
+def _descend(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[pa.RecordBatch]:
+    """Stochastic gradient descent, given the table's blocks and then a shard's texts; yields the changes."""
+    blocks, first_texts = [], []
+    for batch in batches:
+        leading = batch["ranks"].null_count
+        blocks += batch[:leading].to_pylist()
+        if leading < len(batch):
+            first_texts.append(batch[leading:])
+            break
+    start, earlier_uses = _assembled(blocks, layout)
+    blocks.clear()
+    weights, uses, random = start.copy(), earlier_uses.copy(), np.random.default_rng(0)
     last_use = np.empty(len(weights), np.int32)
-    for examples in _examples(batches, layout):
+    for examples in _examples(itertools.chain(first_texts, batches), layout):
         shuffled = examples.take(random.permutation(len(examples)), 0)
         for part in chunks(len(shuffled), _TOKENS_PER_STEP):
             batch = shuffled[part].T.copy()
@@ -282,9 +314,7 @@ def _descend(
                 changes = np.einsum("ft,tc->ftc", rates, error).reshape(-1, _FAN_OUT)
                 _add_to_rows(weights, rows.ravel(), current.reshape(changes.shape), changes, last_use)
     for part in chunks(len(weights), _ROWS_PER_BLOCK):
-        earlier = earlier_uses[part]
-        block = {"earlier": earlier, "uses": uses[part] - earlier, "change": weights[part] - start[part]}
-        yield pa.record_batch({"first": [part.start]} | {name: [each.tobytes()] for name, each in block.items()})
+        yield pa.record_batch(_packed(part.start, weights[part] - start[part], uses[part] - earlier_uses[part]))
 
 
 def _add_to_rows(

@@ -76,6 +76,13 @@ def test_counts_are_exact_wherever_they_are_kept(strained_spark, common_tokens):
     assert all(-np.inf < score < 0 for score in scores["score"].to_pylist())
 
 
+def test_the_model_does_not_depend_on_how_rows_are_laid_out(spark, model):
+    session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 700})
+    rows = [(n, sentence(n)) for n in reversed(range(12_000))]
+    again = fit_language_model(documents(session, rows, partitions=5), stages=2, common_tokens=10)
+    np.testing.assert_allclose(again.weights, model.weights, atol=1e-6)
+
+
 def test_a_model_of_nothing_knows_nothing(spark):
     blank = fit_language_model(documents(spark, []), table_bits=8, stages=1)
     assert score_texts(documents(spark, []), blank).count() == 0
