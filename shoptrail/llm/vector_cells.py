@@ -36,22 +36,36 @@ class Cells:
     def probes_needed(self, vectors: np.ndarray, cosine: float, overlap: int, share: float) -> int:
         """How many cells unit vectors must probe for a ``share`` of them to meet a twin at ``cosine``.
 
-        Each twin lies in a random direction, and is a member of its ``overlap`` nearest cells.
+        Each twin lies in a random direction, and is a member of its ``overlap`` nearest cells. The
+        vectors must also meet all that are as near among themselves, since a clump can span many cells.
         """
         aside = np.random.default_rng(0).normal(size=vectors.shape)
         aside -= (aside * vectors).sum(1, keepdims=True) * vectors
         aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
         twins = (cosine * vectors + math.sqrt(max(0, 1 - cosine**2)) * aside).astype(np.float32)
-        homes, probes = self.nearest(twins, overlap), 16
+        homes = self.nearest(np.vstack([vectors, twins]), overlap)
+        cells, numbers = np.unique(homes.ravel(), return_inverse=True)
+        own_homes, twin_homes = np.split(numbers.reshape(homes.shape), 2)
+        probes = 16
         while True:
-            met = 0
+            for_twins, for_links = [], 1
             for part in chunks(len(vectors), 256):
-                is_home = (self.nearest(vectors[part], probes)[:, :, None] == homes[part, None]).any(2)
-                met += np.logical_or.accumulate(is_home, 1).sum(0)
-            if met[-1] >= share * len(vectors) or len(met) < probes:
-                return min(len(met), int(np.searchsorted(met, share * len(vectors))) + 1)
+                turns = self._turns(vectors[part], cells, probes)
+                for_twins.extend(np.take_along_axis(turns, twin_homes[part], 1).min(1))
+                rows, others = np.nonzero(vectors[part] @ vectors.T >= cosine)
+                for_links = turns[rows[:, None], own_homes[others]].min(1).max(initial=for_links)
+            if (needed := int(max(for_links, np.quantile(for_twins, share, method="inverted_cdf")))) <= probes:
+                return needed
             probes *= 2
 
+    def _turns(self, vectors: np.ndarray, cells: np.ndarray, probes: int) -> np.ndarray:
+        """With which probe each vector gets to each of some sorted ``cells``; ``probes + 1`` if with none."""
+        probed, turns = self.nearest(vectors, probes), np.full((len(vectors), len(cells)), probes + 1)
+        places = np.searchsorted(cells, probed).clip(max=len(cells) - 1)
+        rows, columns = np.nonzero(cells[places] == probed)
+        turns[rows, places[rows, columns]] = columns + 1
+        return turns
+
 
 def _smallest(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     places = np.argsort(values)[:, :count]
