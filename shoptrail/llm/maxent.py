@@ -12,6 +12,7 @@ their own shard of a stage, and Spark averages their changes row by row. Documen
 and ordered by hash, so the model depends neither on the cluster nor on how the input is partitioned.
 """
 
+import functools
 import itertools
 import math
 from collections.abc import Iterable, Iterator, Sequence
@@ -23,10 +24,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.arrays import as_lists, begins_run, chained, chunks, mix, offsets_of, run_bounds
+from shoptrail.llm.arrays import as_lists, begins_run, chained, chunks, mix, offsets_of, ranges, run_bounds
 from shoptrail.llm.frames import ID_ONLY, Columns, unpacked
-from shoptrail.llm.vocabulary import Vocabulary, count_vocabulary, map_ranks
+from shoptrail.llm.vocabulary import (
+    SplitTexts,
+    Vocabulary,
+    as_binary,
+    count_vocabulary,
+    from_binary,
+    integer_type,
+    map_ranks,
+    split_texts,
+)
 from shoptrail.operators.joins import stacked
+from shoptrail.session import default_settings
 from shoptrail.storage.scratch import materialize, release
 
 # Added to every count, and to that of a token never seen.
@@ -39,6 +50,9 @@ _FEATURES = ((1,), (1, 2), (2,), (3,))
 _FAN_BITS = 5
 _FAN_OUT = 1 << _FAN_BITS
 
+# A class's top node seldom has all its branches, so it is scored on the first of these widths that holds them.
+_WIDTHS = np.array([_FAN_OUT // 4, _FAN_OUT // 2, _FAN_OUT])
+
 # Within these sizes the table has a row per distinct token; it grows beyond them to keep one per node.
 _SMALL_TABLE_BITS = 17, 19
 
@@ -46,9 +60,18 @@ _ROWS_PER_BLOCK = 1 << 13
 _TOKENS_PER_SHUFFLE = 1 << 19
 _TOKENS_PER_STEP = 2048
 
+# Hashes and paths are worked out for a few whole steps at a time, so that their arrays stay small.
+_TOKENS_PER_BUNCH = 8 * _TOKENS_PER_STEP
+
+# Most tokens have one of the first ranks, whose class and count are looked up instead of searched.
+_LISTED_RANKS = 1 << 16
+
 # The table, and changes to it, travel in blocks of rows from the first on, with weights in half precision.
 _BLOCKS = "first bigint, uses binary, weights binary"
 
+# Left to Spark's default, the whole table would reach a task as one batch, buffered several times over.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+
 # A row's learning rate is _RATE / sqrt(_HEAD_START + its uses so far), but so low that a step moves
 # it by _LARGEST_STEP at most, even if all tokens of that step pull the same way.
 _RATE, _HEAD_START, _LARGEST_STEP = 0.4, 8, 1.5
@@ -60,14 +83,73 @@ _CURVATURE = 0.05
 _SHARD_TOKENS, _FEWEST_SHARDS = 4_000_000, 4
 
 
-class _Softmax(NamedTuple):
-    """One choice for the tokens at some ``places``: the table rows used, their weights, and the outcome."""
+class _Choice(NamedTuple):
+    """A choice for the tokens at some ``places``: their table rows and rows of ``biases``, and the right branches."""
 
     places: np.ndarray
     rows: np.ndarray
-    weights: np.ndarray
-    chances: np.ndarray
+    bias_rows: np.ndarray
+    branches: np.ndarray
+    biases: np.ndarray
+
+    def part(self, first: int, end: int) -> "_Choice":
+        """The choice for some of the tokens."""
+        some = slice(first, end)
+        rows = self.rows[:, some].astype(np.int64)
+        return _Choice(self.places[some], rows, self.bias_rows[some], self.branches[some], self.biases)
+
+    def narrowed(self, some: np.ndarray, width: int) -> "_Choice":
+        """The choice for ``some`` tokens among the first branches only, in a table reshaped to that ``width``."""
+        places, rows, bias_rows, branches = (each.take(some, -1) for each in self[:-1])
+        return _Choice(places, rows * np.int64(_FAN_OUT // width), bias_rows, branches, self.biases[:, :width].copy())
+
+    def right_cells(self) -> np.ndarray:
+        """Where the right branches stand among those of all tokens."""
+        width = self.biases.shape[1]
+        return np.arange(0, len(self.places) * width, width) + self.branches
+
+    def weigh(self, weights: np.ndarray, odds: np.ndarray, used: Sequence[np.ndarray], bias: np.ndarray) -> np.ndarray:
+        """Fill in the ``odds``, each feature's ``used`` weights and the ``bias``; returns 1 / the sum of odds.
+
+        The caller brings these arrays because new ones at every step would cost more than the arithmetic.
+        """
+        total = weights.take(self.rows[0], 0, used[0], "clip")
+        for rows, own in zip(self.rows[1:], used[1:]):
+            total = np.add(total, weights.take(rows, 0, own, "clip"), out=odds)
+        np.add(total, self.biases.take(self.bias_rows, 0, bias, "clip"), out=odds)
+        return 1 / (np.exp(odds, out=odds) @ np.ones((odds.shape[1], 1), np.float32)).ravel()
+
+
+class _Softmax(NamedTuple):
+    """The outcome of a choice for the tokens at some ``places``, with the chances of the ``right`` branches."""
+
+    places: np.ndarray
+    odds: np.ndarray
+    scales: np.ndarray
     truth: tuple[np.ndarray, np.ndarray]
+    right: np.ndarray
+
+    @property
+    def chances(self) -> np.ndarray:
+        """The probability of each branch."""
+        return self.odds * self.scales[:, None]
+
+
+class _Ranges:
+    """Consecutive ranges of ranks."""
+
+    def __init__(self, bounds: np.ndarray):
+        self._bounds = bounds
+
+    @functools.cached_property
+    def _listed(self) -> np.ndarray:
+        return np.searchsorted(self._bounds, np.arange(_LISTED_RANKS), "right") - 1
+
+    def holding(self, ranks: np.ndarray) -> np.ndarray:
+        """The number of the range that each rank lies in."""
+        numbers, rare = self._listed.take(ranks, mode="clip"), np.flatnonzero(ranks >= _LISTED_RANKS)
+        numbers[rare] = np.searchsorted(self._bounds, ranks[rare], "right") - 1
+        return numbers
 
 
 class _Layout:
@@ -88,67 +170,103 @@ class _Layout:
             bounds.append(min(max(even, bounds[-1] + 1), self.unknown + 1))
         self._bounds = np.array([*bounds, self.unknown + 1])
         self._depths = np.searchsorted(_FAN_OUT ** np.arange(12), np.diff(self._bounds))
+        self.height = 1 + int(self._depths.max())
+        top_branches = -(-np.diff(self._bounds) >> _FAN_BITS * np.maximum(self._depths - 1, 0))
+        self._widths = _WIDTHS[np.searchsorted(_WIDTHS, top_branches)]
         self._class_bias = _log_shares(np.interp(self._bounds, self._runs, below))
+        self._classes, self._equal_counts = _Ranges(self._bounds), _Ranges(self._runs)
 
         ends = np.union1d(self._runs[1:], self._bounds[1:]) - 1
-        nodes, biases = [np.array([np.iinfo(np.int64).max])], [np.zeros((1, _FAN_OUT), np.float32)]
-        for places, names, firsts, shifts in self._paths(ends):
-            edges = firsts[:, None] + (np.arange(_FAN_OUT + 1) << shifts[:, None])
-            edges = np.minimum(edges, self._bounds[self._classes(ends[places]) + 1, None])
-            nodes.append(names)
-            biases.append(_log_shares(np.interp(edges, self._runs, below)))
-        self._uneven, kept = np.unique(np.concatenate(nodes), return_index=True)
-        self._biases = np.vstack(biases)[kept]
+        self._uneven, self._biases = [], []
+        for classes, firsts, shifts in self._nodes():
+            limits = np.minimum(firsts + (_FAN_OUT << shifts), self._bounds[classes + 1])
+            uneven = np.flatnonzero(np.searchsorted(ends, firsts) < np.searchsorted(ends, limits))
+            edges = firsts[uneven, None] + (np.arange(_FAN_OUT + 1) << shifts[uneven, None])
+            shares = _log_shares(np.interp(np.minimum(edges, limits[uneven, None]), self._runs, below))
+            self._uneven.append(uneven)
+            self._biases.append(np.vstack([np.zeros(_FAN_OUT, np.float32), shares]))
 
     def masses(self, ranks: np.ndarray) -> np.ndarray:
         """The smoothed counts of tokens."""
-        return self._masses[np.searchsorted(self._runs, ranks, "right") - 1]
+        return self._masses.take(self._equal_counts.holding(ranks))
 
     def feature_rows(self, ranks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each token, the rows of the weight table that its history's features hash to."""
-        history = [mix((ranks + 1).astype(np.uint64))]
-        for _ in range(max(map(max, _FEATURES))):
-            history.append(np.roll(history[-1], 1))
-            history[-1][offsets[:-1]] = 0
-        rows = np.empty((len(_FEATURES), len(ranks)), np.int32)
-        for number, distances in enumerate(_FEATURES):
-            hashed = mix(np.array([number + 1], np.uint64))
-            for distance in distances:
-                hashed = chained(hashed, history[distance])
-            rows[number] = hashed >> np.uint64(64 - self.table_bits)
+        rows, reach = np.empty((len(_FEATURES), len(ranks)), np.int32), max(map(max, _FEATURES))
+        seeds = mix(np.arange(1, len(_FEATURES) + 1, dtype=np.uint64))
+        for part in chunks(len(ranks), _TOKENS_PER_BUNCH):
+            first = max(0, part.start - reach)
+            starts = offsets[slice(*np.searchsorted(offsets[:-1], [first, part.stop]))] - first
+            history = [mix((ranks[first : part.stop] + 1).astype(np.uint64))]
+            for _ in range(reach):
+                history.append(np.roll(history[-1], 1))
+                history[-1][starts] = 0
+            for number, distances in enumerate(_FEATURES):
+                hashed = seeds[number, None]
+                for distance in distances:
+                    hashed = chained(hashed, history[distance])
+                rows[number, part] = hashed[part.start - first :] >> np.uint64(64 - self.table_bits)
         return rows
 
+    def choices(self, ranks: np.ndarray, feature_rows: np.ndarray) -> list[_Choice]:
+        """For each step of tokens, the choice of the class and then each further one on the way to the true token."""
+        levels = list(self._paths(ranks, np.ascontiguousarray(feature_rows)))
+        borders = np.arange(0, len(ranks) + _TOKENS_PER_STEP, _TOKENS_PER_STEP)
+        steps = zip(*(itertools.pairwise(np.searchsorted(level.places, borders).tolist()) for level in levels))
+        return [level.part(first, end) for step in steps for level, (first, end) in zip(levels, step) if first < end]
+
     def softmaxes(self, weights: np.ndarray, ranks: np.ndarray, feature_rows: np.ndarray) -> Iterator[_Softmax]:
-        """The choice of the class, and then each further one on the way to the true token."""
-
-        def choice(places: np.ndarray, rows: np.ndarray, bias: np.ndarray, truth: np.ndarray) -> _Softmax:
-            used = weights.take(rows, 0)
-            odds = used.sum(0)
-            odds += bias
-            np.exp(odds, out=odds)
-            odds *= 1 / (odds @ np.ones((_FAN_OUT, 1), np.float32))
-            return _Softmax(places, rows, used, odds, (np.arange(len(places)), truth))
-
-        yield choice(np.arange(len(ranks)), feature_rows, self._class_bias, self._classes(ranks))
-        for places, names, firsts, shifts in self._paths(ranks):
-            stored = np.searchsorted(self._uneven, names)
-            bias = self._biases.take(np.where(self._uneven[stored] == names, stored, -1), 0)
-            apart = (mix(names.astype(np.uint64)) >> np.uint64(64 - self.table_bits)).astype(np.int64)
-            rows = (feature_rows.take(places, 1) + apart) & (len(weights) - 1)
-            yield choice(places, rows, bias, (ranks[places] - firsts) >> shifts)
-
-    def _classes(self, ranks: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self._bounds, ranks, "right") - 1
-
-    def _paths(self, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per level: the tokens that go so deep, their nodes' names and first ranks, and log2 of a branch's size."""
-        classes = self._classes(ranks)
-        starts, depths = self._bounds[classes], self._depths[classes]
-        for level in range(1, depths.max(initial=0) + 1):
+        """The outcome of every choice on the way to the tokens. The odds of each overwrite those of the one before."""
+        space, others = _step_space(2), len(_FEATURES) - 1
+        for bunch in chunks(len(ranks), _TOKENS_PER_BUNCH):
+            for level in self._narrow_paths(ranks[bunch], np.ascontiguousarray(feature_rows[:, bunch])):
+                width = level.biases.shape[1]
+                table, room = weights.reshape(-1, width), space.reshape(2, -1, width)
+                for part in chunks(len(level.places), room.shape[1]):
+                    choice = level.part(part.start, part.stop)
+                    odds, spare = room[:, : len(choice.places)]
+                    scales = choice.weigh(table, odds, [odds] + [spare] * others, spare)
+                    truth, right = (np.arange(len(odds)), choice.branches), odds.take(choice.right_cells()) * scales
+                    yield _Softmax(choice.places + bunch.start, odds, scales, truth, right)
+
+    def _nodes(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per level below the classes: each node's class and first rank, and log2 of its branches' size."""
+        for level in range(1, self.height):
+            shifts = _FAN_BITS * np.maximum(self._depths - level, 0)
+            per_class = np.where(self._depths >= level, -(-np.diff(self._bounds) // (_FAN_OUT << shifts)), 0)
+            classes, within = np.repeat(np.arange(_FAN_OUT), per_class), ranges(np.zeros_like(per_class), per_class)
+            yield classes, self._bounds[classes] + within * (_FAN_OUT << shifts[classes]), shifts[classes]
+
+    @functools.cached_property
+    def _levels(self) -> list[tuple[np.ndarray, ...]]:
+        """Per level: each class's first node, and for each node how far it displaces rows and its row of biases."""
+        levels = []
+        for level, ((classes, firsts, _), uneven) in enumerate(zip(self._nodes(), self._uneven), 1):
+            apart = mix((level * (self.unknown + 1) + firsts).astype(np.uint64)) >> np.uint64(64 - self.table_bits)
+            stored = np.zeros(len(firsts), np.int32)
+            stored[uneven] = np.arange(1, len(uneven) + 1)
+            levels.append((np.searchsorted(classes, np.arange(_FAN_OUT)), apart.astype(np.int32), stored))
+        return levels
+
+    def _paths(self, ranks: np.ndarray, feature_rows: np.ndarray) -> Iterator[_Choice]:
+        """Per level, the choice for all tokens that go so deep."""
+        places, classes = np.arange(len(ranks)), self._classes.holding(ranks)
+        yield _Choice(places, feature_rows, np.zeros_like(places), classes, self._class_bias[None])
+        within, depths = ranks - self._bounds.take(classes), self._depths.take(classes)
+        for level, ((first_nodes, apart, stored), biases) in enumerate(zip(self._levels, self._biases), 1):
             places = np.flatnonzero(depths >= level)
-            shifts = _FAN_BITS * (depths[places] - level)
-            firsts = ranks[places] - ((ranks - starts)[places] & ((_FAN_OUT << shifts) - 1))
-            yield places, level * (self.unknown + 1) + firsts, firsts, shifts
+            branches = within.take(places) >> (_FAN_BITS * (depths.take(places) - level))
+            nodes = first_nodes.take(classes.take(places)) + (branches >> _FAN_BITS)
+            rows = (feature_rows.take(places, 1) + apart.take(nodes)) & ((1 << self.table_bits) - 1)
+            yield _Choice(places, rows, stored.take(nodes), branches & (_FAN_OUT - 1), biases)
+
+    def _narrow_paths(self, ranks: np.ndarray, feature_rows: np.ndarray) -> list[_Choice]:
+        """The :meth:`_paths`, with the level of the classes' top nodes split by their width."""
+        of_class, *lower = self._paths(ranks, feature_rows)
+        if lower:
+            widths = self._widths.take(of_class.branches.take(lower[0].places))
+            lower[:1] = [lower[0].narrowed(np.flatnonzero(widths == width), width) for width in _WIDTHS]
+        return [of_class, *lower]
 
 
 class MaxEntModel(NamedTuple):
@@ -170,12 +288,13 @@ def fit_language_model(
     grows with the vocabulary. At most ``common_tokens`` tokens are sent to tasks, and the others
     are joined, which changes no result. Without documents nothing is known.
     """
-    vocabulary = count_vocabulary(docs, common_tokens)
+    split = split_texts(docs, ID_ONLY)
+    vocabulary = count_vocabulary(split, common_tokens)
     tokens, distinct = int(vocabulary.counts @ vocabulary.sizes), int(vocabulary.sizes.sum())
     per_token, per_node = int(np.clip(distinct.bit_length(), *_SMALL_TABLE_BITS)), distinct // (_FAN_OUT - 1)
     table_bits = table_bits or max(per_token, per_node.bit_length())
     layout = _Layout(vocabulary.counts, vocabulary.sizes, table_bits)
-    texts = map_ranks(docs, vocabulary, ID_ONLY, lambda *ragged: {"ranks": as_lists(*ragged)}, "ranks array<bigint>")
+    texts = _drawn_texts(split, vocabulary, stages)
     weights = _train(texts, layout, stages, tokens)
     release(texts)
     return MaxEntModel(layout, weights, vocabulary, tokens, distinct)
@@ -187,22 +306,21 @@ def score_texts(docs: DataFrame, model: MaxEntModel, keep: Sequence[str] = ID_ON
     ``n_tokens`` counts its tokens and ``n_known`` those seen in training. A null or empty text is
     the end token alone.
     """
-    layout, weights = model.layout, docs.sparkSession.sparkContext.broadcast(model.weights)
+    layout, weights = model.layout, docs.sparkSession.sparkContext.broadcast([model.weights.astype(np.float16)])
 
     def score(ranks: np.ndarray, offsets: np.ndarray) -> Columns:
-        rows, logs = layout.feature_rows(ranks, offsets), np.zeros(len(ranks))
-        for part in chunks(len(ranks), _TOKENS_PER_STEP):
-            for step in layout.softmaxes(weights.value, ranks[part], rows[:, part]):
-                logs[part][step.places] += np.log10(step.chances[step.truth], dtype=float)
+        chances = np.ones(len(ranks))
+        for step in layout.softmaxes(_widened(weights.value), ranks, layout.feature_rows(ranks, offsets)):
+            np.multiply.at(chances, step.places, step.right.astype(float))
         return {
             "n_tokens": np.diff(offsets),
             "n_known": np.add.reduceat(ranks != layout.unknown, offsets[:-1], dtype=np.int64),
             "base_score": np.add.reduceat(np.log10(layout.masses(ranks) / layout.all_mass), offsets[:-1]),
-            "score": np.add.reduceat(logs, offsets[:-1]),
+            "score": np.add.reduceat(np.log10(chances, out=chances), offsets[:-1]),
         }
 
     schema = "n_tokens bigint, n_known bigint, base_score double, score double"
-    scored = map_ranks(docs, model.vocabulary, keep, score, schema)
+    scored = map_ranks(split_texts(docs, keep, model.vocabulary), model.vocabulary, score, schema)
     weights.destroy()
     return unpacked(scored, n_tokens="n_tokens", n_known="n_known", base_score="base_score", score="score")
 
@@ -213,18 +331,58 @@ def _log_shares(mass_below: np.ndarray) -> np.ndarray:
     return np.log(masses / masses.sum(-1, keepdims=True)).astype(np.float32)
 
 
+def _scaled(rows: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """``rows * factors[:, None]``, without numpy's slow broadcasting along short rows."""
+    product = factors.repeat(_FAN_OUT).reshape(rows.shape)
+    product *= rows
+    return product
+
+
+def _blank_table(rows: int) -> np.ndarray:
+    """A weight table of zeros whose rows straddle no more cache lines than they must."""
+    padded = np.zeros((rows + 1) * _FAN_OUT, np.float32)
+    skipped = -(padded.ctypes.data // padded.itemsize) % _FAN_OUT
+    return padded[skipped : skipped + rows * _FAN_OUT].reshape(rows, _FAN_OUT)
+
+
+def _widened(sent: list[np.ndarray]) -> np.ndarray:
+    """The one table that was ``sent``, in the half precision that training leaves. A worker replaces it once."""
+    if sent[0].dtype == np.float16:
+        table = _blank_table(len(sent[0]))
+        table[:] = sent[0]
+        sent[0] = table
+    return sent[0]
+
+
+def _step_space(arrays: int) -> np.ndarray:
+    """Some arrays with a row of branches for each token of a step."""
+    return _blank_table(arrays * _TOKENS_PER_STEP).reshape(arrays, _TOKENS_PER_STEP, _FAN_OUT)
+
+
+def _drawn_texts(split: SplitTexts, vocabulary: Vocabulary, stages: int) -> DataFrame:
+    """A scratch table of each text's ``ranks`` as bytes, its ``stage``, and the ``draw`` that places it there."""
+    dtype = integer_type(vocabulary.sizes.sum())
+
+    def both_forms(ranks: np.ndarray, offsets: np.ndarray) -> Columns:
+        return {"ranks": as_binary(ranks.astype(dtype), offsets), "listed": as_lists(ranks, offsets)}
+
+    stage = F.pmod(F.xxhash64("carried.doc_id"), F.lit(stages)).alias("stage")
+    stored = "ranks", stage, F.xxhash64("carried.doc_id", "listed").alias("draw")
+    return map_ranks(split, vocabulary, both_forms, "ranks binary, listed array<bigint>", stored)
+
+
 def _train(texts: DataFrame, layout: _Layout, stages: int, tokens: int) -> np.ndarray:
     """Each stage moves a row along the mean of the shards' changes, weighted by how often they used it."""
     shards, table = max(_FEWEST_SHARDS, math.ceil(tokens / stages / _SHARD_TOKENS)), []
     for stage in range(stages):
-        share = texts.where(F.pmod(F.xxhash64("carried.doc_id"), F.lit(stages)) == stage)
-        share = share.select("ranks", F.xxhash64("carried.doc_id", "ranks").alias("draw"))
+        share = texts.where(F.col("stage") == stage).drop("stage")
         copies = (each.selectExpr("*", f"explode(sequence(0, {shards - 1})) AS shard") for each in table)
         dealt = stacked(share.selectExpr("*", f"int(pmod(draw, {shards})) AS shard"), *copies)
         dealt = dealt.repartitionById(shards, F.col("shard")).sortWithinPartitions(F.asc_nulls_first("draw"))
         changes = dealt.mapInArrow(lambda batches: _descend(batches, layout), _BLOCKS)
         blocks = stacked(changes.withColumn("shard", F.spark_partition_id()), *table).groupBy("first")
-        superseded, table = table, [materialize(blocks.applyInArrow(_merged, _BLOCKS), "weights")]
+        with default_settings(texts.sparkSession, _SMALL_BATCHES):
+            superseded, table = table, [materialize(blocks.applyInArrow(_merged, _BLOCKS), "weights")]
         release(*superseded)
     weights, _ = _assembled((block for each in table for block in each.collect()), layout)
     release(*table)
@@ -241,21 +399,22 @@ def _opened(block: dict) -> tuple[np.ndarray, np.ndarray]:
 
 def _assembled(blocks: Iterable[dict], layout: _Layout) -> tuple[np.ndarray, np.ndarray]:
     """The weight table and the uses of its rows; zeros without blocks."""
-    weights, uses = np.zeros((1 << layout.table_bits, _FAN_OUT), np.float32), np.zeros(1 << layout.table_bits, np.int64)
+    weights, uses = _blank_table(1 << layout.table_bits), np.zeros(1 << layout.table_bits, np.int64)
     for block in blocks:
         part = slice(block["first"], block["first"] + _ROWS_PER_BLOCK)
         weights[part], uses[part] = _opened(block)
     return weights, uses
 
 
-def _merged(blocks: pa.Table) -> pa.Table:
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One block of the table, given without a ``shard``, after the changes of all shards to it.
 
     A mean alone would waste most of what shards learn about rarely used rows. So it is stretched
     from the progress that one shard's uses make to that which all uses would have made in a row.
+    Changes are added up as they arrive, in a precision so far above their own that the order is immaterial.
     """
     start, earlier, total, users, moved = 0, 0, 0, 0, 0
-    for block in blocks.sort_by("shard").to_pylist():
+    for block in (block for batch in batches for block in batch.to_pylist()):
         weights, uses = _opened(block)
         if block["shard"] is None:
             start, earlier = weights, uses
@@ -263,7 +422,7 @@ def _merged(blocks: pa.Table) -> pa.Table:
             total, users, moved = total + uses, users + (uses > 0), moved + uses[:, None] * weights
     used = np.maximum(total, 1)
     stretch = _progress(earlier, used) / _progress(earlier, used / np.maximum(users, 1))
-    return pa.table(_packed(blocks["first"][0].as_py(), start + moved * (stretch / used)[:, None], earlier + total))
+    yield pa.record_batch(_packed(block["first"], start + moved * (stretch / used)[:, None], earlier + total))
 
 
 def _progress(earlier: np.ndarray, uses: np.ndarray) -> np.ndarray:
@@ -273,62 +432,82 @@ def _progress(earlier: np.ndarray, uses: np.ndarray) -> np.ndarray:
 
 
 def _examples(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[np.ndarray]:
-    """Rows of a token's rank and feature rows, in lots that do not depend on where batches end."""
-    waiting = np.empty((0, 1 + len(_FEATURES)), np.int64)
+    """Rows of a token's rank and feature rows, in lots that do not depend on where batches end.
+
+    Each lot overwrites the one before.
+    """
+    lot, filled = np.empty((_TOKENS_PER_SHUFFLE, 1 + len(_FEATURES)), integer_type(layout.unknown)), 0
     for batch in batches:
-        sizes = pc.list_value_length(batch["ranks"]).to_numpy()
-        for first, last in zip(*run_bounds(begins_run(offsets_of(sizes)[1:] // _TOKENS_PER_SHUFFLE))):
-            ranks = batch["ranks"][first : last + 1].flatten().to_numpy()
-            rows = layout.feature_rows(ranks, offsets_of(sizes[first : last + 1]))
-            waiting = np.vstack([waiting, np.column_stack([ranks, *rows])])
-            while len(waiting) >= _TOKENS_PER_SHUFFLE:
-                yield waiting[:_TOKENS_PER_SHUFFLE]
-                waiting = waiting[_TOKENS_PER_SHUFFLE:]
-    yield waiting
+        ends = offsets_of(pc.binary_length(batch["ranks"]).to_numpy())[1:] // lot.itemsize
+        for first, last in zip(*run_bounds(begins_run(ends // _TOKENS_PER_SHUFFLE))):
+            ranks, offsets = from_binary(batch["ranks"][first : last + 1], lot.dtype)
+            rows = layout.feature_rows(ranks, offsets)
+            while taken := min(len(ranks), len(lot) - filled, _TOKENS_PER_BUNCH):
+                np.stack([ranks[:taken], *rows[:, :taken]], 1, lot[filled : filled + taken])
+                ranks, rows, filled = ranks[taken:], rows[:, taken:], (filled + taken) % len(lot)
+                if not filled:
+                    yield lot
+    yield lot[:filled]
 
 
 def _descend(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[pa.RecordBatch]:
-    """Stochastic gradient descent, given the table's blocks and then a shard's texts; yields the changes."""
-    blocks, first_texts = [], []
+    """Stochastic gradient descent, given the table's blocks and then a shard's texts; yields the changes.
+
+    The task holds the table once in single precision; where it started is kept as the blocks it came in.
+    """
+    blocks, first_texts = {}, []
     for batch in batches:
         leading = batch["ranks"].null_count
-        blocks += batch[:leading].to_pylist()
+        blocks |= {block["first"]: block for block in batch[:leading].to_pylist()}
         if leading < len(batch):
             first_texts.append(batch[leading:])
             break
-    start, earlier_uses = _assembled(blocks, layout)
-    blocks.clear()
-    weights, uses, random = start.copy(), earlier_uses.copy(), np.random.default_rng(0)
-    last_use = np.empty(len(weights), np.int32)
+    weights, uses = _assembled(blocks.values(), layout)
+    last_use, space, random = np.empty(len(uses), np.int32), _step_space(2 + len(_FEATURES)), np.random.default_rng(0)
     for examples in _examples(itertools.chain(first_texts, batches), layout):
-        shuffled = examples.take(random.permutation(len(examples)), 0)
-        for part in chunks(len(shuffled), _TOKENS_PER_STEP):
-            batch = shuffled[part].T.copy()
-            for _, rows, current, error, truth in layout.softmaxes(weights, batch[0], batch[1:]):
-                error[truth] -= 1
-                before = uses.take(rows)
-                np.add.at(uses, rows.ravel(), 1)
-                after = uses.take(rows)
-                decayed = _RATE / np.sqrt(_HEAD_START + after, dtype=np.float32)
-                rates = -np.minimum(decayed, _LARGEST_STEP / (after - before).astype(np.float32))
-                changes = np.einsum("ft,tc->ftc", rates, error).reshape(-1, _FAN_OUT)
-                _add_to_rows(weights, rows.ravel(), current.reshape(changes.shape), changes, last_use)
+        most_uses = int(uses.max()) + len(examples) * len(_FEATURES) * layout.height
+        uses, order = uses.astype(integer_type(_HEAD_START + most_uses)), random.permutation(len(examples))
+        for part in chunks(len(order), _TOKENS_PER_BUNCH):
+            bunch = examples.take(order[part], 0).T.copy()
+            choices = layout.choices(bunch[0], bunch[1:])
+            counted = [_count_uses(choice.rows.ravel(), uses, last_use) for choice in choices]
+            for choice, (rates, further) in zip(choices, counted):
+                _learn(choice, rates, further, weights, space)
     for part in chunks(len(weights), _ROWS_PER_BLOCK):
-        yield pa.record_batch(_packed(part.start, weights[part] - start[part], uses[part] - earlier_uses[part]))
+        start, earlier_uses = _opened(blocks.pop(part.start)) if blocks else (0, 0)
+        yield pa.record_batch(_packed(part.start, weights[part] - start, uses[part].astype(np.int64) - earlier_uses))
+
+
+def _count_uses(rows: np.ndarray, uses: np.ndarray, last_use: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add a choice's rows to the ``uses``; returns each use's signed rate, and which are not their row's last."""
+    before = uses.take(rows)
+    np.add.at(uses, rows, uses.dtype.type(1))
+    after = uses.take(rows)
+    times, decayed = after - before, -_RATE / np.sqrt(_HEAD_START + after, dtype=np.float32)
+    (repeats,) = (times > 1).nonzero()
+    last_use.put(repeated := rows.take(repeats), repeats)
+    further = repeats.compress(last_use.take(repeated) != repeats)
+    return np.maximum(decayed, -_LARGEST_STEP / times.astype(np.float32)), further
 
 
-def _add_to_rows(
-    table: np.ndarray, rows: np.ndarray, current: np.ndarray, changes: np.ndarray, last_use: np.ndarray
-) -> None:
-    """``table[rows] += changes`` where rows repeat, given ``current = table[rows]`` and scratch space.
+def _learn(choice: _Choice, rates: np.ndarray, further: np.ndarray, weights: np.ndarray, space: np.ndarray) -> None:
+    """Add to each row that a choice uses its rate times the error.
 
-    ``np.add.at`` is slow, even on flat pairs of floats. So one change per row is simply assigned,
-    and only the further ones are added.
+    Rows repeat, and ``np.add.at`` is slow, even on flat pairs of floats. So one change per row is
+    simply assigned, and only the ``further`` ones are added.
     """
-    current += changes
-    numbers, whole_row = np.arange(len(rows), dtype=np.int32), f"V{table[0].nbytes}"
-    last_use.put(rows, numbers)
-    table.view(whole_row).put(rows, current.view(whole_row))
-    further, pairs = np.flatnonzero(last_use.take(rows) != numbers), table.shape[1] // 2
-    places = rows[further, None] * pairs + np.arange(pairs)
-    np.add.at(table.ravel().view(np.complex64), places.ravel(), changes.take(further, 0).ravel().view(np.complex64))
+    error, bias, *used = space[:, : len(choice.places)]
+    scales = choice.weigh(weights, error, used, bias)
+    error *= scales.repeat(_FAN_OUT).reshape(error.shape)
+    np.subtract.at(error.ravel(), choice.right_cells(), np.float32(1))
+
+    whole_rows = weights.view(f"V{weights[0].nbytes}")
+    for rows, own_rates, current in zip(choice.rows, rates.reshape(choice.rows.shape), used):
+        moved = _scaled(error, own_rates)
+        moved += current
+        whole_rows.put(rows, moved.view(whole_rows.dtype), "clip")
+
+    changes, pairs = _scaled(error.take(further % len(error), 0), rates.take(further)), _FAN_OUT // 2
+    places = (choice.rows.take(further) - np.arange(len(further))) * pairs
+    places = places.repeat(pairs) + np.arange(len(further) * pairs)
+    np.add.at(weights.ravel().view(np.complex64), places, changes.ravel().view(np.complex64))

@@ -1,6 +1,9 @@
 """Every token of a corpus with its rank by count, and texts as lists of these ranks.
 
 Tokens are the words between white space, with A to Z in lower case, and one end token per text.
+
+A portion of texts asks about each of its distinct tokens once, with one row per hash bucket. The same
+rows serve to count the tokens and to look up their ranks.
 """
 
 import math
@@ -11,135 +14,219 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shoptrail.llm.arrays import as_lists, offsets_of
+from shoptrail.llm.arrays import as_lists, chained, chunks, offsets_of
 from shoptrail.llm.frames import Columns, carried, map_portions, text
-from shoptrail.llm.texts import Texts
-from shoptrail.operators.ordered import row_number, scan
+from shoptrail.llm.texts import NOT_WHITESPACE, Texts, Words
+from shoptrail.operators.ordered import in_sorted_slices
 from shoptrail.storage.scratch import materialize, release
 
 _END = pa.array([b""], pa.large_binary())
+_HASH_BITS = 32
 _LONGEST_COMMON_TOKEN = 64
 _PORTION_BYTES = 4 << 20
-_TOKENS_PER_BUCKET = 500_000
-_TILE_BYTES = 16 << 20
+_TEXT_BYTES_PER_BUCKET = 8 << 20
+_TILE_BYTES = 8 << 20
+_WORDS_PER_BUNCH = 1 << 13
 
 
 class Vocabulary(NamedTuple):
     """Ranks count from 0, the commonest token first; an unknown token has the rank after the last.
 
-    ``sizes[n]`` tokens in a row occur ``counts[n]`` times each. The ``common`` tokens are sent to
-    tasks, and the ``rare`` ones stay in a table that is searched in ``buckets`` by hash.
+    ``sizes[n]`` tokens in a row occur ``counts[n]`` times each. The ``common`` tokens, sorted by
+    hash, are sent to tasks; the others are searched among all ``ranked`` ones, in ``buckets`` by hash.
     """
 
     common: pa.Table
-    rare: DataFrame
+    ranked: DataFrame
     buckets: int
     counts: np.ndarray
     sizes: np.ndarray
 
 
-def count_vocabulary(docs: DataFrame, common_tokens: int) -> Vocabulary:
-    """The vocabulary of all documents, with at most ``common_tokens`` common tokens."""
-    counted = map_portions(docs.select(text()), _count_tokens, "token binary, count bigint", 8 << 20)
-    totals = materialize(counted.groupBy("token").agg(F.sum("count").alias("total")), "token-counts")
+class SplitTexts(NamedTuple):
+    """A scratch table of texts as numbered tokens, and of the tokens asked about in each of the ``buckets``."""
+
+    rows: DataFrame
+    buckets: int
+
+
+def split_texts(docs: DataFrame, keep: Sequence[str], vocabulary: Vocabulary | None = None) -> SplitTexts:
+    """Split documents into tokens, asking about all of them but the common ones of a ``vocabulary``."""
+    if vocabulary:
+        known, buckets = vocabulary.common, vocabulary.buckets
+    else:
+        text_bytes = docs.select(text()).selectExpr("ifnull(sum(octet_length(text)), 0)").first()[0]
+        known, buckets = pa.table({}), max(1, math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET))
+    common = docs.sparkSession.sparkContext.broadcast(known)
+    given = docs.select(carried(keep), text(), F.monotonically_increasing_id().alias("row"))
+    asking = "portion bigint, ranks binary, asked array<struct<bucket bigint, tokens binary, counts binary>>"
+    asking = StructType([given.schema["carried"], *StructType.fromDDL(asking)])
+    rows = materialize(
+        map_portions(given, lambda portion: _split(portion, common.value, buckets), asking, _PORTION_BYTES), "tokens"
+    )
+    common.destroy()
+    return SplitTexts(rows, buckets)
+
+
+def count_vocabulary(split: SplitTexts, common_tokens: int) -> Vocabulary:
+    """The vocabulary of texts that were split without one, with at most ``common_tokens`` common tokens."""
+    asked = split.rows.selectExpr("inline(asked)").groupBy("bucket")
+    totals = materialize(asked.applyInArrow(_count_tokens, "token binary, total bigint"), "token-counts")
     census = totals.groupBy("total").count().toArrow().sort_by([("total", "descending")])
     counts, sizes = census["total"].to_numpy(), census["count"].to_numpy()
-    ranked = scan(totals, None, [F.desc("total"), "token"], place=row_number())
-    ranked = materialize(ranked.selectExpr("token", "place - 1 AS rank"), "vocabulary")
+    ranked = _ranked(totals)
     release(totals)
     is_common = (F.col("rank") < common_tokens) & (F.length("token") <= _LONGEST_COMMON_TOKEN)
-    rare_tokens = counts @ np.clip(np.cumsum(sizes) - common_tokens, 0, sizes)
-    buckets = max(1, math.ceil(rare_tokens / _TOKENS_PER_BUCKET))
-    return Vocabulary(ranked.where(is_common).toArrow(), ranked.where(~is_common), buckets, counts, sizes)
+    common = ranked.where(is_common).withColumn("hash", F.crc32("token")).toArrow().sort_by("hash")
+    return Vocabulary(common, ranked, split.buckets, counts, sizes)
 
 
 def map_ranks(
-    docs: DataFrame,
+    split: SplitTexts,
     vocabulary: Vocabulary,
-    keep: Sequence[str],
     work: Callable[[np.ndarray, np.ndarray], Columns],
     schema: str,
+    stored: Sequence[Column | str] = ("*",),
 ) -> DataFrame:
     """A scratch table of the ``carried`` columns and what ``work`` makes of texts' ranks and offsets.
 
-    Each portion of texts asks for the ranks of its rare tokens with one row per bucket.
+    Only what ``stored`` selects from these is written. The ``split`` texts are released.
     """
-    common, buckets = docs.sparkSession.sparkContext.broadcast(vocabulary.common), vocabulary.buckets
-    given = docs.select(carried(keep), text(), F.monotonically_increasing_id().alias("row"))
-    asking = "portion bigint, ranks binary, asked array<struct<bucket bigint, tokens binary>>"
-    asking, made = (StructType([given.schema["carried"], *StructType.fromDDL(each)]) for each in (asking, schema))
-    arrow_schema = to_arrow_schema(made)
+    made = StructType([split.rows.schema["carried"], *StructType.fromDDL(schema)])
+    arrow_schema, dtype = to_arrow_schema(made), integer_type(vocabulary.sizes.sum())
 
     def complete(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        packed = Texts.of(rows["ranks"].combine_chunks())
-        ranks = np.frombuffer(packed.data, np.int64).copy()
-        if len(rare := np.flatnonzero(ranks < 0)):
-            ranks[rare] = pc.list_flatten(answers.sort_by("bucket")["found"]).to_numpy()[~ranks[rare]]
-        return pa.table({"carried": rows["carried"], **work(ranks, packed.offsets // ranks.itemsize)}, arrow_schema)
-
-    split = materialize(
-        map_portions(given, lambda portion: _split(portion, common.value, buckets), asking, _PORTION_BYTES), "tokens"
-    )
-    common.destroy()
-    answers = materialize(_answers(split.selectExpr("portion", "inline(asked)"), vocabulary), "rare-ranks")
-    portions = split.drop("asked").groupBy("portion").cogroup(answers.groupBy("portion"))
-    result = materialize(portions.applyInArrow(complete, made), "ranked-texts")
-    release(split, answers)
+        ranks, offsets = from_binary(rows["ranks"].combine_chunks(), np.int32)
+        found, _ = from_binary(answers.sort_by("bucket")["found"].combine_chunks(), dtype)
+        ranks = np.append(np.arange(ranks.max() + 1), found).take(ranks)
+        return pa.table({"carried": rows["carried"], **work(ranks, offsets)}, arrow_schema)
+
+    asked = split.rows.selectExpr("portion", "inline(asked)").drop("counts")
+    answers = materialize(_answers(asked, vocabulary), "found-ranks")
+    portions = split.rows.drop("asked").groupBy("portion").cogroup(answers.groupBy("portion"))
+    result = materialize(portions.applyInArrow(complete, made).select(*stored), "ranked-texts")
+    release(split.rows, answers)
     return result
 
 
-def _count_tokens(portion: pa.RecordBatch) -> Columns:
-    words = Texts.of(portion["text"]).lower().words()
-    return {
-        "token": pa.concat_arrays([words.vocabulary, _END]),
-        "count": np.append(np.bincount(words.ids), len(portion)),
-    }
+def integer_type(largest: int) -> type:
+    """32 bits for ranks or counts up to ``largest`` if they fit, or else 64."""
+    return np.int32 if largest < np.iinfo(np.int32).max else np.int64
+
+
+def as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A ragged array with each row as bytes, which Spark moves whole instead of number by number."""
+    return Texts(values.tobytes(), offsets).pieces(offsets * np.int64(values.itemsize)).cast(pa.binary())
+
+
+def from_binary(column: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets of a column that :func:`as_binary` made."""
+    packed = Texts.of(column)
+    values = np.frombuffer(packed.data, dtype)
+    return values, packed.offsets // values.itemsize
+
+
+def _words(column: pa.Array) -> Words:
+    """The lower-cased words of texts, numbered by sorting, which is faster than the hash table of ``Texts.words``.
+
+    Words are sorted by a hash of their first and last 8 bytes, and neighbours are compared in full. So
+    different words never share an id, but one whose hash is shared may have several.
+    """
+    padding, nothing = (pa.scalar(each, column.type) for each in (" " * 8, ""))
+    texts = Texts.of(pc.binary_join_element_wise(column, padding, nothing)).lower()
+    cuts = np.flatnonzero(np.diff(texts.classify(NOT_WHITESPACE).view(bool), prepend=False, append=True))
+    starts, ends = cuts[:-1:2], cuts[1::2]
+    eights = np.ndarray(len(texts.data) - 7, "<u8", texts.data, strides=(1,))
+    keys, number_bits = np.arange(len(starts), dtype=np.uint64), len(starts).bit_length()
+    for part in chunks(len(starts), _WORDS_PER_BUNCH):
+        last = np.maximum(ends[part] - 8, starts[part])
+        beyond = ((last + 8 - ends[part]) * 8).view(np.uint64)
+        keys[part] |= chained(eights[starts[part]] << beyond >> beyond, eights[last] << beyond) << number_bits
+    keys.sort()
+    keys &= (1 << number_bits) - 1
+    order, is_new, ids = keys.view(np.int64), np.ones(len(keys), bool), np.empty(len(keys), np.int64)
+    ordered = texts.pieces(cuts).take(2 * order)
+    is_new[1:] = pc.not_equal(ordered[1:], ordered[:-1]).to_numpy(zero_copy_only=False)
+    ids[order] = np.cumsum(is_new) - 1
+    return Words(ids, ordered.take(np.flatnonzero(is_new)), np.searchsorted(cuts, texts.offsets) // 2, starts, ends)
 
 
 def _split(portion: pa.RecordBatch, common: pa.Table, buckets: int) -> Columns:
-    """Each text's ranks, with ``~n`` for the n-th token that the portion's first row has ``asked`` for."""
-    words = Texts.of(portion["text"]).lower().words()
+    """Each text's ranks, with ``-n`` for the n-th last token that the portion's first row has ``asked`` about."""
+    words = _words(portion["text"])
     tokens = pa.concat_arrays([words.vocabulary, _END])
-    ranks = _ranks_in(common, tokens, -1).copy()
-    rare = np.flatnonzero(ranks < 0)
-    spelled = tokens.take(rare).to_numpy(zero_copy_only=False)
-    homes = np.fromiter(map(zlib.crc32, spelled), np.int64, len(rare)) % buckets
-    order = np.argsort(homes)
-    ranks[rare[order]] = ~np.arange(len(rare))
-    used, starts = np.unique(homes[order], return_index=True)
-    asked = list(zip(used.tolist(), map(b" ".join, np.split(spelled[order], starts[1:]))))
-    ids = np.insert(words.ids, words.offsets[1:], len(words.vocabulary))
-    packed = Texts(ranks[ids].tobytes(), offsets_of(words.per_text() + 1) * ranks.itemsize)
+    counts = np.append(np.bincount(words.ids), len(portion)).astype(np.int32)
+    hashes = np.fromiter(map(zlib.crc32, tokens.to_numpy(zero_copy_only=False)), np.int64, len(tokens))
+    order, ranks = np.argsort(hashes), np.empty(len(tokens), np.int32)
+    tokens, hashes = tokens.take(order).cast(pa.binary()), hashes.take(order)
+    found = _common_ranks(common, tokens, hashes)
+    rare = np.flatnonzero(found < 0)
+    found[rare] = np.arange(-len(rare), 0)
+    ranks[order] = found
+    used, sizes = np.unique(hashes[rare] * buckets >> _HASH_BITS, return_counts=True)
+    joined = pc.binary_join(as_lists(tokens.take(rare), offsets_of(sizes)), b" ")
+    asked = pa.StructArray.from_arrays(
+        [used, joined, as_binary(counts[order[rare]], offsets_of(sizes))], ["bucket", "tokens", "counts"]
+    )
+    numbered = np.insert(ranks.take(words.ids), words.offsets[1:], ranks[-1])
     return {
         "carried": portion["carried"],
         "portion": np.full(len(portion), portion["row"][0].as_py()),
-        "ranks": packed.pieces(packed.offsets).cast(pa.binary()),
-        "asked": [asked] + [None] * (len(portion) - 1),
+        "ranks": as_binary(numbered, offsets_of(words.per_text() + 1)),
+        "asked": as_lists(asked, np.append(0, np.full(len(portion), len(asked)))),
     }
 
 
+def _common_ranks(common: pa.Table, tokens: pa.Array, hashes: np.ndarray) -> np.ndarray:
+    """The rank of each token that is the first common one with its hash, and -1 for the others."""
+    if not len(common):
+        return np.full(len(tokens), -1)
+    nearest = common.take(np.searchsorted(common["hash"].to_numpy()[:-1], hashes))
+    return np.where(pc.equal(nearest["token"], tokens).to_numpy(), nearest["rank"].to_numpy(), -1)
+
+
+def _count_tokens(asked: pa.Table) -> pa.Table:
+    tokens = pc.dictionary_encode(pc.split_pattern(asked["tokens"].combine_chunks(), b" ").flatten())
+    counts, _ = from_binary(asked["counts"].combine_chunks(), np.int32)
+    totals = np.zeros(len(tokens.dictionary), np.int64)
+    np.add.at(totals, tokens.indices.to_numpy(), counts.astype(np.int64))
+    return pa.table({"token": tokens.dictionary, "total": totals})
+
+
+def _ranked(totals: DataFrame) -> DataFrame:
+    """Each token's ``rank`` by falling total and then by spelling; the driver sees one row per sorted slice."""
+    # Spark sorts fastest when the first 8 bytes of the first key decide, and most totals are small and tied.
+    lead = F.expr("IF(total < 255, concat(unhex(hex(255 - total)), substring(token, 1, 7)), X'00')")
+    slices = materialize(in_sorted_slices(totals, [lead, F.desc("total"), "token"]).drop("total"), "vocabulary")
+    spans = sorted(slices.groupBy("_slice").agg(F.min("_position"), F.count("*")).collect())
+    shifts, earlier = np.zeros(spans[-1][0] + 1 if spans else 1, np.int64), 0
+    for number, first_position, size in spans:
+        shifts[number], earlier = earlier - first_position, earlier + size
+    return slices.select("token", (F.col("_position") + F.lit(shifts)[F.col("_slice")]).alias("rank"))
+
+
 def _answers(asked: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The ranks ``found`` for each portion and bucket. A much asked bucket is searched in several tiles."""
     unknown = int(vocabulary.sizes.sum())
 
     def answer(questions: pa.Table, known: pa.Table) -> pa.Table:
         tokens = pc.split_pattern(questions["tokens"].combine_chunks(), b" ")
-        found = as_lists(_ranks_in(known, tokens.flatten(), unknown), tokens.offsets.to_numpy())
+        ranks = _ranks_in(known, tokens.flatten(), unknown).astype(integer_type(unknown))
+        found = as_binary(ranks, tokens.offsets.to_numpy())
         return questions.select(["portion", "bucket"]).append_column("found", found)
 
     asked_bytes = asked.selectExpr("ifnull(sum(length(tokens)), 0)").first()[0]
     tiles = max(1, math.ceil(asked_bytes / vocabulary.buckets / _TILE_BYTES))
     questions = asked.withColumn("tile", F.expr(f"pmod(xxhash64(portion), {tiles})"))
-    known = vocabulary.rare.selectExpr(
-        "*", f"crc32(token) % {vocabulary.buckets} AS bucket", f"explode(sequence(0L, {tiles - 1})) AS tile"
-    )
+    bucket = f"shiftright(crc32(token) * {vocabulary.buckets}, {_HASH_BITS}) AS bucket"
+    known = vocabulary.ranked.selectExpr("*", bucket, f"explode(sequence(0L, {tiles - 1})) AS tile")
     both = questions.groupBy("bucket", "tile").cogroup(known.groupBy("bucket", "tile"))
-    return both.applyInArrow(answer, "portion bigint, bucket bigint, found array<bigint>")
+    return both.applyInArrow(answer, "portion bigint, bucket bigint, found binary")
 
 
 def _ranks_in(known: pa.Table, tokens: pa.Array, otherwise: int) -> np.ndarray:

@@ -1,12 +1,16 @@
 """The maximum-entropy language model."""
 
 import random
+import tracemalloc
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
-from shoptrail.llm import queries
+from shoptrail.llm import maxent, queries, vocabulary
+from shoptrail.llm.arrays import as_lists
 from shoptrail.llm.maxent import SMOOTHING, _Layout, fit_language_model, score_texts
 from tests.llm.brute_force import unigram_scores
 from tests.llm.samples import documents, odd_rows, prose
@@ -108,3 +112,44 @@ def test_a_text_of_one_word_over_and_over_does_not_derail_training(spark):
     fitted = fit_language_model(docs, stages=1)
     mixed = documents(spark, [(n, f"word{n} word{n} word{n} word{39 - n}") for n in range(40)])
     assert all(-30 < row.score < 0 for row in score_texts(mixed, fitted).collect())
+
+
+def test_a_training_task_holds_the_weights_once_and_gets_them_in_small_batches(spark, monkeypatch, tmp_path):
+    def measured(batches, layout, descend=maxent._descend):
+        sizes = [0]
+
+        def noted():
+            for batch in batches:
+                sizes.append(batch.nbytes)
+                yield batch
+
+        tracemalloc.start()
+        yield from descend(noted(), layout)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        np.save(tmp_path / str(TaskContext.get().taskAttemptId()), [peak, max(sizes)])
+
+    monkeypatch.setattr(maxent, "_descend", measured)
+    fitted = fit_language_model(documents(spark, [(n, "ba de " * 1_000) for n in range(1_200)]), 19, 2)
+    peak, largest_batch = np.max([np.load(path) for path in tmp_path.iterdir()], 0) / fitted.weights.nbytes
+    assert peak < 2.25
+    assert largest_batch < 0.1
+
+
+def test_ranks_follow_count_and_spelling_across_portions_buckets_and_tiles(strained_spark, monkeypatch):
+    for name in ("_PORTION_BYTES", "_TEXT_BYTES_PER_BUCKET"):
+        monkeypatch.setattr(vocabulary, name, 4_000)
+    monkeypatch.setattr(vocabulary, "_TILE_BYTES", 500)
+    assert zlib.crc32(b"plumless") == zlib.crc32(b"buckeroo")
+    texts = [prose(100, n) for n in range(30)] + ["plumless buckeroo " * 99, "plumless", "a a\x00 \xe4 z"]
+    texts += [f"long-stem-{n % 3}-{n} " * count for n, count in enumerate([1, 1, 1, 239, 240, 254, 255, 255, 256, 300])]
+    docs = documents(strained_spark, list(enumerate(texts)))
+    tokens = [[*text.encode().split(), b""] for text in texts]
+    counts = Counter(token for each in tokens for token in each)
+    ranks = {token: rank for rank, token in enumerate(sorted(counts, key=lambda token: (-counts[token], token)))}
+
+    counted = vocabulary.count_vocabulary(vocabulary.split_texts(docs, ["doc_id"]), 40)
+    assert_rows(counted.ranked, list(ranks.items()))
+    split = vocabulary.split_texts(docs, ["doc_id"], counted)
+    listed = vocabulary.map_ranks(split, counted, lambda *ragged: {"ranks": as_lists(*ragged)}, "ranks array<bigint>")
+    assert [row.ranks for row in listed.sort("carried").collect()] == [[*map(ranks.get, each)] for each in tokens]
