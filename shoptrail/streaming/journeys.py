stream_checkout_to_order: spend less on keeping state

Symptom: Matching checkouts to orders took far more CPU and disk than its rows warrant, even in a nearly empty batch.
Evidence: On 0.04 GB the stateful stages took 38.8 of 56.7 JVM CPU seconds, 10.7 of them for a batch of 1,135 rows. Each partition opened seven RocksDB stores, and each write began with a read that only counted rows.
Fix: The join keeps its state in one store instead of four, and the job's stores neither count rows nor reserve disk. Old checkpoints still resume, and session settings still win. Progress reports no longer give the state's rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1792 -> 1237 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 3322 -> 2356 s, shuffle 1.63 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 4.87 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1812 -> 1236 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -18,7 +18,7 @@ from shoptrail.sources.catalog import ORDERS, PAGES, TRACKS
 from shoptrail.sources.messages import ADD_TO_CART, CHECKOUT_STARTED, Messages, timed
 from shoptrail.storage.scratch import cached, materialize
 from shoptrail.storage.tables import DELETED, BatchTable, KeyedTable
-from shoptrail.streaming.runtime import Schedule, first_sightings
+from shoptrail.streaming.runtime import Schedule, first_sightings, lean_join_state
 
 _SESSION_SPAN = ("start_time", "end_time")
 _CART_SPAN = ("first_add_time", "last_add_time")
@@ -94,7 +94,8 @@ class CheckoutOutcomes:
             .drop("slot")
         )
         news = stacked(matches, checkouts)
-        return schedule.upsert(news, self.table, "append", _with_placeholders)
+        with lean_join_state(news.sparkSession):
+            return schedule.upsert(news, self.table, "append", _with_placeholders)
 
     def read(self) -> DataFrame:
         """All checkouts with their outcome so far."""

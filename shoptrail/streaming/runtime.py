@@ -1,6 +1,7 @@
 """Reading message streams and starting queries that store their results exactly once."""
 
 from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -20,14 +21,24 @@ BatchHandler = Callable[[DataFrame, int], None]
 # Unless told otherwise, a file source ignores files a week older than the newest it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # State without a watermark only grows, so it belongs on disk, with only its changes uploaded.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STORE_SETTING: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_LEAN_JOIN_SETTINGS = {
+    # A join keeps both of its sides in one store per partition, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # Counting the stored rows takes a read before every write, and another when a restart replays it.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise each store reserves megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -121,6 +132,16 @@ class StreamingJob(Protocol):
         """What the job has stored so far."""
 
 
+def lean_join_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """A stream join that is started within this block spends less on keeping its state in RocksDB.
+
+    Its progress reports give the state's size in bytes, but not in rows. An existing checkpoint keeps
+    the layout that it began with, and a session that names another store is left as it is.
+    """
+    on_rocksdb = spark.conf.get(_STORE_SETTING, _ROCKSDB) == _ROCKSDB
+    return default_settings(spark, _LEAN_JOIN_SETTINGS if on_rocksdb else {})
+
+
 def first_sightings(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch in which it first appears.
 

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shoptrail.session import default_settings
 from shoptrail.sources.catalog import ORDERS, PAGES, TRACKS
 from shoptrail.sources.csv_exports import CsvExport
 from shoptrail.sources.messages import ADD_TO_CART, CHECKOUT_STARTED
@@ -29,14 +30,16 @@ def schedule(tmp_path):
 
 @pytest.fixture
 def deliver(spark, tmp_path, schedule):
-    """Adds messages to the inbox, then lets a job catch up and stop."""
+    """Adds messages to the inbox, then lets a job catch up and stop. Gives its last progress report."""
 
     def run(job, source=None, *rows):
         for wanted in job.sources:
             Path(wanted.table_path(tmp_path)).mkdir(exist_ok=True)
         if rows:
             pq.write_table(raw_table(source, rows), f"{source.table_path(tmp_path)}/{uuid.uuid4().hex}")
-        job.start(MessageStreams(spark, str(tmp_path)), schedule).awaitTermination()
+        query = job.start(MessageStreams(spark, str(tmp_path)), schedule)
+        query.awaitTermination()
+        return query.lastProgress
 
     return run
 
@@ -78,6 +81,40 @@ def test_a_checkout_waits_for_its_order(spark, output, deliver):
     assert_rows(job.read().select("order_id", "seconds_to_order"), [("in time", 1_800)])
 
 
+def test_checkouts_take_one_store_per_operator_and_partition_and_one_read_to_be_seen(spark, output, deliver):
+    checkouts = [at(f"2024-01-05 10:0{minute}", event_name=CHECKOUT_STARTED) for minute in range(5)]
+    operators = deliver(CheckoutOutcomes(spark, output), TRACKS, *checkouts).stateOperators
+    assert all(each.numStateStoreInstances == each.numShufflePartitions for each in operators)
+    reads = [each.customMetrics["rocksdbGetCount"] for each in operators if each.operatorName == "dedupe"]
+    assert max(reads) == len(checkouts)
+
+
+def test_repeated_and_incomplete_messages_change_no_checkout(spark, output, deliver):
+    checkout, order = at("2024-01-05 10:20", event_name=CHECKOUT_STARTED), at("2024-01-05 10:40", order_id="1")
+    flaws = [{}, {}, {"context_session_id": None}, {"timestamp": None}, {"timestamp": ""}]
+    job = CheckoutOutcomes(spark, output)
+    deliver(job, ORDERS, *(order | flaw for flaw in flaws), order | {"order_id": None})
+    for _ in range(2):
+        deliver(job, TRACKS, *(checkout | flaw for flaw in flaws), checkout | {"context_session_id": ""})
+        outcomes = job.read().select("session_id", "order_id", "seconds_to_order")
+        assert_rows(outcomes, [("visit", "1", 1_200), ("", None, None)])
+
+
+@pytest.mark.parametrize(
+    ("setting", "value"),
+    [
+        ("join.stateFormatVersion", "2"),
+        ("stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"),
+    ],
+)
+def test_checkouts_resume_from_state_that_was_laid_out_otherwise(spark, output, deliver, setting, value):
+    job = CheckoutOutcomes(spark, output)
+    with default_settings(spark, {f"spark.sql.streaming.{setting}": value}):
+        deliver(job, TRACKS, at("2024-01-05 10:00", event_name=CHECKOUT_STARTED))
+    deliver(job, ORDERS, at("2024-01-05 10:01", order_id="1"))
+    assert_rows(job.read().select("order_id", "seconds_to_order"), [("1", 60)])
+
+
 def test_a_cart_is_withdrawn_by_its_order_and_listed_again_when_it_grows(spark, output, deliver):
     job = AbandonedCarts(spark, output)
     deliver(job, TRACKS, at("2024-01-05 10:00", event_name=ADD_TO_CART, product_id="lamp"))
