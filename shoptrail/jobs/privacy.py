@@ -10,9 +10,13 @@ from shoptrail.functions.text import url_path
 from shoptrail.jobs.warehouse import FACT_EVENTS, FACT_ORDERS, USER_STATS, Warehouse
 from shoptrail.operators.joins import lookup, stacked
 from shoptrail.sources.catalog import ORDERS
+from shoptrail.sources.messages import identified, with_orders
 from shoptrail.storage.scratch import materialize, scratch_scope
 from shoptrail.storage.writers import stored
 
+# These two decide whether a fact is erased. Its user key does not, since an id may hold the key's separator.
+_SENDER = ("account", "address")
+
 
 def erase_users(warehouse: Warehouse, requests: DataFrame) -> None:
     """Rewrite the dates that hold rows of the people whom ``requests`` name, without those rows.
@@ -25,26 +29,16 @@ def erase_users(warehouse: Warehouse, requests: DataFrame) -> None:
     for table in tables:
         table.finish_rewrites()
 
-    def with_verdict(facts: DataFrame) -> DataFrame:
-        for kind, value in (("account", "user_id"), ("address", "lower(email)")):
-            named = requests.selectExpr(f"{value} AS {kind}", f"true AS by_{kind}").where(f"{kind} != ''")
-            facts = lookup(facts.withColumn(kind, F.expr(value)), named.distinct(), [kind]).drop(kind)
-        return facts.withColumn("erased", F.expr("coalesce(by_account, by_address, false)"))
-
     with scratch_scope():
-        found = {
-            table: materialize(
-                with_verdict(table.read()).where("erased").select(table.date_column, user_key().alias("user_key")),
-                "erased",
-            )
-            for table in (events, orders)
-        }
-        keys = stacked(*found.values()).select("user_key").distinct()
+        erased = _requested(with_orders(events.read(), orders.read()), requests)
+        found = materialize(erased.select("is_order", events.date_column, orders.date_column, *_SENDER), "erased")
+        senders = materialize(found.select(*_SENDER).distinct(), "senders")
+        keys = senders.toDF("user_id", "email").select(user_key().alias("user_key"))
         dates = snapshots.dates_of(snapshots.read().join(keys, "user_key", "left_semi"))
         snapshots.rewrite(snapshots.read(dates).join(keys, "user_key", "left_anti"), dates)
-        for table, erased in found.items():
-            rows = table.read(dates := table.dates_of(erased))
-            table.rewrite(with_verdict(rows).where("NOT erased").select(*rows.columns), dates)
+        for table, its_rows in ((events, "NOT is_order"), (orders, "is_order")):
+            rows = table.read(dates := table.dates_of(found.where(its_rows)))
+            table.rewrite(lookup(_with_sender(rows), senders, _SENDER, "left_anti").select(*rows.columns), dates)
 
 
 def export_pseudonymous(events: DataFrame, orders: DataFrame, secret: str, path: str) -> DataFrame:
@@ -71,6 +65,20 @@ def export_pseudonymous(events: DataFrame, orders: DataFrame, secret: str, path:
     return stored(rows, path)
 
 
+def _with_sender(rows: DataFrame) -> DataFrame:
+    """Add the ``account`` and ``address`` by which facts and requests are compared; a missing one is empty."""
+    return rows.withColumns({"account": F.expr("ifnull(user_id, '')"), "address": F.expr("ifnull(lower(email), '')")})
+
+
+def _requested(facts: DataFrame, requests: DataFrame) -> DataFrame:
+    """The facts, with their sender, whose account or address is in any of the ``requests``."""
+    facts = _with_sender(identified(facts))
+    for kind in _SENDER:
+        named = _with_sender(requests).selectExpr(kind, f"true AS by_{kind}").where(f"{kind} != ''")
+        facts = lookup(facts, named.distinct(), [kind])
+    return facts.where("by_account OR by_address")
+
+
 def _token(value: Column, kind: str, secret: str) -> Column:
     """Each kind has a key of its own, so that equal ids of different kinds cannot be matched."""
     key, digest = hashlib.sha512(f"{kind}:{secret}".encode()).digest(), value.cast("binary")

@@ -101,7 +101,10 @@ class Warehouse:
             yield USER_STATS
 
     def audit(self) -> DataFrame:
-        """The rows, users and revenue that each partition of the three tables holds."""
+        """The rows, users and revenue that each partition of the three tables holds.
+
+        The events, by far the most rows, are totalled apart, so that their files' footers can give their counts.
+        """
 
         def audited(table: Table, revenue: str) -> DataFrame:
             return with_user_key(self.read(table)).selectExpr(
@@ -111,16 +114,17 @@ class Warehouse:
                 f"double({revenue}) AS revenue",
             )
 
-        return (
-            audited(FACT_EVENTS, "NULL")
-            .unionByName(audited(FACT_ORDERS, "order_value"))
-            .unionByName(audited(USER_STATS, "total_revenue"))
-            .groupBy("table_name", "partition_date")
-            .agg(
+        def totalled(rows: DataFrame, *keys: str) -> DataFrame:
+            return rows.groupBy(*keys).agg(
                 F.count("*").alias("row_count"),
                 F.count_distinct("user_key").alias("user_keys"),
                 F.sum("revenue").alias("revenue"),
             )
+
+        with_revenue = audited(FACT_ORDERS, "order_value").unionByName(audited(USER_STATS, "total_revenue"))
+        events = totalled(audited(FACT_EVENTS, "NULL"), "partition_date")
+        return totalled(with_revenue, "table_name", "partition_date").unionByName(
+            events.withColumn("table_name", F.lit(FACT_EVENTS.name))
         )
 
     def _replace_snapshots(self, snapshots: DataFrame, dates: Sequence[date]) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.jobs.privacy import erase_users, export_pseudonymous
 from shoptrail.jobs.warehouse import Warehouse
 from shoptrail.queries.dates import LAST_MONTH_START, SNAPSHOT_DATE
+from shoptrail.session import counts_from_footers
 from shoptrail.sources.messages import MessageTables
 from shoptrail.storage.scratch import materialize, scratch_folder
 
@@ -15,7 +16,9 @@ def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, warehouse = MessageTables(spark, data_dir), Warehouse(spark, scratch_folder(spark, "warehouse"))
     warehouse.write_facts(tables.events, tables.orders)
     warehouse.backfill_snapshots(tables.events, tables.orders, [LAST_MONTH_START, SNAPSHOT_DATE])
-    before = materialize(warehouse.audit(), "audit").alias("before")
+    with counts_from_footers(spark):
+        row_counts = warehouse.audit().select("table_name", "partition_date", "row_count")
+        before = materialize(row_counts, "audit").alias("before")
     erase_users(warehouse, spark.read.parquet(f"{data_dir}/erasure_requests.parquet"))
     same = F.expr("before.table_name = after.table_name AND before.partition_date <=> after.partition_date")
     return before.join(warehouse.audit().alias("after"), same, "left").selectExpr(

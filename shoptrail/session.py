@@ -71,6 +71,18 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     )
 
 
+def counts_from_footers(spark: SparkSession) -> AbstractContextManager[None]:
+    """A Parquet table that is opened and counted by partition within this block has only its footers read."""
+    return default_settings(
+        spark,
+        {
+            # Spark's default without Parquet, because only the newer reader takes over aggregates.
+            "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text",
+            "spark.sql.parquet.aggregatePushdown": "true",
+        },
+    )
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks can run at once."""
     return spark.sparkContext.defaultParallelism

@@ -10,12 +10,14 @@ import pytest
 
 from shoptrail.jobs.privacy import erase_users, export_pseudonymous
 from shoptrail.jobs.warehouse import FACT_EVENTS, FACT_ORDERS, USER_STATS, Warehouse
+from shoptrail.queries import privacy
 from shoptrail.queries.history import fact_events_compaction
+from shoptrail.session import counts_from_footers
 from shoptrail.sources.catalog import ORDERS, PAGES, TRACKS
 from shoptrail.sources.messages import MessageTables, unify_events
 from shoptrail.storage import dated
 from shoptrail.storage.dated import DatedTable
-from tests.support import ask_duckdb, assert_rows, frame, messages
+from tests.support import ask_duckdb, assert_rows, frame, messages, physical_plan, write_tables
 
 MONDAY, TUESDAY = date(2024, 1, 8), date(2024, 1, 9)
 BATCHES = {1: [(1, MONDAY), (2, TUESDAY), (3, None)], 2: [(1, MONDAY), (1, MONDAY), (4, None)]}
@@ -116,6 +118,52 @@ def test_erasure_survives_a_stop_and_rewrites_only_the_dates_concerned(spark, tm
     assert warehouse.read(FACT_ORDERS).isEmpty()
 
 
+def test_erasure_counts_by_footers_and_matches_the_requests_only_once(spark, tmp_path, monkeypatch):
+    sent = [{"user_id": user_id, "timestamp": f"{MONDAY} 10:00:00"} for user_id in "78"]
+    shop = write_tables(tmp_path, page_views=sent, order_completed=sent, erasure_requests=[{"user_id": "7"}])
+    materialize, rewrite, counts, rewrites = privacy.materialize, DatedTable.rewrite, [], []
+
+    def note_counts(rows, purpose):
+        counts.append(physical_plan(rows))
+        return materialize(rows, purpose)
+
+    def note_rewrite(table, rows, dates):
+        rewrites.append((physical_plan(rows).count("Join"), any(shop in file for file in rows.inputFiles())))
+        rewrite(table, rows, dates)
+
+    monkeypatch.setattr(privacy, "materialize", note_counts)
+    monkeypatch.setattr(DatedTable, "rewrite", note_rewrite)
+    assert_rows(privacy.user_erasure(spark, shop).select("erased_rows", "kept_rows"), [(1, 1)] * 3)
+    assert "PushedAggregation: [COUNT(*)]" in counts[0] and "user_key" not in counts[0]
+    assert rewrites == [(1, False)] * 3
+
+
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_erasure_tells_odd_senders_apart_and_keeps_their_repeats(request, session, tmp_path):
+    def sent(senders: list[tuple], day: date | None) -> list[dict]:
+        return [{"user_id": user, "email": email, "timestamp": day and f"{day} 10:00:00"} for user, email in senders]
+
+    spark = request.getfixturevalue(session)
+    erased = [("a||b", None), ("a||b", ""), (None, "X@example.test"), ("9", "x@example.test")] * 2
+    kept = [("a", "b||"), ("9", None), (" a||b", None), (None, None), ("", ""), (None, "")] * 2
+    views = messages(spark, PAGES, *sent(erased + kept, None), *sent(erased, MONDAY), *sent(kept, TUESDAY))
+    orders = messages(spark, ORDERS, *sent(kept, None), *sent(erased + kept, TUESDAY))
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.load(unify_events(views, messages(spark, TRACKS)), orders, TUESDAY, "load")
+    untouched = {*tmp_path.glob(f"fact_events/*={TUESDAY}/part-*"), *tmp_path.glob("fact_orders/*=__*/part-*")}
+    requests = [("a||b", None), ("a||b", ""), (None, "x@EXAMPLE.test"), (None, None), ("", "")]
+    erase_users(warehouse, frame(spark, "user_id string, email string", requests))
+
+    assert len(untouched) == 2 and untouched < data_files(tmp_path)
+    for facts in (FACT_EVENTS, FACT_ORDERS):
+        assert_rows(warehouse.read(facts).select("user_id", "email"), kept * 2)
+    assert_rows(warehouse.read(USER_STATS).select("user_key"), [("9||",), (" a||b||",), ("||",)])
+    of_facts = [(facts.name, day, len(kept)) for facts in (FACT_EVENTS, FACT_ORDERS) for day in (None, TUESDAY)]
+    with counts_from_footers(spark):
+        row_counts = warehouse.audit().select("table_name", "partition_date", "row_count")
+        assert_rows(row_counts, [*of_facts, (USER_STATS.name, TUESDAY, 3)])
+
+
 def test_an_export_holds_keyed_digests_in_place_of_ids(spark, awkward_shop, tmp_path):
     def token(kind: str, value: str | None) -> str | None:
         key = hashlib.sha512(f"{kind}:second".encode()).digest()
